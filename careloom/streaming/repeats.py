@@ -1,0 +1,37 @@
+"""Dropping repeated rows from a stream, however far apart they arrive.
+
+On a stream, `dropDuplicates` alone shuffles every copy of a row to one task. Both functions here
+collapse copies before the shuffle.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row, in the batch in which it first arrives. Needs the 'update' output mode.
+
+    In a stream the current timestamp is that of the batch, and stays so when the batch is run
+    again. A row is new if all its arrivals share one.
+    """
+    seen = (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+    )
+    return seen.where("_is_new").drop("_is_new")
+
+
+def distinct_appends(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, for the 'append' output mode that a join of two streams needs."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+            yield from distinct.cast(rows.schema).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
