@@ -1,7 +1,8 @@
 WITH cancellations AS (
     SELECT DISTINCT order_id, rejected_at
     FROM fail_rate_order_level
-    WHERE accionador_level2 = 'CUSTOMER SERVICE' AND order_id IS NOT NULL AND rejected_at IS NOT NULL
+    WHERE accionador_level2 = 'CUSTOMER SERVICE'
+        AND order_id IS NOT NULL AND rejected_at IS NOT NULL
 )
 SELECT
     cancellations.order_id, rejected_at,

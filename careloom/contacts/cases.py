@@ -17,7 +17,7 @@ _ORDER, _SESSION, _CONTACT = "o:", "s:", "c:"
 
 
 def care_cases(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each customer contact its case: all that any chain of sessions and orders links to it."""
+    """Give each customer contact its case: all that a chain of sessions and orders links to it."""
     tables = (CONTACTS, SESSIONS, STEPS)
     return group_into_cases(*(of_customers(table.read(spark, source_dir)) for table in tables))
 
@@ -39,8 +39,8 @@ def group_into_cases(contacts: DataFrame, sessions: DataFrame, steps: DataFrame)
         found = lookup(members, components, "anchor")
         return found.withColumn("component", F.coalesce("component", "anchor"))
 
-    sessions_alone = handovers.where(F.col("a").startswith(_SESSION)).select("a").distinct()
-    members = stack([contact_anchors, session_anchors.select("anchor"), sessions_alone.toDF("anchor")])
+    orderless = handovers.where(F.col("a").startswith(_SESSION)).select(F.col("a").alias("anchor"))
+    members = stack([contact_anchors, session_anchors.select("anchor"), orderless.distinct()])
     per_anchor = members.groupBy("anchor").agg(
         F.min("contact_id").alias("case_id"),
         F.count("contact_id").alias("case_contacts"),
@@ -56,7 +56,8 @@ def group_into_cases(contacts: DataFrame, sessions: DataFrame, steps: DataFrame)
         )
         .where(F.col("case_contacts") > 0)
     )
-    return lookup(in_cases(contact_anchors), cases, "component", "inner").drop("component", "anchor")
+    assigned = lookup(in_cases(contact_anchors), cases, "component", "inner")
+    return assigned.drop("component", "anchor")
 
 
 def _anchor(kind: str, own_id: str) -> Column:

@@ -18,7 +18,8 @@ changes AS (
 )
 SELECT
     week, country_name,
-    row_number() OVER (PARTITION BY week, country_name ORDER BY increase DESC, ccr3)::INT AS position,
+    row_number() OVER (PARTITION BY week, country_name ORDER BY increase DESC, ccr3)::INT
+        AS position,
     * EXCLUDE (week, country_name)
 FROM changes
 WHERE increase > 0 AND week <> (SELECT min(week) FROM counts)

@@ -1,6 +1,7 @@
 WITH times AS (
     SELECT
-        *, unnest(['aht', 'frt']) AS metric, unnest([handling_time_secs, first_reply_time_secs]) AS secs
+        *, unnest(['aht', 'frt']) AS metric, unnest([handling_time_secs, first_reply_time_secs])
+            AS secs
     FROM (${care_contacts})
 )
 SELECT

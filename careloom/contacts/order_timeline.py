@@ -1,4 +1,4 @@
-"""Contacts on the timeline of their order: its placing, notices, cancellation and other contacts."""
+"""Contacts on the timeline of their order: its placing, notices, cancellation and contacts."""
 
 from datetime import timedelta
 
@@ -9,14 +9,14 @@ from careloom.contacts.population import read_care_contacts
 from careloom.functions.dates import month, seconds_between, valid_duration, whole_seconds
 from careloom.functions.ids import as_integer, as_plain_integer, names_an_order
 from careloom.functions.labels import vertical
-from careloom.functions.rejections import by_agent
 from careloom.operators.copies import once_each
+from careloom.operators.counting import count_integer_ids
 from careloom.operators.intervals import covering_totals
 from careloom.operators.joins import join_groups, lookup
 from careloom.operators.quantiles import duration_summary
 from careloom.operators.timelines import as_of, spans_per_slot, with_run_number
 from careloom.sources import CONTACTS, NOTICES, ORDERS, REJECTIONS
-from careloom.sources.views import care_contacts, order_notices
+from careloom.sources.views import agent_cancellation_times, care_contacts, order_notices
 
 WAIT_LIMITS = {"within_15m": 900, "within_1h": 3_600, "within_24h": 86_400}
 
@@ -27,20 +27,11 @@ def agent_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
     Of the order's contacts open in that second, the one begun last gets it. Cancellations outside
     any contact stay in the result, with no contact.
     """
-    cancellations = (
-        REJECTIONS.read(spark, source_dir)
-        .where(by_agent())
-        .select("order_id", "rejected_at", whole_seconds("rejected_at").alias("at"))
-        .dropna()
-    )
-    contacts = lookup(
-        care_contacts(CONTACTS.read(spark, source_dir)),
-        cancellations.select("order_id").distinct(),
-        "order_id",
-        "semi",
-    )
+    cancellations = agent_cancellation_times(REJECTIONS.read(spark, source_dir))
     times = ("creation_timestamp", "resolution_timestamp")
-    open_spans = once_each(contacts, "contact_id", "order_id", *times).select(
+    contacts = read_care_contacts(spark, source_dir, "order_id", *times)
+    cancelled_orders = cancellations.select("order_id").distinct()
+    open_spans = lookup(contacts, cancelled_orders, "order_id", "semi").select(
         "order_id",
         whole_seconds("creation_timestamp").alias("first"),
         whole_seconds("resolution_timestamp").alias("last"),
@@ -138,16 +129,17 @@ def time_to_first_contact(spark: SparkSession, source_dir: str) -> DataFrame:
     contacts = care_contacts(CONTACTS.read(spark, source_dir)).select(
         as_plain_integer("order_id").alias("order_id"), "creation_timestamp"
     )
-    asked_about = lookup(orders, contacts.select("order_id").distinct(), "order_id", "semi")
-    placed = once_each(asked_about, "order_id", "registered_at_utc", *groups)
+    asked_about = once_each(orders, "order_id", "registered_at_utc", *groups).join(
+        contacts.select("order_id").distinct(), "order_id", "semi"
+    )
     waits = (
-        lookup(contacts, placed, "order_id", "inner")
+        lookup(contacts.distinct(), asked_about, "order_id", "inner")
         .where(F.col("creation_timestamp") >= F.col("registered_at_utc"))
         .groupBy("order_id", *groups)
         .agg(F.min(seconds_between("registered_at_utc", "creation_timestamp")).alias("wait"))
     )
     contacted = duration_summary(waits, groups, "wait", {"median_wait_secs": 0.5}, WAIT_LIMITS)
-    totals = once_each(orders, "order_id", *groups).groupBy(groups).agg(F.count("*").alias("orders"))
+    totals = count_integer_ids(orders, "order_id", *groups).withColumnRenamed("count", "orders")
     return (
         join_groups(totals, contacted, groups, "left")
         .fillna(0, ["n", *WAIT_LIMITS])

@@ -85,8 +85,9 @@ def contact_reason_movers(spark: SparkSession, source_dir: str, top: int = 5) ->
         Window.partitionBy("country_name", "ccr3").orderBy(F.unix_date("week")).rangeBetween(-7, -7)
     )
     first_day = care_contacts(CONTACTS.read(spark, source_dir)).select(F.min("created_date"))
+    before = F.coalesce(F.sum("contacts").over(week_before), F.lit(0))
     grown = (
-        counts.withColumn("prev_contacts", F.coalesce(F.sum("contacts").over(week_before), F.lit(0)))
+        counts.withColumn("prev_contacts", before)
         .withColumn("increase", F.col("contacts") - F.col("prev_contacts"))
         .where((F.col("increase") > 0) & (F.col("week") > first_day.scalar()))
     )
@@ -115,8 +116,9 @@ def fcr_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
         agent_reason(2).alias("ccr2"),
     )
     verdicts = VERDICTS.read(spark, source_dir).withColumnRenamed("ticket_id", "contact_id")
+    latest = latest_per_key(verdicts, "contact_id", "partition_date")
     return (
-        contacts.join(latest_per_key(verdicts, "contact_id", "partition_date"), "contact_id", "left")
+        contacts.join(latest, "contact_id", "left")
         .groupBy("month", "ccr1", "ccr2")
         .agg(
             F.count("*").alias("contacts"),

@@ -1,5 +1,6 @@
 WITH paused AS (
-    SELECT *, creation_timestamp > lag(creation_timestamp) OVER in_order + INTERVAL 24 HOUR AS is_new
+    SELECT *, creation_timestamp > lag(creation_timestamp) OVER in_order + INTERVAL 24 HOUR
+        AS is_new
     FROM (${care_contacts})
     WHERE order_id NOT IN ('', '0')
     WINDOW in_order AS (PARTITION BY order_id ORDER BY creation_timestamp, contact_id)

@@ -1,17 +1,19 @@
-"""When and how orders are cancelled, and what riders reported about them."""
+"""When and how orders are cancelled, what riders reported about them and what they cost."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careloom.contacts.population import read_care_contacts
 from careloom.failures.outcomes import COUNTS, fail_rate, order_outcomes, outcome_counts
 from careloom.functions import rejections as R
-from careloom.functions.dates import month
-from careloom.functions.ids import as_integer
+from careloom.functions.dates import month, valid_duration
+from careloom.functions.ids import as_integer, as_plain_integer
+from careloom.functions.labels import is_rejected
 from careloom.operators.copies import once_each
 from careloom.operators.counting import share_of_group
 from careloom.operators.ranking import latest_per_key
 from careloom.sources import NOTICES, ORDERS, REJECTIONS
-from careloom.sources.views import order_notices
+from careloom.sources.views import latest_rejections, order_notices
 
 
 def rejection_timing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,6 +70,38 @@ def customer_issue_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def failure_support_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The contacts and agent time that rejected orders cause, per month, owner and reason.
+
+    Owner and reason are those of the order's latest record, and null without one.
+    """
+    rejected = ORDERS.read(spark, source_dir).where(is_rejected())
+    records = latest_rejections(REJECTIONS.read(spark, source_dir), "fr_owner", "reject_reason")
+    contacts = read_care_contacts(
+        spark,
+        source_dir,
+        as_plain_integer("order_id").alias("order_id"),
+        valid_duration("handling_time_secs").cast("double").alias("secs"),
+    )
+    effort = contacts.groupBy("order_id").agg(
+        F.count("*").alias("contacts"), F.sum("secs").alias("secs")
+    )
+    return (
+        once_each(rejected, "order_id", month("registered_at").alias("month"))
+        .join(records, "order_id", "left")
+        .join(effort, "order_id", "left")
+        .fillna(0, ["contacts", "secs"])
+        .groupBy("month", "fr_owner", "reject_reason")
+        .agg(
+            F.count("*").alias("failed_orders"),
+            F.count_if(F.col("contacts") > 0).alias("contacted_orders"),
+            F.sum("contacts").alias("contacts"),
+            (F.sum("secs") / 3600).alias("agent_hours"),
+            (F.avg("secs") / 60).alias("minutes_per_failure"),
+        )
+    )
+
+
 def first_and_last_notice() -> list[Column]:
     """The aggregates `first` and `last`: time and issue of the outermost notices."""
     notice = F.struct("event_timestamp", "customer_issue")

@@ -76,8 +76,10 @@ def fail_rate_root_causes(
         ORDERS.read(spark, source_dir),
         week("registered_at").alias("week"),
         *(trait.alias(name) for name, trait in traits.items()),
-    ).withColumns({"hour": F.format_string("%02d", "hour"), "vertical": F.upper("vertical")})
-    terms = [F.concat(F.lit(f"{name}="), or_no_label(F.col(name).cast("string"))) for name in traits]
+    )
+    texts = {name: F.col(name).cast("string") for name in traits}
+    texts.update(hour=F.lpad(texts["hour"], 2, "0"), vertical=F.upper("vertical"))
+    terms = [F.concat(F.lit(f"{name}="), or_no_label(text)) for name, text in texts.items()]
     slices = [*terms, *(F.concat_ws("&", *two) for two in combinations(terms, 2))]
 
     before = (

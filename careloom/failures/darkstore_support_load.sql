@@ -1,6 +1,7 @@
 SELECT
     date_trunc('month', registered_at_utc)::DATE AS month,
-    if(restaurant_id IN (SELECT partner_id FROM dim_partner WHERE is_darkstore), 'Yes', 'No') AS isdmart,
+    if(restaurant_id IN (SELECT partner_id FROM dim_partner WHERE is_darkstore), 'Yes', 'No')
+        AS isdmart,
     delivery_type,
     count(*) AS orders,
     count(*) FILTER (placed.failed) AS failed_orders,

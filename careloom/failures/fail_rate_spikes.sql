@@ -17,6 +17,7 @@ rated AS (
 )
 SELECT
     *,
-    (fail_rate - baseline_rate) / nullif(sqrt(baseline_rate * (1 - baseline_rate) / orders), 0) AS z,
+    (fail_rate - baseline_rate) / nullif(sqrt(baseline_rate * (1 - baseline_rate) / orders), 0)
+        AS z,
     (z > 3 AND failed_orders >= 3) IS TRUE AS is_spike
 FROM rated

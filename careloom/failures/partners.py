@@ -1,5 +1,7 @@
 """Failures and support load by partner."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from careloom.failures.outcomes import (
 )
 from careloom.functions.dates import month
 from careloom.functions.labels import dark_store_label, is_rejected
+from careloom.operators.counting import count_integer_ids
 from careloom.operators.joins import join_groups, lookup
 from careloom.operators.ranking import top_per_group
+from careloom.operators.timelines import as_of
 from careloom.reports.order_journey import with_help_requests
 from careloom.sources import CONTACTS, ORDERS, PARTNERS, SESSIONS
 from careloom.sources.views import dark_stores
@@ -28,7 +32,8 @@ def worst_partners(spark: SparkSession, source_dir: str, top: int = 10) -> DataF
     market = ["month", "country_code"]
     market_traits = [month("registered_at").alias("month"), "country.country_code"]
     failing = count_outcomes(orders, *market_traits, "restaurant_id").where("failed_orders > 0")
-    worst = top_per_group(failing, market, [F.desc("failed_orders"), "orders", "restaurant_id"], top)
+    worst_first = [F.desc("failed_orders"), "orders", "restaurant_id"]
+    worst = top_per_group(failing, market, worst_first, top)
     totals = count_outcomes(orders.where(is_rejected()), *market_traits).select(
         *market, F.col("failed_orders").alias("all_failed")
     )
@@ -47,6 +52,38 @@ def worst_partners(spark: SparkSession, source_dir: str, top: int = 10) -> DataF
     )
 
 
+def partner_failure_streaks(spark: SparkSession, source_dir: str, min_length: int = 3) -> DataFrame:
+    """Runs of orders that a partner rejected one after another, as when a closed shop stays listed.
+
+    The orders of a run share the latest order that stood, at or before their own time (UTC).
+    """
+    orders = (
+        ORDERS.read(spark, source_dir)
+        .where(F.col("restaurant_id").isNotNull())
+        .withColumnRenamed("registered_at_utc", "at")
+    )
+    failed = count_integer_ids(orders.where(is_rejected()), "order_id", "restaurant_id", "at")
+    stood = orders.where(~is_rejected()).select("restaurant_id", "at").distinct()
+    marked = as_of(
+        failed,
+        stood.withColumn("last_stood", F.col("at")),
+        "restaurant_id",
+        "at",
+        {"last_stood": F.max},
+        slot_width=timedelta(days=1),
+    )
+    return (
+        marked.groupBy("restaurant_id", "last_stood")
+        .agg(
+            F.min("at").alias("started_at"),
+            F.max("at").alias("last_at"),
+            F.sum("count").alias("failed_orders"),
+        )
+        .where(F.col("failed_orders") >= min_length)
+        .drop("last_stood")
+    )
+
+
 def darkstore_support_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failures, help sessions and contacts of dark stores against other partners, per month."""
     orders = order_outcomes(

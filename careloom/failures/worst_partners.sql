@@ -12,7 +12,8 @@ SELECT
     restaurant_id, orders, failed_orders,
     failed_orders / orders AS fail_rate,
     failed_orders / sum(failed_orders) OVER market AS failed_share,
-    EXISTS (FROM dim_partner WHERE partner_id = restaurant_id AND dim_partner.is_darkstore) AS is_darkstore
+    EXISTS (FROM dim_partner WHERE partner_id = restaurant_id AND dim_partner.is_darkstore)
+        AS is_darkstore
 FROM partners
 WHERE failed_orders > 0
 WINDOW market AS (PARTITION BY month, country_code)

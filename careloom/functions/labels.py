@@ -9,6 +9,8 @@ from careloom.vocabulary import (
     LIVE_ORDER_REASON,
     NO_LABEL,
     NO_REASON_SET,
+    NOT_ORDER_RELATED,
+    ORDER_RELATED,
     REJECTED,
 )
 
@@ -36,8 +38,8 @@ def live_contact(broad_reason: str) -> Column:
     return F.when(is_live, "Live Contact").otherwise("Non Live Contact")
 
 
-def order_related(order_id: ColumnOrName) -> Column:
-    return F.when(as_column(order_id).isNull(), "Non order related").otherwise("Order related")
+def order_related(order_id: str) -> Column:
+    return F.when(F.col(order_id).isNull(), NOT_ORDER_RELATED).otherwise(ORDER_RELATED)
 
 
 def dark_store_label() -> Column:

@@ -13,7 +13,8 @@ with_form AS (
     FROM with_article
 ),
 entries AS (
-    SELECT *, bool_or(opens_contact AND created_at >= form_at) OVER (PARTITION BY session_id) AS wrote
+    SELECT *, bool_or(opens_contact AND created_at >= form_at) OVER (PARTITION BY session_id)
+        AS wrote
     FROM with_form
     QUALIFY step = 1
 )

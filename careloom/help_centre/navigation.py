@@ -3,23 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.functions.dates import seconds_between, time_slot, week
+from careloom.functions.dates import seconds_between, week
 from careloom.help_centre.visits import customer_page_views, place_in_session, until_first_contact
 from careloom.operators.absorption import expected_totals
 from careloom.operators.counting import group_total, share_of_group, sum_where
 from careloom.operators.joins import join_groups, lookup
 from careloom.operators.quantiles import duration_summary
 from careloom.operators.ranking import top_overall
-from careloom.operators.timelines import SLOT, with_next
+from careloom.operators.timelines import with_next
 from careloom.sources import STEPS
 from careloom.storage import materialise
 from careloom.vocabulary import ARTICLE_PREFIX, CHAT_FORM
 
+# A path with more pages than this comes from a robot or a stuck app.
+LONG_PATH = 10_000
+
 
 def help_centre_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Weekly sessions per entry page that read an article, then open the chat form, then write in."""
+    """Weekly sessions per entry page that read an article, open the chat form and write in."""
     views = customer_page_views(STEPS.read(spark, source_dir))
-    on_form = F.col("page_id") == CHAT_FORM
+    form_views = views.where(F.col("page_id") == CHAT_FORM).drop("opens_contact").distinct()
 
     def time_if(condition: Column) -> Column:
         return F.when(condition, F.col("created_at"))
@@ -30,7 +33,7 @@ def help_centre_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max(time_if(F.col("opens_contact"))).alias("last_contact_at"),
     )
     forms = (
-        lookup(views.where(on_form), sessions.select("session_id", "read_at"), "session_id", "inner")
+        lookup(form_views, sessions.select("session_id", "read_at"), "session_id", "inner")
         .where(F.col("created_at") >= F.col("read_at"))
         .groupBy("session_id")
         .agg(F.min("created_at").alias("form_at"))
@@ -69,29 +72,32 @@ def navigation_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def top_paths_to_contact(spark: SparkSession, source_dir: str, top: int = 50) -> DataFrame:
+def top_paths_to_contact(
+    spark: SparkSession, source_dir: str, top: int = 50, long_path: int = LONG_PATH
+) -> DataFrame:
     """The most common sequences of pages from entering the help centre to opening a contact.
 
-    Reloads of a page count as one. Views are put in order per session and hour, so a session of
-    any length is sorted in parallel and only its finished path, one value, ends in one task.
+    Reloads of a page count as one. A path is a single value that one task must put together, so
+    those over `long_path` pages are spelt out only if there are enough of them to reach the top.
+    The result is the same for any `long_path`.
     """
-    views = customer_page_views(STEPS.read(spark, source_dir))
-    pieces = (
-        until_first_contact(views, "inner")
-        .groupBy("session_id", time_slot("created_at", SLOT).alias("slot"))
-        .agg(F.sort_array(F.collect_list(place_in_session()))["page_id"].alias("pages"))
-        .withColumn("pages", _without_reloads("pages"))
-    )
-    paths = (
-        pieces.groupBy("session_id")
-        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("slot", "pages")))["pages"]).alias("pages"))
-        .groupBy(F.array_join(_without_reloads("pages"), " > ").alias("path"))
-        .agg(F.count("*").alias("sessions"))
-    )
-    all_sessions = views.where("opens_contact").select(F.count_distinct("session_id")).scalar()
-    return top_overall(paths, [F.desc("sessions"), "path"], top).select(
-        "position", "path", "sessions", (F.col("sessions") / all_sessions).alias("share")
+    views = until_first_contact(customer_page_views(STEPS.read(spark, source_dir)), "inner")
+    steps = materialise(
+        with_next(views.drop("opens_contact"), "session_id", "created_at", "page_id")
+        .where(~F.col("page_id").eqNullSafe(F.col("next.page_id")))
+        .drop("next")
     )
+    lengths = steps.groupBy("session_id").count()
+    is_long = F.col("count") > long_path
+    sessions, long_sessions = lengths.agg(F.count("*"), F.count_if(is_long)).first()
+    paths = _most_common_paths(steps, top)
+    if long_sessions:
+        short_steps = lookup(steps, lengths.where(is_long), "session_id", "anti")
+        short_paths = materialise(_most_common_paths(short_steps, top))
+        if short_paths.where(F.col("sessions") > long_sessions).count() == top:
+            paths = short_paths
+    share = F.col("sessions") / sessions
+    return paths.select("position", "path", "sessions", share.alias("share"))
 
 
 def page_escalation_probability(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,7 +109,8 @@ def page_escalation_probability(spark: SparkSession, source_dir: str) -> DataFra
     views = until_first_contact(customer_page_views(STEPS.read(spark, source_dir)), "left")
     outcomes = materialise(
         with_next(views, "session_id", "created_at", "page_id")
-        .groupBy(F.col("page_id").alias("state"), F.col("next.page_id").alias("to"), "opens_contact")
+        .withColumns({"state": F.col("page_id"), "to": F.col("next.page_id")})
+        .groupBy("state", "to", "opens_contact")
         .count()
         .withColumn("steps", group_total("count", "state"))
     )
@@ -122,5 +129,8 @@ def page_escalation_probability(spark: SparkSession, source_dir: str) -> DataFra
     )
 
 
-def _without_reloads(pages: str) -> Column:
-    return F.filter(pages, lambda page, index: ~page.eqNullSafe(F.get(pages, index - 1)))
+def _most_common_paths(steps: DataFrame, top: int) -> DataFrame:
+    pages = F.sort_array(F.collect_list(place_in_session()))["page_id"]
+    paths = steps.groupBy("session_id").agg(F.array_join(pages, " > ").alias("path"))
+    counted = paths.groupBy("path").agg(F.count("*").alias("sessions"))
+    return top_overall(counted, [F.desc("sessions"), "path"], top)

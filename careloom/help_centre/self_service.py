@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from careloom.functions.dates import month
 from careloom.functions.ids import names_an_order
+from careloom.functions.scores import wilson_interval
+from careloom.help_centre.visits import customer_page_views
 from careloom.operators.copies import once_each
-from careloom.operators.counting import sums
+from careloom.operators.counting import group_total, sums
 from careloom.operators.timelines import with_followed
-from careloom.sources import CONTACTS, REASONS, SESSIONS
+from careloom.sources import CONTACTS, REASONS, SESSION_FACTS, SESSIONS, STEPS
 from careloom.sources.views import care_contacts, of_customers, with_broad_reasons
+from careloom.vocabulary import ARTICLE_PREFIX
 
 
 def self_service_rate(spark: SparkSession, source_dir: str, within_hours: int = 24) -> DataFrame:
@@ -49,3 +52,56 @@ def self_service_rate(spark: SparkSession, source_dir: str, within_hours: int =
         .agg(*sums("sessions", "escalated", "came_back"))
         .withColumn("self_service_rate", settled / F.col("sessions"))
     )
+
+
+def article_deflection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per help article, the share of its readers who open no contact from then on in that session.
+
+    `low` and `high` are a 95 percent interval, so that little-read articles aren't misjudged.
+    """
+    views = customer_page_views(STEPS.read(spark, source_dir))
+    readings = (
+        views.where(F.col("page_id").startswith(ARTICLE_PREFIX))
+        .groupBy("session_id", "page_id")
+        .agg(F.min("created_at").alias("read_at"))
+    )
+    contacts = (
+        views.where("opens_contact").groupBy("session_id").agg(F.max("created_at").alias("at"))
+    )
+    readers = F.col("readers")
+    deflected = readers - F.col("escalated")
+    low, high = wilson_interval(deflected, readers)
+    return (
+        readings.join(contacts, "session_id", "left")
+        .groupBy("page_id")
+        .agg(
+            F.count("*").alias("readers"),
+            F.count_if(F.col("at") >= F.col("read_at")).alias("escalated"),
+        )
+        .withColumns({"deflection_rate": deflected / readers, "low": low, "high": high})
+    )
+
+
+def layout_escalation_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per page layout, its escalations against those `expected` from the reasons it is shown for.
+
+    Layouts serve different reasons, so their raw rates can't be compared. A `ratio` below 1 means
+    fewer escalations than the same reasons have over all layouts.
+    """
+    sessions = once_each(
+        of_customers(SESSIONS.read(spark, source_dir)),
+        "session_id",
+        "last_leaf_ccr",
+        F.col("first_contact_id").isNotNull().alias("escalated"),
+    )
+    layouts = SESSION_FACTS.read(spark, source_dir).select("session_id", "template").distinct()
+    usual = group_total("escalated", "last_leaf_ccr") / group_total("sessions", "last_leaf_ccr")
+    return (
+        sessions.join(layouts, "session_id")
+        .groupBy("template", "last_leaf_ccr")
+        .agg(F.count("*").alias("sessions"), F.count_if("escalated").alias("escalated"))
+        .withColumn("expected", F.col("sessions") * usual)
+        .groupBy("template")
+        .agg(*sums("sessions", "escalated", "expected"))
+        .withColumn("ratio", F.try_divide("escalated", "expected"))
+    )

@@ -3,7 +3,9 @@ WITH on_the_way AS (
     QUALIFY step <= min(step) FILTER (opens_contact) OVER (PARTITION BY session_id)
         AND page_id IS DISTINCT FROM lag(page_id) OVER (PARTITION BY session_id ORDER BY step)
 ),
-paths AS (SELECT string_agg(page_id, ' > ' ORDER BY step) AS path FROM on_the_way GROUP BY session_id)
+paths AS (
+    SELECT string_agg(page_id, ' > ' ORDER BY step) AS path FROM on_the_way GROUP BY session_id
+)
 SELECT
     row_number() OVER (ORDER BY count(*) DESC, path)::INT AS position,
     path,

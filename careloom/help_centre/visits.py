@@ -34,9 +34,8 @@ def until_first_contact(views: DataFrame, how: str) -> DataFrame:
     )
     first_contact = F.col("first_contact")
     return (
-        lookup(views, first_contacts, "session_id", how)
+        lookup(views.drop("opens_contact").distinct(), first_contacts, "session_id", how)
         .where(first_contact.isNull() | (place_in_session() <= first_contact))
         .withColumn("opens_contact", place_in_session().eqNullSafe(first_contact))
         .drop("first_contact")
-        .distinct()
     )

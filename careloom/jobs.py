@@ -1,6 +1,6 @@
 """Every job by name, for the command line. A job takes `(spark, source_dir, ...)`."""
 
-from careloom.contacts import cases, order_timeline, reasons, service
+from careloom.contacts import cases, order_timeline, reasons, service, staffing
 from careloom.failures import cancellations, causes, partners, rates
 from careloom.help_centre import navigation, retyping, self_service
 from careloom.models import (
@@ -14,7 +14,7 @@ from careloom.models import (
     volume_forecast,
 )
 from careloom.plans import late_sessions, latest_legs, refresh
-from careloom.quality import keys, quarantine, reconciliation, validation
+from careloom.quality import completeness, keys, quarantine, reconciliation, validation
 from careloom.reports import (
     care_kpis,
     contact_performance,
@@ -53,7 +53,11 @@ AREAS = {
         keys.order_id_match_audit,
         keys.join_fanout_audit,
         keys.unmapped_reason_codes,
+        completeness.filing_lag_audit,
+        completeness.rejection_record_coverage,
         reconciliation.local_utc_day_shift,
+        reconciliation.delivery_type_crosswalk,
+        reconciliation.country_name_history,
         reconciliation.fail_rate_version_diff,
     ),
     "Failed orders": (
@@ -63,10 +67,12 @@ AREAS = {
         causes.fail_rate_mix_shift,
         causes.fail_rate_root_causes,
         partners.worst_partners,
+        partners.partner_failure_streaks,
         partners.darkstore_support_load,
         cancellations.rejection_timing,
         cancellations.cancellation_types,
         cancellations.customer_issue_outcomes,
+        cancellations.failure_support_cost,
     ),
     "Contacts": (
         reasons.contact_subtotals,
@@ -77,6 +83,7 @@ AREAS = {
         service.sla_by_line,
         service.contact_transfers,
         service.contact_backlog_hourly,
+        staffing.agent_staffing_plan,
         order_timeline.agent_cancellations,
         order_timeline.notice_before_contact,
         order_timeline.repeat_contact_episodes,
@@ -85,6 +92,8 @@ AREAS = {
     ),
     "Help centre": (
         self_service.self_service_rate,
+        self_service.article_deflection,
+        self_service.layout_escalation_effect,
         navigation.help_centre_funnel,
         navigation.navigation_transitions,
         navigation.top_paths_to_contact,

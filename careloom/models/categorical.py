@@ -48,7 +48,7 @@ def fit_regressor(
 
 
 def with_prior(examples: DataFrame, weight: float = 0.5) -> DataFrame:
-    """Add featureless examples labelled 0 and 1, so that a fit exists for any history, even none."""
+    """Add featureless examples labelled 0 and 1, so that any history, even none, has a fit."""
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), F.lit(weight).alias("weight")
     )
@@ -72,7 +72,7 @@ def _fit(
     penalty: float,
 ) -> PipelineModel:
     cells = materialise(cells)
-    hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=traits, outputCol="features", numFeatures=HASHED_FEATURES)
     learner.setWeightCol("weight").setStandardization(False).setMaxIter(60)
     learner.setRegParam(penalty / total_weight(cells))
     return Pipeline(stages=[hasher, learner]).fit(cells)

@@ -20,7 +20,7 @@ from careloom.operators.copies import once_each
 from careloom.operators.joins import lookup
 from careloom.sources import ORDERS, PARTNERS
 from careloom.sources.views import dark_stores
-from careloom.storage import output_folder
+from careloom.storage import Scratch, output_folder
 
 MODEL_NAME = "order_rejection_model"
 
@@ -44,18 +44,21 @@ def order_rejection_risk(
 
 def train_rejection_model(orders: DataFrame, partners: DataFrame, model_dir: str) -> None:
     """Fit the model on orders whose outcome is known, and store it."""
-    examples = _examples(orders, partners)
-    traits = _traits_of(examples)
-    model = fit_classifier(examples, traits, "rejected")
+    spark = orders.sparkSession
     observed, expected = F.count_if("rejected"), F.sum("base_risk")
-    factors = (
-        _with_base_risk(examples.where(F.col("restaurant_id").isNotNull()), model)
-        .groupBy("restaurant_id")
-        .agg(((observed + PRIOR_REJECTIONS) / (expected + PRIOR_REJECTIONS)).alias("factor"))
-    )
-    with new_version(orders.sparkSession, model_dir) as folder:
+    factor = (observed + PRIOR_REJECTIONS) / (expected + PRIOR_REJECTIONS)
+    with Scratch(spark) as scratch, new_version(spark, model_dir) as folder:
+        examples = scratch.keep(_examples(orders, partners).drop("order_id"))
+        traits = examples.drop("restaurant_id", "rejected").columns
+        model = fit_classifier(examples, traits, "rejected")
         model.save(f"{folder}/traits")
-        factors.write.parquet(f"{folder}/partners")
+        base_risks = scratch.keep(_with_base_risk(examples.select(traits).distinct(), model))
+        (
+            lookup(examples.dropna(subset="restaurant_id"), base_risks, traits, "inner")
+            .groupBy("restaurant_id")
+            .agg(factor.alias("factor"))
+            .write.parquet(f"{folder}/partners")
+        )
 
 
 def score_orders(orders: DataFrame, partners: DataFrame, model_dir: str) -> DataFrame:
@@ -86,9 +89,5 @@ def _examples(orders: DataFrame, partners: DataFrame) -> DataFrame:
     return listed.select(*placed.columns, dark_store_label().alias("dark_store"))
 
 
-def _traits_of(examples: DataFrame) -> list[str]:
-    return examples.drop("order_id", "restaurant_id", "rejected").columns
-
-
 def _with_base_risk(examples: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(examples).select(*examples.columns, chance_of_true().alias("base_risk"))

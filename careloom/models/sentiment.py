@@ -58,5 +58,7 @@ def comment_sentiment(
 def _with_features(comments: DataFrame) -> DataFrame:
     split = comments.withColumn("words", words("qcomment"))
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(split)
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
+    hasher = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True
+    )
     return hasher.transform(paired.withColumn("terms", F.concat("words", "pairs")))

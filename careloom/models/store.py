@@ -11,7 +11,7 @@ from careloom.storage import Location
 
 @contextmanager
 def new_version(spark: SparkSession, model_dir: str) -> Iterator[str]:
-    """A new folder to save a model in. It becomes current only when the block ends without error."""
+    """A new folder to save a model in. It becomes current when the block ends without error."""
     version = uuid.uuid4().hex
     yield f"{model_dir}/{version}"
     Location(spark, f"{model_dir}/current.json").write_json({"version": version})

@@ -1,6 +1,6 @@
 """Recurring themes in what customers write."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from careloom.functions.dates import week
 from careloom.functions.text import folded, letter_runs
-from careloom.operators.counting import group_total, share_of_group
+from careloom.operators.counting import group_total, share_of_group, sums
+from careloom.operators.joins import lookup
 from careloom.operators.ranking import top_per_group
 from careloom.sources import LEGS, RESPONSES
 from careloom.sources.views import care_legs, of_customers
@@ -17,13 +18,16 @@ from careloom.storage import materialise
 HASHED_TERMS = 2**13
 TERMS_PER_LABEL = 5
 
+# A word describes a theme if at least this part of its remarks use it, which leaves out fillers.
+LABEL_SHARE = 0.2
+
 # Comments are in Spanish. Clauses end at punctuation and at 'and' and 'but'; negations are stop
 # words to MLlib but turn a theme into its opposite, so they stay.
 CLAUSE_BREAK = r"[.,;:!?¡¿()…\n]+|\s(?:y|pero)\s"
 NEGATIONS = ("no", "ni", "nada", "sin")
 
 
-def comment_topics(spark: SparkSession, source_dir: str, topics: int = 32) -> DataFrame:
+def comment_topics(spark: SparkSession, source_dir: str, topics: int = 48) -> DataFrame:
     """Find recurring themes in response and contact comments, and give each its share per week.
 
     A comment often joins several remarks, so themes are clusters of clauses (k-means on TF-IDF
@@ -37,20 +41,17 @@ def comment_topics(spark: SparkSession, source_dir: str, topics: int = 32) -> Da
     remarks = materialise(
         clauses.groupBy("terms").agg(F.count("*").alias("weight"), F.min("clause").alias("example"))
     )
-    model = _fit(remarks, topics)
-
-    def with_topic(rows: DataFrame) -> DataFrame:
-        return model.transform(rows) if model else rows.withColumn("topic", F.lit(0))
-
-    all_mentions = F.sum("comments")
+    remarks = _with_topic(remarks, topics)
     weekly = materialise(
-        with_topic(clauses).groupBy("week", "topic").agg(F.count_distinct("comment").alias("comments"))
+        lookup(clauses, remarks.select("terms", "topic"), "terms", "inner")
+        .groupBy("week", "topic")
+        .agg(F.count_distinct("comment").alias("comments"))
     )
-    usual_share = group_total("comments", "topic") / weekly.select(all_mentions).scalar()
+    usual_share = group_total("comments", "topic") / weekly.select(F.sum("comments")).scalar()
     return (
         weekly.withColumn("share", share_of_group("comments", "week"))
         .withColumn("lift", F.col("share") / usual_share)
-        .join(_labels(with_topic(remarks)), "topic")
+        .join(_labels(remarks), "topic")
         .select("week", "topic", "terms", "example", "comments", "share", "lift")
     )
 
@@ -59,7 +60,8 @@ def _comments(responses: DataFrame, legs: DataFrame) -> DataFrame:
     """Customers' comments with their week. Repeats of one comment share the digest `comment`."""
     texts = of_customers(responses).select("response_id", "created_date", "qcomment")
     texts = texts.union(care_legs(legs).select("contact_id", "created_date_mvd", "sat_comment"))
-    return texts.where(F.col("qcomment").isNotNull()).select(
+    written = texts.where(F.col("qcomment").isNotNull()).distinct()
+    return written.select(
         week("created_date").alias("week"),
         F.unhex(F.md5(F.concat_ws("\n", "response_id", "qcomment"))).alias("comment"),
         folded("qcomment").alias("text"),
@@ -78,30 +80,33 @@ def _clauses(comments: DataFrame) -> DataFrame:
     )
 
 
-def _fit(remarks: DataFrame, topics: int) -> PipelineModel | None:
+def _with_topic(remarks: DataFrame, topics: int) -> DataFrame:
     if remarks.isEmpty():
-        return None
+        return remarks.withColumn("topic", F.lit(0))
     stages = [
         HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASHED_TERMS),
         IDF(inputCol="counts", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
         KMeans(k=topics, weightCol="weight", predictionCol="topic", seed=0),
     ]
-    return Pipeline(stages=stages).fit(remarks)
+    model = Pipeline(stages=stages).fit(remarks)
+    return materialise(model.transform(remarks).select(*remarks.columns, "topic"))
 
 
 def _labels(remarks: DataFrame) -> DataFrame:
     """Per topic, its most used words and its most frequent remark."""
+    most_frequent = F.max(F.struct("weight", "example"))["example"]
+    topics = remarks.groupBy("topic").agg(most_frequent.alias("example"), *sums("weight"))
     uses = (
         remarks.select("topic", F.explode("terms").alias("term"), "weight")
         .groupBy("topic", "term")
         .agg(F.sum("weight").alias("uses"))
     )
     in_order = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]
-    terms = (
+    return (
         top_per_group(uses, ["topic"], [F.desc("uses"), "term"], TERMS_PER_LABEL)
-        .groupBy("topic")
+        .join(topics, "topic")
+        .where((F.col("position") == 1) | (F.col("uses") >= LABEL_SHARE * F.col("weight")))
+        .groupBy("topic", "example")
         .agg(F.array_join(in_order, ", ").alias("terms"))
     )
-    most_frequent = F.max(F.struct("weight", "example"))["example"]
-    return terms.join(remarks.groupBy("topic").agg(most_frequent.alias("example")), "topic")

@@ -25,8 +25,9 @@ def contact_volume_forecast(
     The forecast is a straight line through the weekly totals before `first_day`, shared out over
     the weekdays. Later contacts never affect it.
     """
+    country = entity_country().alias("country_name")
     daily = materialise(
-        read_care_contacts(spark, source_dir, entity_country().alias("country_name"), "created_date")
+        read_care_contacts(spark, source_dir, country, "created_date")
         .where(F.col("country_name").isNotNull())
         .groupBy("country_name", F.col("created_date").alias("forecast_date"))
         .agg(F.count("*").alias("actual"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from careloom.operators.counting import sums
 from careloom.operators.joins import lookup, stack
-from careloom.storage import materialise
+from careloom.storage import Scratch, materialise
 
 DIRECT_STATES = 500
 TOLERANCE = 1e-12
@@ -59,9 +59,10 @@ def _solve_move_by_move(totals: DataFrame, moves: DataFrame, gains: Sequence[str
     """Add up what is gained after 1, 2, 3, ... moves until hardly any walk is still going."""
     values = [*gains, "_going"]
     ahead = totals.withColumn("_going", F.lit(1.0))
-    while not ahead.where(F.col("_going") > TOLERANCE).isEmpty():
-        one_more = lookup(moves, ahead.withColumnRenamed("state", "to"), "to", "inner")
-        weighted = [F.sum(F.col("probability") * F.col(name)).alias(name) for name in values]
-        ahead = materialise(one_more.groupBy("state").agg(*weighted))
-        totals = materialise(stack([totals, ahead]).groupBy("state").agg(*sums(*gains)))
-    return totals
+    weighted = [F.sum(F.col("probability") * F.col(name)).alias(name) for name in values]
+    with Scratch(totals.sparkSession) as scratch:
+        while not ahead.where(F.col("_going") > TOLERANCE).isEmpty():
+            one_more = lookup(moves, ahead.withColumnRenamed("state", "to"), "to", "inner")
+            ahead = scratch.keep(one_more.groupBy("state").agg(*weighted))
+            totals = scratch.keep(stack([totals, ahead]).groupBy("state").agg(*sums(*gains)))
+        return materialise(totals)

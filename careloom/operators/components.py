@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.operators.joins import lookup
-from careloom.storage import materialise
+from careloom.storage import Scratch, materialise
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,17 +20,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.where(F.col("a") != F.col("b"))
     passes = []
-    for seed in count():
-        moves = materialise(_least_neighbour(links, seed))
-        passes.append(moves)
-        links = materialise(_contract(links, moves))
-        if links.isEmpty():
-            break
-    # Later passes are smaller, so following the moves backwards keeps the joins small.
-    homes = passes.pop()
-    for moves in reversed(passes):
-        homes = _follow(moves, homes)
-    return homes.withColumnRenamed("home", "component")
+    with Scratch(links.sparkSession) as scratch:
+        links = scratch.keep(links)
+        for seed in count():
+            passes.append(scratch.keep(_least_neighbour(links, seed)))
+            links = scratch.keep(_contract(links, passes[-1]))
+            if links.isEmpty():
+                break
+        # Later passes are smaller, so following the moves backwards keeps the joins small.
+        homes = passes.pop()
+        for moves in reversed(passes):
+            homes = _follow(moves, homes)
+        return materialise(homes.withColumnRenamed("home", "component"))
 
 
 def _least_neighbour(links: DataFrame, seed: int) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from careloom.functions import ColumnOrName
 
 COPIES = "copies"
+COPIES_IN_PLACE = 100
 COPIES_PER_BATCH = 50_000
 
 
@@ -22,7 +23,7 @@ def once_each(rows: DataFrame, key: str, *columns: ColumnOrName) -> DataFrame:
 
     Copies collapse before the shuffle, and a following join on `key` needs no further one.
     """
-    return rows.select(key, *columns).dropDuplicates([key])
+    return count_copies(rows.select(key, *columns), key=key).drop(COPIES)
 
 
 def count_copies(rows: DataFrame, name: str = COPIES, key: str | None = None) -> DataFrame:
@@ -33,7 +34,8 @@ def count_copies(rows: DataFrame, name: str = COPIES, key: str | None = None) ->
     count = F.count("*").alias(name)
     if key is None:
         return rows.groupBy(*rows.columns).agg(count)
-    others = [F.first(column).alias(column) for column in rows.columns if column != key]
+    # Among copies any pick gives the same value, and `max` has half the buffer of `first`.
+    others = [F.max(column).alias(column) for column in rows.columns if column != key]
     return rows.groupBy(key).agg(*others, count)
 
 
@@ -48,18 +50,25 @@ def copies_of(rows: DataFrame) -> Column:
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1).cast("bigint")
 
 
-def spell_out(rows: DataFrame, together: str, batch: int = COPIES_PER_BATCH) -> DataFrame:
-    """Plain rows, shuffled into evenly sized partitions that keep `together` values close.
+def spell_out(rows: DataFrame) -> DataFrame:
+    """The plain rows that a frame stands for. It reads `rows` twice, so pass a shuffle's output.
 
-    A row with very many copies is cut into batches before the shuffle, so many tasks share it.
+    A row's first copies stay in its partition. Any further ones are dealt out in batches. The
+    number of tasks for those is fixed, or adaptive execution would merge them as being tiny.
     """
     if COPIES not in rows.columns:
-        return rows.hint("rebalance", together)
-    offsets = F.sequence(F.lit(0), F.col(COPIES) - 1, F.lit(batch).cast("bigint"))
-    in_batch = F.least(F.col(COPIES) - F.col("_offset"), F.lit(batch)).cast("int")
-    return (
-        rows.withColumn("_offset", F.explode(offsets))
-        .hint("rebalance", together, "_offset")
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_batch)))
-        .drop(COPIES, "_offset", "_copy")
+        return rows
+    copies = F.col(COPIES)
+    offsets = F.sequence(F.lit(COPIES_IN_PLACE), copies - 1, F.lit(COPIES_PER_BATCH).cast("bigint"))
+    batches = (
+        rows.withColumn("_offset", F.explode(F.when(copies > COPIES_IN_PLACE, offsets)))
+        .withColumn(COPIES, copies - F.col("_offset"))
+        .drop("_offset")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
     )
+    return _repeat(rows, COPIES_IN_PLACE).union(_repeat(batches, COPIES_PER_BATCH))
+
+
+def _repeat(rows: DataFrame, at_most: int) -> DataFrame:
+    marks = F.array_repeat(F.lit(True), F.least(COPIES, F.lit(at_most)).cast("int"))
+    return rows.withColumn("_copy", F.explode(marks)).drop(COPIES, "_copy")

@@ -1,4 +1,4 @@
-"""Conditional counts and shares."""
+"""Distinct counts, conditional sums and shares."""
 
 from collections.abc import Mapping, Sequence
 
@@ -22,6 +22,23 @@ def distinct_counts(
     return rows.groupBy(*groups, identity).agg(*flags).groupBy(*groups).agg(*counts)
 
 
+def count_integer_ids(rows: DataFrame, identity: str, *groups: ColumnOrName) -> DataFrame:
+    """Per group, the exact `count` of distinct values of an integer column that is never null.
+
+    Each id is a bit in a 64-bit word. Ids that were issued one after another share a word, and so
+    a single row in the shuffle; scattered ids cost no more than a plain distinct.
+    """
+    grouped = rows.select(*groups, F.col(identity).alias("_id"))
+    names = grouped.columns[:-1]
+    bit = F.expr("shiftleft(1L, int(_id & 63))")
+    return (
+        grouped.groupBy(*names, F.shiftright("_id", 6))
+        .agg(F.bit_or(bit).alias("_word"))
+        .groupBy(names)
+        .agg(F.sum(F.bit_count("_word")).alias("count"))
+    )
+
+
 def sum_where(value: str, condition: Column) -> Column:
     """The sum of a column over the rows that meet a condition; 0 if none does."""
     return F.coalesce(F.sum(F.when(condition, F.col(value))), F.lit(0))

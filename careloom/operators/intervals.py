@@ -1,4 +1,13 @@
-"""Which intervals of a key cover a point, without comparing every interval with every point."""
+"""Which intervals of a key contain a point, without comparing every interval with every point.
+
+`points` has the column `at`, and `intervals` has `first` and `last` (both included). All are whole
+numbers from 0 up.
+
+A point is compared directly with its key's intervals if those are few. In a crowded key, each
+interval is tiled by aligned blocks whose widths are powers of two, at most two of each width, and a
+point looks up the one block of each width that it lies in. It then meets only the intervals that
+contain it, and the key's rows are spread over as many tasks as it has blocks.
+"""
 
 from collections.abc import Callable, Mapping
 
@@ -7,9 +16,17 @@ from pyspark.sql import functions as F
 
 from careloom.operators.joins import lookup
 
-# Cell widths, as powers of two, for `interval_cells`. In seconds they run from 17 minutes to more
-# than the whole range of a timestamp.
-GRID_LEVELS = (10, 14, 18, 22, 40)
+FEW_INTERVALS = 16
+
+# The level whose first block holds all numbers.
+_UNCUT = 63
+
+
+def points_in_intervals(points: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
+    """Each point joined to each interval of its key that contains it."""
+    probes, tiles = _by_block(points, intervals, key)
+    met = lookup(probes, tiles, [key, "_level", "_block"], "inner")
+    return met.where(_contains()).drop("_level", "_block")
 
 
 def covering_totals(
@@ -20,58 +37,50 @@ def covering_totals(
 ) -> DataFrame:
     """Give each distinct point totals over the intervals of its key that contain it.
 
-    `points` has the column `at`, `intervals` has `first` and `last` (both included); all are
-    whole numbers from 0 up. `totals` maps columns of `intervals` to `F.sum`, `F.min` or `F.max`;
-    they are null for a point that nothing covers.
-
-    Each interval is tiled by aligned blocks whose widths are powers of two, at most two per width.
-    Totals are taken per block, and a point collects the one block of each width that it lies in.
-    The work is rows times the logarithm of the longest interval, however many intervals overlap.
+    `totals` maps columns of `intervals` to `F.sum`, `F.min` or `F.max`; they are null for a point
+    that nothing covers. They are taken per block first, so overlapping intervals add no work.
     """
-    spans = intervals.where(F.col("first") <= F.col("last")).withColumn(
-        "_top", F.length(F.bin(F.col("last") - F.col("first") + 1)) - 1
+    probes, tiles = _by_block(points, intervals, key)
+    block = [key, "_level", "_block"]
+    is_tile = F.col("_level") != _UNCUT
+    ends = [F.when(~is_tile, F.col(end)).alias(end) for end in ("first", "last")]
+    blocks = tiles.groupBy(*block, *ends).agg(
+        *(total(name).alias(name) for name, total in totals.items())
     )
-    level = F.col("_level")
-    # The blocks of one width that fit inside; those that no wider block takes over are tiles.
-    low, high = _block(F.col("first") - 1, level) + 1, _block(F.col("last") + 1, level) - 1
-    tiles = F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 0, high))
-    aggregates = [total(name).alias(name) for name, total in totals.items()]
-    blocks = (
-        spans.withColumn("_level", F.explode(F.sequence(F.lit(0), "_top")))
-        .where(low <= high)
-        .withColumn("_block", F.explode(tiles))
-        .where(F.col("_block").isNotNull())
-        .groupBy(key, "_level", "_block")
-        .agg(*aggregates)
-    )
-    top = spans.select(F.coalesce(F.max("_top"), F.lit(0))).scalar()
-    probes = (
-        points.withColumn("_levels", F.sequence(F.lit(0), top))
-        .select(*points.columns, F.explode("_levels").alias("_level"))
-        .withColumn("_block", _block(F.col("at"), level))
+    covers = is_tile | _contains()
+    return (
+        lookup(probes, blocks, block)
+        .groupBy(*points.columns)
+        .agg(*(total(F.when(covers, F.col(name))).alias(name) for name, total in totals.items()))
     )
-    covered = lookup(probes, blocks, [key, "_level", "_block"])
-    return covered.groupBy(*points.columns).agg(*aggregates)
-
 
-def interval_cells(first: Column, last: Column) -> Column:
-    """The one or two cells that an interval touches, on the finest grid wider than it.
 
-    An interval and a point inside it have exactly one cell in common with `point_cells`. Joining
-    on the cell compares only rows that are close in time, and works between two streams.
-    """
-    level = F.coalesce(*(F.when(last - first < 2**level, level) for level in GRID_LEVELS))
-    return F.array_distinct(F.array(_cell(first, level), _cell(last, level)))
+def _by_block(points: DataFrame, intervals: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Both frames, with a row for each block (`_level`, `_block`) in which they may meet."""
+    first, last, level = F.col("first"), F.col("last"), F.col("_level")
+    spans = intervals.where(first <= last)
+    crowded = (
+        spans.groupBy(key)
+        .agg(F.count("*").alias("_n"), F.max(last - first + 1).alias("_longest"))
+        .where(F.col("_n") > FEW_INTERVALS)
+        .select(key, (F.length(F.bin("_longest")) - 1).alias("_top"))
+    )
 
+    def by_level(rows: DataFrame) -> DataFrame:
+        levels = F.coalesce(F.sequence(F.lit(0), "_top"), F.array(F.lit(_UNCUT)))
+        return lookup(rows, crowded, key).withColumn("_level", F.explode(levels)).drop("_top")
 
-def point_cells(at: Column) -> Column:
-    """The cell that a point lies in on each grid."""
-    return F.array(*(_cell(at, F.lit(level)) for level in GRID_LEVELS))
+    # The blocks of one width that fit inside; those that no wider block takes over are tiles.
+    low, high = _block(first - 1) + 1, _block(last + 1) - 1
+    outermost = F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 0, high))
+    blocks = F.when(level == _UNCUT, F.array(_block(first))).when(low <= high, outermost)
+    tiles = by_level(spans).withColumn("_block", F.explode(blocks)).dropna(subset="_block")
+    return by_level(points).withColumn("_block", _block(F.col("at"))), tiles
 
 
-def _cell(position: Column, level: Column) -> Column:
-    return _block(position, level) * 64 + level
+def _block(position: Column) -> Column:
+    return F.call_function("shiftright", position, F.col("_level"))
 
 
-def _block(position: Column, level: Column) -> Column:
-    return F.call_function("shiftright", position, level)
+def _contains() -> Column:
+    return F.col("at").between(F.col("first"), F.col("last"))

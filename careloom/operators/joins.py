@@ -24,7 +24,8 @@ def lookup(
     Adaptive execution splits an oversized join partition only if both sides come straight out of
     a shuffle and no later step relies on the join's partitioning. That fails, silently, whenever
     `details` was just grouped by the key. Joining on a hash of the key as well gives the join
-    shuffles of its own, so a hot key is always split.
+    shuffles of its own, so a hot key is always split. Collapse exact copies first, though: they
+    compress so well that their partition doesn't look oversized.
 
     Rows with a null key match nothing. They are dealt out over all partitions by the column
     `spread_by`, which unlike a random number is the same when a lost task runs again.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.operators.joins import lookup
-from careloom.storage import materialise
+from careloom.storage import Scratch, materialise
 
 DIRECT_CELLS = 100_000
 
@@ -65,7 +65,8 @@ def _rake_by_joins(cells: DataFrame, traits: Sequence[str], sweeps: int) -> Data
     for trait in traits:
         weighted = with_totals(weighted, trait).where(F.col("_reached") > 0).select(columns)
     rescaled = F.col("weight") * F.col("_wanted") / F.col("_reached")
-    for trait in list(traits) * sweeps:
-        scaled = with_totals(weighted, trait).withColumn("weight", rescaled)
-        weighted = materialise(scaled.select(columns))
-    return weighted.where(F.col("respondents") > 0)
+    with Scratch(cells.sparkSession) as scratch:
+        for trait in list(traits) * sweeps:
+            scaled = with_totals(scratch.keep(weighted), trait).withColumn("weight", rescaled)
+            weighted = scaled.select(columns)
+        return materialise(weighted.where(F.col("respondents") > 0))

@@ -44,6 +44,7 @@ def as_of(
     key: str,
     time: str,
     totals: Mapping[str, Callable[[str], Column]],
+    slot_width: timedelta = SLOT,
 ) -> DataFrame:
     """Give each probe totals over all events of its key at or before its time.
 
@@ -51,7 +52,7 @@ def as_of(
     `F.sum`, `F.min` or `F.max`; the greatest of a struct that starts with the time is the latest
     event. Totals are null for a probe without earlier events. Probes and events are never paired.
     """
-    slot = time_slot(time, SLOT).alias("_slot")
+    slot = time_slot(time, slot_width).alias("_slot")
     timeline = stack(
         [
             events.select(key, time, *totals, slot, F.lit(False).alias("_is_probe")),

@@ -5,11 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.operators.joins import lookup
 from careloom.reports.session_level import INPUTS, LAYOUT, WINDOW, build_session_level
 from careloom.sinks import Table, merge
 from careloom.sources import DateWindow
-from careloom.storage import materialise
 
 FIRST_DELIVERY_ENDS = date(2025, 1, 20)
 
@@ -35,20 +33,18 @@ def session_level_late_rows(
     late_rows = build_session_level(sessions.where(~came_first), *lookups, window)
     rewritten = merge_session_rows(table, late_rows, f"filed-after-{filed_by}")
 
-    per_day = table.read().groupBy("created_date")
-    summary = per_day.agg(
-        F.count("*").alias("row_count"), F.count_distinct("session_id").alias("sessions")
+    return (
+        table.read()
+        .groupBy("created_date")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("session_id").alias("sessions"))
+        .withColumn("rewritten", F.col("created_date").isin(rewritten))
     )
-    marked = lookup(summary, rewritten.withColumn("rewritten", F.lit(True)), "created_date")
-    return marked.fillna(False, "rewritten")
 
 
-def merge_session_rows(table: Table, session_rows: DataFrame, delivery_id: str) -> DataFrame:
+def merge_session_rows(table: Table, session_rows: DataFrame, delivery_id: str) -> list[date]:
     """Merge what `build_session_level` makes of one delivery, and return the days it touches.
 
     Only those days are rewritten. They keep their other sessions, and a session that is delivered
     again replaces its earlier rows, so all copies of a session must come in one delivery.
     """
-    delivered = materialise(session_rows)
-    merge(table, delivered, ["created_date", "session_id"], delivery_id)
-    return delivered.select("created_date").distinct()
+    return merge(table, session_rows, ["created_date", "session_id"], delivery_id)

@@ -1,4 +1,4 @@
-"""The full refresh: all six report tables, in dependency order."""
+"""The refresh of all six report tables, in dependency order."""
 
 import uuid
 from collections.abc import Callable
@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careloom.functions.dates import day
 from careloom.operators.joins import stack
 from careloom.reports import contact_performance as contacts
 from careloom.reports import csat_attributes as attributes
@@ -17,27 +18,62 @@ from careloom.reports import overall_follow as follow
 from careloom.reports import session_level as sessions
 from careloom.session import side_by_side
 from careloom.sinks import Layout, Table
+from careloom.sinks.catalog import register
+from careloom.sinks.swap import complete_swap, swap_dates
 from careloom.sources import DateWindow, Source, check_sources
 from careloom.storage import Location, output_folder
 
 
 @dataclass(frozen=True)
 class Report:
-    """`build` takes the stored tables in `builds_on`, then the sources in `inputs`, then a window."""
+    """`build` takes the stored tables in `builds_on`, the sources in `inputs`, and a window."""
 
     layout: Layout
     window: DateWindow
     inputs: tuple[Source, ...]
     build: Callable[..., DataFrame]
     builds_on: tuple[Layout, ...] = ()
+    # The column of the first input that gives a row its day, if Spark can't trace it back itself.
+    day_from: str | None = None
+    # Whether a day's rows can be rebuilt without changing those of earlier days.
+    by_day: bool = True
 
 
 REPORTS = (
-    Report(sessions.LAYOUT, sessions.WINDOW, sessions.INPUTS, sessions.build_session_level),
-    Report(contacts.LAYOUT, contacts.WINDOW, contacts.INPUTS, contacts.build_contact_performance),
-    Report(attributes.LAYOUT, attributes.WINDOW, attributes.INPUTS, attributes.build_csat_attributes),
-    Report(fail_rate.V3_LAYOUT, fail_rate.V3_WINDOW, fail_rate.INPUTS, fail_rate.build_fail_rate_v3),
-    Report(fail_rate.V2_LAYOUT, fail_rate.V2_WINDOW, fail_rate.INPUTS, fail_rate.build_fail_rate_v2),
+    Report(
+        sessions.LAYOUT,
+        sessions.WINDOW,
+        sessions.INPUTS,
+        sessions.build_session_level,
+        day_from="created_at",
+    ),
+    Report(
+        contacts.LAYOUT,
+        contacts.WINDOW,
+        contacts.INPUTS,
+        contacts.build_contact_performance,
+        day_from="created_date",
+    ),
+    Report(
+        attributes.LAYOUT,
+        attributes.WINDOW,
+        attributes.INPUTS,
+        attributes.build_csat_attributes,
+    ),
+    Report(
+        fail_rate.V3_LAYOUT,
+        fail_rate.V3_WINDOW,
+        fail_rate.INPUTS,
+        fail_rate.build_fail_rate_v3,
+        day_from="registered_at",
+    ),
+    Report(
+        fail_rate.V2_LAYOUT,
+        fail_rate.V2_WINDOW,
+        fail_rate.INPUTS,
+        fail_rate.build_fail_rate_v2,
+        by_day=False,
+    ),
     Report(
         follow.LAYOUT,
         follow.WINDOW,
@@ -54,12 +90,18 @@ def refresh_all_reports(
     output_dir: str | None = None,
     first_day: date | None = None,
     last_day: date | None = None,
+    since: date | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Rebuild all six report tables, and list the rows that each holds per day.
 
     A day that isn't given is each report's own default. Nothing is written unless all sources have
     the declared columns. If the last run into `output_dir` had the same arguments and was stopped,
     this one takes it up and skips the tables that it finished; otherwise all are built anew.
+
+    With `since`, tables that exist keep their earlier days and only the later ones are rebuilt.
+    The older fail-rate table is always rebuilt whole, because its ratios span weeks and months.
+    With `database`, the tables are also given names in the session's catalog.
     """
     windows = {
         report: DateWindow(first_day or report.window.first_day, last_day or report.window.last_day)
@@ -68,14 +110,16 @@ def refresh_all_reports(
     check_sources(spark, source_dir, dict.fromkeys(s for report in REPORTS for s in report.inputs))
     folder = output_folder(spark, output_dir)
     journal = Location(spark, f"{folder}/_status/_refresh.json")
-    run = _begin_or_resume(journal, request=[str(source_dir), str(first_day), str(last_day)])
+    request = [str(part) for part in (source_dir, first_day, last_day, since)]
+    run = _begin_or_resume(journal, request)
 
     def refresh(report: Report) -> DataFrame:
         table = Table(spark, folder, report.layout)
+        complete_swap(table)
         if not table.holds(run["id"]):
-            stored = [Table(spark, folder, layout).read() for layout in report.builds_on]
-            inputs = [source.read(spark, source_dir) for source in report.inputs]
-            table.replace(report.build(*stored, *inputs, windows[report]), run["id"])
+            _rebuild(table, report, source_dir, windows[report], since, run["id"])
+        if database:
+            register(table, database)
         return _rows_per_day(table)
 
     summaries = side_by_side(spark, *(partial(refresh, r) for r in REPORTS if not r.builds_on))
@@ -84,6 +128,26 @@ def refresh_all_reports(
     return stack(summaries)
 
 
+def _rebuild(
+    table: Table,
+    report: Report,
+    source_dir: str,
+    window: DateWindow,
+    since: date | None,
+    write_id: str,
+) -> None:
+    stored = [Table(table.spark, table.folder, layout).read() for layout in report.builds_on]
+    first, *others = (source.read(table.spark, source_dir) for source in report.inputs)
+    if since is None or not report.by_day or not table.is_finished():
+        table.replace(report.build(*stored, first, *others, window), write_id)
+        return
+    if report.day_from:
+        first = first.where(day(report.day_from) >= since)
+    rows = report.build(*stored, first, *others, window)
+    recent = rows.where(F.col(report.layout.partition_by) >= since)
+    swap_dates(table, recent, [filed for filed in table.dates() if filed >= since], write_id)
+
+
 def _begin_or_resume(journal: Location, request: list[str]) -> dict:
     run = journal.read_json()
     if run is None or run["finished"] or run["request"] != request:

@@ -1,7 +1,8 @@
 WITH contacts AS (
     SELECT
         *,
-        if(regexp_full_match(order_id, ' *[+-]?[0-9]+ *'), try_cast(order_id AS BIGINT), NULL) AS number
+        if(regexp_full_match(order_id, ' *[+-]?[0-9]+ *'), try_cast(order_id AS BIGINT), NULL)
+            AS number
     FROM all_contacts
 )
 SELECT contact_id, 'unreadable_order_id' AS rule, created_date

@@ -9,7 +9,8 @@ WITH left_rows(join_name, matches) AS (
         (SELECT count(*) FROM fact_helpcenter_sessions_level WHERE session_id = visit.session_id)
     FROM hc_sessions AS visit
     UNION ALL
-    SELECT 'contact_fcr', (SELECT count(*) FROM first_contact_resolution WHERE ticket_id = contact_id)
+    SELECT 'contact_fcr',
+        (SELECT count(*) FROM first_contact_resolution WHERE ticket_id = contact_id)
     FROM all_contacts
     UNION ALL
     SELECT 'order_rejection',

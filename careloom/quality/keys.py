@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from careloom.functions import ColumnOrName, as_column
 from careloom.functions.ids import as_integer
 from careloom.operators.counting import share_of_group, sum_where
-from careloom.operators.joins import lookup, stack
+from careloom.operators.joins import stack
 from careloom.sources import (
     CONTACTS,
     NOTICES,
@@ -49,17 +49,19 @@ def order_id_match_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         for source, column in ORDER_ID_COLUMNS.items()
     )
-    texts = mentions.groupBy("source", "text").count().withColumn("order_id", as_integer("text"))
-    orders = ORDERS.read(spark, source_dir).select("order_id", F.lit(True).alias("is_known"))
+    texts = mentions.groupBy("source", "text").count().withColumn("number", as_integer("text"))
+    orders = ORDERS.read(spark, source_dir).select("order_id").distinct()
+    # Unreadable texts go by their hash, so that they don't all meet in one task.
+    same_order = F.coalesce("number", F.xxhash64("text")) == F.col("order_id")
     outcome = (
         F.when(F.col("text").isNull(), "null")
-        .when(F.col("order_id").isNull(), "unreadable")
-        .when(F.col("is_known").isNull(), "unknown")
+        .when(F.col("number").isNull(), "unreadable")
+        .when(F.col("order_id").isNull(), "unknown")
         .when(F.col("order_id").cast("string") == F.col("text"), "exact")
         .otherwise("integer_only")
     )
     return (
-        lookup(texts, orders.distinct(), "order_id", spread_by="text")
+        texts.join(orders, same_order, "left")
         .groupBy("source", outcome.alias("outcome"))
         .agg(F.sum("count").alias("row_count"), F.count("text").alias("distinct_ids"))
         .withColumn("share", share_of_group("row_count", "source"))
@@ -135,7 +137,7 @@ def unmapped_reason_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     mapped = customer_reasons(tree).select(F.col("reason_code").alias("code"))
     tidy = F.lower(F.trim("code")).alias("tidy")
     near = mapped.select(tidy, F.lit("spelling").alias("near"))
-    listed = tree.select(F.col("global_cr_code").alias("code"), F.lit("other_category").alias("listed"))
+    listed = tree.select("global_cr_code", F.lit("other_category")).toDF("code", "listed")
     return (
         used.join(mapped.distinct(), "code", "anti")
         .select("*", tidy)

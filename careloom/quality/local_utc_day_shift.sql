@@ -9,7 +9,8 @@ SELECT
     count(*) FILTER (registered_at::DATE = report_date) AS local_orders,
     count(*) FILTER (registered_at_utc::DATE = report_date) AS utc_orders,
     count(*) FILTER (registered_date = report_date) AS filed_orders,
-    count(*) FILTER (registered_at_utc::DATE = report_date AND abs(registered_date - report_date) > 1)
-        AS beyond_padding
+    count(*) FILTER (
+        registered_at_utc::DATE = report_date AND abs(registered_date - report_date) > 1
+    ) AS beyond_padding
 FROM order_days
 GROUP BY ALL

@@ -3,10 +3,12 @@ WITH mentions(source, text) AS (
     UNION ALL SELECT 'all_contacts', order_id FROM all_contacts
     UNION ALL SELECT 'csat_responses', order_id FROM csat_responses
     UNION ALL SELECT 'fail_rate_order_level', order_id FROM fail_rate_order_level
-    UNION ALL SELECT 'delivery_notification_command', content.order_id FROM delivery_notification_command
+    UNION ALL SELECT 'delivery_notification_command', content.order_id
+        FROM delivery_notification_command
 ),
 numbered AS (
-    SELECT *, if(regexp_full_match(text, ' *[+-]?[0-9]+ *'), try_cast(text AS BIGINT), NULL) AS number
+    SELECT *, if(regexp_full_match(text, ' *[+-]?[0-9]+ *'), try_cast(text AS BIGINT), NULL)
+        AS number
     FROM mentions
 )
 SELECT

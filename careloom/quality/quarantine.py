@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.functions.ids import as_integer, entity_country
+from careloom.operators.copies import once_each
 from careloom.operators.joins import lookup
 from careloom.sinks import Layout, Table
 from careloom.sources import CONTACTS, ORDERS
@@ -22,29 +23,25 @@ def contact_quarantine(
     and loaded again.
     """
     folder = output_folder(spark, output_dir)
-    contacts = CONTACTS.read(spark, source_dir)
+    contacts = once_each(CONTACTS.read(spark, source_dir), *CONTACTS.schema.names)
     checked = with_broken_rules(contacts, ORDERS.read(spark, source_dir))
-    bad = checked.where(F.size("broken_rules") > 0).dropDuplicates(["contact_id"])
+    bad = checked.where(F.size("broken_rules") > 0)
     quarantined = Table(spark, folder, QUARANTINE).replace(bad).read()
-
-    clean = contacts.dropDuplicates(["contact_id"]).join(quarantined, "contact_id", "anti")
-    Table(spark, folder, CLEAN).replace(clean)
+    Table(spark, folder, CLEAN).replace(contacts.join(quarantined, "contact_id", "anti"))
     return quarantined.select("contact_id", F.explode("broken_rules").alias("rule"), "created_date")
 
 
 def with_broken_rules(contacts: DataFrame, orders: DataFrame) -> DataFrame:
     """Add `broken_rules`: the names of the rules that a contact breaks; empty if it is clean."""
-    number = F.col("order_number")
-    known = orders.select(F.col("order_id").alias("order_number"), F.lit(True).alias("is_known"))
+    numbered = contacts.withColumn("number", as_integer("order_id"))
+    known = orders.select(F.col("order_id").alias("number")).distinct()
+    unknown = numbered.select("number").distinct().join(known, "number", "anti")
     matched = lookup(
-        contacts.withColumn("order_number", as_integer("order_id")),
-        known.distinct(),
-        "order_number",
-        spread_by="contact_id",
+        numbered, unknown.withColumn("is_unknown", F.lit(True)), "number", spread_by="contact_id"
     )
     rules = {
-        "unreadable_order_id": F.col("order_id").isNotNull() & number.isNull(),
-        "unknown_order": number.isNotNull() & F.col("is_known").isNull(),
+        "unreadable_order_id": F.col("order_id").isNotNull() & F.col("number").isNull(),
+        "unknown_order": F.col("is_unknown"),
         "resolved_before_created": F.col("resolution_timestamp") < F.col("creation_timestamp"),
         "negative_duration": F.least("handling_time_secs", "first_reply_time_secs") < 0,
         "no_country": ~entity_country().rlike("[A-Z]{2}").eqNullSafe(True),

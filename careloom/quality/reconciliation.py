@@ -2,13 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careloom.functions.dates import day
-from careloom.functions.labels import is_rejected
-from careloom.operators.copies import once_each
-from careloom.operators.counting import sum_where, sums
+from careloom.functions.labels import fulfilment_type, is_rejected
+from careloom.operators.counting import count_integer_ids, share_of_group, sum_where, sums
 from careloom.operators.joins import stack
 from careloom.reports import fail_rate
 from careloom.sources import ORDERS, DateWindow
@@ -21,17 +20,13 @@ def local_utc_day_shift(spark: SparkSession, source_dir: str) -> DataFrame:
     because they were filed more than a day away from it.
     """
     calendars = ("local", "utc", "filed")
-    combinations = (
-        once_each(
-            ORDERS.read(spark, source_dir),
-            "order_id",
-            "country.country_code",
-            day("registered_at").alias("local"),
-            day("registered_at_utc").alias("utc"),
-            F.col("registered_date").alias("filed"),
-        )
-        .groupBy("country_code", *calendars)
-        .count()
+    combinations = count_integer_ids(
+        ORDERS.read(spark, source_dir),
+        "order_id",
+        "country.country_code",
+        day("registered_at").alias("local"),
+        day("registered_at_utc").alias("utc"),
+        F.col("registered_date").alias("filed"),
     )
     on_day = {name: F.col(name) == F.col("report_date") for name in calendars}
     filed_far_away = F.abs(F.datediff("filed", "utc")) > 1
@@ -45,6 +40,51 @@ def local_utc_day_shift(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def delivery_type_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per country under both meanings of `delivery_type`, to translate between reports.
+
+    The follow-up table copies the `recorded_type`; the fail-rate tables work out a `derived_type`
+    from the order's flags. `share` is a row's part of its country's orders of the recorded type.
+    """
+    return (
+        count_integer_ids(
+            ORDERS.read(spark, source_dir),
+            "order_id",
+            "country.country_code",
+            F.col("delivery_type").alias("recorded_type"),
+            fulfilment_type().alias("derived_type"),
+        )
+        .withColumnRenamed("count", "orders")
+        .withColumn("share", share_of_group("orders", "country_code", "recorded_type"))
+    )
+
+
+def country_name_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From when to when each country code went by each name in the orders; null is a name too.
+
+    `shared_days` are those on which the code also had another name. The older fail-rate table
+    takes its totals by name, and so may list the country's rows twice on such a day.
+    """
+    daily = count_integer_ids(
+        ORDERS.read(spark, source_dir).where(F.col("country.country_code").isNotNull()),
+        "order_id",
+        "country.country_code",
+        F.col("country.country_name_en").alias("full_name"),
+        day("registered_at").alias("order_date"),
+    )
+    names = F.count("*").over(Window.partitionBy("country_code", "order_date"))
+    return (
+        daily.withColumn("is_shared", names > 1)
+        .groupBy("country_code", "full_name")
+        .agg(
+            F.min("order_date").alias("first_date"),
+            F.max("order_date").alias("last_date"),
+            F.sum("count").alias("orders"),
+            F.count_if("is_shared").alias("shared_days"),
+        )
+    )
+
+
 def fail_rate_version_diff(
     spark: SparkSession,
     source_dir: str,

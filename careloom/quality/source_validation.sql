@@ -3,8 +3,8 @@ WITH every_row(table_name, key, day, whole) AS (
     UNION ALL SELECT 'dim_partner', partner_id::VARCHAR, NULL, to_json(t) FROM dim_partner AS t
     UNION ALL SELECT 'fail_rate_order_level', order_id, registered_date, to_json(t)
         FROM fail_rate_order_level AS t
-    UNION ALL SELECT 'delivery_notification_command', content.order_id, event_timestamp::DATE, to_json(t)
-        FROM delivery_notification_command AS t
+    UNION ALL SELECT 'delivery_notification_command', content.order_id, event_timestamp::DATE,
+        to_json(t) FROM delivery_notification_command AS t
     UNION ALL SELECT 'global_contact_reasons', global_cr_code, NULL, to_json(t)
         FROM global_contact_reasons AS t
     UNION ALL SELECT 'hc_sessions', session_id, created_date, to_json(t) FROM hc_sessions AS t
@@ -16,7 +16,8 @@ WITH every_row(table_name, key, day, whole) AS (
     UNION ALL SELECT 'ops_contacts', contact_id, created_date_mvd, to_json(t) FROM ops_contacts AS t
     UNION ALL SELECT 'first_contact_resolution', ticket_id, partition_date, to_json(t)
         FROM first_contact_resolution AS t
-    UNION ALL SELECT 'csat_responses', response_id, created_date, to_json(t) FROM csat_responses AS t
+    UNION ALL SELECT 'csat_responses', response_id, created_date, to_json(t)
+        FROM csat_responses AS t
 ),
 source_tables AS (
     SELECT unnest([

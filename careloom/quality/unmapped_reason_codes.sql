@@ -1,6 +1,7 @@
 WITH uses(source, code, created_date, stakeholder) AS (
     SELECT 'hc_sessions', last_leaf_ccr, created_date, stakeholder FROM hc_sessions
-    UNION ALL SELECT 'csat_responses', global_ccr_code, created_date, stakeholder FROM csat_responses
+    UNION ALL SELECT 'csat_responses', global_ccr_code, created_date, stakeholder
+        FROM csat_responses
     UNION ALL SELECT 'hc_navigation_steps', contact_reason_level_3, created_date, stakeholder
         FROM hc_navigation_steps
 ),

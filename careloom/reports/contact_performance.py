@@ -59,12 +59,13 @@ def build_contact_performance(
         "is_fcr",
         _indicator(F.col("ranking_recontact") > 0).alias("recontact"),
     )
+    cancelled = _cancelled_by_agents(rejections, window)
     traits = order_traits(orders.where(padded.holds("registered_date")), partners, reported)
 
     rows = count_copies(reported, key="contact_id").join(last_legs, "contact_id", "left")
     rows = rows.join(count_copies(judged, "verdict_copies"), "contact_id", "left")
     rows = multiply_copies(rows, "verdict_copies")
-    rows = lookup(rows, _cancelled_by_agents(rejections, window), "order_id", spread_by="contact_id")
+    rows = lookup(rows, cancelled, "order_id", spread_by="contact_id")
     during_contact = whole_seconds("rejected_at").between(
         whole_seconds("creation_timestamp"), whole_seconds("resolution_timestamp")
     )

@@ -93,12 +93,12 @@ def build_fail_rate_v3(
     orders: DataFrame, rejections: DataFrame, notices: DataFrame, window: DateWindow
 ) -> DataFrame:
     """Distinct orders per combination of the dimensions."""
+    filed = window.holds("registered_date")
+    issues = _notices_in(notices, window).drop("spelling")
     described = _describe_orders(
-        orders.where(window.holds("registered_date") & window.holds("registered_at")),
-        latest_per_key(rejections.where(window.holds("registered_date")), "order_id", "rejected_at"),
-        latest_per_key(
-            _notices_in(notices, window).drop("spelling"), "order_id", "event_timestamp"
-        ),
+        orders.where(filed & window.holds("registered_at")),
+        latest_per_key(rejections.where(filed), "order_id", "rejected_at"),
+        latest_per_key(issues, "order_id", "event_timestamp"),
     )
     return described.groupBy(*DIMENSIONS).agg(F.count("*").alias("total_orders"))
 

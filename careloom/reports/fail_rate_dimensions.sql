@@ -4,11 +4,7 @@ SELECT
     placed.order_id,
     registered_at::DATE AS order_date, country.country_code AS country_name, order_status,
     upper(business_type.business_type_name) AS vertical_type, is_online_payment AS online_payment,
-    if(business_type_id IN (9, 11), 'COURIER',
-       CASE is_take_out
-           WHEN 0 THEN ['VENDOR_DELIVERY', 'OWN_DELIVERY'][1 + with_logistics::INT]
-           WHEN 1 THEN 'PICK_UP'
-       END) AS delivery_type,
+    ${derived_delivery_type} AS delivery_type,
     reject_reason, fr_owner, accionador_level1, accionador_level2, cancel_tool, autocancellation,
     vendor_accepted_before_reject, cancel_moment_customer_facing, rejected_pdt_state,
     minutes_to_cancel, rider_stage AS rider_status_at_reject,

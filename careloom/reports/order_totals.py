@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.functions.dates import day, month, week
-from careloom.operators.copies import once_each
-from careloom.operators.counting import group_total
+from careloom.operators.counting import count_integer_ids, group_total
 from careloom.sources import ORDERS, DateWindow
 
 WINDOW = DateWindow(date(2024, 7, 1), date(2024, 10, 27))
@@ -31,18 +30,13 @@ def build_order_totals(orders: DataFrame, window: DateWindow) -> DataFrame:
     rows. Weeks and months at the edges are partial. An order has one day and one country, so it
     is counted once and the daily counts are then added up.
     """
-    daily = (
-        once_each(
-            orders.where(window.padded().holds("registered_date")),
-            "order_id",
-            day("registered_at").alias("order_date"),
-            F.col("country.country_code").alias("country_name"),
-            F.col("country.country_name_en").alias("full_name"),
-        )
-        .groupBy("order_date", "country_name", "full_name")
-        .count()
-        .withColumns({"month": month("order_date"), "week": week("order_date")})
-    )
+    daily = count_integer_ids(
+        orders.where(window.padded().holds("registered_date")),
+        "order_id",
+        day("registered_at").alias("order_date"),
+        F.col("country.country_code").alias("country_name"),
+        F.col("country.country_name_en").alias("full_name"),
+    ).withColumns({"month": month("order_date"), "week": week("order_date")})
     # Naming the month with the day lets both totals share a shuffle.
     scopes = {"month": ["month"], "day": ["month", "order_date"], "week": ["week"]}
     totals = {}

@@ -9,19 +9,19 @@ from careloom.operators.copies import COPIES, count_copies, multiply_copies
 from careloom.operators.joins import lookup
 
 
-def with_dark_store_label(orders: DataFrame, partners: DataFrame) -> DataFrame:
+def with_dark_store_label(orders: DataFrame, partners: DataFrame, row_id: str) -> DataFrame:
     """Add `isdmart`. A partner that is listed twice doubles its orders' `copies`."""
     listings = count_copies(
         partners.select(F.col("partner_id").alias("restaurant_id"), "is_darkstore"), "listings"
     )
-    listed = lookup(orders, listings, "restaurant_id", spread_by="order_id")
+    listed = lookup(orders, listings, "restaurant_id", spread_by=row_id)
     return multiply_copies(listed, "listings").withColumn("isdmart", dark_store_label())
 
 
 def order_traits(orders: DataFrame, partners: DataFrame, named_in: DataFrame) -> DataFrame:
     """Vertical, delivery type, status and dark-store label of the orders that `named_in` names.
 
-    Support sees a small part of all orders, so the rest are dropped before any other work.
+    Support sees a small part of all orders, so the rest are dropped before the partner is added.
     """
     named = named_in.select(as_plain_integer("order_id").alias("order_id")).distinct()
     traits = orders.select(
@@ -31,8 +31,8 @@ def order_traits(orders: DataFrame, partners: DataFrame, named_in: DataFrame) ->
         "delivery_type",
         "order_status",
     )
-    seen = count_copies(lookup(traits, named, "order_id", "semi"))
-    return with_dark_store_label(seen, partners).select(
+    seen = count_copies(traits, key="order_id").join(named, "order_id", "semi")
+    return with_dark_store_label(seen, partners, row_id="order_id").select(
         F.col("order_id").alias("oorder"),
         "vertical",
         "delivery_type",

@@ -13,17 +13,17 @@ from careloom.functions.dates import day
 from careloom.functions.ids import entity_country
 from careloom.functions.labels import REASON_LEVELS, live_contact, or_no_label, order_related
 from careloom.functions.scores import is_answered, is_positive, measures_by_type
-from careloom.operators.copies import COPIES, copies_of
+from careloom.operators.copies import COPIES, copies_of, count_copies, once_each
 from careloom.operators.counting import distinct_counts
 from careloom.operators.joins import lookup, stack
 from careloom.reports import contact_performance, session_level
 from careloom.reports.order_traits import order_traits, with_dark_store_label, with_order_traits
 from careloom.session import side_by_side
 from careloom.sinks import Layout, Table
-from careloom.sources import ORDERS, PARTNERS, REASONS, RESPONSES, DateWindow
+from careloom.sources import ORDERS, PARTNERS, REASONS, RESPONSES, SESSIONS, DateWindow
 from careloom.sources.views import customer_reasons, of_customers
 from careloom.storage import output_folder
-from careloom.vocabulary import NO_LABEL
+from careloom.vocabulary import NO_LABEL, NOT_ORDER_RELATED, ORDER_RELATED
 
 WINDOW = DateWindow(date(2024, 7, 1), date(2025, 1, 27))
 LAYOUT = Layout("overall_follow", "created_date", ("country_name", "ccr1", "ccr2"))
@@ -85,13 +85,19 @@ def survey_daily_scores(
 ) -> DataFrame:
     """Answered and positive responses per day, country, order traits and reason.
 
-    This is the satisfaction block of the follow-up table, straight from the sources.
+    This is the satisfaction block of the follow-up table, straight from the sources. Of the
+    session table it works out only the part that it needs: the orders of answered sessions.
     """
     window = DateWindow(first_day, last_day)
-    session_inputs = [source.read(spark, source_dir) for source in session_level.INPUTS]
-    session_rows = session_level.build_session_level(*session_inputs, window)
-    inputs = [source.read(spark, source_dir) for source in INPUTS]
-    return response_block(session_rows, *inputs, window)
+    orders, partners, responses, reasons = (source.read(spark, source_dir) for source in INPUTS)
+    sessions = session_level.reported_sessions(SESSIONS.read(spark, source_dir), window)
+    answered = once_each(sessions, "session_id", "created_date", "order_id").join(
+        _given_in(responses, window).select("session_id").distinct(), "session_id", "semi"
+    )
+    filed = orders.where(window.padded().holds("registered_date"))
+    traits = order_traits(filed, partners, answered)
+    session_rows = with_order_traits(answered, traits, row_id="session_id")
+    return response_block(session_rows, orders, partners, responses, reasons, window)
 
 
 def build_overall_follow(
@@ -115,19 +121,20 @@ def build_overall_follow(
 
 def order_block(orders: DataFrame, partners: DataFrame, window: DateWindow) -> DataFrame:
     """Order rows per UTC day. Copies of an order and repeated partner rows count."""
-    counted = (
-        with_dark_store_label(_placed_in(orders, window), partners)
-        .groupBy(
-            day("registered_at_utc").alias("created_date"),
-            F.col("country.country_code").alias("country_name"),
-            F.col("business_type.business_type_name").alias("vertical"),
-            "delivery_type",
-            "isdmart",
-            order_related("order_id").alias("order_related"),
-        )
+    placed = _placed_in(orders, window).select(
+        day("registered_at_utc").alias("created_date"),
+        F.col("country.country_code").alias("country_name"),
+        F.col("business_type.business_type_name").alias("vertical"),
+        "delivery_type",
+        "restaurant_id",
+    )
+    return (
+        with_dark_store_label(count_copies(placed), partners, row_id="created_date")
+        .withColumn("order_related", F.lit(ORDER_RELATED))
+        .withColumns(dict.fromkeys(("live_contact", *REASON_LEVELS), F.lit(NO_LABEL)))
+        .groupBy(*DIMENSIONS)
         .agg(F.sum(COPIES).alias("orders"))
     )
-    return counted.withColumns(dict.fromkeys(("live_contact", *REASON_LEVELS), F.lit(NO_LABEL)))
 
 
 def session_block(session_rows: DataFrame, window: DateWindow) -> DataFrame:
@@ -165,7 +172,7 @@ def response_block(
     The dark-store label comes from the order that the response names; vertical, delivery type and
     `order_related` come from its session, which may name an order when the response doesn't.
     """
-    given = of_customers(responses).where(window.holds("created_date"))
+    given = _given_in(responses, window)
     answers = given.select(
         "created_date",
         entity_country().alias("country_name"),
@@ -175,7 +182,7 @@ def response_block(
         "response_id",
         "csat",
         "survey_type",
-    )
+    ).distinct()
     visits = (
         session_rows.where(window.padded().holds("created_date"))
         .select(
@@ -193,7 +200,7 @@ def response_block(
     rows = lookup(rows, visits, "session_id", spread_by="response_id")
     rows = lookup(rows, customer_reasons(reasons).distinct(), "reason_code").withColumns(
         {
-            "order_related": F.coalesce("order_related", order_related(F.lit(None))),
+            "order_related": F.coalesce("order_related", F.lit(NOT_ORDER_RELATED)),
             "live_contact": live_contact("ccr1"),
             **{level: or_no_label(level) for level in REASON_LEVELS},
         }
@@ -206,8 +213,13 @@ def response_block(
     return distinct_counts(rows, DIMENSIONS, "response_id", measures)
 
 
+def _given_in(responses: DataFrame, window: DateWindow) -> DataFrame:
+    return of_customers(responses).where(window.holds("created_date"))
+
+
 def _placed_in(orders: DataFrame, window: DateWindow) -> DataFrame:
-    return orders.where(window.padded().holds("registered_date") & window.holds("registered_at_utc"))
+    filed = window.padded().holds("registered_date")
+    return orders.where(filed & window.holds("registered_at_utc"))
 
 
 def _event_block(rows: DataFrame, window: DateWindow, count: Column, **summed: str) -> DataFrame:

@@ -76,7 +76,8 @@ def build_session_level(
         *_COPIED,
     )
     facts = session_facts.where(window.holds("created_date")).drop("created_date")
-    traits = order_traits(orders.where(window.padded().holds("registered_date")), partners, reported)
+    filed = orders.where(window.padded().holds("registered_date"))
+    traits = order_traits(filed, partners, reported)
 
     rows = count_copies(visits, key="session_id")
     rows = rows.join(count_copies(facts, "fact_copies"), "session_id", "left")

@@ -40,7 +40,8 @@ def csat_attribute_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     baskets = (
         scored_responses(RESPONSES.read(spark, source_dir))
         .withColumn("attribute", F.explode(ticked_attributes()))
-        .groupBy("response_id", F.when(is_positive(), "positive").otherwise("negative").alias("tone"))
+        .withColumn("tone", F.when(is_positive(), "positive").otherwise("negative"))
+        .groupBy("response_id", "tone")
         .agg(F.sort_array(F.collect_set("attribute")).alias("basket"))
         .groupBy("tone", "basket")
         .count()

@@ -6,7 +6,8 @@ SELECT
         WHEN first_reply_time_secs >= 0 THEN 'up_to_30s'
         ELSE 'unknown'
     END AS wait,
-    (SELECT bool_or((is_fcr = 1) IS TRUE) FROM first_contact_resolution WHERE ticket_id = contact_id)
+    (SELECT bool_or((is_fcr = 1) IS TRUE) FROM first_contact_resolution
+        WHERE ticket_id = contact_id)
         AS solved,
     count(DISTINCT response_id) AS responses,
     count(DISTINCT response_id) FILTER (csat > 3) AS positive,

@@ -10,7 +10,8 @@ SELECT
     count(DISTINCT response_id) FILTER (csat <= 3) AS negative,
     negative / responses AS negative_rate,
     negative_rate / (
-        SELECT nullif(count(DISTINCT response_id) FILTER (csat <= 3), 0) / count(DISTINCT response_id)
+        SELECT nullif(count(DISTINCT response_id) FILTER (csat <= 3), 0)
+            / count(DISTINCT response_id)
         FROM uses
     ) AS lift
 FROM uses

@@ -47,15 +47,15 @@ def csat_by_wait(spark: SparkSession, source_dir: str) -> DataFrame:
         "session_id",
         F.col("first_contact_id").alias("contact_id"),
     )
-    responses = scored_responses(RESPONSES.read(spark, source_dir))
-    rows = responses.where(F.col("survey_type") == AFTER_CONTACT)
+    responses = RESPONSES.read(spark, source_dir).where(F.col("survey_type") == AFTER_CONTACT)
+    rows = scored_responses(responses).select("response_id", "session_id", "csat").distinct()
     rows = lookup(rows, handovers, "session_id", "inner")
     rows = lookup(rows, contacts.join(verdicts, "contact_id", "left"), "contact_id", "inner")
     return _satisfaction(rows, ["wait", "solved"])
 
 
 def survey_response_by_layout(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per month and page layout: sessions asked for a score, those that answered, and positively."""
+    """Per month and page layout, the sessions that were asked, answered and were positive."""
     asked = SESSION_FACTS.read(spark, source_dir).where(F.col("csat_trigger") > 0)
     sessions = once_each(
         of_customers(SESSIONS.read(spark, source_dir)),

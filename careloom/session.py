@@ -1,7 +1,10 @@
 """A Spark session with the settings that the jobs are tuned for, and concurrent use of one."""
 
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,28 +12,29 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-DEFAULTS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+EVERYWHERE = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets a stream's own session reuse the code that was compiled for the main one.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 ONE_MACHINE = {
     # Listing a few hundred local day folders is far quicker than starting a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowing = Lock()
+
 
 def build_session(
     cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start Spark on `cores` local cores, or, without them, wherever spark-submit says."""
-    builder = SparkSession.builder.appName("careloom").config(map=DEFAULTS)
+    builder = SparkSession.builder.appName("careloom").config(map=EVERYWHERE)
     if cores is not None:
         builder = (
             builder.master(f"local[{cores}]")
@@ -40,6 +44,29 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves open, until the last block that wants them ends."""
+    with _borrowing:
+        borrowed = [
+            (spark, name)
+            for name in settings
+            if _borrowers[spark, name] or spark.conf.get(name, None) is None
+        ]
+        _borrowers.update(borrowed)
+        for _, name in borrowed:
+            spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        with _borrowing:
+            _borrowers.subtract(borrowed)
+            for _, name in borrowed:
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that one's last tasks don't leave the cluster idle.
 

@@ -1,4 +1,4 @@
-"""Writing result tables: as a whole, or by merging changes into the partitions they touch."""
+"""Writing result tables: as a whole, by appending to them, or by rewriting only some dates."""
 
 from careloom.sinks.merge import merge
 from careloom.sinks.table import Layout, Table, UnfinishedTableError

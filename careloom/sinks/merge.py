@@ -1,18 +1,18 @@
-"""Merging changes into a table, exactly once, by rewriting only the partitions that they touch."""
+"""Merging changes into a table, exactly once, by rewriting only the dates that they touch."""
 
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from careloom.operators.copies import COPIES, copies_of
+from careloom.operators.copies import COPIES, count_copies
 from careloom.operators.joins import lookup, stack
-from careloom.sinks.table import Status, Table
-from careloom.storage import Location, StagingFolder
+from careloom.sinks.swap import complete_swap, swap_dates
+from careloom.sinks.table import Table, dates_in
+from careloom.storage import Scratch
 
-REMEMBERED_WRITES = 1000
+Combine = Callable[[DataFrame], DataFrame]
 
 
 def merge(
@@ -20,59 +20,47 @@ def merge(
     changes: DataFrame,
     key: Sequence[str],
     write_id: str,
-    combine: Callable[[DataFrame], DataFrame] | None = None,
-) -> None:
-    """Replace the stored rows of every key in `changes`, and insert the keys that are new.
+    combine: Combine | None = None,
+) -> list[date]:
+    """Replace the stored rows of every key in `changes`, insert new keys; return the dates written.
 
     By default a key's new rows are those in `changes`. With `combine`, they are what it makes of
-    the key's stored rows and its changes together; each must stay in a partition that one of them
-    was in. The partition column is a date and never null. A table takes one writer at a time.
+    the key's stored rows and its changes together. It must accept its own output, and leave each
+    row on a date that one of its inputs had. Dates are never null.
 
-    The new partitions are staged in full before any is swapped. After a stop, the next call first
-    completes the swap, and a `write_id` that the table already holds is skipped.
+    A `write_id` that the table already holds is skipped. A table takes one writer at a time.
     """
+    complete_swap(table)
+    if table.holds(write_id):
+        return []
+    if combine:
+        changes = combine(changes)
     status = table.status()
-    if status is not None and status.staged_at:
-        status = _publish(table, status)
     if status is None or (not status.finished and status.writes == [write_id]):
-        table.replace(combine(changes) if combine else changes, write_id)
-        return
-    if table.holds(write_id):
-        return
-
-    stored = table.read()
+        return table.replace(changes, write_id).dates()
+
+    with Scratch(table.spark) as scratch:
+        changes = scratch.keep(changes)
+        touched = _touched_dates(table, changes, key)
+        if not touched:
+            return []
+        stored = table.read(touched)
+        if COPIES in changes.columns:
+            stored = count_copies(stored)
+        kept = _filter_keys(stored, changes, key, "anti")
+        if combine:
+            changes = combine(stack([_filter_keys(stored, changes, key, "semi"), changes]))
+        swap_dates(table, stack([kept, changes]), touched, write_id)
+    return touched
+
+
+def _touched_dates(table: Table, changes: DataFrame, key: Sequence[str]) -> list[date]:
+    """The dates that changed keys go to or come from."""
     partition = table.layout.partition_by
-    touched = _touched_partitions(stored, changes, key, partition)
-    stored = stored.where(F.col(partition).isin(touched))
-    fresh = changes
-    if combine:
-        fresh = combine(stack([_filter_keys(stored, changes, key, "semi"), changes]))
-    kept = _filter_keys(stored, changes, key, "anti")
-    if COPIES in fresh.columns:
-        kept = kept.withColumn(COPIES, copies_of(kept))
-
-    staging = StagingFolder(table.spark, f"{table.folder}/_staging")
-    table.layout.writer(stack([kept, fresh])).parquet(staging.path)
-    pending = Status(
-        status.schema,
-        finished=False,
-        writes=[*status.writes, write_id][-REMEMBERED_WRITES:],
-        staged_at=staging.path,
-        staged_partitions=[f"{partition}={value}" for value in touched],
-    )
-    table.record(pending)
-    _publish(table, pending)
-    staging.discard()
-
-
-def _touched_partitions(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str], partition: str
-) -> list[date]:
-    """The dates that changed keys go to or come from; the calendar bounds their number."""
     dates = changes.select(partition)
     if partition not in key:
-        dates = dates.union(_filter_keys(stored, changes, key, "semi").select(partition))
-    return sorted(row[partition] for row in dates.distinct().collect())
+        dates = dates.union(_filter_keys(table.read(), changes, key, "semi").select(partition))
+    return dates_in(dates, partition)
 
 
 def _filter_keys(stored: DataFrame, changes: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -80,21 +68,3 @@ def _filter_keys(stored: DataFrame, changes: DataFrame, key: Sequence[str], how:
     whole_key = F.struct(*key).alias("_key")
     changed = changes.select(whole_key).distinct()
     return lookup(stored.select("*", whole_key), changed, "_key", how).drop("_key")
-
-
-def _publish(table: Table, pending: Status) -> Status:
-    """Swap the staged partitions in. Doing so again after a stop gives the same table."""
-    staged = table.spark.read.schema(StructType.fromJson(pending.schema)).parquet(pending.staged_at)
-    partition = table.layout.partition_by
-    (
-        staged.sortWithinPartitions(partition, *table.layout.cluster_by)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(table.path, mode="overwrite", partitionBy=partition)
-    )
-    # A dynamic overwrite skips partitions without new rows, such as one that every key has left.
-    filled = Location(table.spark, pending.staged_at).children()
-    for emptied in set(pending.staged_partitions).difference(filled):
-        staged.drop(partition).limit(0).write.parquet(f"{table.path}/{emptied}", mode="overwrite")
-    done = Status(pending.schema, finished=True, writes=pending.writes)
-    table.record(done)
-    return done

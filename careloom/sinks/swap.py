@@ -1,0 +1,53 @@
+"""Replacing some dates of a table, in a way that survives a stop at any point.
+
+The new partitions are staged in full before any is swapped in, so they may be computed from the
+table itself. While the swap is under way the table counts as unfinished.
+"""
+
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from careloom.sinks.table import Status, Table
+from careloom.storage import Location, Scratch
+
+REMEMBERED_WRITES = 1000
+
+
+def swap_dates(table: Table, rows: DataFrame, dates: Iterable[date], write_id: str) -> None:
+    """Make `rows` all that a finished table holds on `dates`. Other dates' files stay untouched."""
+    status = table.status()
+    staging = Scratch(table.spark, f"{table.folder}/_staging")
+    table.layout.write(rows, staging.path, "static")
+    pending = Status(
+        status.schema,
+        finished=False,
+        writes=[*status.writes, write_id][-REMEMBERED_WRITES:],
+        staged_at=staging.path,
+        staged_dates=[str(day) for day in dates],
+    )
+    table.record(pending)
+    complete_swap(table)
+    staging.discard()
+
+
+def complete_swap(table: Table) -> None:
+    """Swap in the staged partitions, if any. Doing so again after a stop gives the same table."""
+    pending = table.status()
+    if pending is None or pending.staged_at is None:
+        return
+    partition = table.layout.partition_by
+    staged = table.spark.read.schema(StructType.fromJson(pending.schema)).parquet(pending.staged_at)
+    (
+        staged.sortWithinPartitions(partition, *table.layout.cluster_by)
+        .write.option("partitionOverwriteMode", "dynamic")
+        .parquet(table.path, mode="overwrite", partitionBy=partition)
+    )
+    # A dynamic overwrite skips dates without new rows, such as one that every key has left.
+    filled = Location(table.spark, pending.staged_at).children()
+    for day in pending.staged_dates:
+        if f"{partition}={day}" not in filled:
+            staged.drop(partition).limit(0).write.parquet(table.folder_of(day), mode="overwrite")
+    table.record(Status(pending.schema, finished=True, writes=pending.writes))

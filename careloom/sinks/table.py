@@ -1,14 +1,21 @@
 """A result table: plain partitioned Parquet, with a record of whether its last write finished."""
 
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
+from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careloom.operators.copies import COPIES, spell_out
+from careloom.session import unless_set
 from careloom.storage import Location, output_folder
 
+# Opening a file costs the same however little goes into it, so small days are written in parallel
+# too. Each day still gets a single file until it outgrows Spark's advisory partition size.
+WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 class UnfinishedTableError(RuntimeError):
     """The table was never written, or its last write stopped half-way."""
@@ -22,18 +29,21 @@ class Layout:
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Few, evenly sized files per day: quiet days share a task and busy ones are split.
+    def write(self, rows: DataFrame, path: str, overwrite: str, *subfolders: str) -> None:
+        """Write few, evenly sized files per date: quiet dates share a task, busy ones are split.
 
         Files are sorted by the cluster columns, so that readers can skip by Parquet statistics.
+        `overwrite` is 'static' to replace all that is at `path`, 'dynamic' for the folders filled.
         """
         if self.partition_by is None:
-            return rows.hint("rebalance").write
-        return (
-            spell_out(rows, self.partition_by)
-            .sortWithinPartitions(self.partition_by, *self.cluster_by)
-            .write.partitionBy(self.partition_by)
-        )
+            rows.hint("rebalance").write.parquet(path, mode="overwrite")
+            return
+        folders = [self.partition_by, *subfolders]
+        balanced = spell_out(rows.hint("rebalance", self.partition_by))
+        ordered = balanced.sortWithinPartitions(*folders, *self.cluster_by)
+        writer = ordered.write.option("partitionOverwriteMode", overwrite)
+        with unless_set(rows.sparkSession, WRITE_SETTINGS):
+            writer.parquet(path, mode="overwrite", partitionBy=folders)
 
 
 @dataclass
@@ -44,9 +54,9 @@ class Status:
     finished: bool
     # Ids of the latest writes that the table holds, so that none is applied twice.
     writes: list[str] = field(default_factory=list)
-    # Where the rows of a merge under way are staged, and the partitions they replace.
+    # Where the rows of a swap under way are staged, and the dates that they replace.
     staged_at: str | None = None
-    staged_partitions: list[str] = field(default_factory=list)
+    staged_dates: list[str] = field(default_factory=list)
 
 
 class Table:
@@ -61,41 +71,48 @@ class Table:
 
     def replace(self, rows: DataFrame, write_id: str | None = None) -> "Table":
         """Make `rows` the whole table."""
-        self._check_ownership()
+        self.check_ownership()
         schema = rows.drop(COPIES).schema.jsonValue()
         writes = [write_id] if write_id else []
         self.record(Status(schema, finished=False, writes=writes))
-        writer = self.layout.writer(rows).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite")
+        self.layout.write(rows, self.path, "static")
         self.record(Status(schema, finished=True, writes=writes))
         return self
 
-    def append(self, rows: DataFrame, write_id: str) -> "Table":
-        """Add `rows` to a table that only ever grows.
-
-        Inside each date they get a folder named by `write_id`. Repeating a write after a stop
-        fills the same folders again, so it doubles nothing.
-        """
-        self._check_ownership()
-        schema = rows.schema.jsonValue()
-        if self.status() is None:
-            self.record(Status(schema, finished=False))
-        (
-            self.layout.writer(rows.withColumn("write_id", F.lit(write_id)))
-            .partitionBy(self.layout.partition_by, "write_id")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite")
-        )
-        self.record(Status(schema, finished=True))
-        return self
-
-    def read(self) -> DataFrame:
-        """The stored rows, with the columns in the order in which they were given."""
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """The stored rows, or those of some dates, with the columns in their original order."""
         status = self.status()
         if status is None or not status.finished:
             raise UnfinishedTableError(f"{self.path} is not a finished table.")
-        schema = StructType.fromJson(status.schema)
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        return self.scan(StructType.fromJson(status.schema), dates)
+
+    def scan(self, schema: StructType, dates: Iterable[date] | None = None) -> DataFrame:
+        """Whatever the files hold, finished or not. Only the folders of `dates` are listed."""
+        paths = [self.path]
+        if dates is not None:
+            paths = [self.folder_of(day) for day in sorted(set(dates) & set(self.dates()))]
+        if not paths:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(0).select(nulls)
+        # Left alone, Spark starts one task for each folder that it lists.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+        with unless_set(self.spark, listing):
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return rows.select(*schema.names)
+
+    def dates(self) -> list[date]:
+        """The dates that have a folder."""
+        prefix = f"{self.layout.partition_by}="
+        names = Location(self.spark, self.path).children()
+        return sorted(date.fromisoformat(n[len(prefix) :]) for n in names if n.startswith(prefix))
+
+    def folder_of(self, day: date | str) -> str:
+        return f"{self.path}/{self.layout.partition_by}={day}"
+
+    def is_finished(self) -> bool:
+        status = self.status()
+        return status is not None and status.finished
 
     def holds(self, write_id: str) -> bool:
         """Whether the write with this id has finished."""
@@ -109,7 +126,12 @@ class Table:
     def record(self, status: Status) -> None:
         self._record.write_json(asdict(status))
 
-    def _check_ownership(self) -> None:
+    def check_ownership(self) -> None:
         """A mistyped output folder must never cost anyone their files."""
         if self.status() is None and Location(self.spark, self.path).children():
             raise FileExistsError(f"{self.path} holds files that were not written as this table.")
+
+
+def dates_in(rows: DataFrame, column: str) -> list[date]:
+    """The distinct values of a date column that is never null. The calendar bounds their number."""
+    return sorted(row[0] for row in rows.select(column).distinct().collect())

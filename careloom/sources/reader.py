@@ -2,8 +2,10 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from careloom.storage import Location
@@ -22,11 +24,15 @@ class Source:
     key: str
     dated_by: str | None = None
 
+    @cached_property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.columns)
+
     def path(self, source_dir: str) -> str:
         return f"{source_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, source_dir: str) -> DataFrame:
-        return spark.read.schema(self.columns).parquet(self.path(source_dir))
+        return self._load(spark.read, self.path(source_dir))
 
     def stream(self, spark: SparkSession, source_dir: str, **options: str) -> DataFrame:
         """The table's files as they appear. `options` go to Spark's file source."""
@@ -35,14 +41,19 @@ class Source:
         if location.exists() and not location.is_folder():
             # The file source takes a folder or a pattern; braces make a pattern of one name.
             path = f"{source_dir}/{{{self.name}.parquet}}"
-        return spark.readStream.schema(self.columns).options(**options).parquet(path)
+        return self._load(spark.readStream.options(**options), path)
 
     def problems(self, spark: SparkSession, source_dir: str) -> list[str]:
         """How the stored table departs from its declaration. Extra columns are no problem."""
-        if not Location(spark, self.path(source_dir)).exists():
+        entries = Location(spark, self.path(source_dir)).children()
+        if all(name.startswith(("_", ".")) for name in entries):
             return [f"table {self.name} is missing"]
         found = spark.read.parquet(self.path(source_dir)).schema
-        return list(_differences(self.name, StructType.fromDDL(self.columns), found))
+        return list(_differences(self.name, self.schema, found))
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        # Spark moves partition columns to the end, but ties are broken in the declared order.
+        return reader.schema(self.columns).parquet(path).selectExpr(*self.schema.names)
 
 
 def check_sources(spark: SparkSession, source_dir: str, sources: Iterable[Source]) -> None:

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careloom.functions.dates import whole_seconds
 from careloom.functions.ids import as_integer
 from careloom.functions.labels import or_no_label
+from careloom.functions.rejections import by_agent
 from careloom.functions.scores import is_answered
 from careloom.operators.joins import lookup
+from careloom.operators.ranking import latest_per_key
 from careloom.vocabulary import BUSINESS_QUEUE, CUSTOMER
 
 
@@ -58,6 +61,21 @@ def order_notices(notices: DataFrame) -> DataFrame:
     ).where(F.col("order_id").isNotNull())
 
 
+def latest_rejections(rejections: DataFrame, *columns: str) -> DataFrame:
+    """Per integer `order_id`, some columns of its latest record under any spelling of the id."""
+    numbered = rejections.withColumn("order_id", as_integer("order_id"))
+    return latest_per_key(numbered, "order_id", "rejected_at", columns)
+
+
+def agent_cancellation_times(rejections: DataFrame) -> DataFrame:
+    """When customer service cancelled which order: `rejected_at`, and its whole second `at`."""
+    return (
+        rejections.where(by_agent())
+        .select("order_id", "rejected_at", whole_seconds("rejected_at").alias("at"))
+        .dropna()
+    )
+
+
 def dark_stores(partners: DataFrame) -> DataFrame:
     """One row (`restaurant_id`, `is_darkstore`) per partner that any row calls a dark store."""
     return (

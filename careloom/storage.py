@@ -17,6 +17,10 @@ class Location:
         self._path = self._hadoop.Path(path)
         self._fs = self._path.getFileSystem(self._conf)
 
+    def address(self) -> str:
+        """The path in full, with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -64,13 +68,29 @@ class Location:
         return self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
 
 
-class StagingFolder:
-    """A folder under a new random name. It is the only thing that the library ever removes."""
+class Scratch:
+    """A working folder under a new random name, by default inside the shared folder.
+
+    It is the only thing that the library ever removes: on `discard`, or when a `with` block ends.
+    """
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str | None = None):
+        self.path = f"{parent or shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+        self._spark = spark
         self._location = Location(spark, self.path)
 
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once into a table here. Spark then knows their real size."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
     def discard(self) -> None:
         self._location._fs.delete(self._location._path, True)
 
@@ -96,6 +116,10 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive the loss of an executor."""
+    """Compute `rows` once into the shared folder, where they outlive the loss of an executor.
+
+    In a loop use `Scratch.keep` instead. A checkpoint inherits its plan's size estimate, which
+    every join multiplies, until after some passes Spark spends minutes on that arithmetic.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()

@@ -1,7 +1,9 @@
 """Live tables, kept by Structured Streaming from the files that arrive in the source folders.
 
-Rows may come weeks late and copies any time apart, and all must still count exactly once. No job
-therefore sets a watermark. State lives in RocksDB, on disk, and is backed by the checkpoint.
+Rows may come weeks late and copies any time apart, and all must still count exactly once, so no job
+sets a watermark. Dropping copies in the stream itself would then keep every id ever seen on the
+executors. Instead each batch is checked against a table of the rows seen so far, of which it reads
+only the dates that it touches.
 
 Called with the same `output_dir`, a job goes on where it stopped. By default it works off the files
 that are there and returns its table; with `every_seconds` it keeps running.

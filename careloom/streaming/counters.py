@@ -1,24 +1,24 @@
 """Live counts of contacts, responses and failed orders.
 
-The stream passes on rows that are new; each batch counts them and adds the counts to those stored.
+Each batch counts the rows that arrive for the first time, and adds the counts to those stored.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.failures.outcomes import COUNTS, fail_rate
-from careloom.functions.dates import hour_start, month, valid_duration
+from careloom.failures.outcomes import COUNTS, fail_rate, outcome_counts
+from careloom.functions.dates import hour_start, month, valid_duration, week
 from careloom.functions.ids import entity_country
 from careloom.functions.labels import is_rejected, live_contact
 from careloom.functions.scores import is_answered, is_positive
 from careloom.operators.counting import sums
-from careloom.sinks import Layout, Table
+from careloom.sinks import Layout, Table, merge
+from careloom.sinks.append import first_arrivals
 from careloom.sources import CONTACTS, ORDERS, RESPONSES
 from careloom.sources.views import care_contacts, of_customers
-from careloom.streaming.repeats import first_arrivals
-from careloom.streaming.runner import arrivals, keep_current
+from careloom.streaming.runner import arrivals, follow, seen_by
 
 CONTACTS_LAYOUT = Layout("live_contacts_hourly", "month", ("hour_start",))
 SCORES_LAYOUT = Layout("live_csat_daily", "month", ("created_date",))
@@ -34,23 +34,27 @@ def stream_contacts_hourly(
     """Keep hourly contact volume and first-reply time per country current as contacts arrive."""
     key = ["hour_start", "country_name", "live_contact"]
     contacts = care_contacts(arrivals(spark, source_dir, CONTACTS)).select(
+        week("creation_timestamp").alias("week"),
         "contact_id",
         hour_start("creation_timestamp").alias("hour_start"),
         entity_country().alias("country_name"),
         live_contact("contact_reason_l1").alias("live_contact"),
-        valid_duration("first_reply_time_secs").alias("max_frt"),
-    )
-    increments = first_arrivals(contacts).withColumns(
-        {
-            "contacts": F.lit(1),
-            "replied": _one_if(F.col("max_frt").isNotNull()),
-            "total_frt": F.col("max_frt"),
-        }
+        valid_duration("first_reply_time_secs").alias("frt"),
     )
+
+    def count(new: DataFrame) -> DataFrame:
+        return new.groupBy(key).agg(
+            F.count("*").alias("contacts"),
+            F.count("frt").alias("replied"),
+            F.sum(F.col("frt").cast("double")).alias("total_frt"),
+            F.max("frt").alias("max_frt"),
+        )
+
     hours = _keep_totals(
+        contacts,
         Table(spark, output_dir, CONTACTS_LAYOUT),
-        increments,
         key,
+        count,
         totals=[*sums("contacts", "replied", "total_frt"), F.max("max_frt").alias("max_frt")],
         derived={"mean_frt": F.try_divide("total_frt", "replied")},
         every_seconds=every_seconds,
@@ -78,16 +82,18 @@ def stream_csat_daily(
     marked = (
         of_customers(arrivals(spark, source_dir, RESPONSES))
         .withColumn("country_name", entity_country())
-        .select(*key, F.inline(F.array(*marks)))
-    )
-    has_id = F.col("counted").isNotNull()
-    increments = first_arrivals(marked).withColumns(
-        {name: _one_if(has_id & (F.col("measure") == name)) for name in measures}
+        .select(week("created_date").alias("week"), *key, F.inline(F.array(*marks)))
     )
+
+    def count(new: DataFrame) -> DataFrame:
+        ids = {name: F.when(F.col("measure") == name, F.col("counted")) for name in measures}
+        return new.groupBy(key).agg(*(F.count(ids[name]).alias(name) for name in measures))
+
     return _keep_totals(
+        marked,
         Table(spark, output_dir, SCORES_LAYOUT),
-        increments,
         key,
+        count,
         totals=sums(*measures),
         derived={"csat_rate": F.try_divide("positive", "responses")},
         every_seconds=every_seconds,
@@ -104,19 +110,26 @@ def stream_fail_rate_alerts(
 ) -> DataFrame:
     """Keep each country's fail rate over three hours from every full hour, and flag high ones."""
     orders = arrivals(spark, source_dir, ORDERS).select(
-        "order_id", "registered_at_utc", "country.country_code", is_rejected().alias("failed")
-    )
-    increments = first_arrivals(orders).select(
-        F.window("registered_at_utc", "3 hours", "1 hour")["start"].alias("window_start"),
-        "country_code",
-        F.lit(1).alias("orders"),
-        _one_if(F.col("failed")).alias("failed_orders"),
+        week("registered_at_utc").alias("week"),
+        "order_id",
+        hour_start("registered_at_utc").alias("hour_start"),
+        "country.country_code",
+        is_rejected().alias("failed"),
     )
+
+    def count(new: DataFrame) -> DataFrame:
+        return (
+            new.groupBy("hour_start", "country_code")
+            .agg(*outcome_counts())
+            .withColumn("window_start", F.window("hour_start", "3 hours", "1 hour")["start"])
+        )
+
     is_alert = (F.col("failed_orders") >= min_failures) & (fail_rate() >= min_rate)
     return _keep_totals(
+        orders,
         Table(spark, output_dir, ALERTS_LAYOUT),
-        increments,
         ["window_start", "country_code"],
+        count,
         totals=sums(*COUNTS),
         derived={"fail_rate": fail_rate(), "is_alert": is_alert},
         every_seconds=every_seconds,
@@ -124,22 +137,26 @@ def stream_fail_rate_alerts(
 
 
 def _keep_totals(
+    stream: DataFrame,
     table: Table,
-    increments: DataFrame,
     key: list[str],
+    count: Callable[[DataFrame], DataFrame],
     totals: list[Column],
     derived: Mapping[str, Column],
     every_seconds: int | None,
 ) -> DataFrame:
-    """Fold `increments` into stored `totals` per key, filed by the month of the key's first column."""
+    """Fold the `count` of each batch's new rows into stored `totals` per key.
+
+    The table is filed by the month of the key's first column.
+    """
     filed_key = ["month", *key]
+    seen = seen_by(table)
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(filed_key).agg(*totals).withColumns(dict(derived))
 
-    filed = increments.withColumn("month", month(key[0]))
-    return keep_current(table, filed, filed_key, every_seconds, add_up).drop("month")
-
+    def store(batch: DataFrame, write_id: str) -> None:
+        counts = count(first_arrivals(seen, batch, write_id))
+        merge(table, counts.withColumn("month", month(key[0])), filed_key, write_id, add_up)
 
-def _one_if(condition: Column) -> Column:
-    return condition.cast("int")
+    return follow(stream, table, store, every_seconds).drop("month")

@@ -4,18 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.failures.cancellations import first_and_last_notice
-from careloom.functions.dates import month, whole_seconds
+from careloom.functions.dates import week, whole_seconds
 from careloom.functions.ids import entity_country
-from careloom.functions.rejections import by_agent
-from careloom.operators.intervals import interval_cells, point_cells
-from careloom.sinks import Layout, Table
+from careloom.operators.intervals import points_in_intervals
+from careloom.operators.joins import stack
+from careloom.session import unless_set
+from careloom.sinks import Layout, Table, merge
+from careloom.sinks.append import WRITE_ID, append, appended, first_arrivals
 from careloom.sources import CONTACTS, NOTICES, REJECTIONS
-from careloom.sources.views import care_contacts, order_notices
-from careloom.streaming.repeats import distinct_appends
-from careloom.streaming.runner import arrivals, keep_appending, keep_current
+from careloom.sources.views import agent_cancellation_times, care_contacts, order_notices
+from careloom.storage import Scratch
+from careloom.streaming.runner import arrivals, follow, seen_by
 
-ISSUES_LAYOUT = Layout("live_order_issues", "month", ("order_id",))
-CANCELLATIONS_LAYOUT = Layout("live_rejected_in_chat", "month")
+ISSUES_LAYOUT = Layout("live_order_issues", "week", ("order_id",))
+CANCELLATIONS_LAYOUT = Layout("live_rejected_in_chat", "week")
+
+# Used unless the session chooses otherwise: state that is never evicted must not live on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def stream_order_issue_state(
@@ -24,7 +35,10 @@ def stream_order_issue_state(
     output_dir: str | None = None,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep each order's first and latest rider notice current, in whatever order notices arrive."""
+    """Keep each order's first and latest rider notice current, in whatever order notices arrive.
+
+    Copies can't change a first or a last, so two notices per order are all the state there is.
+    """
     states = (
         order_notices(arrivals(spark, source_dir, NOTICES))
         .groupBy("order_id")
@@ -36,11 +50,18 @@ def stream_order_issue_state(
             F.col("last.event_timestamp").alias("last_at"),
             "last.customer_issue",
             F.col("last.customer_issue").isNotNull().alias("has_customer_issue"),
-            month("first.event_timestamp").alias("month"),
+            week("first.event_timestamp").alias("week"),
         )
     )
     table = Table(spark, output_dir, ISSUES_LAYOUT)
-    return keep_current(table, states, ["order_id"], every_seconds).drop("month")
+
+    def store(changed: DataFrame, write_id: str) -> None:
+        # State is saved only as a batch is computed, so that must happen even for a repeated one.
+        with Scratch(spark) as scratch:
+            merge(table, scratch.keep(changed), ["order_id"], write_id)
+
+    with unless_set(spark, STATE_SETTINGS):
+        return follow(states, table, store, every_seconds, "update").drop("week")
 
 
 def stream_rejected_in_chat(
@@ -51,41 +72,44 @@ def stream_rejected_in_chat(
 ) -> DataFrame:
     """Append each cancellation that customer service makes while a contact on its order is open.
 
-    Either side may arrive first. Both are freed of repeats, so each match is found once. The join
-    key includes a cell of time, so that a busy order id doesn't compare all its rows with all.
+    A match is found by the batch that brings the later of its two sides, and so exactly once.
     """
-    spans = care_contacts(arrivals(spark, source_dir, CONTACTS)).select(
-        "contact_id",
-        "order_id",
-        entity_country().alias("country_name"),
-        whole_seconds("creation_timestamp").alias("first"),
-        whole_seconds("resolution_timestamp").alias("last"),
-    )
-    first, last, at = F.col("first"), F.col("last"), F.col("at")
-    can_match = F.col("order_id").isNotNull() & (first <= last)
-    contacts = distinct_appends(spans.where(can_match)).withColumn(
-        "cell", F.explode(interval_cells(first, last))
-    )
-    cancellations = (
-        arrivals(spark, source_dir, REJECTIONS)
-        .where(by_agent())
-        .select("order_id", "rejected_at")
-        .dropna()
-        .transform(distinct_appends)
-        .withColumn("at", whole_seconds("rejected_at"))
-        .withColumn("cell", F.explode(point_cells(at)))
-    )
-    matches = (
-        contacts.join(cancellations, ["order_id", "cell"])
-        .where(at.between(first, last))
+    contacts = (
+        care_contacts(arrivals(spark, source_dir, CONTACTS))
         .select(
-            "contact_id",
-            "rejected_at",
+            week("resolution_timestamp").alias("week"),
+            week("creation_timestamp").alias("first_week"),
             "order_id",
-            "country_name",
-            (at - first).alias("seconds_into_contact"),
-            month("rejected_at").alias("month"),
+            "contact_id",
+            entity_country().alias("country_name"),
+            whole_seconds("creation_timestamp").alias("first"),
+            whole_seconds("resolution_timestamp").alias("last"),
         )
+        .where(F.col("order_id").isNotNull() & (F.col("first") <= F.col("last")))
+    )
+    cancellations = agent_cancellation_times(arrivals(spark, source_dir, REJECTIONS)).withColumn(
+        "week", week("rejected_at")
     )
     table = Table(spark, output_dir, CANCELLATIONS_LAYOUT)
-    return keep_appending(table, matches, "append", every_seconds).drop("month")
+    seen = seen_by(table)
+    is_contact = F.col("contact_id").isNotNull()
+
+    def store(batch: DataFrame, write_id: str) -> None:
+        new = first_arrivals(seen, batch, write_id)
+        # Contacts are filed by their end, so nothing filed before the new rows begin can match.
+        since = new.select(F.min(F.least("first_week", "week"))).first()[0]
+        recent = appended(seen, [filed for filed in seen.dates() if since and filed >= since])
+        earlier = recent.where(F.col(WRITE_ID) != write_id)
+        matches = stack(
+            points_in_intervals(
+                points.where(~is_contact).select(cancellations.columns),
+                spans.where(is_contact).select(contacts.columns).drop("week"),
+                "order_id",
+            )
+            for points, spans in ((recent, new), (new, earlier))
+        )
+        into_contact = (F.col("at") - F.col("first")).alias("seconds_into_contact")
+        columns = ["contact_id", "rejected_at", "order_id", "country_name", into_contact, "week"]
+        append(table, matches.select(columns), write_id)
+
+    return follow(stack([contacts, cancellations]), table, store, every_seconds).drop("week")

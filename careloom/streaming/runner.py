@@ -1,26 +1,15 @@
 """Running a stream into a stored table, with every batch applied exactly once."""
 
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careloom.sinks import Table, merge
+from careloom.sinks import Layout, Table
 from careloom.sources import Source
 
 # A backlog is worked off in batches of this many bytes of files.
-BATCH_BYTES = 64 * 2**30
-
-# Used unless the session chooses otherwise: state that is never evicted must not live on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-Step = Callable[[DataFrame], DataFrame]
+BATCH_BYTES = 256 * 2**30
 
 
 def arrivals(spark: SparkSession, source_dir: str, source: Source) -> DataFrame:
@@ -28,92 +17,42 @@ def arrivals(spark: SparkSession, source_dir: str, source: Source) -> DataFrame:
     return source.stream(spark, source_dir, maxBytesPerTrigger=str(BATCH_BYTES))
 
 
-def keep_current(
-    table: Table,
-    stream: DataFrame,
-    key: Sequence[str],
-    every_seconds: int | None,
-    combine: Step | None = None,
-) -> DataFrame:
-    """Merge each batch into the table by `key`, as `sinks.merge` does; return the table."""
-
-    def store(batch: DataFrame, write_id: str) -> None:
-        merge(table, batch, key, write_id, combine)
-
-    return _run(table, stream, "update", every_seconds, store)
+def seen_by(table: Table) -> Table:
+    """The table in which a live table remembers the rows that it has taken in, filed by `week`."""
+    return Table(table.spark, f"{table.folder}/_seen", Layout(table.layout.name, "week"))
 
 
-def keep_appending(
-    table: Table,
+def follow(
     stream: DataFrame,
-    mode: str,
-    every_seconds: int | None,
-    prepare: Step | None = None,
-) -> DataFrame:
-    """Append each batch, as `prepare` shapes it, to the table; return the table."""
-
-    def store(batch: DataFrame, write_id: str) -> None:
-        table.append(prepare(batch) if prepare else batch, write_id)
-
-    return _run(table, stream, mode, every_seconds, store)
-
-
-def _run(
     table: Table,
-    stream: DataFrame,
-    mode: str,
-    every_seconds: int | None,
     store: Callable[[DataFrame, str], None],
+    every_seconds: int | None,
+    mode: str = "append",
 ) -> DataFrame:
-    spark = table.spark
+    """Call `store` with each batch and its write id, and return the table when the stream ends.
+
+    A batch that is run again after a stop has the same rows and the same id. Ids include that of
+    the checkpoint, so a stream started without its old checkpoint can't be taken for a repeat.
+    """
+    checkpoint_id: Future[str] = Future()
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with _computed_once(spark, batch) as rows:
-            store(rows, f"batch-{batch_id}")
+    def on_batch(batch: DataFrame, number: int) -> None:
+        store(batch, f"{checkpoint_id.result()}-{number}")
 
-    pace = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(on_batch)
         .option("checkpointLocation", f"{table.folder}/_checkpoints/{table.layout.name}")
-        .trigger(**pace)
     )
-    with _defaults(spark, STATE_SETTINGS):
-        query = writer.start()
+    if every_seconds:
+        query = writer.trigger(processingTime=f"{every_seconds} seconds").start()
+    else:
+        query = writer.trigger(availableNow=True).start()
+    checkpoint_id.set_result(query.id)
     try:
         query.awaitTermination()
     finally:
         query.stop()
     if table.status() is None:
-        store(spark.createDataFrame([], stream.schema), "no-files-yet")
+        store(table.spark.createDataFrame([], stream.schema), "no-files-yet")
     return table.read()
-
-
-@contextmanager
-def _computed_once(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
-    """The batch, computed in full and handed over to the main session.
-
-    State is saved only when all of a batch is computed, so that happens even if the table already
-    holds it. The stream's own session has adaptive execution off and wouldn't split skewed joins.
-    """
-    name = f"batch_{uuid.uuid4().hex}"
-    batch.persist().createGlobalTempView(name)
-    try:
-        batch.count()
-        yield spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
-    finally:
-        spark.catalog.dropGlobalTempView(name)
-        batch.unpersist()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open, for the length of the block."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -5,20 +5,21 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.functions.dates import day, month
+from careloom.functions.dates import day, week
 from careloom.functions.ids import as_plain_integer, entity_country, names_an_order
 from careloom.functions.labels import dark_store_label, or_no_label
 from careloom.operators.copies import once_each
 from careloom.operators.joins import lookup
 from careloom.operators.timelines import spans_per_slot, with_run_number
-from careloom.sinks import Layout, Table
+from careloom.sinks import Layout, Table, merge
+from careloom.sinks.append import append, first_arrivals, unseen
 from careloom.sources import ORDERS, PARTNERS, REASONS, SESSIONS
 from careloom.sources.views import customer_reasons, dark_stores, of_customers
-from careloom.streaming.repeats import first_arrivals
-from careloom.streaming.runner import arrivals, keep_appending, keep_current
+from careloom.storage import Scratch
+from careloom.streaming.runner import arrivals, follow, seen_by
 
 SESSIONS_LAYOUT = Layout("live_sessions", "created_date")
-BURSTS_LAYOUT = Layout("live_help_bursts", "month", ("order_id",))
+BURSTS_LAYOUT = Layout("live_help_bursts", "week", ("order_id",))
 BURST_GAP = timedelta(minutes=30)
 
 
@@ -40,13 +41,15 @@ def stream_session_enrichment(
         as_plain_integer("order_id").alias("order_id"),
         _escalated(),
     )
+    table = Table(spark, output_dir, SESSIONS_LAYOUT)
 
-    def enrich(batch: DataFrame) -> DataFrame:
-        tables = (source.read(spark, source_dir) for source in (REASONS, ORDERS, PARTNERS))
-        return _enriched(batch, *tables)
+    def store(batch: DataFrame, write_id: str) -> None:
+        standing = [source.read(spark, source_dir) for source in (REASONS, ORDERS, PARTNERS)]
+        with Scratch(spark) as scratch:
+            new = scratch.keep(unseen(table, batch, ["session_id"], write_id))
+            append(table, _enriched(new, *standing), write_id)
 
-    table = Table(spark, output_dir, SESSIONS_LAYOUT)
-    return keep_appending(table, first_arrivals(sessions), "update", every_seconds, enrich)
+    return follow(sessions, table, store, every_seconds)
 
 
 def stream_help_bursts(
@@ -63,19 +66,22 @@ def stream_help_bursts(
     sessions = (
         of_customers(arrivals(spark, source_dir, SESSIONS))
         .where(names_an_order())
-        .select("session_id", "order_id", "created_at", _escalated())
-    )
-    singles = first_arrivals(sessions).select(
-        "order_id",
-        F.col("created_at").alias("started_at"),
-        F.col("created_at").alias("last_at"),
-        F.lit(1).cast("bigint").alias("sessions"),
-        "escalated",
-        month("created_at").alias("month"),
+        .withColumn("week", week("created_at"))
+        .select("week", "session_id", "order_id", "created_at", _escalated())
     )
     table = Table(spark, output_dir, BURSTS_LAYOUT)
-    bursts = keep_current(table, singles, ["order_id"], every_seconds, combine=join_bursts)
-    return bursts.where(F.col("sessions") > 1).drop("month")
+    seen = seen_by(table)
+
+    def store(batch: DataFrame, write_id: str) -> None:
+        singles = first_arrivals(seen, batch, write_id).select(
+            "*",
+            F.col("created_at").alias("started_at"),
+            F.col("created_at").alias("last_at"),
+            F.lit(1).alias("sessions"),
+        )
+        merge(table, singles, ["order_id"], write_id, join_bursts)
+
+    return follow(sessions, table, store, every_seconds).where(F.col("sessions") > 1).drop("week")
 
 
 def join_bursts(bursts: DataFrame) -> DataFrame:
@@ -85,7 +91,7 @@ def join_bursts(bursts: DataFrame) -> DataFrame:
         F.max("last_at").alias("last_at"),
         F.sum("sessions").alias("sessions"),
         F.bool_or("escalated").alias("escalated"),
-        F.min("month").alias("month"),
+        F.min("week").alias("week"),
     ]
     spans = spans_per_slot(bursts, ["order_id"], "started_at", BURST_GAP, *totals)
     runs = with_run_number(spans, "order_id", "started_at", "last_at", BURST_GAP)
@@ -100,14 +106,15 @@ def _enriched(
     sessions: DataFrame, reasons: DataFrame, orders: DataFrame, partners: DataFrame
 ) -> DataFrame:
     labels = customer_reasons(reasons).groupBy("reason_code").agg(F.min("ccr1").alias("ccr1"))
-    named = once_each(
-        lookup(orders, sessions.select("order_id").distinct(), "order_id", "semi"),
-        "order_id",
-        "restaurant_id",
-        F.col("business_type.business_type_name").alias("vertical"),
+    vertical = F.col("business_type.business_type_name").alias("vertical")
+    named = once_each(orders, "order_id", "restaurant_id", vertical).join(
+        sessions.select("order_id").distinct(), "order_id", "semi"
     )
     traits = lookup(named, dark_stores(partners), "restaurant_id", spread_by="order_id").select(
-        "order_id", F.col("order_id").alias("oorder"), "vertical", dark_store_label().alias("isdmart")
+        "order_id",
+        F.col("order_id").alias("oorder"),
+        "vertical",
+        dark_store_label().alias("isdmart"),
     )
     with_reason = lookup(sessions, labels, "reason_code")
     return lookup(with_reason, traits, "order_id", spread_by="session_id").select(

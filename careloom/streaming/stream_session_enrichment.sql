@@ -7,7 +7,8 @@ WITH traits AS (
 )
 SELECT
     session_id, created_at::DATE AS created_date, country_name,
-    coalesce((SELECT min(l1) FROM (${customer_reasons}) WHERE code = last_leaf_ccr), 'NULL') AS ccr1,
+    coalesce((SELECT min(l1) FROM (${customer_reasons}) WHERE code = last_leaf_ccr), 'NULL')
+        AS ccr1,
     traits.*,
     first_contact_id IS NOT NULL AS escalated
 FROM (${customer_sessions})

@@ -9,6 +9,10 @@ NO_LABEL = "NULL"
 NO_REASON_SET = "Contact without CR"
 LIVE_ORDER_REASON = "Live Order Process"
 
+# Whether a session, contact or response is about an order.
+ORDER_RELATED = "Order related"
+NOT_ORDER_RELATED = "Non order related"
+
 # What the apps send as the order id when there is no order.
 PLACEHOLDER_ORDER_IDS = ("", "0")
 
