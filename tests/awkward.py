@@ -17,18 +17,18 @@ DAYS = [
     2024-09-08 2024-10-27 2024-10-28 2024-11-10 2024-11-27 2024-12-31 2025-01-20 2025-01-21
     2025-01-27 2025-02-16""".split()
 ]
-OFFSETS = [
-    timedelta(seconds=seconds)
-    for seconds in (0, 0, 0.4, 0.9, 1, 900, 1800, 1800.4, 3600, 3600.9, 5400, 86399.5, 86400, 86400.4)
-]
+SECONDS = (0, 0, 0.4, 0.9, 1, 900, 1800, 1800.4, 3600, 3600.9, 5400, 86399.5, 86400, 86400.4)
+OFFSETS = [timedelta(seconds=seconds) for seconds in SECONDS]
 ORDER_IDS = [-3, 0, *range(1, 25), 2**63 - 1]
 SPELLINGS = ["{}"] * 8 + ["00{}", " {} ", "+{}", "ord-{}", "{}.0", "{}\n", "\t{}"]
 ODD_IDS = ["", "0", "0", "999", "9223372036854775808", "-0", " "]
 ENTITIES = ["MK_XA", "MK_XA", "MKX_XA", "MK_XB", "mk_xa", "X", ""]
 CODES = ["cr-1", "cr-2", "cr-3", "cr-4", "CR-1 ", "cr-9"]
 LABELS = ["Live Order Process", "Money", "Ñandú", "Contact without CR", "NULL"]
+ROUTES = ["USER SELF MANAGED", *["CUSTOMER SERVICE"] * 3, "TIMER"]
+TOOLS = [*vocabulary.HELP_CENTRE_CANCEL_TOOLS, "OM_AUTOCANCELLATION", ""]
 PAGES = ["home", "home", "search", "article_1", "article_2", "articles", "chat_form", "chat_form"]
-ATTRIBUTES = ["speed", "Speed, kindness", "speed,,speed", "", " , ", "wait time ,KINDNESS,speed", "é"]
+ATTRIBUTES = ["speed", "Speed, tone", "speed,,speed", "", " , ", "wait time ,TONE,speed", "é"]
 COMMENTS = ["¡Rápido, rápido!", "rápido y MAL", "muy mal\ntodo", "👍", "", "ok 10/10", "mal_todo"]
 
 
@@ -99,13 +99,14 @@ class _Maker:
             "country_code": self.one_of("XA", "XA", "XB"),
             "country_name_en": self.one_of("Alba", "Bora"),
         }
+        business = {"business_type_name": self.one_of("Café", "CAFÉ", "null")}
         return {
             "order_id": number,
             "registered_at_utc": utc,
             "registered_at": local,
             "registered_date": self.filed(local),
             "country": self.one_of(country),
-            "business_type": self.one_of({"business_type_name": self.one_of("Café", "CAFÉ", "null")}),
+            "business_type": self.one_of(business),
             "business_type_id": self.one_of(1, 2, 3, 9, 11),
             "restaurant_id": self.one_of(*range(14)),
             "order_status": self.one_of("REJECTED", "REJECTED", "CONFIRMED", "rejected"),
@@ -127,8 +128,8 @@ class _Maker:
             "reject_reason": self.one_of("CLOSED", "NO_STOCK", "LATE"),
             "fr_owner": self.one_of("STORE", "FLEET"),
             "accionador_level1": self.one_of("USER", "STORE"),
-            "accionador_level2": self.one_of("USER SELF MANAGED", *["CUSTOMER SERVICE"] * 3, "TIMER"),
-            "cancel_tool": self.one_of(*vocabulary.HELP_CENTRE_CANCEL_TOOLS, "OM_AUTOCANCELLATION", ""),
+            "accionador_level2": self.one_of(*ROUTES),
+            "cancel_tool": self.one_of(*TOOLS),
             "cancel_moment_customer_facing": self.one_of("6-After dropoff", "4-On the way", ""),
             "rejected_pdt_state": self.one_of(*vocabulary.LATE_STATES, "1.Ahead"),
             "rider_status": self.one_of(*vocabulary.RIDER_STATES, "Pending", "lost"),
@@ -142,13 +143,14 @@ class _Maker:
 
     def notice(self, _: int) -> dict:
         order_id, moment = self.order_mention()
-        content = {"order_id": order_id, "customer_notification_type": self.one_of("GATE", "ABSENT")}
+        issue = self.one_of("GATE", "ABSENT")
+        content = {"order_id": order_id, "customer_notification_type": issue}
         return {"event_timestamp": moment, "content": self.one_of(content)}
 
     def reason(self, _: int) -> dict:
         return {
             "global_cr_code": self.one_of(*CODES[:4]),
-            "contact_category": self.one_of("Customer", "Customer", "Customer", "Rider", "customer"),
+            "contact_category": self.one_of(*["Customer"] * 3, "Rider", "customer"),
             **self.reason_labels(),
         }
 
@@ -216,7 +218,9 @@ class _Maker:
             "contact_resolution_skill": self.one_of(*["general"] * 8, "courier-business"),
             "stakeholder": self.stakeholder(),
             **self.reason_labels(),
-            **self.flags("case_origin", "local_contact_reason", "stakeholder_entry_point", values="ab"),
+            **self.flags(
+                "case_origin", "local_contact_reason", "stakeholder_entry_point", values="ab"
+            ),
             **self.flags(
                 "handling_time_secs", "first_reply_time_secs", values=(-1, 0, 30, 31, 120, 600, 601)
             ),

@@ -1,6 +1,8 @@
-"""Writing small source tables, and comparing results."""
+"""Writing small source tables, comparing results and stopping jobs half-way."""
 
 import math
+import re
+from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -8,7 +10,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from careloom.definitions import sql_definition
 from careloom.sources import ALL_SOURCES, Source
@@ -17,7 +23,7 @@ from careloom.sources import ALL_SOURCES, Source
 @cache
 def arrow_schema(source: Source) -> pa.Schema:
     """The declared columns, translated by DuckDB so that no Spark session is needed."""
-    ddl = source.columns.replace("array<struct<contact_id: string>>", "struct<contact_id: string>[]")
+    ddl = re.sub(r"array<(struct<.*?>)>", r"\1[]", source.columns)
     for spark_word, duckdb_word in {"<": "(", ">": ")", ":": "", "_ntz": ""}.items():
         ddl = ddl.replace(spark_word, duckdb_word)
     connection = duckdb.connect()
@@ -89,6 +95,46 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands in for a process that is killed."""
+
+
+@contextmanager
+def stopped_at(owner: object, function: str, when: Callable[..., bool] = lambda *_: True):
+    """Make the block stop just before the first call of a function that satisfies `when`."""
+    original = getattr(owner, function)
+
+    def stop_or_call(*arguments):
+        if when(*arguments):
+            raise Stopped("stopped by the test")
+        return original(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, function, stop_or_call)
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped by the test"):
+            yield
+
+
+def source_rows(source_dir: str, source: Source) -> list[dict]:
+    return pq.read_table(source.path(source_dir)).to_pylist()
+
+
+def records(rows: DataFrame) -> list[dict]:
+    return rows.toArrow().to_pylist()
+
+
+def frame(spark: SparkSession, source: Source, *rows: dict) -> DataFrame:
+    """Rows of a source table; columns that a row leaves out are null."""
+    table = pa.Table.from_pylist(list(rows), arrow_schema(source))
+    return spark.createDataFrame(table, source.schema)
+
+
+def small_frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def data_files(folder: str | Path) -> dict[Path, int]:
     """Each Parquet file under a folder, with the time it was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}

@@ -4,7 +4,7 @@ import pytest
 
 from careloom.definitions import has_definition
 from careloom.jobs import JOBS
-from tests.support import assert_matches_definition, settings
+from tests.support import assert_matches_definition, settings, tuples
 
 DEFINED = [name for name in JOBS if has_definition(name)]
 
@@ -18,3 +18,14 @@ def test_on_sample_data(spark, small_dir, name):
 def test_on_awkward_rows_when_nothing_is_broadcast(spark, awkward_dir, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_definition(JOBS[name](spark, awkward_dir), name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, empty_dir, name):
+    result = JOBS[name](spark, empty_dir)
+    if has_definition(name):
+        assert_matches_definition(result, name, empty_dir)
+    elif name == "approx_channel_overlap":
+        assert {row[2:] for row in tuples(result)} == {(0, 0)}
+    else:
+        assert tuples(result) == []
