@@ -1,15 +1,17 @@
 """How quickly contacts are served, and how many are waiting."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careloom.contacts.population import read_care_contacts
 from careloom.functions.dates import hour_start, month, seconds_between, week
 from careloom.functions.ids import entity_country
-from careloom.operators.counting import share_of_group
+from careloom.operators.counting import share_of_group, sums
 from careloom.operators.quantiles import duration_summary
 from careloom.operators.ranking import latest_per_key
-from careloom.operators.timelines import with_next
+from careloom.operators.timelines import in_slots, with_next
 from careloom.sources import LEGS
 from careloom.sources.views import care_legs
 
@@ -90,7 +92,7 @@ def contact_backlog_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly arrivals, resolutions and peak number of open contacts per country, for staffing.
 
     A contact is open from its creation up to, but not at, its resolution. The running count is
-    taken within each hour in parallel; only hourly totals are carried from one hour to the next.
+    taken within time slots in parallel; only their totals are carried from one to the next.
     """
     opened, resolved = F.col("creation_timestamp"), F.col("resolution_timestamp")
     contacts = read_care_contacts(
@@ -105,26 +107,23 @@ def contact_backlog_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
         .where(F.col("at").isNotNull())
         .groupBy("country_name", "at")
         .agg(F.count_if(F.col("change") == 1).alias("opened"), F.sum("change").alias("change"))
+    )
+    within_slot = Window.partitionBy("country_name", "slot").orderBy("at")
+    across_slots = Window.partitionBy("country_name").orderBy("slot")
+    slots = (
+        in_slots(instants, "country_name", "at", width=timedelta(hours=1))
+        .withColumn("rise", F.sum("change").over(within_slot))
+        .groupBy("country_name", "slot")
+        .agg(*sums("opened", "change"), F.min("at").alias("at"), F.max("rise").alias("rise"))
+        .withColumn("open_at_end", F.sum("change").over(across_slots))
         .withColumn("hour_start", hour_start("at"))
     )
-    within_hour = Window.partitionBy("country_name", "hour_start").orderBy("at")
+    carried_in = F.col("open_at_end") - F.col("change")
     # The backlog carried in stands unchanged for a while unless something happens on the hour.
-    untouched_start = F.when(F.min("at") > F.col("hour_start"), 0)
-    hours = (
-        instants.withColumn("rise", F.sum("change").over(within_hour))
-        .groupBy("country_name", "hour_start")
-        .agg(
-            F.sum("opened").alias("opened"),
-            F.sum("change").alias("change"),
-            F.greatest(F.max("rise"), untouched_start).alias("peak_rise"),
-        )
-    )
-    open_at_end = F.sum("change").over(Window.partitionBy("country_name").orderBy("hour_start"))
-    return hours.select(
-        "country_name",
-        "hour_start",
-        "opened",
-        (F.col("opened") - F.col("change")).alias("resolved"),
-        open_at_end.alias("open_at_end"),
-        (open_at_end - F.col("change") + F.col("peak_rise")).alias("peak_open"),
+    untouched_start = F.when(F.col("at") > F.col("hour_start"), 0)
+    return slots.groupBy("country_name", "hour_start").agg(
+        F.sum("opened").alias("opened"),
+        F.sum(F.col("opened") - F.col("change")).alias("resolved"),
+        F.max_by("open_at_end", "slot").alias("open_at_end"),
+        F.max(carried_in + F.greatest("rise", untouched_start)).alias("peak_open"),
     )

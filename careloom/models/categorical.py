@@ -10,14 +10,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.labels import or_no_label
-from careloom.operators.joins import stack
-from careloom.storage import materialise
+from careloom.models.training import in_content_order, total_weight, with_prior
 
 HASHED_FEATURES = 2**14
 
@@ -41,37 +39,21 @@ def fit_regressor(
     rows: DataFrame, traits: Sequence[str], target: Column, penalty: float = 2.0
 ) -> PipelineModel:
     """A least-squares model of `target`; its estimate is the column `prediction`."""
+    # Unlike a sum of doubles, one of decimals is the same in any order.
+    mean = F.avg(target.cast("decimal(12, 6)")).cast("double")
     cells = rows.groupBy(*traits).agg(
-        F.avg(target).alias("label"), F.count("*").cast("double").alias("weight")
+        mean.alias("label"), F.count("*").cast("double").alias("weight")
     )
     return _fit(LinearRegression(solver="l-bfgs"), with_prior(cells, 1e-6), traits, penalty)
 
 
-def with_prior(examples: DataFrame, weight: float = 0.5) -> DataFrame:
-    """Add featureless examples labelled 0 and 1, so that any history, even none, has a fit."""
-    prior = examples.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double").alias("label"), F.lit(weight).alias("weight")
-    )
-    return stack([examples, prior])
-
-
-def total_weight(examples: DataFrame) -> float:
-    """MLlib averages the loss, so a penalty on the summed loss is divided by this."""
-    return examples.agg(F.sum("weight")).first()[0] or 0.0
-
-
-def chance_of_true() -> Column:
-    """The probability that a classifier gave to the outcome being true."""
-    return vector_to_array(F.col("probability"))[1]
-
-
 def _fit(
     learner: LogisticRegression | LinearRegression,
     cells: DataFrame,
     traits: Sequence[str],
     penalty: float,
 ) -> PipelineModel:
-    cells = materialise(cells)
+    cells = in_content_order(cells, *traits, "label")
     hasher = FeatureHasher(inputCols=traits, outputCol="features", numFeatures=HASHED_FEATURES)
     learner.setWeightCol("weight").setStandardization(False).setMaxIter(60)
     learner.setRegParam(penalty / total_weight(cells))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from careloom.functions.dates import day
 from careloom.functions.labels import dark_store_label, is_rejected
 from careloom.models import DEFAULT_CUTOFF
-from careloom.models.categorical import as_categories, chance_of_true, fit_classifier
+from careloom.models.categorical import as_categories, fit_classifier
 from careloom.models.store import current_version, new_version
+from careloom.models.training import chance_of_true
 from careloom.operators.copies import once_each
 from careloom.operators.joins import lookup
 from careloom.sources import ORDERS, PARTNERS

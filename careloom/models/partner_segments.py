@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.ids import as_integer
 from careloom.functions.labels import is_rejected
+from careloom.models.training import in_content_order
 from careloom.operators.copies import once_each
 from careloom.operators.counting import group_total, sum_where
 from careloom.operators.joins import lookup
@@ -15,7 +16,6 @@ from careloom.sources import ORDERS, REJECTIONS
 from careloom.storage import materialise
 
 MAX_AXES = 128
-PROFILES_PER_TASK = 100_000
 
 
 def partner_failure_segments(
@@ -66,12 +66,8 @@ def _axes(shares: DataFrame) -> list[Column]:
 def _best_clustering(profiles: DataFrame, segments: int, attempts: int) -> KMeansModel:
     """The tightest of several k-means runs, among those that fill the most segments."""
     distinct = profiles.groupBy("profile").agg(F.count("*").alias("weight"))
-    # K-means draws its seeds per partition. Laying the rows out by their content alone makes the
-    # segments the same for any arrangement of the input files.
     points = materialise(
-        distinct.repartition(1 + distinct.count() // PROFILES_PER_TASK, "profile")
-        .sortWithinPartitions("profile")
-        .select(array_to_vector("profile").alias("features"), "weight")
+        in_content_order(distinct, "profile").withColumn("features", array_to_vector("profile"))
     )
     learner = KMeans(
         k=segments, weightCol="weight", predictionCol="segment", initSteps=3, tol=1e-9, maxIter=200

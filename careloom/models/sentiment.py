@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from careloom.functions.scores import is_answered, is_positive
 from careloom.functions.text import words
 from careloom.models import DEFAULT_CUTOFF
-from careloom.models.categorical import chance_of_true, total_weight, with_prior
+from careloom.models.training import chance_of_true, in_content_order, total_weight, with_prior
 from careloom.sources import RESPONSES
 from careloom.sources.views import of_customers
-from careloom.storage import materialise
 
 HASHED_TERMS = 2**16
 
@@ -36,7 +35,10 @@ def comment_sentiment(
         .distinct()
         .withColumn("weight", F.lit(1.0))
     )
-    examples = materialise(_with_features(with_prior(scored)).select("features", "label", "weight"))
+    place = F.xxhash64("response_id", "qcomment", "label").alias("place")
+    examples = in_content_order(
+        _with_features(with_prior(scored)).select(place, "features", "label", "weight"), "place"
+    )
     model = LogisticRegression(
         family="binomial",
         weightCol="weight",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.dates import week
 from careloom.functions.text import folded, letter_runs
+from careloom.models.training import in_content_order
 from careloom.operators.counting import group_total, share_of_group, sums
 from careloom.operators.joins import lookup
 from careloom.operators.ranking import top_per_group
@@ -38,10 +39,10 @@ def comment_topics(spark: SparkSession, source_dir: str, topics: int = 48) -> Da
     clauses = materialise(
         _clauses(_comments(RESPONSES.read(spark, source_dir), LEGS.read(spark, source_dir)))
     )
-    remarks = materialise(
-        clauses.groupBy("terms").agg(F.count("*").alias("weight"), F.min("clause").alias("example"))
+    distinct = clauses.groupBy("terms").agg(
+        F.count("*").alias("weight"), F.min("clause").alias("example")
     )
-    remarks = _with_topic(remarks, topics)
+    remarks = _with_topic(in_content_order(distinct, "terms"), topics)
     weekly = materialise(
         lookup(clauses, remarks.select("terms", "topic"), "terms", "inner")
         .groupBy("week", "topic")

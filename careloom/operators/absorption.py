@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from careloom.operators.counting import sums
 from careloom.operators.joins import lookup, stack
 from careloom.storage import Scratch, materialise
 
-DIRECT_STATES = 500
+DIRECT_STATES = 2_000
 TOLERANCE = 1e-12
 
 
@@ -35,10 +36,9 @@ def expected_totals(
 
 
 def _solve_directly(states: pa.Table, moves: pa.Table, gains: Sequence[str]) -> pa.Table:
-    index = {state: number for number, state in enumerate(states["state"].to_pylist())}
-    system = np.identity(len(index))
-    for move in moves.to_pylist():
-        system[index[move["state"]], index[move["to"]]] -= move["probability"]
+    origin, target = (pc.index_in(moves[end], states["state"]) for end in ("state", "to"))
+    system = np.identity(states.num_rows)
+    system[origin.to_numpy(), target.to_numpy()] -= moves["probability"].to_numpy()
     totals = {}
     for gain in gains:
         per_visit = states[gain].to_numpy()

@@ -12,9 +12,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloom.functions.dates import time_slot
-from careloom.operators.joins import lookup, stack
+from careloom.operators.joins import join_groups, lookup, stack
 
 SLOT = timedelta(hours=1)
+ROWS_PER_CUT = 4096
+MAX_CUTS = 2047
+
+
+def in_slots(
+    rows: DataFrame, key: str, time: str, *tie_breaks: str, width: timedelta = SLOT
+) -> DataFrame:
+    """Add `slot`: a number that never falls along a key's timeline, and that few rows share.
+
+    Time is cut every `width`, and also at up to `MAX_CUTS` rows drawn by their hash. A burst gets
+    its share of those, however short it is, and a task that runs again finds the same ones.
+    """
+    period = [key, "_period"]
+    placed = rows.withColumns(
+        {"_period": time_slot(time, width), "_place": F.struct(time, *tie_breaks)}
+    )
+    lot = F.xxhash64(key, time, *tie_breaks)
+    cuts = (
+        placed.where(lot % ROWS_PER_CUT == 0)
+        .orderBy(lot, key, "_place")
+        .limit(MAX_CUTS)
+        .groupBy(period)
+        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+    )
+    cuts_passed = F.when(F.col("_cuts").isNull(), 0).otherwise(_count_up_to("_cuts", "_place"))
+    return (
+        join_groups(placed, F.broadcast(cuts), period, "left")
+        .withColumn("slot", F.col("_period") * (MAX_CUTS + 1) + cuts_passed)
+        .drop("_period", "_place", "_cuts")
+    )
 
 
 def with_next(rows: DataFrame, key: str, time: str, tie_break: str) -> DataFrame:
@@ -23,8 +53,8 @@ def with_next(rows: DataFrame, key: str, time: str, tie_break: str) -> DataFrame
     Rows must be distinct in (`key`, `time`, `tie_break`). A null `tie_break` sorts first.
     """
     event = F.struct(time, tie_break)
-    in_slot = Window.partitionBy(key, time_slot(time, SLOT)).orderBy(time, tie_break)
-    linked = rows.withColumns(
+    in_slot = Window.partitionBy(key, "slot").orderBy(time, tie_break)
+    linked = in_slots(rows, key, time, tie_break).withColumns(
         {"next": F.lead(event).over(in_slot), "_opens_slot": F.row_number().over(in_slot) == 1}
     )
     closes_slot = F.col("next").isNull()
@@ -35,7 +65,7 @@ def with_next(rows: DataFrame, key: str, time: str, tie_break: str) -> DataFrame
         .where(closes_slot)
         .select(*rows.columns, F.col("_beyond").alias("next"))
     )
-    return linked.where(~closes_slot).drop("_opens_slot").unionByName(bridged)
+    return linked.where(~closes_slot).select(bridged.columns).union(bridged)
 
 
 def as_of(
@@ -52,30 +82,27 @@ def as_of(
     `F.sum`, `F.min` or `F.max`; the greatest of a struct that starts with the time is the latest
     event. Totals are null for a probe without earlier events. Probes and events are never paired.
     """
-    slot = time_slot(time, slot_width).alias("_slot")
-    timeline = stack(
-        [
-            events.select(key, time, *totals, slot, F.lit(False).alias("_is_probe")),
-            probes.select("*", slot, F.lit(True).alias("_is_probe")),
-        ]
-    )
-    earlier = Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    # Within an instant, events come first, and probes are told apart so that they can be split.
+    turn = F.hash(*probes.columns).alias("_turn")
+    both = stack([events.select(key, time, *totals), probes.select("*", turn)])
+    timeline = in_slots(both, key, time, "_turn", width=slot_width)
+    earlier = Window.partitionBy(key).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
-        timeline.groupBy(key, "_slot")
+        timeline.groupBy(key, "slot")
         .agg(*(total(name).alias(name) for name, total in totals.items()))
         .withColumns({name: total(name).over(earlier) for name, total in totals.items()})
         .dropna(how="all", subset=list(totals))
     )
     # What is carried in has no time, so it sorts ahead of the slot's own rows.
     so_far = (
-        Window.partitionBy(key, "_slot")
-        .orderBy(time, "_is_probe")
+        Window.partitionBy(key, "slot")
+        .orderBy(time, "_turn")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
         stack([timeline, carried_in])
         .withColumns({name: total(name).over(so_far) for name, total in totals.items()})
-        .where("_is_probe")
+        .where(F.col("_turn").isNotNull())
         .select(*probes.columns, *totals)
     )
 
@@ -126,3 +153,14 @@ def spans_per_slot(
     """Aggregate events per key and slot as wide as `gap`; such events always share a run."""
     slot = time_slot(time, gap).alias("_slot")
     return events.groupBy(*keys, slot).agg(*aggregates).drop("_slot")
+
+
+def _count_up_to(cuts: str, place: str) -> Column:
+    """How many of the sorted cuts lie at or before a place, by binary search."""
+
+    def advance(passed: Column, stride: Column) -> Column:
+        reaches = F.get(cuts, passed + stride - 1) <= F.col(place)
+        return F.when(reaches, passed + stride).otherwise(passed)
+
+    strides = [2**power for power in reversed(range(MAX_CUTS.bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)

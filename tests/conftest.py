@@ -55,3 +55,9 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(autouse=True)
+def frequent_cuts(monkeypatch):
+    """Cut timelines so often that it happens in tables as small as these, too."""
+    monkeypatch.setattr("careloom.operators.timelines.ROWS_PER_CUT", 5)

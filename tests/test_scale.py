@@ -106,9 +106,13 @@ def test_a_lookup_spreads_null_keys_without_adaptive_execution(spark, events):
         assert_spread_out(lookup(unkeyed, events.groupBy("key").count(), "key", spread_by="id"))
 
 
-def test_timelines_spread_a_hot_key_over_tasks(events):
+@pytest.mark.parametrize("in_one_instant", [False, True])
+def test_timelines_spread_a_hot_key_over_tasks(events, in_one_instant):
+    if in_one_instant:
+        events = events.withColumn("at", F.lit("2024-07-01").cast("timestamp_ntz"))
+    probes = events.withColumnRenamed("id", "probe")
     assert_spread_out(with_next(events, "key", "at", "id"))
-    assert_spread_out(as_of(events.drop("id"), events, "key", "at", {"id": F.max}))
+    assert_spread_out(as_of(probes, events, "key", "at", {"id": F.max}))
 
 
 def test_intervals_of_a_hot_key_are_not_compared_with_all_its_points(events):
