@@ -18,8 +18,6 @@ from careloom.sinks import Layout, Table
 
 Job = Callable[..., DataFrame]
 
-_READERS = {date: date.fromisoformat, int: int, float: float, str: str}
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     request = _parser().parse_args(arguments)
@@ -61,9 +59,9 @@ def _parser() -> argparse.ArgumentParser:
         for option in _options(job):
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
-                type=_reader(option),
                 default=option.default,
                 help="default: %(default)s",
+                **_reading(option),
             )
     return parser
 
@@ -73,9 +71,12 @@ def _options(job: Job) -> list[inspect.Parameter]:
     return [p for p in parameters if p.name not in ("spark", "source_dir", "output_dir")]
 
 
-def _reader(option: inspect.Parameter) -> Callable[[str], object]:
+def _reading(option: inspect.Parameter) -> dict:
     kinds = get_args(option.annotation) or (option.annotation,)
-    return next(_READERS[kind] for kind in kinds if kind is not NoneType)
+    [kind] = (kind for kind in kinds if kind is not NoneType)
+    if kind is bool:
+        return {"action": argparse.BooleanOptionalAction}
+    return {"type": date.fromisoformat if kind is date else kind}
 
 
 def _catalogue() -> str:

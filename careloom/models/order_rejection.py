@@ -34,12 +34,17 @@ def order_rejection_risk(
     source_dir: str,
     output_dir: str | None = None,
     cutoff: date = DEFAULT_CUTOFF,
+    train: bool = True,
 ) -> DataFrame:
-    """Learn from the orders placed before `cutoff`, store the model, and score the later ones."""
+    """Learn from the orders placed before `cutoff`, store the model, and score the later ones.
+
+    Without `train`, the model already stored in `output_dir` does the scoring.
+    """
     orders, partners = ORDERS.read(spark, source_dir), PARTNERS.read(spark, source_dir)
     model_dir = f"{output_folder(spark, output_dir)}/{MODEL_NAME}"
     is_history = day("registered_at") < cutoff
-    train_rejection_model(orders.where(is_history), partners, model_dir)
+    if train:
+        train_rejection_model(orders.where(is_history), partners, model_dir)
     return score_orders(orders.where(~is_history), partners, model_dir)
 
 

@@ -25,12 +25,17 @@ def session_escalation_risk(
     source_dir: str,
     output_dir: str | None = None,
     cutoff: date = DEFAULT_CUTOFF,
+    train: bool = True,
 ) -> DataFrame:
-    """Learn from customer sessions before `cutoff`, store the model, and score the later ones."""
+    """Learn from customer sessions before `cutoff`, store the model, and score the later ones.
+
+    Without `train`, the model already stored in `output_dir` does the scoring.
+    """
     sessions = of_customers(SESSIONS.read(spark, source_dir))
     model_dir = f"{output_folder(spark, output_dir)}/{MODEL_NAME}"
     is_history = day("created_at") < cutoff
-    train_escalation_model(sessions.where(is_history), model_dir)
+    if train:
+        train_escalation_model(sessions.where(is_history), model_dir)
     return score_sessions(sessions.where(~is_history), model_dir)
 
 

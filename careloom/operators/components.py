@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = scratch.keep(links)
         for seed in count():
             passes.append(scratch.keep(_least_neighbour(links, seed)))
-            links = scratch.keep(_contract(links, passes[-1]))
+            links = scratch.keep(_relink(links, passes[-1]))
             if links.isEmpty():
                 break
         # Later passes are smaller, so following the moves backwards keeps the joins small.
@@ -43,7 +43,7 @@ def _least_neighbour(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(links: DataFrame, moves: DataFrame) -> DataFrame:
+def _relink(links: DataFrame, moves: DataFrame) -> DataFrame:
     for end in "ab":
         moved = lookup(links.withColumnRenamed(end, "node"), moves, "node", "inner")
         links = moved.drop("node").withColumnRenamed("home", end)

@@ -1,5 +1,6 @@
 """Bringing the session table up to date when new and late sessions arrive."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from careloom.reports.session_level import INPUTS, LAYOUT, WINDOW, build_session_level
 from careloom.sinks import Table, merge
+from careloom.sinks.swap import complete_swap
 from careloom.sources import DateWindow
 
 FIRST_DELIVERY_ENDS = date(2025, 1, 20)
@@ -22,16 +24,20 @@ def session_level_late_rows(
 ) -> DataFrame:
     """Build the session table from what was filed by a day, then merge in what was filed later.
 
-    Returns per stored day its rows, its sessions and whether the later delivery rewrote it.
+    Run again into the same `output_dir`, it skips the first step and only merges. Returns per
+    stored day its rows, its sessions and whether the later delivery rewrote it.
     """
     window = DateWindow(first_day, last_day)
     sessions, *lookups = (source.read(spark, source_dir) for source in INPUTS)
     came_first = F.col("created_date") <= filed_by
     table = Table(spark, output_dir, LAYOUT)
-    table.replace(build_session_level(sessions.where(came_first), *lookups, window))
+    complete_swap(table)
+    base_id = f"{first_day}-to-{last_day}-filed-by-{filed_by}"
+    if not table.holds(base_id):
+        table.replace(build_session_level(sessions.where(came_first), *lookups, window), base_id)
 
     late_rows = build_session_level(sessions.where(~came_first), *lookups, window)
-    rewritten = merge_session_rows(table, late_rows, f"filed-after-{filed_by}")
+    rewritten = merge_session_rows(table, late_rows)
 
     return (
         table.read()
@@ -41,10 +47,10 @@ def session_level_late_rows(
     )
 
 
-def merge_session_rows(table: Table, session_rows: DataFrame, delivery_id: str) -> list[date]:
+def merge_session_rows(table: Table, session_rows: DataFrame) -> list[date]:
     """Merge what `build_session_level` makes of one delivery, and return the days it touches.
 
     Only those days are rewritten. They keep their other sessions, and a session that is delivered
     again replaces its earlier rows, so all copies of a session must come in one delivery.
     """
-    return merge(table, session_rows, ["created_date", "session_id"], delivery_id)
+    return merge(table, session_rows, ["created_date", "session_id"], write_id=uuid.uuid4().hex)

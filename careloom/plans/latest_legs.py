@@ -17,16 +17,16 @@ def ops_contacts_upsert(
 ) -> DataFrame:
     """Load the table of latest legs from history, one calendar quarter at a time, and return it.
 
-    Started again with the same `output_dir`, it skips the quarters that were finished. Legs that
-    arrive after their quarter was loaded go through `merge_legs` under an id of their own.
+    Started again with the same `output_dir`, it skips the quarters that were finished, unless
+    they have grown since. `merge_legs` takes any other delivery.
     """
     legs = LEGS.read(spark, source_dir)
     table = Table(spark, output_dir, LAYOUT)
-    found = legs.select(F.trunc("created_date_mvd", "quarter")).distinct().collect()
-    for quarter in sorted(row[0] for row in found):
+    found = legs.groupBy(F.trunc("created_date_mvd", "quarter")).count().collect()
+    for quarter, size in sorted(found):
         last_day = F.date_sub(F.add_months(F.lit(quarter), 3), 1)
         delivery = legs.where(F.col("created_date_mvd").between(quarter, last_day))
-        merge_legs(table, delivery, f"quarter-{quarter}")
+        merge_legs(table, delivery, f"{size}-legs-from-{quarter}")
     if not found:
         merge_legs(table, legs, "empty")
     return table.read().select(*legs.columns)

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.functions.dates import week
+from careloom.operators.copies import COPIES
 from careloom.reports import contact_performance, overall_follow, session_level
 from careloom.sources import DateWindow
+from careloom.storage import materialise
 
 RATIOS = {
     "session_rate": ("sessions", "orders"),
@@ -33,8 +35,10 @@ def care_kpis_weekly(
     def inputs_of(report) -> list[DataFrame]:
         return [source.read(spark, source_dir) for source in report.INPUTS]
 
+    session_rows = session_level.build_session_level(*inputs_of(session_level), window)
     follow_up = overall_follow.build_overall_follow(
-        session_level.build_session_level(*inputs_of(session_level), window),
+        # Two of the four blocks read the sessions.
+        materialise(session_rows.select(*overall_follow.FROM_SESSIONS, COPIES)),
         contact_performance.build_contact_performance(*inputs_of(contact_performance), window),
         *inputs_of(overall_follow),
         window,

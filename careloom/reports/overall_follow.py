@@ -54,6 +54,13 @@ METRICS = (
     "fcr",
     "recontact",
 )
+# The columns of the session table that the blocks read.
+FROM_SESSIONS = (
+    "session_id",
+    "order_id",
+    "csat_trigger",
+    *(name for name in DIMENSIONS if name not in ("order_related", "live_contact")),
+)
 
 
 def overall_follow(

@@ -17,10 +17,13 @@ EVERYWHERE = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets a stream's own session reuse the code that was compiled for the main one.
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
 ONE_MACHINE = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "6g",
     # Listing a few hundred local day folders is far quicker than starting a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.ui.showConsoleProgress": "false",

@@ -11,10 +11,13 @@ from careloom.sources import Source
 # A backlog is worked off in batches of this many bytes of files.
 BATCH_BYTES = 256 * 2**30
 
+# By default Spark skips a file that is moved in over a week after it was written.
+ANY_AGE = "36500d"
+
 
 def arrivals(spark: SparkSession, source_dir: str, source: Source) -> DataFrame:
     """A source table as a stream."""
-    return source.stream(spark, source_dir, maxBytesPerTrigger=str(BATCH_BYTES))
+    return source.stream(spark, source_dir, maxBytesPerTrigger=str(BATCH_BYTES), maxFileAge=ANY_AGE)
 
 
 def seen_by(table: Table) -> Table:

@@ -13,11 +13,7 @@ def spark():
     session = build_session(
         cores=8,
         settings={
-            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "3",
-            # On tables this small, compiling code takes longer than running it.
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             # A zone with daylight saving, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/Santiago",
         },

@@ -2,21 +2,22 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from statistics import fmean
 
 import numpy as np
 import pytest
 
 from careloom.definitions import sql_definition
-from careloom.models import order_rejection, session_escalation
 from careloom.models.handling_time import handling_time_estimate
+from careloom.models.order_rejection import order_rejection_risk
 from careloom.models.partner_segments import partner_failure_segments
 from careloom.models.sentiment import comment_sentiment
+from careloom.models.session_escalation import session_escalation_risk
 from careloom.models.store import current_version, new_version
 from careloom.models.topics import comment_topics
 from careloom.models.volume_forecast import contact_volume_forecast
-from careloom.sources import CONTACTS, LEGS, ORDERS, PARTNERS, REJECTIONS, RESPONSES, SESSIONS
+from careloom.sources import CONTACTS, LEGS, ORDERS, REJECTIONS, RESPONSES, SESSIONS
 from tests.awkward import awkward_tables
 from tests.brute_force import area_under_roc
 from tests.support import assert_rows, query, records, tuples, write_tables
@@ -25,26 +26,24 @@ CARE_CONTACTS = f"({sql_definition('care_contacts')})"
 
 
 def test_rejection_risk_ranks_later_orders_and_is_stored(spark, medium_dir, tmp_path):
-    rows = tuples(order_rejection.order_rejection_risk(spark, medium_dir, tmp_path))
+    rows = tuples(order_rejection_risk(spark, medium_dir, tmp_path))
     ids, outcomes, risks = zip(*rows)
     later = "SELECT DISTINCT order_id FROM fact_orders WHERE registered_at >= '2025-01-01'"
     assert_rows([(number,) for number in ids], query(medium_dir, later))
     assert area_under_roc(outcomes, risks) > 0.69
     assert fmean(risks) == pytest.approx(fmean(outcomes), abs=0.01)
 
-    inputs = [source.read(spark, medium_dir) for source in (ORDERS, PARTNERS)]
-    again = order_rejection.score_orders(*inputs, f"{tmp_path}/{order_rejection.MODEL_NAME}")
+    again = order_rejection_risk(spark, medium_dir, tmp_path, date(2024, 1, 1), train=False)
     assert set(rows) < set(tuples(again))
 
 
 def test_escalation_risk_ranks_later_sessions_and_is_stored(spark, medium_dir, tmp_path):
-    rows = tuples(session_escalation.session_escalation_risk(spark, medium_dir, tmp_path))
+    rows = tuples(session_escalation_risk(spark, medium_dir, tmp_path))
     _, outcomes, risks = zip(*rows)
     assert area_under_roc(outcomes, risks) > 0.75
     assert fmean(risks) == pytest.approx(fmean(outcomes), abs=0.03)
 
-    model_dir = f"{tmp_path}/{session_escalation.MODEL_NAME}"
-    again = session_escalation.score_sessions(SESSIONS.read(spark, medium_dir), model_dir)
+    again = session_escalation_risk(spark, medium_dir, tmp_path, date(2024, 1, 1), train=False)
     assert set(rows) < set(tuples(again))
 
 
@@ -86,8 +85,8 @@ def test_the_forecast_beats_the_recent_mean(spark, large_dir):
 
 
 UNKNOWABLE = {
-    order_rejection.order_rejection_risk: (ORDERS, "registered_at", {"order_status": "REJECTED"}),
-    session_escalation.session_escalation_risk: (
+    order_rejection_risk: (ORDERS, "registered_at", {"order_status": "REJECTED"}),
+    session_escalation_risk: (
         SESSIONS,
         "created_at",
         {"first_contact_id": "c1", "last_order_status": "z", "session_experience_l1": "z"},
@@ -112,7 +111,7 @@ def test_outcomes_of_scored_rows_do_not_change_their_scores(spark, awkward_dir,
     before, after = (tuples(job(spark, d)) for d in (awkward_dir, write_tables(tmp_path, tables)))
     assert {row[:-1] for row in before} != {row[:-1] for row in after}
     assert all(0 <= row[-1] < float("inf") for row in before)
-    assert_rows(*([(*row[:-2], row[-1]) for row in rows] for rows in (before, after)), 1e-6)
+    assert_rows(*([(*row[:-2], row[-1]) for row in rows] for rows in (before, after)), 1e-12)
 
 
 def failure_profiles(source_dir: str) -> dict[int, np.ndarray]:
@@ -170,7 +169,7 @@ def test_few_profiles_each_get_a_segment(spark, tmp_path, profiles):
 def test_topics_separate_themes_and_show_a_new_one(spark, tmp_path):
     # Comments made up for the test. The last theme starts in the fourth week.
     themes = ["la comida llegó fría", "el repartidor fue amable", "el cupón figura vencido"]
-    dice, start = random.Random(5), datetime(2024, 7, 1).date()
+    dice, start = random.Random(5), date(2024, 7, 1)
     responses, legs = [], []
     for number in range(400):
         day = start + timedelta(weeks=number % 4)

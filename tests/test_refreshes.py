@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from careloom.plans import latest_legs
-from careloom.plans.late_sessions import merge_session_rows
+from careloom.plans.late_sessions import merge_session_rows, session_level_late_rows
 from careloom.plans.refresh import REPORTS, refresh_all_reports
 from careloom.reports import session_level
 from careloom.sinks import Table
@@ -76,14 +76,25 @@ def test_late_sessions_rewrite_only_their_days_and_may_come_twice(spark, awkward
     table = Table(spark, tmp_path, session_level.LAYOUT).replace(first)
     before = {day: data_files(table.folder_of(day)) for day in table.dates()}
 
-    for delivery in ("once", "again"):
-        rewritten = merge_session_rows(table, late, delivery)
+    for _ in range(2):
+        rewritten = merge_session_rows(table, late)
         assert_matches_definition(table.read(), "session_level", awkward_dir)
     changed = [day for day in table.dates() if data_files(table.folder_of(day)) != before.get(day)]
     assert changed == rewritten
     assert 0 < len(rewritten) < len(before)
 
 
+def test_a_stopped_merge_of_late_sessions_goes_on_without_a_rebuild(spark, awkward_dir, tmp_path):
+    table = Table(spark, tmp_path, session_level.LAYOUT)
+    with stopped_at(Table, "record", lambda _, status: status.finished and len(status.writes) == 2):
+        session_level_late_rows(spark, awkward_dir, tmp_path)
+    oldest = data_files(table.folder_of(table.dates()[0]))
+    summary = session_level_late_rows(spark, awkward_dir, tmp_path)
+    assert_matches_definition(summary, "session_level_late_rows", awkward_dir)
+    assert_matches_definition(table.read(), "session_level", awkward_dir)
+    assert oldest and oldest.items() <= data_files(table.path).items()
+
+
 def test_legs_may_be_delivered_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     legs = LEGS.read(spark, awkward_dir)
     table = Table(spark, tmp_path, latest_legs.LAYOUT)

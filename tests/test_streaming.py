@@ -1,5 +1,6 @@
 """Live tables end up the same however their rows arrive and wherever a run is stopped."""
 
+import os
 import random
 from pathlib import Path
 
@@ -43,6 +44,9 @@ class Feed:
             for part in parts:
                 path = Path(source.path(self.folder), f"part-{part}.parquet")
                 write_rows(path, source, rows[part::PARTS])
+                # The later a file is delivered, the longer ago it was written.
+                written = path.stat().st_mtime - part * 30 * 86_400
+                os.utime(path, (written, written))
 
 
 def forget_commit(output: Path, batch: int) -> None:
