@@ -36,15 +36,15 @@ def fit_classifier(
 
 
 def fit_regressor(
-    rows: DataFrame, traits: Sequence[str], target: Column, penalty: float = 2.0
+    rows: DataFrame, traits: Sequence[str], target: Column, guess: float, penalty: float = 2.0
 ) -> PipelineModel:
-    """A least-squares model of `target`; its estimate is the column `prediction`."""
+    """A least-squares model of `target`. Without rows, its `prediction` is `guess`."""
     # Unlike a sum of doubles, one of decimals is the same in any order.
     mean = F.avg(target.cast("decimal(12, 6)")).cast("double")
     cells = rows.groupBy(*traits).agg(
         mean.alias("label"), F.count("*").cast("double").alias("weight")
     )
-    return _fit(LinearRegression(solver="l-bfgs"), with_prior(cells, 1e-6), traits, penalty)
+    return _fit(LinearRegression(solver="l-bfgs"), with_prior(cells, guess), traits, penalty)
 
 
 def _fit(

@@ -1,5 +1,6 @@
 """How long a contact will occupy an agent."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from careloom.operators.copies import once_each
 from careloom.sources import CONTACTS
 from careloom.sources.views import care_contacts
 
+# The prediction when there is no history. It weighs as much as one contact.
+GUESSED_SECS = 300
+
 
 def handling_time_estimate(
     spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF
@@ -36,7 +40,7 @@ def handling_time_estimate(
     contacts = care_contacts(CONTACTS.read(spark, source_dir))
     is_history = F.col("created_date") < cutoff
     history = examples(contacts.where(is_history & (F.col("handling_time_secs") >= 0)))
-    model = fit_regressor(history, list(traits), F.log1p("actual_secs"))
+    model = fit_regressor(history, list(traits), F.log1p("actual_secs"), math.log1p(GUESSED_SECS))
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
     return model.transform(examples(contacts.where(~is_history))).select(
         "contact_id", "actual_secs", predicted.alias("predicted_secs")

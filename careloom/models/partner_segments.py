@@ -1,13 +1,15 @@
 """Partners grouped by why their orders fail."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from functools import partial
+
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.functions.ids import as_integer
 from careloom.functions.labels import is_rejected
-from careloom.models.training import in_content_order
+from careloom.models.training import in_content_order, k_means
 from careloom.operators.copies import once_each
 from careloom.operators.counting import group_total, sum_where
 from careloom.operators.joins import lookup
@@ -69,13 +71,11 @@ def _best_clustering(profiles: DataFrame, segments: int, attempts: int) -> KMean
     points = materialise(
         in_content_order(distinct, "profile").withColumn("features", array_to_vector("profile"))
     )
-    learner = KMeans(
-        k=segments, weightCol="weight", predictionCol="segment", initSteps=3, tol=1e-9, maxIter=200
-    )
-    models = side_by_side(
-        profiles.sparkSession,
-        *(lambda seed=seed: learner.copy().setSeed(seed).fit(points) for seed in range(attempts)),
-    )
+    learners = [
+        k_means(segments, "segment", seed=seed, initSteps=3, tol=1e-9, maxIter=200)
+        for seed in range(attempts)
+    ]
+    models = side_by_side(points.sparkSession, *(partial(each.fit, points) for each in learners))
 
     def badness(model: KMeansModel) -> tuple[int, float]:
         return model.summary.clusterSizes.count(0), float(f"{model.summary.trainingCost:.9e}")

@@ -1,14 +1,13 @@
 """Recurring themes in what customers write."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.functions.dates import week
 from careloom.functions.text import folded, letter_runs
-from careloom.models.training import in_content_order
+from careloom.models.training import in_content_order, k_means
 from careloom.operators.counting import group_total, share_of_group, sums
 from careloom.operators.joins import lookup
 from careloom.operators.ranking import top_per_group
@@ -88,7 +87,7 @@ def _with_topic(remarks: DataFrame, topics: int) -> DataFrame:
         HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASHED_TERMS),
         IDF(inputCol="counts", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=topics, weightCol="weight", predictionCol="topic", seed=0),
+        k_means(topics, "topic", seed=0),
     ]
     model = Pipeline(stages=stages).fit(remarks)
     return materialise(model.transform(remarks).select(*remarks.columns, "topic"))

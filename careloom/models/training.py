@@ -1,5 +1,6 @@
 """Preparing the rows that an MLlib learner is fitted on."""
 
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +22,19 @@ def in_content_order(examples: DataFrame, *identity: str) -> DataFrame:
     return examples.repartition(tasks, *identity).sortWithinPartitions(*identity)
 
 
-def with_prior(examples: DataFrame, weight: float = 0.5) -> DataFrame:
-    """Add featureless examples labelled 0 and 1, so that any history, even none, has a fit."""
+def with_prior(examples: DataFrame, guess: float = 0.5) -> DataFrame:
+    """Add two half examples without features around `guess`, so that even no history has a fit."""
     prior = examples.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double").alias("label"), F.lit(weight).alias("weight")
+        (F.col("id") + (guess - 0.5)).alias("label"), F.lit(0.5).alias("weight")
     )
     return stack([examples, prior])
 
 
+def k_means(clusters: int, output: str, **options) -> KMeans:
+    """Weighted k-means. MLlib's other solver fails when there are fewer points than clusters."""
+    return KMeans(k=clusters, weightCol="weight", predictionCol=output, solver="row", **options)
+
+
 def total_weight(examples: DataFrame) -> float:
     """MLlib averages the loss, so a penalty on the summed loss is divided by this."""
     return examples.agg(F.sum("weight")).first()[0]

@@ -22,10 +22,11 @@ def ops_contacts_upsert(
     """
     legs = LEGS.read(spark, source_dir)
     table = Table(spark, output_dir, LAYOUT)
-    found = legs.groupBy(F.trunc("created_date_mvd", "quarter")).count().collect()
+    filed = F.col("created_date_mvd")
+    found = legs.groupBy(F.trunc(filed, "quarter")).count().collect()
     for quarter, size in sorted(found):
-        last_day = F.date_sub(F.add_months(F.lit(quarter), 3), 1)
-        delivery = legs.where(F.col("created_date_mvd").between(quarter, last_day))
+        start = F.lit(quarter.isoformat()).cast("date")
+        delivery = legs.where((filed >= start) & (filed < F.add_months(start, 3)))
         merge_legs(table, delivery, f"{size}-legs-from-{quarter}")
     if not found:
         merge_legs(table, legs, "empty")

@@ -150,7 +150,7 @@ def test_partner_segments_are_tight_and_independent_of_the_files(spark, medium_d
     assert_rows(partner_failure_segments(spark, str(tmp_path)), rows)
 
 
-@pytest.mark.parametrize("profiles", [1, 4])
+@pytest.mark.parametrize("profiles", [1, 2, 4])
 def test_few_profiles_each_get_a_segment(spark, tmp_path, profiles):
     orders = [
         {"order_id": number, "restaurant_id": number // 5, "order_status": "REJECTED"}
@@ -166,6 +166,14 @@ def test_few_profiles_each_get_a_segment(spark, tmp_path, profiles):
     assert {row["distance"] for row in rows} == {0.0}
 
 
+def test_few_remarks_each_get_a_topic(spark, tmp_path):
+    # Comments made up for the test.
+    texts = ["comida fría", "repartidor amable", "cupón vencido"]
+    given = {"stakeholder": "Customer", "created_date": date(2024, 7, 1)}
+    folder = write_tables(tmp_path, {RESPONSES: [given | {"qcomment": text} for text in texts]})
+    assert sorted(row["example"] for row in records(comment_topics(spark, folder))) == sorted(texts)
+
+
 def test_topics_separate_themes_and_show_a_new_one(spark, tmp_path):
     # Comments made up for the test. The last theme starts in the fourth week.
     themes = ["la comida llegó fría", "el repartidor fue amable", "el cupón figura vencido"]

@@ -104,6 +104,16 @@ def test_legs_may_be_delivered_in_any_order_and_twice(spark, awkward_dir, tmp_pa
     assert_matches_definition(table.read().select(legs.columns), "ops_contacts_upsert", awkward_dir)
 
 
+def test_legs_filed_under_sentinel_dates_are_loaded(spark, tmp_path):
+    legs = [
+        {"contact_id": str(filed), "created_date_mvd": filed, "service": "Customer"}
+        for filed in (date.min, date.max)
+    ]
+    folder = write_tables(tmp_path, {LEGS: legs})
+    loaded = latest_legs.ops_contacts_upsert(spark, folder)
+    assert_matches_definition(loaded, "ops_contacts_upsert", folder)
+
+
 def test_loading_legs_goes_on_from_the_last_finished_quarter(spark, awkward_dir, tmp_path):
     table = Table(spark, tmp_path, latest_legs.LAYOUT)
     with stopped_at(Table, "record", lambda _, status: status.finished and len(status.writes) == 3):
