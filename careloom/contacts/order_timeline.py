@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.contacts.population import read_care_contacts
+from careloom.contacts.service import TIME_LIMITS
 from careloom.functions.dates import month, seconds_between, valid_duration, whole_seconds
 from careloom.functions.ids import as_integer, as_plain_integer, names_an_order
 from careloom.functions.labels import vertical
@@ -18,8 +19,6 @@ from careloom.operators.timelines import as_of, spans_per_slot, with_run_number
 from careloom.sources import CONTACTS, NOTICES, ORDERS, REJECTIONS
 from careloom.sources.views import agent_cancellation_times, care_contacts, order_notices
 
-WAIT_LIMITS = {"within_15m": 900, "within_1h": 3_600, "within_24h": 86_400}
-
 
 def agent_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attribute each cancellation by customer service to the contact in which it happened.
@@ -138,15 +137,15 @@ def time_to_first_contact(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("order_id", *groups)
         .agg(F.min(seconds_between("registered_at_utc", "creation_timestamp")).alias("wait"))
     )
-    contacted = duration_summary(waits, groups, "wait", {"median_wait_secs": 0.5}, WAIT_LIMITS)
+    contacted = duration_summary(waits, groups, "wait", {"median_wait_secs": 0.5}, TIME_LIMITS)
     totals = count_integer_ids(orders, "order_id", *groups).withColumnRenamed("count", "orders")
     return (
         join_groups(totals, contacted, groups, "left")
-        .fillna(0, ["n", *WAIT_LIMITS])
+        .fillna(0, ["n", *TIME_LIMITS])
         .select(
             *totals.columns,
             F.col("n").alias("contacted"),
-            *((F.col(name) / F.col("orders")).alias(name) for name in WAIT_LIMITS),
+            *((F.col(name) / F.col("orders")).alias(name) for name in TIME_LIMITS),
             "median_wait_secs",
         )
     )

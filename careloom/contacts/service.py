@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from careloom.contacts.population import read_care_contacts
 from careloom.functions.dates import hour_start, month, seconds_between, week
 from careloom.functions.ids import entity_country
+from careloom.functions.labels import agent_reason
 from careloom.operators.counting import share_of_group, sums
 from careloom.operators.quantiles import duration_summary
 from careloom.operators.ranking import latest_per_key
@@ -16,6 +17,7 @@ from careloom.sources import LEGS
 from careloom.sources.views import care_legs
 
 TAIL_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+TIME_LIMITS = {"within_15m": 900, "within_1h": 3_600, "within_24h": 86_400}
 
 
 def handling_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,6 +43,33 @@ def handling_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+def resolution_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long customers wait until their contact is resolved, per month, channel and reason.
+
+    The shares are of all contacts, so open ones count against them; the quantiles are of resolved
+    ones. Contacts resolved before they were created are left out.
+    """
+    groups = ["month", "case_origin", "ccr1"]
+    opened, resolved = F.col("creation_timestamp"), F.col("resolution_timestamp")
+    contacts = read_care_contacts(
+        spark,
+        source_dir,
+        month("created_date").alias("month"),
+        "case_origin",
+        agent_reason(1).alias("ccr1"),
+        seconds_between(opened, resolved).alias("secs"),
+        (resolved.isNull() | (resolved >= opened)).alias("is_plausible"),
+    ).where("is_plausible")
+    quantiles = {"median_secs": 0.5, "p90_secs": 0.9}
+    return duration_summary(contacts, groups, "secs", quantiles, TIME_LIMITS).select(
+        *groups,
+        F.col("row_count").alias("contacts"),
+        (F.col("row_count") - F.col("n")).alias("still_open"),
+        *((F.col(limit) / F.col("row_count")).alias(limit) for limit in TIME_LIMITS),
+        *quantiles,
+    )
+
+
 def sla_by_line(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly service level, transfers and waits per line of business, from latest agent legs."""
 

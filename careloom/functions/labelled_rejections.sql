@@ -24,11 +24,12 @@ SELECT
     END AS band,
     if(customer_request_cancel,
        coalesce(
-           ['cs_cancel', 'self_cancel'][1 + alone::INT] || CASE
+           CASE WHEN alone THEN 'self_cancel' WHEN NOT alone THEN 'cs_cancel' END || CASE
                WHEN vendor_accepted_before_reject IS NULL THEN NULL
                WHEN NOT vendor_accepted_before_reject THEN '_bf_vendor_acceptance'
                WHEN delivered THEN '_delivered'
-               WHEN NOT delivered THEN ['_af_vendor_acceptance', '_delay'][1 + late::INT]
+               WHEN NOT delivered AND late THEN '_delay'
+               WHEN NOT delivered AND NOT late THEN '_af_vendor_acceptance'
            END,
            'other'),
        NULL) AS cancellation_type

@@ -39,6 +39,7 @@ AREAS = {
         fail_rate.fail_rate_v2,
         order_journey.order_care_journey,
         overall_follow.survey_daily_scores,
+        fail_rate.failed_order_details,
         order_totals.order_totals_by_period,
         care_kpis.care_kpis_weekly,
     ),
@@ -54,6 +55,7 @@ AREAS = {
         keys.join_fanout_audit,
         keys.unmapped_reason_codes,
         completeness.filing_lag_audit,
+        completeness.source_volume_gaps,
         completeness.rejection_record_coverage,
         reconciliation.local_utc_day_shift,
         reconciliation.delivery_type_crosswalk,
@@ -80,6 +82,7 @@ AREAS = {
         reasons.contact_reason_movers,
         reasons.fcr_by_reason,
         service.handling_time_percentiles,
+        service.resolution_times,
         service.sla_by_line,
         service.contact_transfers,
         service.contact_backlog_hourly,

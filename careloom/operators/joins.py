@@ -8,8 +8,9 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def lookup(
@@ -31,6 +32,9 @@ def lookup(
     `spread_by`, which unlike a random number is the same when a lost task runs again.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    row_types, detail_types = dict(rows.dtypes), dict(details.dtypes)
+    if any(row_types[key] != detail_types[key] for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides, or their hashes differ.")
     home = F.hash(*keys)
     route = home
     if spread_by is not None:
@@ -52,6 +56,12 @@ def join_groups(
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimiser knows to be empty."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(1).limit(0).select(nulls)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

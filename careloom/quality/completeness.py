@@ -1,4 +1,4 @@
-"""What the reports miss because rows are filed late or a record is lacking."""
+"""What the reports miss because rows are filed late, or not at all."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from careloom.failures.outcomes import order_outcomes
 from careloom.functions.dates import day, month
 from careloom.functions.ids import as_integer
-from careloom.operators.counting import group_total, share_of_group
+from careloom.operators.counting import group_total, share_of_group, sum_where
 from careloom.operators.joins import stack
-from careloom.sources import CONTACTS, LEGS, ORDERS, REJECTIONS, SESSIONS, STEPS
+from careloom.sources import ALL_SOURCES, CONTACTS, LEGS, ORDERS, REJECTIONS, SESSIONS, STEPS
+from careloom.storage import materialise
 
 # The moment that a row is about, for the sources that are filed under a day of their own.
 EVENT_TIMES = {
@@ -44,6 +45,34 @@ def filing_lag_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def source_volume_gaps(spark: SparkSession, source_dir: str, weeks: int = 4) -> DataFrame:
+    """Each source's rows per day against the `usual`, flagging days whose load seems incomplete.
+
+    The usual is the mean of the same weekday in the `weeks` before. A gap has under half of that,
+    and less than chance explains. Days without rows count too, up to the last day of any source.
+    """
+    daily = stack(
+        source.read(spark, source_dir)
+        .groupBy(F.lit(source.name).alias("source"), day(source.dated_by).alias("counted"))
+        .count()
+        for source in ALL_SOURCES
+        if source.dated_by
+    ).transform(materialise)
+    # Each count serves its own day, and the same weekday in the weeks after.
+    served = [F.date_add("counted", 7 * ahead) for ahead in range(weeks + 1)]
+    is_own, usual = F.col("counted") == F.col("filed_date"), F.col("usual")
+    return (
+        daily.withColumn("filed_date", F.explode(F.array(served)))
+        .where(F.col("filed_date") <= daily.select(F.max("counted")).scalar())
+        .groupBy("source", "filed_date")
+        .agg(
+            sum_where("count", is_own).alias("rows_filed"),
+            (sum_where("count", ~is_own) / weeks).alias("usual"),
+        )
+        .withColumn("is_gap", F.col("rows_filed") < F.least(usual / 2, usual - 4 * F.sqrt(usual)))
+    )
+
+
 def rejection_record_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month and country, how well the rejection records agree with the orders' statuses.
 

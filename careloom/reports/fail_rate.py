@@ -89,17 +89,24 @@ def fail_rate_v2(
     return Table(spark, output_dir, V2_LAYOUT).replace(rows).read()
 
 
+def failed_order_details(
+    spark: SparkSession,
+    source_dir: str,
+    first_day: date = V3_WINDOW.first_day,
+    last_day: date = V3_WINDOW.last_day,
+) -> DataFrame:
+    """The rejected orders behind each row of the current fail-rate table, for following them up."""
+    orders, *others = (source.read(spark, source_dir) for source in INPUTS)
+    window = DateWindow(first_day, last_day)
+    described = _describe_by_latest(orders.where(is_rejected()), *others, window)
+    return described.select("order_id", *DIMENSIONS)
+
+
 def build_fail_rate_v3(
     orders: DataFrame, rejections: DataFrame, notices: DataFrame, window: DateWindow
 ) -> DataFrame:
     """Distinct orders per combination of the dimensions."""
-    filed = window.holds("registered_date")
-    issues = _notices_in(notices, window).drop("spelling")
-    described = _describe_orders(
-        orders.where(filed & window.holds("registered_at")),
-        latest_per_key(rejections.where(filed), "order_id", "rejected_at"),
-        latest_per_key(issues, "order_id", "event_timestamp"),
-    )
+    described = _describe_by_latest(orders, rejections, notices, window)
     return described.groupBy(*DIMENSIONS).agg(F.count("*").alias("total_orders"))
 
 
@@ -146,6 +153,18 @@ def _notices_in(notices: DataFrame, window: DateWindow) -> DataFrame:
     return order_notices(notices).where(window.holds("event_timestamp"))
 
 
+def _describe_by_latest(
+    orders: DataFrame, rejections: DataFrame, notices: DataFrame, window: DateWindow
+) -> DataFrame:
+    filed = window.holds("registered_date")
+    issues = _notices_in(notices, window).drop("spelling")
+    return _describe_orders(
+        orders.where(filed & window.holds("registered_at")),
+        latest_per_key(rejections.where(filed), "order_id", "rejected_at"),
+        latest_per_key(issues, "order_id", "event_timestamp"),
+    )
+
+
 def _describe_orders(orders: DataFrame, records: DataFrame, notices: DataFrame) -> DataFrame:
     """One row per order and distinct description, with the joined rows it stands for in `copies`.
 

@@ -1,8 +1,8 @@
 WITH filed AS (
     SELECT
         order_id, country_code, country.country_name_en AS name,
-        registered_at::DATE AS day, date_trunc('week', day) AS week, date_trunc('month', day)
-            AS month
+        registered_at::DATE AS day,
+        date_trunc('week', day) AS week, date_trunc('month', day) AS month
     FROM (${distinct_orders})
     WHERE registered_date BETWEEN DATE '2024-06-30' AND DATE '2024-10-28'
 )

@@ -21,12 +21,14 @@ def merge(
     key: Sequence[str],
     write_id: str,
     combine: Combine | None = None,
+    since: date = date.min,
 ) -> list[date]:
     """Replace the stored rows of every key in `changes`, insert new keys; return the dates written.
 
     By default a key's new rows are those in `changes`. With `combine`, they are what it makes of
     the key's stored rows and its changes together. It must accept its own output, and leave each
-    row on a date that one of its inputs had. Dates are never null.
+    row on a date that one of its inputs had. Dates are never null. Stored rows from before `since`
+    are not looked at, and no change may be older than that.
 
     A `write_id` that the table already holds is skipped. A table takes one writer at a time.
     """
@@ -41,7 +43,7 @@ def merge(
 
     with Scratch(table.spark) as scratch:
         changes = scratch.keep(changes)
-        touched = _touched_dates(table, changes, key)
+        touched = _touched_dates(table, changes, key, since)
         if not touched:
             return []
         stored = table.read(touched)
@@ -54,12 +56,13 @@ def merge(
     return touched
 
 
-def _touched_dates(table: Table, changes: DataFrame, key: Sequence[str]) -> list[date]:
+def _touched_dates(table: Table, changes: DataFrame, key: Sequence[str], since: date) -> list[date]:
     """The dates that changed keys go to or come from."""
     partition = table.layout.partition_by
     dates = changes.select(partition)
     if partition not in key:
-        dates = dates.union(_filter_keys(table.read(), changes, key, "semi").select(partition))
+        stored = table.read(filed for filed in table.dates() if filed >= since)
+        dates = dates.union(_filter_keys(stored, changes, key, "semi").select(partition))
     return dates_in(dates, partition)
 
 

@@ -5,10 +5,10 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careloom.operators.copies import COPIES, spell_out
+from careloom.operators.joins import no_rows
 from careloom.session import unless_set
 from careloom.storage import Location, output_folder
 
@@ -92,8 +92,7 @@ class Table:
         if dates is not None:
             paths = [self.folder_of(day) for day in sorted(set(dates) & set(self.dates()))]
         if not paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(nulls)
+            return no_rows(self.spark, schema)
         # Left alone, Spark starts one task for each folder that it lists.
         tasks = str(self.spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}

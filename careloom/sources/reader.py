@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from careloom.session import side_by_side
 from careloom.storage import Location
 
 
@@ -62,7 +63,8 @@ def check_sources(spark: SparkSession, source_dir: str, sources: Iterable[Source
     Spark reads a declared column that the files lack as nulls, which would empty a report
     without any error.
     """
-    problems = [problem for source in sources for problem in source.problems(spark, source_dir)]
+    checks = [partial(source.problems, spark, source_dir) for source in sources]
+    problems = [problem for found in side_by_side(spark, *checks) for problem in found]
     if problems:
         raise SchemaError("; ".join(problems))
 

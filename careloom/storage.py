@@ -3,6 +3,7 @@
 import json
 import tempfile
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,9 @@ class Location:
     """A path on any Hadoop file system: HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path(path)
         self._fs = self._path.getFileSystem(self._conf)
 
@@ -39,7 +40,7 @@ class Location:
         path = next((p for p in (self._path, self._draft()) if self._fs.exists(p)), None)
         if path is None:
             return None
-        stream = self._files().open(path)
+        stream = self._files.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         except json.JSONDecodeError:
@@ -57,13 +58,14 @@ class Location:
         finally:
             stream.close()
         swap = getattr(self._hadoop, "Options$Rename")
-        options = self._jvm.java.lang.reflect.Array.newInstance(swap.OVERWRITE.getClass(), 1)
+        options = self._gateway.new_array(swap, 1)
         options[0] = swap.OVERWRITE
-        self._files().rename(self._draft(), self._path, options)
+        self._files.rename(self._draft(), self._path, options)
 
     def _draft(self):
         return self._path.suffix(".draft")
 
+    @cached_property
     def _files(self):
         return self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
 
@@ -75,9 +77,10 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
-        self.path = f"{parent or shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+        name = f"scratch-{uuid.uuid4().hex}"
         self._spark = spark
-        self._location = Location(spark, self.path)
+        self._location = Location(spark, f"{parent or shared_folder(spark)}/{name}")
+        self.path = self._location.address()
 
     def __enter__(self) -> "Scratch":
         return self

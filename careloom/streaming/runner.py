@@ -5,6 +5,7 @@ from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careloom.operators.joins import no_rows
 from careloom.sinks import Layout, Table
 from careloom.sources import Source
 
@@ -57,5 +58,5 @@ def follow(
     finally:
         query.stop()
     if table.status() is None:
-        store(table.spark.createDataFrame([], stream.schema), "no-files-yet")
+        store(no_rows(table.spark, stream.schema), "no-files-yet")
     return table.read()

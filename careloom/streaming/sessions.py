@@ -1,6 +1,6 @@
 """Live views of help-centre sessions."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +79,9 @@ def stream_help_bursts(
             F.col("created_at").alias("last_at"),
             F.lit(1).alias("sessions"),
         )
-        merge(table, singles, ["order_id"], write_id, join_bursts)
+        # Bursts are filed by their end, so those filed before this can't reach a new session.
+        since = singles.select(week(F.min("created_at") - BURST_GAP)).first()[0]
+        merge(table, singles, ["order_id"], write_id, join_bursts, since or date.max)
 
     return follow(sessions, table, store, every_seconds).where(F.col("sessions") > 1).drop("week")
 
@@ -91,7 +93,7 @@ def join_bursts(bursts: DataFrame) -> DataFrame:
         F.max("last_at").alias("last_at"),
         F.sum("sessions").alias("sessions"),
         F.bool_or("escalated").alias("escalated"),
-        F.min("week").alias("week"),
+        F.max("week").alias("week"),
     ]
     spans = spans_per_slot(bursts, ["order_id"], "started_at", BURST_GAP, *totals)
     runs = with_run_number(spans, "order_id", "started_at", "last_at", BURST_GAP)

@@ -57,6 +57,11 @@ def test_lookup_is_a_plain_join(spark, dice, how):
     assert_rows(lookup(left, right, "key", how, "id"), tuples(left.join(right, "key", how)))
 
 
+def test_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError):
+        lookup(small_frame(spark, "key int", []), small_frame(spark, "key long", []), "key")
+
+
 def test_groups_join_on_null_too(spark):
     left = small_frame(spark, "g string, a int", [(None, 1), ("x", 2)])
     right = small_frame(spark, "g string, b int", [(None, 3), ("y", 4)])

@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from careloom.jobs import JOBS
 from careloom.sinks import Table
 from careloom.streaming import runner
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_definition, stopped_at, write_rows
+from tests.support import assert_matches_definition, assert_rows, stopped_at, write_rows
 
 STREAMED = {
     "stream_session_enrichment": [sources.SESSIONS],
@@ -85,6 +86,23 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, monkeypatch
     assert len(list(output.glob("_checkpoints/*/commits/[0-9]"))) == PARTS
 
 
+def test_a_late_session_joins_two_bursts_filed_in_different_weeks(spark, tmp_path):
+    monday = datetime(2024, 7, 8)
+
+    def deliver(*minutes: int):
+        about = {"order_id": "7", "stakeholder": "Customer"}
+        rows = [
+            about | {"session_id": f"s{minute}", "created_at": monday + timedelta(minutes=minute)}
+            for minute in minutes
+        ]
+        path = Path(sources.SESSIONS.path(tmp_path), f"part{minutes[0]}.parquet")
+        write_rows(path, sources.SESSIONS, rows)
+        return JOBS["stream_help_bursts"](spark, str(tmp_path), tmp_path / "out").select("sessions")
+
+    assert_rows(deliver(-50, -20, 40, 45), [(2,), (2,)])
+    assert_rows(deliver(10), [(5,)])
+
+
 def test_a_lost_checkpoint_doubles_nothing(spark, tmp_path):
     name = "stream_fail_rate_alerts"
     feed, output = Feed(tmp_path / "in", name), tmp_path / "out"
