@@ -55,14 +55,25 @@ def _leads_to(system: np.ndarray, per_visit: np.ndarray) -> np.ndarray:
     return found
 
 
-def _solve_move_by_move(totals: DataFrame, moves: DataFrame, gains: Sequence[str]) -> DataFrame:
+def _solve_move_by_move(states: DataFrame, moves: DataFrame, gains: Sequence[str]) -> DataFrame:
     """Add up what is gained after 1, 2, 3, ... moves until hardly any walk is still going."""
     values = [*gains, "_going"]
-    ahead = totals.withColumn("_going", F.lit(1.0))
     weighted = [F.sum(F.col("probability") * F.col(name)).alias(name) for name in values]
-    with Scratch(totals.sparkSession) as scratch:
+    with Scratch(states.sparkSession) as scratch:
+        totals = scratch.keep(_per_stay(states, moves, gains))
+        onward = moves.where(F.col("state") != F.col("to"))
+        onward = scratch.keep(_per_stay(onward, moves, ["probability"]))
+        ahead = totals.withColumn("_going", F.lit(1.0))
         while not ahead.where(F.col("_going") > TOLERANCE).isEmpty():
-            one_more = lookup(moves, ahead.withColumnRenamed("state", "to"), "to", "inner")
+            one_more = lookup(onward, ahead.withColumnRenamed("state", "to"), "to", "inner")
             ahead = scratch.keep(one_more.groupBy("state").agg(*weighted))
             totals = scratch.keep(stack([totals, ahead]).groupBy("state").agg(*sums(*gains)))
         return materialise(totals)
+
+
+def _per_stay(rows: DataFrame, moves: DataFrame, per_visit: Sequence[str]) -> DataFrame:
+    """Scale figures from one visit to a whole stay in a state, so that reloads cost no passes."""
+    loops = moves.where(F.col("state") == F.col("to"))
+    leaves = loops.select("state", (1 - F.col("probability")).alias("_leaves"))
+    scaled = {name: F.col(name) / F.coalesce("_leaves", F.lit(1.0)) for name in per_visit}
+    return lookup(rows, leaves, "state").withColumns(scaled).drop("_leaves")

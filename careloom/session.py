@@ -21,7 +21,11 @@ EVERYWHERE = {
     "spark.ui.enabled": "false",
 }
 
+# Spares a join its sorts when every partition of one side is measured to be at most this large.
+HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 ONE_MACHINE = {
+    **HASH_JOINS,
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.driver.memory": "6g",
     # Listing a few hundred local day folders is far quicker than starting a job to list them.

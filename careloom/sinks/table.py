@@ -9,12 +9,15 @@ from pyspark.sql.types import StructType
 
 from careloom.operators.copies import COPIES, spell_out
 from careloom.operators.joins import no_rows
-from careloom.session import unless_set
+from careloom.session import HASH_JOINS, unless_set
 from careloom.storage import Location, output_folder
 
-# Opening a file costs the same however little goes into it, so small days are written in parallel
-# too. Each day still gets a single file until it outgrows Spark's advisory partition size.
-WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+# Used while a table is computed and written, unless the session chooses otherwise.
+WRITE_SETTINGS = {
+    # Opening a file costs the same however little goes into it, so write small days in parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    **HASH_JOINS,
+}
 
 
 class UnfinishedTableError(RuntimeError):

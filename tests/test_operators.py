@@ -191,15 +191,16 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, dice):
 def test_expected_totals_of_a_walk_with_a_loop(spark, direct_states):
     gains = [("a", 0.0, 1.0), ("b", 0.5, 1.0), ("dead end", 0.0, 1.0)]
     moves = [("a", "b", 0.02), ("a", "dead end", 0.5), ("b", "a", 0.01)]
+    moves.append(("dead end", "dead end", 0.999))
     found = expected_totals(
         small_frame(spark, "state string, wins double, visits double", gains),
         small_frame(spark, "state string, to string, probability double", moves),
         ["wins", "visits"],
         direct_states,
     )
-    wins, visits = 0.01 / 0.9998, 1.52 / 0.9998
+    wins, visits = 0.01 / 0.9998, 501.02 / 0.9998
     expected = [("a", wins, visits), ("b", 0.5 + wins / 100, 1 + visits / 100)]
-    assert_rows(found, [*expected, ("dead end", 0.0, 1.0)])
+    assert_rows(found, [*expected, ("dead end", 0.0, 1000.0)])
 
 
 def test_raking_on_the_cluster_agrees_with_raking_in_memory(spark):
