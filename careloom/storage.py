@@ -51,10 +51,13 @@ class Location:
             stream.close()
 
     def write_json(self, record: dict) -> None:
-        """Swap in a new record, so that a reader finds the old one or the new, never a part."""
+        self.write_bytes(json.dumps(record).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Swap in new content, so that a reader finds the old or the new, never a part."""
         stream = self._fs.create(self._draft(), True)
         try:
-            stream.write(json.dumps(record).encode())
+            stream.write(content)
         finally:
             stream.close()
         swap = getattr(self._hadoop, "Options$Rename")
