@@ -4,7 +4,7 @@ The measures follow Rae et al., "Scaling language models" (2021), appendix A. No
 and no Python runs on the executors.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from careloom.llm.frames import WORD, let, whole_text, with_fields
 
 SYMBOL = r"[#*$%&|<>]"
 BULLET_LINE = r"^\s*[-*•‣◦▪]\s"
-UNFINISHED_LINE = r"(?:\.\.\.|…)\s*\z"
+UNFINISHED_LINE = r"(?s)^(?>.*\S)(?<=\.\.\.|…)"
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = tuple(
@@ -103,7 +103,7 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
             "word_chars": _characters(words),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(*spellings))),
-            "n_letter_words": F.regexp_count(text, F.lit(r"\p{L}\S*")),
+            "n_letter_words": F.size(F.filter(words, _has_letter)),
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
             "line_chars": _characters(lines),
@@ -116,30 +116,52 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
 
     spellings = [spelling for word in stop_words for spelling in (word, word.capitalize())]
     parts = F.struct(
-        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
+        F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     )
     return let(parts, count)
 
 
+def _has_letter(word: Column) -> Column:
+    # Most words begin with a small letter, which a comparison shows sooner than a pattern.
+    return word.between("a", "z") | word.rlike(r"\p{L}")
+
+
 def _characters(strings: Column) -> Column:
     return F.length(F.concat_ws("", strings))
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting brings equal runs side by side, so a long text costs n log n, not n squared."""
+    """Sorting brings equal runs side by side, so a long text costs n log n, not n squared.
+
+    Runs are first sorted as numbers, a hash above the start. Only those whose hash has a twin,
+    in prose hardly any, are spelt out and compared.
+    """
+
+    def run_at(start: Column) -> list[Column]:
+        return [words[start + place] for place in range(3)]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.hash(*run_at(start)).cast("long"), 32) + start
+
+    def spelt_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1)
+        return F.struct(F.concat_ws(" ", *run_at(start)).alias("run"), start.alias("start"))
+
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    likely = F.transform(_twins(numbers, lambda number: F.shiftright(number, 32)), spelt_out)
+    starts = _twins(likely, lambda item: item["run"])["start"]
+    covered = F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + 2))))
+    return F.when(F.size(words) > 3, F.size(covered)).otherwise(0)
+
 
-    def run_at(start: Column) -> Column:
-        run = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(run.alias("run"), start.alias("start"))
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their `key`, by which they must sort, with another."""
 
-    def covered(runs: Column) -> Column:
+    def among(ordered: Column) -> Column:
         def has_twin(item: Column, rank: Column) -> Column:
-            before, after = (F.get(runs, rank + step)["run"] for step in (-1, 1))
-            return (item["run"] == before) | (item["run"] == after)
+            return key(item).isin(*(key(F.get(ordered, rank + step)) for step in (-1, 1)))
 
-        spans = F.transform(F.filter(runs, has_twin)["start"], lambda at: F.sequence(at, at + 2))
-        return F.size(F.array_distinct(F.flatten(spans)))
+        return F.filter(ordered, has_twin)
 
-    runs = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), run_at))
-    return F.when(F.size(words) > 3, let(runs, covered)).otherwise(0)
+    return let(F.sort_array(items), among)
