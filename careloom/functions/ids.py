@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from careloom.vocabulary import PLACEHOLDER_ORDER_IDS
 
+# Stored tables are filed by these, so changing them means building those tables anew.
+RANGE_DIGITS = 6
+ID_RANGES = 1024
+
 
 def as_integer(text: str) -> Column:
     """The integer that a text spells, so ' 007' is 7; null if it spells none that fits 64 bits."""
@@ -24,6 +28,16 @@ def names_an_order(text: str = "order_id") -> Column:
     return F.col(text).isNotNull() & ~F.col(text).isin(*PLACEHOLDER_ORDER_IDS)
 
 
+def id_range(column: str) -> Column:
+    """A number to file rows under, shared by ids that differ only in their last `RANGE_DIGITS`.
+
+    Ids are issued in sequence, so a delivery falls into few ranges however long the history is.
+    Ranges are hashed onto `ID_RANGES` numbers, so that stray ids can't make endless folders.
+    """
+    text = F.col(column).cast("string")
+    return F.pmod(F.hash(F.left(text, F.length(text) - RANGE_DIGITS)), F.lit(ID_RANGES))
+
+
 def entity_country() -> Column:
     """The country code that ends a `global_entity_id` such as 'MK_XA'."""
     return F.right("global_entity_id", F.lit(2))

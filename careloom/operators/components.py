@@ -1,15 +1,18 @@
 """Connected components of a large, sparse graph."""
 
+from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.operators.joins import lookup
 from careloom.storage import Scratch, materialise
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame, shortcuts: Callable[[DataFrame, int], DataFrame] | None = None
+) -> DataFrame:
     """For links (`a`, `b`), each `node` that is linked to another one and its `component`.
 
     A component is named by one of its nodes. In each pass every node moves into the neighbour, or
@@ -17,13 +20,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     pass, the nodes left shrink by a constant factor on average, so even a long chain needs only
     logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). Neighbours are aggregated, never listed, so a hub costs nothing extra.
+
+    `shortcuts` may turn a pass's links and seed into other links with the same components, along
+    which nodes get further in one move.
     """
     links = links.where(F.col("a") != F.col("b"))
     passes = []
     with Scratch(links.sparkSession) as scratch:
         links = scratch.keep(links)
         for seed in count():
-            passes.append(scratch.keep(_least_neighbour(links, seed)))
+            routes = shortcuts(links, seed) if shortcuts else links
+            passes.append(scratch.keep(_least_neighbour(routes, seed)))
             links = scratch.keep(_relink(links, passes[-1]))
             if links.isEmpty():
                 break
@@ -34,8 +41,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         return materialise(homes.withColumnRenamed("home", "component"))
 
 
+def node_hash(node: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), node)
+
+
 def _least_neighbour(links: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("home")) for end in "ab"]
+    ends = [F.struct(node_hash(end, seed), F.col(end).alias("home")) for end in "ab"]
     return (
         links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("_offer"))
         .groupBy("node")

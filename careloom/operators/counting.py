@@ -39,6 +39,13 @@ def count_integer_ids(rows: DataFrame, identity: str, *groups: ColumnOrName) ->
     )
 
 
+def content_digest(rows: DataFrame) -> Column:
+    """An aggregate that changes with any value or repeat in `rows`, but not with their order."""
+    # A hash skips nulls, so it wouldn't notice a value that moves into a null column beside it.
+    row_hash = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
+    return F.sum(row_hash.cast("decimal(28, 0)")).cast("string")
+
+
 def sum_where(value: str, condition: Column) -> Column:
     """The sum of a column over the rows that meet a condition; 0 if none does."""
     return F.coalesce(F.sum(F.when(condition, F.col(value))), F.lit(0))

@@ -1,11 +1,13 @@
 """The first, the latest or the best few rows of each key."""
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloom.functions import ColumnOrName
+from careloom.storage import materialise
 
 
 def latest_per_key(
@@ -43,6 +45,17 @@ def top_overall(rows: DataFrame, order: Sequence[ColumnOrName], top: int) -> Dat
     return rows.orderBy(*order).limit(top).withColumn("position", position)
 
 
+def numbered(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Add `number`, counting all rows from 0 in `order`. Each task sorts only a range of them."""
+    # The ranges come from a sample, so they are stored before anything relies on them.
+    parts = materialise(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    sizes = dict(parts.groupBy("_part").count().collect())
+    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    start = F.lit(list(starts))[F.col("_part")].cast("long")
+    within_part = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
+    return parts.withColumn("number", start + within_part).drop("_part")
+
+
 def _extreme_per_key(
     extreme: Callable[[Column], Column],
     rows: DataFrame,

@@ -68,6 +68,22 @@ def with_next(rows: DataFrame, key: str, time: str, tie_break: str) -> DataFrame
     return linked.where(~closes_slot).select(bridged.columns).union(bridged)
 
 
+def with_sums_before(
+    rows: DataFrame, key: str, time: str, tie_break: str, **amounts: Column
+) -> DataFrame:
+    """Add, under each amount's name, its sum over the key's earlier rows. Rows as in `with_next`."""
+    slotted = in_slots(rows.withColumns(amounts), key, time, tie_break)
+    across_slots = Window.partitionBy(key).orderBy("slot")
+    carried = [F.sum(F.sum(name)).over(across_slots) - F.sum(name) for name in amounts]
+    carried_in = slotted.groupBy(key, "slot").agg(F.array(*carried).alias("_carried"))
+    in_slot = Window.partitionBy(key, "slot").orderBy(time, tie_break)
+    sums = [
+        (F.col("_carried")[place] + F.sum(name).over(in_slot) - F.col(name)).alias(name)
+        for place, name in enumerate(amounts)
+    ]
+    return slotted.join(carried_in, [key, "slot"]).select(*rows.columns, *sums)
+
+
 def as_of(
     probes: DataFrame,
     events: DataFrame,
