@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from careloom.llm.frames import WORD, unpack_rows, whole_text, with_row, working_folder
 from careloom.operators.joins import join_groups
+from careloom.operators.ranking import numbered
 from careloom.storage import materialise
 
 RANGE_BITS = 12
@@ -45,17 +46,8 @@ def source_sizes(docs: DataFrame) -> DataFrame:
 
 def cyclic_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Add a `weight` to each source, going round `cycle` in code point order, with null last."""
-    order = F.asc_nulls_last("source")
-    # Range bounds come from a sample, so the parts are stored before anything relies on them.
-    parts = materialise(sources.repartitionByRange(order).withColumn("_part", F.spark_partition_id()))
-    earlier, starts = 0, {}
-    for part, count in sorted(parts.groupBy("_part").count().collect()):
-        starts[part], earlier = earlier, earlier + count
-    by_part = F.lit([starts.get(part, 0) for part in range(max(starts, default=0) + 1)])
-    within_part = F.row_number().over(Window.partitionBy("_part").orderBy(order)) - 1
-    rank = by_part[F.col("_part")].cast("long") + within_part
-    weight = F.lit([float(weight) for weight in cycle])[rank % len(cycle)]
-    return parts.withColumn("weight", weight).drop("_part")
+    weight = F.lit([float(weight) for weight in cycle])[F.col("number") % len(cycle)]
+    return numbered(sources, F.asc_nulls_last("source")).withColumn("weight", weight).drop("number")
 
 
 def share_out(sources: DataFrame, total_share: float = 1.0, max_epochs: int = 3) -> DataFrame:
