@@ -1,6 +1,6 @@
 """The source tables: their declared schemas, readers and the row filters that jobs share."""
 
-from careloom.sources.reader import SchemaError, Source, check_sources
+from careloom.sources.reader import SchemaError, Source, check_frames, check_sources, read_sources
 from careloom.sources.tables import (
     ALL_SOURCES,
     CONTACTS,
@@ -35,5 +35,7 @@ __all__ = [
     "DateWindow",
     "SchemaError",
     "Source",
+    "check_frames",
     "check_sources",
+    "read_sources",
 ]

@@ -1,8 +1,9 @@
 """Reading a source table, in one go or as a stream, and checking it against its declaration."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -11,10 +12,22 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from careloom.session import side_by_side
 from careloom.storage import Location
 
+MISSING = "missing"
+
+
+class Problem(NamedTuple):
+    kind: str
+    name: str
+    state: str
+
 
 class SchemaError(ValueError):
     """A source table is missing, lacks a column or holds one of another type."""
 
+    def __init__(self, problems: Sequence[Problem]):
+        super().__init__("; ".join(f"{kind} {name} is {state}" for kind, name, state in problems))
+        self.missing = sorted(problem.name for problem in problems if problem.state == MISSING)
+
 
 @dataclass(frozen=True)
 class Source:
@@ -33,10 +46,20 @@ class Source:
         return f"{source_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, source_dir: str) -> DataFrame:
+        """The declared columns. A `SchemaError` names any that is missing or has another type.
+
+        Spark itself reads a missing column as nulls, which would empty a report without any error.
+        """
+        check_sources(spark, source_dir, [self])
         return self._load(spark.read, self.path(source_dir))
 
     def stream(self, spark: SparkSession, source_dir: str, **options: str) -> DataFrame:
-        """The table's files as they appear. `options` go to Spark's file source."""
+        """The table's files as they appear. `options` go to Spark's file source.
+
+        The folder may still be empty. If not, it is checked as in `read`.
+        """
+        if self._has_files(spark, source_dir):
+            check_sources(spark, source_dir, [self])
         path = self.path(source_dir)
         location = Location(spark, path)
         if location.exists() and not location.is_folder():
@@ -44,40 +67,54 @@ class Source:
             path = f"{source_dir}/{{{self.name}.parquet}}"
         return self._load(spark.readStream.options(**options), path)
 
-    def problems(self, spark: SparkSession, source_dir: str) -> list[str]:
+    def problems(self, spark: SparkSession, source_dir: str) -> list[Problem]:
         """How the stored table departs from its declaration. Extra columns are no problem."""
-        entries = Location(spark, self.path(source_dir)).children()
-        if all(name.startswith(("_", ".")) for name in entries):
-            return [f"table {self.name} is missing"]
+        if not self._has_files(spark, source_dir):
+            return [Problem("table", self.name, MISSING)]
         found = spark.read.parquet(self.path(source_dir)).schema
         return list(_differences(self.name, self.schema, found))
 
+    def _has_files(self, spark: SparkSession, source_dir: str) -> bool:
+        entries = Location(spark, self.path(source_dir)).children()
+        return not all(name.startswith(("_", ".")) for name in entries)
+
     def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         # Spark moves partition columns to the end, but ties are broken in the declared order.
         return reader.schema(self.columns).parquet(path).selectExpr(*self.schema.names)
 
 
-def check_sources(spark: SparkSession, source_dir: str, sources: Iterable[Source]) -> None:
-    """Raise a `SchemaError` that names every missing or mistyped table and column.
+def read_sources(spark: SparkSession, source_dir: str, sources: Sequence[Source]) -> list[DataFrame]:
+    """`Source.read` for several tables, with one error for the problems of all."""
+    check_sources(spark, source_dir, sources)
+    return [source._load(spark.read, source.path(source_dir)) for source in sources]
 
-    Spark reads a declared column that the files lack as nulls, which would empty a report
-    without any error.
-    """
+
+def check_sources(spark: SparkSession, source_dir: str, sources: Iterable[Source]) -> None:
+    """Raise a `SchemaError` that names every missing or mistyped table and column."""
     checks = [partial(source.problems, spark, source_dir) for source in sources]
-    problems = [problem for found in side_by_side(spark, *checks) for problem in found]
+    _raise_any(side_by_side(spark, *checks))
+
+
+def check_frames(frames: Mapping[Source, DataFrame]) -> None:
+    """As `check_sources`, for frames that were read in some other way."""
+    _raise_any(_differences(s.name, s.schema, rows.schema) for s, rows in frames.items())
+
+
+def _raise_any(findings: Iterable[Iterable[Problem]]) -> None:
+    problems = [problem for found in findings for problem in found]
     if problems:
-        raise SchemaError("; ".join(problems))
+        raise SchemaError(problems)
 
 
-def _differences(name: str, declared: DataType, found: DataType) -> Iterator[str]:
+def _differences(name: str, declared: DataType, found: DataType) -> Iterator[Problem]:
     if isinstance(declared, StructType) and isinstance(found, StructType):
         present = {field.name.lower(): field.dataType for field in found}
         for field in declared:
             if field.name in present:
                 yield from _differences(f"{name}.{field.name}", field.dataType, present[field.name])
             else:
-                yield f"column {name}.{field.name} is missing"
+                yield Problem("column", f"{name}.{field.name}", MISSING)
     elif isinstance(declared, ArrayType) and isinstance(found, ArrayType):
         yield from _differences(name, declared.elementType, found.elementType)
     elif declared != found:
-        yield f"column {name} is {found.simpleString()}, not {declared.simpleString()}"
+        yield Problem("column", name, f"{found.simpleString()}, not {declared.simpleString()}")

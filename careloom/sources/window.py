@@ -1,5 +1,6 @@
 """The range of days that a report covers."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -19,6 +20,15 @@ class DateWindow:
         if self.first_day > self.last_day:
             raise ValueError(f"The window ends ({self.last_day}) before it starts.")
 
+    @classmethod
+    def from_marks(cls, marks: Mapping[str, str]) -> "DateWindow | None":
+        days = marks.get("window")
+        return cls(*map(date.fromisoformat, days.split("/"))) if days else None
+
+    def marks(self) -> dict[str, str]:
+        """How a stored table notes that it was built for this window."""
+        return {"window": f"{self.first_day}/{self.last_day}"}
+
     def padded(self) -> "DateWindow":
         """One more day on each side, for tables that are filed in another time zone."""
         return DateWindow(self.first_day - timedelta(days=1), self.last_day + timedelta(days=1))
