@@ -1,6 +1,5 @@
 """Bringing the session table up to date when new and late sessions arrive."""
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +7,7 @@ from pyspark.sql import functions as F
 
 from careloom.reports.session_level import INPUTS, LAYOUT, WINDOW, build_session_level
 from careloom.sinks import Table, merge
-from careloom.sinks.swap import complete_swap
-from careloom.sources import DateWindow
+from careloom.sources import DateWindow, read_sources
 
 FIRST_DELIVERY_ENDS = date(2025, 1, 20)
 
@@ -28,13 +26,12 @@ def session_level_late_rows(
     stored day its rows, its sessions and whether the later delivery rewrote it.
     """
     window = DateWindow(first_day, last_day)
-    sessions, *lookups = (source.read(spark, source_dir) for source in INPUTS)
+    sessions, *lookups = read_sources(spark, source_dir, INPUTS)
     came_first = F.col("created_date") <= filed_by
     table = Table(spark, output_dir, LAYOUT)
-    complete_swap(table)
-    base_id = f"{first_day}-to-{last_day}-filed-by-{filed_by}"
-    if not table.holds(base_id):
-        table.replace(build_session_level(sessions.where(came_first), *lookups, window), base_id)
+    base = {**window.marks(), "filed_by": str(filed_by)}
+    if not table.holds(base):
+        table.replace(build_session_level(sessions.where(came_first), *lookups, window), base)
 
     late_rows = build_session_level(sessions.where(~came_first), *lookups, window)
     rewritten = merge_session_rows(table, late_rows)
@@ -53,4 +50,4 @@ def merge_session_rows(table: Table, session_rows: DataFrame) -> list[date]:
     Only those days are rewritten. They keep their other sessions, and a session that is delivered
     again replaces its earlier rows, so all copies of a session must come in one delivery.
     """
-    return merge(table, session_rows, ["created_date", "session_id"], write_id=uuid.uuid4().hex)
+    return merge(table, session_rows, ["created_date", "session_id"])

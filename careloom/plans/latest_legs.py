@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.functions.dates import month
+from careloom.functions.ids import id_range
+from careloom.operators.counting import content_digest
 from careloom.operators.ranking import latest_per_key
-from careloom.sinks import Layout, Table, merge
+from careloom.sinks import Layout, Marks, Table, merge
 from careloom.sources import LEGS
 from careloom.sources.views import care_legs
 
-LAYOUT = Layout("latest_legs", "leg_month", ("contact_id",))
+LAYOUT = Layout("latest_legs", "id_range", ("contact_id",))
 
 
 def ops_contacts_upsert(
@@ -17,29 +18,31 @@ def ops_contacts_upsert(
 ) -> DataFrame:
     """Load the table of latest legs from history, one calendar quarter at a time, and return it.
 
-    Started again with the same `output_dir`, it skips the quarters that were finished, unless
-    they have grown since. `merge_legs` takes any other delivery.
+    Started again with the same `output_dir`, it skips the quarters that were merged, unless their
+    rows have changed in any way since. `merge_legs` takes any other delivery.
     """
     legs = LEGS.read(spark, source_dir)
     table = Table(spark, output_dir, LAYOUT)
     filed = F.col("created_date_mvd")
-    found = legs.groupBy(F.trunc(filed, "quarter")).count().collect()
-    for quarter, size in sorted(found):
+    found = legs.groupBy(F.trunc(filed, "quarter")).agg(content_digest(legs)).collect()
+    for quarter, digest in sorted(found):
         start = F.lit(quarter.isoformat()).cast("date")
         delivery = legs.where((filed >= start) & (filed < F.add_months(start, 3)))
-        merge_legs(table, delivery, f"{size}-legs-from-{quarter}")
+        table.discard_own_unused()
+        merge_legs(table, delivery, {f"quarter of {quarter}": digest})
     if not found:
-        merge_legs(table, legs, "empty")
+        merge_legs(table, legs)
     return table.read().select(*legs.columns)
 
 
-def merge_legs(table: Table, legs: DataFrame, delivery_id: str) -> None:
+def merge_legs(table: Table, legs: DataFrame, marks: Marks | None = None) -> None:
     """Insert new contacts, and update those for which the delivery holds a later leg.
 
-    The order of deliveries doesn't matter, nor does delivering the same legs twice.
+    Only the id ranges of the delivery's contacts are read and rewritten. The order of deliveries
+    doesn't matter, nor does delivering the same legs twice.
     """
-    changes = care_legs(legs).withColumn("leg_month", month("created_date_mvd"))
-    merge(table, changes, ["contact_id"], delivery_id, combine=_latest_legs)
+    changes = care_legs(legs).withColumn("id_range", id_range("contact_id"))
+    merge(table, changes, ["id_range", "contact_id"], marks, combine=_latest_legs)
 
 
 def _latest_legs(legs: DataFrame) -> DataFrame:

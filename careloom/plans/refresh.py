@@ -1,42 +1,64 @@
 """The refresh of all six report tables, in dependency order."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.functions.dates import day
 from careloom.operators.joins import stack
+from careloom.plans import recent_inputs
 from careloom.reports import contact_performance as contacts
 from careloom.reports import csat_attributes as attributes
 from careloom.reports import fail_rate
 from careloom.reports import overall_follow as follow
 from careloom.reports import session_level as sessions
 from careloom.session import side_by_side
-from careloom.sinks import Layout, Table
+from careloom.sinks import Layout, Marks, Table
 from careloom.sinks.catalog import register
-from careloom.sinks.swap import complete_swap, swap_dates
-from careloom.sources import DateWindow, Source, check_sources
+from careloom.sources import DateWindow, Source, check_frames, read_sources
 from careloom.storage import Location, output_folder
 
+Sources = Mapping[Source, DataFrame]
+
 
 @dataclass(frozen=True)
 class Report:
-    """`build` takes the stored tables in `builds_on`, the sources in `inputs`, and a window."""
+    """`build` takes the stored tables in `builds_on`, the sources in `inputs`, and a window.
+
+    `narrow` takes the same frames and a day, and returns what the days from then on need of them.
+    """
 
     layout: Layout
     window: DateWindow
     inputs: tuple[Source, ...]
     build: Callable[..., DataFrame]
+    narrow: Callable[..., list[DataFrame]]
     builds_on: tuple[Layout, ...] = ()
-    # The column of the first input that gives a row its day, if Spark can't trace it back itself.
-    day_from: str | None = None
-    # Whether a day's rows can be rebuilt without changing those of earlier days.
-    by_day: bool = True
+
+    def refresh(
+        self,
+        table: Table,
+        sources: Sources,
+        window: DateWindow,
+        since: date | None = None,
+        marks: Marks | None = None,
+    ) -> None:
+        """Replace the table, or only its days from `since` on if its earlier days fit `window`."""
+        inputs = {source: sources[source] for source in self.inputs}
+        check_frames(inputs)
+        frames = [Table(table.spark, table.folder, layout).read() for layout in self.builds_on]
+        frames += inputs.values()
+        marks = {**window.marks(), **(marks or {})}
+        if since is None or not _fits_before(table.marks(), window, since):
+            table.replace(self.build(*frames, window), marks)
+            return
+        rows = self.build(*self.narrow(*frames, since), window)
+        recent = rows.where(F.col(self.layout.partition_by) >= since)
+        table.replace_partitions(recent, [day for day in table.dates() if day >= since], marks)
 
 
 REPORTS = (
@@ -45,40 +67,42 @@ REPORTS = (
         sessions.WINDOW,
         sessions.INPUTS,
         sessions.build_session_level,
-        day_from="created_at",
+        recent_inputs.for_sessions,
     ),
     Report(
         contacts.LAYOUT,
         contacts.WINDOW,
         contacts.INPUTS,
         contacts.build_contact_performance,
-        day_from="created_date",
+        recent_inputs.for_contacts,
     ),
     Report(
         attributes.LAYOUT,
         attributes.WINDOW,
         attributes.INPUTS,
         attributes.build_csat_attributes,
+        recent_inputs.for_attributes,
     ),
     Report(
         fail_rate.V3_LAYOUT,
         fail_rate.V3_WINDOW,
         fail_rate.INPUTS,
         fail_rate.build_fail_rate_v3,
-        day_from="registered_at",
+        recent_inputs.for_fail_rates,
     ),
     Report(
         fail_rate.V2_LAYOUT,
         fail_rate.V2_WINDOW,
         fail_rate.INPUTS,
         fail_rate.build_fail_rate_v2,
-        by_day=False,
+        recent_inputs.for_fail_rates_with_totals,
     ),
     Report(
         follow.LAYOUT,
         follow.WINDOW,
         follow.INPUTS,
         follow.build_overall_follow,
+        recent_inputs.for_follow_up,
         builds_on=(sessions.LAYOUT, contacts.LAYOUT),
     ),
 )
@@ -99,53 +123,73 @@ def refresh_all_reports(
     the declared columns. If the last run into `output_dir` had the same arguments and was stopped,
     this one takes it up and skips the tables that it finished; otherwise all are built anew.
 
-    With `since`, tables that exist keep their earlier days and only the later ones are rebuilt.
-    The older fail-rate table is always rebuilt whole, because its ratios span weeks and months.
+    With `since`, only the days from then on are rebuilt and the earlier ones stay as published. A
+    table that is absent, or whose earlier days were built for another window, is built whole.
     With `database`, the tables are also given names in the session's catalog.
     """
+    sources = report_sources(spark, source_dir)
+    folder = output_folder(spark, output_dir)
+    tables = refresh_tables(spark, sources, folder, first_day, last_day, since, database, source_dir)
+    return stack(map(rows_per_day, tables))
+
+
+def report_sources(spark: SparkSession, source_dir: str) -> dict[Source, DataFrame]:
+    """All sources that any report reads, checked against their declarations."""
+    needed = list(dict.fromkeys(source for report in REPORTS for source in report.inputs))
+    return dict(zip(needed, read_sources(spark, source_dir, needed)))
+
+
+def refresh_tables(
+    spark: SparkSession,
+    sources: Sources,
+    folder: str,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    since: date | None = None,
+    database: str | None = None,
+    origin: str = "",
+) -> list[Table]:
+    """`refresh_all_reports` from any frames. A stopped run is taken up only for the same `origin`."""
     windows = {
         report: DateWindow(first_day or report.window.first_day, last_day or report.window.last_day)
         for report in REPORTS
     }
-    check_sources(spark, source_dir, dict.fromkeys(s for report in REPORTS for s in report.inputs))
-    folder = output_folder(spark, output_dir)
+    check_frames(sources)
     journal = Location(spark, f"{folder}/_status/_refresh.json")
-    request = [str(part) for part in (source_dir, first_day, last_day, since)]
-    run = _begin_or_resume(journal, request)
+    run = _begin_or_resume(journal, [str(part) for part in (origin, first_day, last_day, since)])
+    marks = {"refresh": run["id"]}
 
-    def refresh(report: Report) -> DataFrame:
+    def refresh(report: Report) -> Table:
         table = Table(spark, folder, report.layout)
-        complete_swap(table)
-        if not table.holds(run["id"]):
-            _rebuild(table, report, source_dir, windows[report], since, run["id"])
+        if not table.holds(marks):
+            report.refresh(table, sources, windows[report], since, marks)
         if database:
             register(table, database)
-        return _rows_per_day(table)
+        return table
 
-    summaries = side_by_side(spark, *(partial(refresh, r) for r in REPORTS if not r.builds_on))
-    summaries += [refresh(report) for report in REPORTS if report.builds_on]
+    tables = side_by_side(spark, *(partial(refresh, r) for r in REPORTS if not r.builds_on))
+    tables += [refresh(report) for report in REPORTS if report.builds_on]
     journal.write_json({**run, "finished": True})
-    return stack(summaries)
+    return tables
 
 
-def _rebuild(
-    table: Table,
-    report: Report,
-    source_dir: str,
-    window: DateWindow,
-    since: date | None,
-    write_id: str,
-) -> None:
-    stored = [Table(table.spark, table.folder, layout).read() for layout in report.builds_on]
-    first, *others = (source.read(table.spark, source_dir) for source in report.inputs)
-    if since is None or not report.by_day or not table.is_finished():
-        table.replace(report.build(*stored, first, *others, window), write_id)
-        return
-    if report.day_from:
-        first = first.where(day(report.day_from) >= since)
-    rows = report.build(*stored, first, *others, window)
-    recent = rows.where(F.col(report.layout.partition_by) >= since)
-    swap_dates(table, recent, [filed for filed in table.dates() if filed >= since], write_id)
+def rows_per_day(table: Table) -> DataFrame:
+    return (
+        table.read()
+        .groupBy(F.col(table.layout.partition_by).alias("partition_date"))
+        .agg(F.count("*").alias("row_count"))
+        .select(F.lit(table.layout.name).alias("report"), "*")
+    )
+
+
+def _fits_before(marks: Marks, window: DateWindow, since: date) -> bool:
+    """Whether a stored table was built for the very days of `window` that lie before `since`."""
+    stored, eve = DateWindow.from_marks(marks), since - timedelta(days=1)
+    return (
+        stored is not None
+        and stored.first_day == window.first_day
+        and min(stored.last_day, eve) == min(window.last_day, eve)
+    )
 
 
 def _begin_or_resume(journal: Location, request: list[str]) -> dict:
@@ -154,12 +198,3 @@ def _begin_or_resume(journal: Location, request: list[str]) -> dict:
         run = {"id": uuid.uuid4().hex, "request": request, "finished": False}
         journal.write_json(run)
     return run
-
-
-def _rows_per_day(table: Table) -> DataFrame:
-    return (
-        table.read()
-        .groupBy(F.col(table.layout.partition_by).alias("partition_date"))
-        .agg(F.count("*").alias("row_count"))
-        .select(F.lit(table.layout.name).alias("report"), "*")
-    )

@@ -14,7 +14,16 @@ from careloom.operators.joins import lookup
 from careloom.operators.ranking import latest_per_key
 from careloom.reports.order_traits import order_traits, with_order_traits
 from careloom.sinks import Layout, Table
-from careloom.sources import CONTACTS, LEGS, ORDERS, PARTNERS, REJECTIONS, VERDICTS, DateWindow
+from careloom.sources import (
+    CONTACTS,
+    LEGS,
+    ORDERS,
+    PARTNERS,
+    REJECTIONS,
+    VERDICTS,
+    DateWindow,
+    read_sources,
+)
 from careloom.sources.views import care_contacts, care_legs
 
 WINDOW = DateWindow(date(2024, 7, 1), date(2025, 1, 27))
@@ -30,9 +39,13 @@ def contact_performance(
     last_day: date = WINDOW.last_day,
 ) -> DataFrame:
     """Replace the contact table with the customer contacts of the window, and return it."""
-    inputs = [source.read(spark, source_dir) for source in INPUTS]
-    rows = build_contact_performance(*inputs, DateWindow(first_day, last_day))
-    return Table(spark, output_dir, LAYOUT).replace(rows).read()
+    window = DateWindow(first_day, last_day)
+    rows = build_contact_performance(*read_sources(spark, source_dir, INPUTS), window)
+    return Table(spark, output_dir, LAYOUT).replace(rows, window.marks()).read()
+
+
+def reported_contacts(contacts: DataFrame, window: DateWindow) -> DataFrame:
+    return care_contacts(contacts).where(window.holds("created_date"))
 
 
 def build_contact_performance(
@@ -49,8 +62,21 @@ def build_contact_performance(
     Service figures come from the contact's latest leg. Verdicts are not reduced to one: a contact
     has a row for each, and for each matching order and partner row.
     """
+    traits = order_traits(orders, partners, window, reported_contacts(contacts, window))
+    return contact_rows(contacts, legs, verdicts, rejections, traits, window)
+
+
+def contact_rows(
+    contacts: DataFrame,
+    legs: DataFrame,
+    verdicts: DataFrame,
+    rejections: DataFrame,
+    traits: DataFrame,
+    window: DateWindow,
+) -> DataFrame:
+    """`build_contact_performance`, given the `order_traits` of at least these contacts."""
     padded = window.padded()
-    reported = care_contacts(contacts).where(window.holds("created_date"))
+    reported = reported_contacts(contacts, window)
     last_legs = latest_per_key(
         care_legs(legs).where(padded.holds("created_date_mvd")), "contact_id", "created_at_mvd"
     )
@@ -60,7 +86,6 @@ def build_contact_performance(
         _indicator(F.col("ranking_recontact") > 0).alias("recontact"),
     )
     cancelled = _cancelled_by_agents(rejections, window)
-    traits = order_traits(orders.where(padded.holds("registered_date")), partners, reported)
 
     rows = count_copies(reported, key="contact_id").join(last_legs, "contact_id", "left")
     rows = rows.join(count_copies(judged, "verdict_copies"), "contact_id", "left")

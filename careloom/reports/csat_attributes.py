@@ -10,7 +10,7 @@ from careloom.functions.labels import REASON_LEVELS
 from careloom.functions.scores import measures_by_type
 from careloom.operators.joins import lookup
 from careloom.sinks import Layout, Table
-from careloom.sources import REASONS, RESPONSES, DateWindow
+from careloom.sources import REASONS, RESPONSES, DateWindow, read_sources
 from careloom.sources.views import customer_reasons, of_customers
 
 WINDOW = DateWindow(date(2024, 11, 10), date(2024, 11, 27))
@@ -26,9 +26,9 @@ def csat_attributes(
     last_day: date = WINDOW.last_day,
 ) -> DataFrame:
     """Replace the attribute table with the customer responses of the window, and return it."""
-    inputs = [source.read(spark, source_dir) for source in INPUTS]
-    rows = build_csat_attributes(*inputs, DateWindow(first_day, last_day))
-    return Table(spark, output_dir, LAYOUT).replace(rows).read()
+    window = DateWindow(first_day, last_day)
+    rows = build_csat_attributes(*read_sources(spark, source_dir, INPUTS), window)
+    return Table(spark, output_dir, LAYOUT).replace(rows, window.marks()).read()
 
 
 def build_csat_attributes(

@@ -26,7 +26,7 @@ from careloom.operators.joins import lookup
 from careloom.operators.ranking import earliest_per_key, latest_per_key
 from careloom.reports import order_totals
 from careloom.sinks import Layout, Table
-from careloom.sources import NOTICES, ORDERS, REJECTIONS, DateWindow
+from careloom.sources import NOTICES, ORDERS, REJECTIONS, DateWindow, read_sources
 from careloom.sources.views import order_notices
 
 V3_WINDOW = DateWindow(date(2024, 7, 1), date(2025, 2, 16))
@@ -71,9 +71,9 @@ def fail_rate_v3(
     last_day: date = V3_WINDOW.last_day,
 ) -> DataFrame:
     """Replace the current fail-rate table with the orders of the window, and return it."""
-    inputs = [source.read(spark, source_dir) for source in INPUTS]
-    rows = build_fail_rate_v3(*inputs, DateWindow(first_day, last_day))
-    return Table(spark, output_dir, V3_LAYOUT).replace(rows).read()
+    window = DateWindow(first_day, last_day)
+    rows = build_fail_rate_v3(*read_sources(spark, source_dir, INPUTS), window)
+    return Table(spark, output_dir, V3_LAYOUT).replace(rows, window.marks()).read()
 
 
 def fail_rate_v2(
@@ -84,9 +84,9 @@ def fail_rate_v2(
     last_day: date = V2_WINDOW.last_day,
 ) -> DataFrame:
     """Replace the older fail-rate table, which also holds counts by actor and ratios; return it."""
-    inputs = [source.read(spark, source_dir) for source in INPUTS]
-    rows = build_fail_rate_v2(*inputs, DateWindow(first_day, last_day))
-    return Table(spark, output_dir, V2_LAYOUT).replace(rows).read()
+    window = DateWindow(first_day, last_day)
+    rows = build_fail_rate_v2(*read_sources(spark, source_dir, INPUTS), window)
+    return Table(spark, output_dir, V2_LAYOUT).replace(rows, window.marks()).read()
 
 
 def failed_order_details(
@@ -96,7 +96,7 @@ def failed_order_details(
     last_day: date = V3_WINDOW.last_day,
 ) -> DataFrame:
     """The rejected orders behind each row of the current fail-rate table, for following them up."""
-    orders, *others = (source.read(spark, source_dir) for source in INPUTS)
+    orders, *others = read_sources(spark, source_dir, INPUTS)
     window = DateWindow(first_day, last_day)
     described = _describe_by_latest(orders.where(is_rejected()), *others, window)
     return described.select("order_id", *DIMENSIONS)

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careloom.functions.dates import day
 from careloom.functions.ids import as_plain_integer
 from careloom.functions.labels import dark_store_label
+from careloom.operators.bloom import KeyFilter
 from careloom.operators.copies import COPIES, count_copies, multiply_copies
-from careloom.operators.joins import lookup
+from careloom.operators.joins import lookup, stack
+from careloom.sources import DateWindow
 
 
 def with_dark_store_label(orders: DataFrame, partners: DataFrame, row_id: str) -> DataFrame:
@@ -18,22 +21,28 @@ def with_dark_store_label(orders: DataFrame, partners: DataFrame, row_id: str) -
     return multiply_copies(listed, "listings").withColumn("isdmart", dark_store_label())
 
 
-def order_traits(orders: DataFrame, partners: DataFrame, named_in: DataFrame) -> DataFrame:
-    """Vertical, delivery type, status and dark-store label of the orders that `named_in` names.
+def order_traits(
+    orders: DataFrame, partners: DataFrame, window: DateWindow, *named_in: DataFrame
+) -> DataFrame:
+    """Vertical, delivery type, status and dark-store label of the orders that some frames name.
 
-    Support sees a small part of all orders, so the rest are dropped before the partner is added.
+    Only orders filed in the padded window count. Support sees a small part of those, so a Bloom
+    filter drops most others as they are scanned, and a join the rest.
     """
-    named = named_in.select(as_plain_integer("order_id").alias("order_id")).distinct()
-    traits = orders.select(
+    named = stack(rows.select(as_plain_integer("order_id").alias("order_id")) for rows in named_in)
+    is_likely = KeyFilter(named, "order_id").might_hold("order_id")
+    traits = orders.where(window.padded().holds("registered_date") & is_likely).select(
         "order_id",
+        day("registered_at_utc").alias("placed_on"),
         "restaurant_id",
         F.col("business_type.business_type_name").alias("vertical"),
         "delivery_type",
         "order_status",
     )
-    seen = count_copies(traits, key="order_id").join(named, "order_id", "semi")
+    seen = count_copies(traits, key="order_id").join(named.distinct(), "order_id", "semi")
     return with_dark_store_label(seen, partners, row_id="order_id").select(
         F.col("order_id").alias("oorder"),
+        "placed_on",
         "vertical",
         "delivery_type",
         "order_status",

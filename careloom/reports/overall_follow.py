@@ -20,9 +20,22 @@ from careloom.reports import contact_performance, session_level
 from careloom.reports.order_traits import order_traits, with_dark_store_label, with_order_traits
 from careloom.session import side_by_side
 from careloom.sinks import Layout, Table
-from careloom.sources import ORDERS, PARTNERS, REASONS, RESPONSES, SESSIONS, DateWindow
+from careloom.sources import (
+    CONTACTS,
+    LEGS,
+    ORDERS,
+    PARTNERS,
+    REASONS,
+    REJECTIONS,
+    RESPONSES,
+    SESSION_FACTS,
+    SESSIONS,
+    VERDICTS,
+    DateWindow,
+    read_sources,
+)
 from careloom.sources.views import customer_reasons, of_customers
-from careloom.storage import output_folder
+from careloom.storage import Scratch, materialise, output_folder
 from careloom.vocabulary import NO_LABEL, NOT_ORDER_RELATED, ORDER_RELATED
 
 WINDOW = DateWindow(date(2024, 7, 1), date(2025, 1, 27))
@@ -70,18 +83,39 @@ def overall_follow(
     first_day: date = WINDOW.first_day,
     last_day: date = WINDOW.last_day,
 ) -> DataFrame:
-    """Replace the session and contact tables, then the follow-up table built on them; return it."""
-    folder = output_folder(spark, output_dir)
-    arguments = (spark, source_dir, folder, first_day, last_day)
-    session_rows, contact_rows = side_by_side(
-        spark,
-        lambda: session_level.session_level(*arguments),
-        lambda: contact_performance.contact_performance(*arguments),
+    """Replace the session and contact tables, then the follow-up table built on them; return it.
+
+    Orders are read twice: once for the traits that all three tables share, and once to count them.
+    """
+    window, folder = DateWindow(first_day, last_day), output_folder(spark, output_dir)
+    frames = read_sources(
+        spark, source_dir, (*INPUTS, SESSIONS, SESSION_FACTS, CONTACTS, LEGS, VERDICTS, REJECTIONS)
     )
-    inputs = [source.read(spark, source_dir) for source in INPUTS]
-    window = DateWindow(first_day, last_day)
-    rows = build_overall_follow(session_rows, contact_rows, *inputs, window)
-    return Table(spark, folder, LAYOUT).replace(rows).read()
+    orders, partners, responses, reasons, sessions, facts, contacts, *contact_details = frames
+
+    def stored(layout: Layout, rows: DataFrame) -> DataFrame:
+        return Table(spark, folder, layout).replace(rows, window.marks()).read()
+
+    naming_orders = (
+        session_level.reported_sessions(sessions, window),
+        contact_performance.reported_contacts(contacts, window),
+        _given_in(responses, window),
+    )
+    with Scratch(spark) as scratch:
+        traits = scratch.keep(order_traits(orders, partners, window, *naming_orders))
+        session_rows, contact_rows = side_by_side(
+            spark,
+            lambda: stored(
+                session_level.LAYOUT,
+                session_level.session_rows(sessions, reasons, facts, traits, window),
+            ),
+            lambda: stored(
+                contact_performance.LAYOUT,
+                contact_performance.contact_rows(contacts, *contact_details, traits, window),
+            ),
+        )
+        answers = response_block(session_rows, traits, responses, reasons, window)
+        return stored(LAYOUT, _stacked(session_rows, contact_rows, orders, partners, answers, window))
 
 
 def survey_daily_scores(
@@ -96,15 +130,17 @@ def survey_daily_scores(
     session table it works out only the part that it needs: the orders of answered sessions.
     """
     window = DateWindow(first_day, last_day)
-    orders, partners, responses, reasons = (source.read(spark, source_dir) for source in INPUTS)
+    orders, partners, responses, reasons = read_sources(spark, source_dir, INPUTS)
     sessions = session_level.reported_sessions(SESSIONS.read(spark, source_dir), window)
-    answered = once_each(sessions, "session_id", "created_date", "order_id").join(
-        _given_in(responses, window).select("session_id").distinct(), "session_id", "semi"
+    given = _given_in(responses, window)
+    answered = materialise(
+        once_each(sessions, "session_id", "created_date", "order_id").join(
+            given.select("session_id").distinct(), "session_id", "semi"
+        )
     )
-    filed = orders.where(window.padded().holds("registered_date"))
-    traits = order_traits(filed, partners, answered)
+    traits = materialise(order_traits(orders, partners, window, answered, given))
     session_rows = with_order_traits(answered, traits, row_id="session_id")
-    return response_block(session_rows, orders, partners, responses, reasons, window)
+    return response_block(session_rows, traits, responses, reasons, window)
 
 
 def build_overall_follow(
@@ -117,18 +153,15 @@ def build_overall_follow(
     window: DateWindow,
 ) -> DataFrame:
     """The rows of the follow-up table. A block's rows hold null in the other blocks' metrics."""
-    blocks = [
-        order_block(orders, partners, window),
-        session_block(session_rows, window),
-        response_block(session_rows, orders, partners, responses, reasons, window),
-        contact_block(contact_rows, window),
-    ]
-    return stack(blocks).select(*DIMENSIONS, *METRICS)
+    traits = order_traits(orders, partners, window, _given_in(responses, window))
+    answers = response_block(session_rows, traits, responses, reasons, window)
+    return _stacked(session_rows, contact_rows, orders, partners, answers, window)
 
 
 def order_block(orders: DataFrame, partners: DataFrame, window: DateWindow) -> DataFrame:
     """Order rows per UTC day. Copies of an order and repeated partner rows count."""
-    placed = _placed_in(orders, window).select(
+    filed = window.padded().holds("registered_date")
+    placed = orders.where(filed & window.holds("registered_at_utc")).select(
         day("registered_at_utc").alias("created_date"),
         F.col("country.country_code").alias("country_name"),
         F.col("business_type.business_type_name").alias("vertical"),
@@ -168,19 +201,17 @@ def contact_block(contact_rows: DataFrame, window: DateWindow) -> DataFrame:
 
 def response_block(
     session_rows: DataFrame,
-    orders: DataFrame,
-    partners: DataFrame,
+    traits: DataFrame,
     responses: DataFrame,
     reasons: DataFrame,
     window: DateWindow,
 ) -> DataFrame:
-    """Distinct answered and positive responses.
+    """Distinct answered and positive responses, given the `order_traits` of at least these.
 
     The dark-store label comes from the order that the response names; vertical, delivery type and
     `order_related` come from its session, which may name an order when the response doesn't.
     """
-    given = _given_in(responses, window)
-    answers = given.select(
+    answers = _given_in(responses, window).select(
         "created_date",
         entity_country().alias("country_name"),
         F.col("global_ccr_code").alias("reason_code"),
@@ -200,8 +231,7 @@ def response_block(
         )
         .distinct()
     )
-    traits = order_traits(_placed_in(orders, window), partners, given)
-    stores = traits.drop("vertical", "delivery_type", "order_status")
+    stores = traits.where(window.holds("placed_on")).select("oorder", "isdmart", "order_copies")
 
     rows = with_order_traits(answers, stores, row_id="response_id")
     rows = lookup(rows, visits, "session_id", spread_by="response_id")
@@ -224,9 +254,21 @@ def _given_in(responses: DataFrame, window: DateWindow) -> DataFrame:
     return of_customers(responses).where(window.holds("created_date"))
 
 
-def _placed_in(orders: DataFrame, window: DateWindow) -> DataFrame:
-    filed = window.padded().holds("registered_date")
-    return orders.where(filed & window.holds("registered_at_utc"))
+def _stacked(
+    session_rows: DataFrame,
+    contact_rows: DataFrame,
+    orders: DataFrame,
+    partners: DataFrame,
+    answers: DataFrame,
+    window: DateWindow,
+) -> DataFrame:
+    blocks = [
+        order_block(orders, partners, window),
+        session_block(session_rows, window),
+        answers,
+        contact_block(contact_rows, window),
+    ]
+    return stack(blocks).select(*DIMENSIONS, *METRICS)
 
 
 def _event_block(rows: DataFrame, window: DateWindow, count: Column, **summed: str) -> DataFrame:

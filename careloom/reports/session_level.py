@@ -12,7 +12,15 @@ from careloom.operators.copies import COPIES, count_copies, multiply_copies
 from careloom.operators.joins import lookup
 from careloom.reports.order_traits import order_traits, with_order_traits
 from careloom.sinks import Layout, Table
-from careloom.sources import ORDERS, PARTNERS, REASONS, SESSION_FACTS, SESSIONS, DateWindow
+from careloom.sources import (
+    ORDERS,
+    PARTNERS,
+    REASONS,
+    SESSION_FACTS,
+    SESSIONS,
+    DateWindow,
+    read_sources,
+)
 from careloom.sources.views import customer_reasons, of_customers
 
 WINDOW = DateWindow(date(2024, 7, 1), date(2025, 1, 27))
@@ -42,9 +50,9 @@ def session_level(
     last_day: date = WINDOW.last_day,
 ) -> DataFrame:
     """Replace the session table with the customer sessions begun in the window, and return it."""
-    inputs = [source.read(spark, source_dir) for source in INPUTS]
-    rows = build_session_level(*inputs, DateWindow(first_day, last_day))
-    return Table(spark, output_dir, LAYOUT).replace(rows).read()
+    window = DateWindow(first_day, last_day)
+    rows = build_session_level(*read_sources(spark, source_dir, INPUTS), window)
+    return Table(spark, output_dir, LAYOUT).replace(rows, window.marks()).read()
 
 
 def reported_sessions(sessions: DataFrame, window: DateWindow) -> DataFrame:
@@ -67,8 +75,19 @@ def build_session_level(
     A session has a row for every combination of matching reason, fact, order and partner rows.
     The dashboards' sums include those repeats; `join_fanout_audit` measures them.
     """
-    reported = reported_sessions(sessions, window)
-    visits = reported.select(
+    traits = order_traits(orders, partners, window, reported_sessions(sessions, window))
+    return session_rows(sessions, reasons, session_facts, traits, window)
+
+
+def session_rows(
+    sessions: DataFrame,
+    reasons: DataFrame,
+    session_facts: DataFrame,
+    traits: DataFrame,
+    window: DateWindow,
+) -> DataFrame:
+    """`build_session_level`, given the `order_traits` of at least these sessions."""
+    visits = reported_sessions(sessions, window).select(
         "session_id",
         day("created_at").alias("created_date"),
         entity_country().alias("country_name"),
@@ -76,8 +95,6 @@ def build_session_level(
         *_COPIED,
     )
     facts = session_facts.where(window.holds("created_date")).drop("created_date")
-    filed = orders.where(window.padded().holds("registered_date"))
-    traits = order_traits(filed, partners, reported)
 
     rows = count_copies(visits, key="session_id")
     rows = rows.join(count_copies(facts, "fact_copies"), "session_id", "left")

@@ -1,6 +1,6 @@
-"""Writing result tables: as a whole, by appending to them, or by rewriting only some dates."""
+"""Writing result tables: as a whole, by appending to them, or by rewriting some partitions."""
 
 from careloom.sinks.merge import merge
-from careloom.sinks.table import Layout, Table, UnfinishedTableError
+from careloom.sinks.table import Layout, Marks, Table, UnfinishedTableError
 
-__all__ = ["Layout", "Table", "UnfinishedTableError", "merge"]
+__all__ = ["Layout", "Marks", "Table", "UnfinishedTableError", "merge"]

@@ -1,57 +1,81 @@
 """Tables that only grow, and take each row once however often and however late it is delivered.
 
-Inside each date, a write has a folder of its own. Repeating a write after a stop fills the same
-folders again, so it doubles nothing.
+Each write adds a version to the partitions that it fills. Whenever a partition has gathered
+`VERSIONS_PER_TIER` versions of one tier, they are rewritten as one of the next. So a partition's
+folders, and the times that a row is rewritten, grow only with the logarithm of the writes.
 """
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from careloom.operators.joins import join_groups
-from careloom.sinks.table import Status, Table, dates_in
+from careloom.sinks.table import Marks, Status, Table, partitions_in, schema_of
 
-WRITE_ID = "write_id"
+VERSIONS_PER_TIER = 8
 
 
-def append(table: Table, rows: DataFrame, write_id: str) -> None:
-    """Add `rows` to the table."""
-    table.check_ownership()
-    schema, status = rows.schema.jsonValue(), table.status()
-    if status is None:
-        table.record(Status(schema, finished=False))
-    table.layout.write(rows.withColumn(WRITE_ID, F.lit(write_id)), table.path, "dynamic", WRITE_ID)
-    if status is None or not status.finished:
-        table.record(Status(schema, finished=True))
+def append(table: Table, rows: DataFrame, marks: Marks) -> None:
+    """Add `rows` to the table, unless it holds these marks already."""
+    if table.holds(marks):
+        return
+    status = table.status() or Status(schema_of(rows))
+    _compact(table, status)
+    status.newest, parts = table.stage(rows, _label(0))
+    for value, versions in parts.items():
+        status.parts.setdefault(value, []).extend(versions)
+    status.marks |= marks
+    table.publish(status)
 
 
-def unseen(table: Table, rows: DataFrame, key: Sequence[str], write_id: str) -> DataFrame:
-    """The distinct `rows` whose key no other write has put into the table.
+def unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct `rows` whose key isn't in the table.
 
-    Rows with the same key must be copies. They then share their date, so only the dates that
-    `rows` has are read, however long the table's history is.
+    Rows with the same key must be copies. They then share their partition, so only the partitions
+    that `rows` has are read, however long the table's history is.
     """
     distinct = rows.distinct()
-    if not table.dates():
+    if table.status() is None:
         return distinct
-    stored = appended(table, dates_in(rows, table.layout.partition_by))
-    earlier = stored.where(F.col(WRITE_ID) != write_id).select(*key)
+    earlier = table.read(partitions_in(rows, table.layout.partition_by)).select(*key)
     # Narrowing the stored side first lets a small delivery pass without shuffling that side.
     repeated = join_groups(earlier, distinct.select(*key), key, "semi")
     return join_groups(distinct, repeated, key, "anti")
 
 
-def first_arrivals(table: Table, rows: DataFrame, write_id: str) -> DataFrame:
-    """Append the distinct `rows` that the table lacks, and return them as stored."""
-    dates = dates_in(rows, table.layout.partition_by) if table.dates() else None
-    append(table, unseen(table, rows, rows.columns, write_id), write_id)
-    stored = appended(table, table.dates() if dates is None else dates)
-    return stored.where(F.col(WRITE_ID) == write_id).drop(WRITE_ID)
+def first_arrivals(table: Table, rows: DataFrame, marks: Marks) -> DataFrame:
+    """Append the distinct `rows` that the table lacks, and return them. A repeat gives the same."""
+    append(table, unseen(table, rows, rows.columns), marks)
+    status = table.status()
+    filled = status.by_version().get(status.newest, [])
+    return table.scan(status, dict.fromkeys(filled, [status.newest]))
 
 
-def appended(table: Table, dates: Iterable[date]) -> DataFrame:
-    """The rows of some dates, each with the `write_id` that brought it."""
-    return table.scan(StructType.fromJson(table.status().schema).add(WRITE_ID, "string"), dates)
+def before_last_append(table: Table, dates: Iterable[date]) -> DataFrame:
+    """The rows of some of the table's dates, without those that the latest write brought."""
+    status = table.status()
+    held = {value: status.parts[value] for value in map(str, dates)}
+    return table.scan(
+        status, {value: [v for v in versions if v != status.newest] for value, versions in held.items()}
+    )
+
+
+def _compact(table: Table, status: Status) -> None:
+    """Stage merged versions for all full tiers, and point `status` at them."""
+    for tier in count():
+        in_tier = {
+            value: [version for version in versions if version.startswith(f"{_label(tier)}-")]
+            for value, versions in status.parts.items()
+        }
+        full = {value: held for value, held in in_tier.items() if len(held) >= VERSIONS_PER_TIER}
+        if not full:
+            return
+        merged, _ = table.stage(table.scan(status, full), _label(tier + 1))
+        for value, old in full.items():
+            status.parts[value] = [*(v for v in status.parts[value] if v not in old), merged]
+
+
+def _label(tier: int) -> str:
+    return f"tier{tier}"

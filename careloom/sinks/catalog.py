@@ -1,23 +1,41 @@
 """Giving a stored table a name in the session's catalog, so that dashboards can query it."""
 
-from careloom.sinks.table import Table
+from careloom.sinks.table import VERSION, Table
 from careloom.storage import Location
 
 
 def register(table: Table, database: str) -> None:
-    """Make `<database>.<name>` an external table over a report's folder, with its current dates."""
-    spark = table.spark
-    name = f"{database}.{table.layout.name}"
+    """Make the view `<database>.<name>` show a partitioned table as it is now published.
+
+    The view picks partitions from an external table over all versions. Changing it is one step in
+    the catalog, so its readers too get the whole old contents or the whole new.
+    """
+    spark, partition = table.spark, table.layout.partition_by
+    view, versions = (f"`{database}`.`{table.layout.name}{end}`" for end in ("", "_versions"))
+    schema = table.read().schema
     location = Location(spark, table.path).address()
-    if not spark.catalog.tableExists(name):
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    has_view = spark.catalog.tableExists(view)
+    if not has_view and not spark.catalog.tableExists(versions):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         spark.sql(
-            f"""CREATE TABLE IDENTIFIER(:name) ({table.read().schema.toDDL()}) USING parquet
-            PARTITIONED BY ({table.layout.partition_by}) LOCATION :location""",
-            {"name": name, "location": location},
+            f"""CREATE TABLE {versions} ({schema.toDDL()}, {VERSION} string) USING parquet
+            PARTITIONED BY ({VERSION}, {partition}) LOCATION :location""",
+            {"location": location},
         )
-    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
-    found = [row.data_type for row in details if row.col_name == "Location"]
-    if [Location(spark, path).address() for path in found] != [location]:
-        raise FileExistsError(f"The catalog has another table called {name}.")
-    spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
+    if not spark.catalog.tableExists(versions) or _locations(table, versions) != [location]:
+        raise FileExistsError(f"The catalog has another table called {view}.")
+    spark.sql(f"REPAIR TABLE {versions} SYNC PARTITIONS")
+    published = [
+        f"{VERSION} = '{version}' AND string({partition}) IN ({', '.join(map(repr, values))})"
+        for version, values in table.status().by_version().items()
+    ]
+    spark.sql(
+        f"""{"ALTER" if has_view else "CREATE"} VIEW {view} AS
+        SELECT {", ".join(schema.names)} FROM {versions} WHERE {" OR ".join(published) or "false"}"""
+    )
+
+
+def _locations(table: Table, name: str) -> list[str]:
+    details = table.spark.sql(f"DESCRIBE EXTENDED {name}").collect()
+    paths = [row.data_type for row in details if row.col_name == "Location"]
+    return [Location(table.spark, path).address() for path in paths]

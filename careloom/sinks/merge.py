@@ -1,4 +1,4 @@
-"""Merging changes into a table, exactly once, by rewriting only the dates that they touch."""
+"""Merging changes into a table, exactly once, by rewriting only the partitions that they touch."""
 
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from careloom.operators.copies import COPIES, count_copies
 from careloom.operators.joins import lookup, stack
-from careloom.sinks.swap import complete_swap, swap_dates
-from careloom.sinks.table import Table, dates_in
+from careloom.sinks.table import Marks, Table, partitions_in
 from careloom.storage import Scratch
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -19,31 +18,33 @@ def merge(
     table: Table,
     changes: DataFrame,
     key: Sequence[str],
-    write_id: str,
+    marks: Marks | None = None,
     combine: Combine | None = None,
     since: date = date.min,
-) -> list[date]:
-    """Replace the stored rows of every key in `changes`, insert new keys; return the dates written.
+) -> list:
+    """Replace the stored rows of every key in `changes`, and insert new keys.
 
     By default a key's new rows are those in `changes`. With `combine`, they are what it makes of
     the key's stored rows and its changes together. It must accept its own output, and leave each
-    row on a date that one of its inputs had. Dates are never null. Stored rows from before `since`
-    are not looked at, and no change may be older than that.
+    row in a partition that one of its inputs had. Partition values are never null.
 
-    A `write_id` that the table already holds is skipped. A table takes one writer at a time.
+    Make the partition column part of the key where possible. Otherwise it must be a date, and the
+    stored keys of all dates from `since` on are searched; no change may be older than that.
+
+    A write whose `marks` the table holds already is skipped. Returns the partitions of an existing
+    table that were rewritten.
     """
-    complete_swap(table)
-    if table.holds(write_id):
+    if table.holds(marks):
         return []
     if combine:
         changes = combine(changes)
-    status = table.status()
-    if status is None or (not status.finished and status.writes == [write_id]):
-        return table.replace(changes, write_id).dates()
+    if table.status() is None:
+        table.replace(changes, marks)
+        return []
 
     with Scratch(table.spark) as scratch:
         changes = scratch.keep(changes)
-        touched = _touched_dates(table, changes, key, since)
+        touched = _touched_partitions(table, changes, key, since)
         if not touched:
             return []
         stored = table.read(touched)
@@ -52,18 +53,18 @@ def merge(
         kept = _filter_keys(stored, changes, key, "anti")
         if combine:
             changes = combine(stack([_filter_keys(stored, changes, key, "semi"), changes]))
-        swap_dates(table, stack([kept, changes]), touched, write_id)
+        table.replace_partitions(stack([kept, changes]), touched, marks)
     return touched
 
 
-def _touched_dates(table: Table, changes: DataFrame, key: Sequence[str], since: date) -> list[date]:
-    """The dates that changed keys go to or come from."""
+def _touched_partitions(table: Table, changes: DataFrame, key: Sequence[str], since: date) -> list:
+    """The partitions that changed keys go to or come from."""
     partition = table.layout.partition_by
-    dates = changes.select(partition)
+    values = changes.select(partition)
     if partition not in key:
         stored = table.read(filed for filed in table.dates() if filed >= since)
-        dates = dates.union(_filter_keys(stored, changes, key, "semi").select(partition))
-    return dates_in(dates, partition)
+        values = values.union(_filter_keys(stored, changes, key, "semi").select(partition))
+    return partitions_in(values, partition)
 
 
 def _filter_keys(stored: DataFrame, changes: DataFrame, key: Sequence[str], how: str) -> DataFrame:

@@ -1,16 +1,23 @@
-"""A result table: plain partitioned Parquet, with a record of whether its last write finished."""
+"""A result table: plain partitioned Parquet whose contents change all at once or not at all.
 
-from collections.abc import Iterable
+Every write fills a new folder `<table>/version=<id>`, and no file is ever changed. One small record
+says which versions make up each partition. Swapping that record publishes a write, so a reader gets
+the whole old contents or the whole new, and a write that fails or is stopped changes nothing.
+"""
+
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from careloom.operators.copies import COPIES, spell_out
 from careloom.operators.joins import no_rows
 from careloom.session import HASH_JOINS, unless_set
-from careloom.storage import Location, output_folder
+from careloom.storage import Location, Scratch, output_folder
+
+VERSION = "version"
 
 # Used while a table is computed and written, unless the session chooses otherwise.
 WRITE_SETTINGS = {
@@ -19,51 +26,65 @@ WRITE_SETTINGS = {
     **HASH_JOINS,
 }
 
+# Notes that are published together with a write, such as its window or its stream's batch.
+Marks = Mapping[str, str]
+# For each partition's value as text, the versions that hold its rows. Without partitions it is ''.
+Parts = dict[str, list[str]]
+
 
 class UnfinishedTableError(RuntimeError):
-    """The table was never written, or its last write stopped half-way."""
+    """No write to the table has finished yet."""
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name, the date column that its folders follow and the order within its files."""
+    """A table's name, the date or integer that its folders follow, and the order in its files."""
 
     name: str
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
 
-    def write(self, rows: DataFrame, path: str, overwrite: str, *subfolders: str) -> None:
+    def write(self, rows: DataFrame, path: str) -> None:
         """Write few, evenly sized files per date: quiet dates share a task, busy ones are split.
 
         Files are sorted by the cluster columns, so that readers can skip by Parquet statistics.
-        `overwrite` is 'static' to replace all that is at `path`, 'dynamic' for the folders filled.
         """
         if self.partition_by is None:
-            rows.hint("rebalance").write.parquet(path, mode="overwrite")
+            rows.hint("rebalance").write.parquet(path)
             return
-        folders = [self.partition_by, *subfolders]
         balanced = spell_out(rows.hint("rebalance", self.partition_by))
-        ordered = balanced.sortWithinPartitions(*folders, *self.cluster_by)
-        writer = ordered.write.option("partitionOverwriteMode", overwrite)
+        ordered = balanced.sortWithinPartitions(self.partition_by, *self.cluster_by)
         with unless_set(rows.sparkSession, WRITE_SETTINGS):
-            writer.parquet(path, mode="overwrite", partitionBy=folders)
+            ordered.write.parquet(path, partitionBy=self.partition_by)
+
+    def load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        return reader.parquet(*paths)
 
 
 @dataclass
 class Status:
-    """What is known about a stored table. It is kept outside the folder that a write replaces."""
+    """The published state of a table."""
 
     schema: dict
-    finished: bool
-    # Ids of the latest writes that the table holds, so that none is applied twice.
-    writes: list[str] = field(default_factory=list)
-    # Where the rows of a swap under way are staged, and the dates that they replace.
-    staged_at: str | None = None
-    staged_dates: list[str] = field(default_factory=list)
+    parts: Parts = field(default_factory=dict)
+    marks: dict[str, str] = field(default_factory=dict)
+    # The version that was published last.
+    newest: str | None = None
+
+    def by_version(self) -> dict[str, list[str]]:
+        """For each version in use, the partitions for which it counts."""
+        partitions: dict[str, list[str]] = {}
+        for value, versions in self.parts.items():
+            for version in versions:
+                partitions.setdefault(version, []).append(value)
+        return partitions
 
 
 class Table:
-    """The table `<output_dir>/<name>`. Without `output_dir` it goes to a new shared folder."""
+    """The table `<output_dir>/<name>`, which takes one writer at a time.
+
+    Without `output_dir` it goes to a new shared folder.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str | None, layout: Layout):
         self.spark = spark
@@ -71,69 +92,112 @@ class Table:
         self.folder = output_folder(spark, output_dir)
         self.path = f"{self.folder}/{layout.name}"
         self._record = Location(spark, f"{self.folder}/_status/{layout.name}.json")
+        self._own_versions: dict[str, Scratch] = {}
 
-    def replace(self, rows: DataFrame, write_id: str | None = None) -> "Table":
-        """Make `rows` the whole table."""
-        self.check_ownership()
-        schema = rows.drop(COPIES).schema.jsonValue()
-        writes = [write_id] if write_id else []
-        self.record(Status(schema, finished=False, writes=writes))
-        self.layout.write(rows, self.path, "static")
-        self.record(Status(schema, finished=True, writes=writes))
+    def replace(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
+        """Make `rows` the whole table, and `marks` all its marks."""
+        version, parts = self.stage(rows)
+        self.publish(Status(schema_of(rows), parts, dict(marks or {}), version))
         return self
 
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The stored rows, or those of some dates, with the columns in their original order."""
-        status = self.status()
-        if status is None or not status.finished:
-            raise UnfinishedTableError(f"{self.path} is not a finished table.")
-        return self.scan(StructType.fromJson(status.schema), dates)
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable[date | int], marks: Marks | None = None
+    ) -> None:
+        """Empty `partitions`, and put in `rows`, which may be computed from the table itself.
 
-    def scan(self, schema: StructType, dates: Iterable[date] | None = None) -> DataFrame:
-        """Whatever the files hold, finished or not. Only the folders of `dates` are listed."""
-        paths = [self.path]
-        if dates is not None:
-            paths = [self.folder_of(day) for day in sorted(set(dates) & set(self.dates()))]
-        if not paths:
-            return no_rows(self.spark, schema)
-        # Left alone, Spark starts one task for each folder that it lists.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-        with unless_set(self.spark, listing):
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return rows.select(*schema.names)
+        The files of partitions that are neither named nor filled stay untouched.
+        """
+        status, emptied = self._published(), set(map(str, partitions))
+        version, parts = self.stage(rows)
+        kept = {value: held for value, held in status.parts.items() if value not in emptied}
+        self.publish(Status(status.schema, kept | parts, status.marks | dict(marks or {}), version))
 
-    def dates(self) -> list[date]:
-        """The dates that have a folder."""
-        prefix = f"{self.layout.partition_by}="
-        names = Location(self.spark, self.path).children()
-        return sorted(date.fromisoformat(n[len(prefix) :]) for n in names if n.startswith(prefix))
+    def read(self, partitions: Iterable[date | int] | None = None) -> DataFrame:
+        """The published rows, or those of some partitions. Later writes don't affect the frame."""
+        status = self._published()
+        values = status.parts.keys() if partitions is None else set(map(str, partitions))
+        return self.scan(status, {value: status.parts.get(value, []) for value in values})
 
-    def folder_of(self, day: date | str) -> str:
-        return f"{self.path}/{self.layout.partition_by}={day}"
+    def dates(self) -> list[date]:
+        """The dates that hold rows, for a table that is partitioned by date."""
+        status = self.status()
+        return sorted(map(date.fromisoformat, status.parts)) if status else []
 
-    def is_finished(self) -> bool:
+    def marks(self) -> Marks:
         status = self.status()
-        return status is not None and status.finished
+        return status.marks if status else {}
+
+    def holds(self, marks: Marks | None) -> bool:
+        """Whether the write that carried these marks has been published, and they still stand."""
+        return bool(marks) and marks.items() <= self.marks().items()
 
-    def holds(self, write_id: str) -> bool:
-        """Whether the write with this id has finished."""
+    def unused_folders(self) -> list[str]:
+        """Versions that were superseded or never published. They may go once nobody reads them."""
+        in_use = {f"{VERSION}={version}" for version in self._published().by_version()}
+        names = Location(self.spark, self.path).children()
+        unused = (name for name in names if name.startswith(f"{VERSION}=") and name not in in_use)
+        return sorted(f"{self.path}/{name}" for name in unused)
+
+    def discard_own_unused(self) -> None:
+        """Remove the unused versions that this very object wrote, as a long run has many."""
         status = self.status()
-        return status is not None and status.finished and write_id in status.writes
+        for version in self._own_versions.keys() - (status.by_version() if status else {}):
+            self._own_versions.pop(version).discard()
 
     def status(self) -> Status | None:
         record = self._record.read_json()
         return Status(**record) if record else None
 
-    def record(self, status: Status) -> None:
+    def stage(self, rows: DataFrame, label: str = "v") -> tuple[str, Parts]:
+        """Write a version, whose id starts with `label`, without publishing it."""
+        self._check_ownership()
+        folder = Scratch(self.spark, self.path, f"{VERSION}={label}-")
+        version = folder.name.removeprefix(f"{VERSION}=")
+        self._own_versions[version] = folder
+        self.layout.write(rows, folder.path)
+        if self.layout.partition_by is None:
+            return version, {"": [version]}
+        names = (name.partition("=") for name in Location(self.spark, folder.path).children())
+        return version, {value: [version] for _, is_partition, value in names if is_partition}
+
+    def publish(self, status: Status) -> None:
         self._record.write_json(asdict(status))
 
-    def check_ownership(self) -> None:
-        """A mistyped output folder must never cost anyone their files."""
-        if self.status() is None and Location(self.spark, self.path).children():
+    def scan(self, status: Status, parts: Parts) -> DataFrame:
+        """The rows that some versions hold in some partitions. Only those folders are listed."""
+        schema = StructType.fromJson(status.schema)
+        paths = [self._folder(v, value) for value, versions in parts.items() for v in versions]
+        if not paths:
+            return no_rows(self.spark, schema)
+        # Left alone, Spark starts one task for each folder that it lists.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+        with unless_set(self.spark, listing):
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            rows = self.layout.load(reader, paths)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def _folder(self, version: str, value: str) -> str:
+        partition = f"/{self.layout.partition_by}={value}" if value else ""
+        return f"{self.path}/{VERSION}={version}{partition}"
+
+    def _published(self) -> Status:
+        status = self.status()
+        if status is None:
+            raise UnfinishedTableError(f"{self.path} is not a finished table.")
+        return status
+
+    def _check_ownership(self) -> None:
+        """A mistyped output folder must never mix a table into someone else's files."""
+        names = [] if self.status() else Location(self.spark, self.path).children()
+        if not all(name.startswith(f"{VERSION}=") for name in names):
             raise FileExistsError(f"{self.path} holds files that were not written as this table.")
 
 
-def dates_in(rows: DataFrame, column: str) -> list[date]:
-    """The distinct values of a date column that is never null. The calendar bounds their number."""
-    return sorted(row[0] for row in rows.select(column).distinct().collect())
+def schema_of(rows: DataFrame) -> dict:
+    return rows.drop(COPIES).schema.jsonValue()
+
+
+def partitions_in(rows: DataFrame, column: str) -> list:
+    """The distinct values of a partition column: dates or id ranges, both bounded in number."""
+    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())

@@ -79,10 +79,10 @@ class Scratch:
     It is the only thing that the library ever removes: on `discard`, or when a `with` block ends.
     """
 
-    def __init__(self, spark: SparkSession, parent: str | None = None):
-        name = f"scratch-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str | None = None, prefix: str = "scratch-"):
+        self.name = f"{prefix}{uuid.uuid4().hex[-16:]}"
         self._spark = spark
-        self._location = Location(spark, f"{parent or shared_folder(spark)}/{name}")
+        self._location = Location(spark, f"{parent or shared_folder(spark)}/{self.name}")
         self.path = self._location.address()
 
     def __enter__(self) -> "Scratch":

@@ -14,7 +14,7 @@ from careloom.functions.ids import entity_country
 from careloom.functions.labels import is_rejected, live_contact
 from careloom.functions.scores import is_answered, is_positive
 from careloom.operators.counting import sums
-from careloom.sinks import Layout, Table, merge
+from careloom.sinks import Layout, Marks, Table, merge
 from careloom.sinks.append import first_arrivals
 from careloom.sources import CONTACTS, ORDERS, RESPONSES
 from careloom.sources.views import care_contacts, of_customers
@@ -155,8 +155,8 @@ def _keep_totals(
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(filed_key).agg(*totals).withColumns(dict(derived))
 
-    def store(batch: DataFrame, write_id: str) -> None:
-        counts = count(first_arrivals(seen, batch, write_id))
-        merge(table, counts.withColumn("month", month(key[0])), filed_key, write_id, add_up)
+    def store(batch: DataFrame, marks: Marks) -> None:
+        counts = count(first_arrivals(seen, batch, marks))
+        merge(table, counts.withColumn("month", month(key[0])), filed_key, marks, add_up)
 
-    return follow(stream, table, store, every_seconds).drop("month")
+    return follow(stream, table, store, every_seconds, [seen]).read().drop("month")

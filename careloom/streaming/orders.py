@@ -3,31 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.failures.cancellations import first_and_last_notice
 from careloom.functions.dates import week, whole_seconds
-from careloom.functions.ids import entity_country
+from careloom.functions.ids import entity_country, id_range
 from careloom.operators.intervals import points_in_intervals
 from careloom.operators.joins import stack
-from careloom.session import unless_set
-from careloom.sinks import Layout, Table, merge
-from careloom.sinks.append import WRITE_ID, append, appended, first_arrivals
+from careloom.sinks import Layout, Marks, Table, merge
+from careloom.sinks.append import append, before_last_append, first_arrivals
 from careloom.sources import CONTACTS, NOTICES, REJECTIONS
 from careloom.sources.views import agent_cancellation_times, care_contacts, order_notices
-from careloom.storage import Scratch
 from careloom.streaming.runner import arrivals, follow, seen_by
 
-ISSUES_LAYOUT = Layout("live_order_issues", "week", ("order_id",))
+ISSUES_LAYOUT = Layout("live_order_issues", "id_range", ("order_id",))
 CANCELLATIONS_LAYOUT = Layout("live_rejected_in_chat", "week")
 
-# Used unless the session chooses otherwise: state that is never evicted must not live on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def stream_order_issue_state(
     spark: SparkSession,
@@ -37,31 +25,23 @@ def stream_order_issue_state(
 ) -> DataFrame:
     """Keep each order's first and latest rider notice current, in whatever order notices arrive.
 
-    Copies can't change a first or a last, so two notices per order are all the state there is.
+    The stored row of an order is all its state: new notices are folded into the two that it holds,
+    and copies change nothing. A batch reads and rewrites only the id ranges of its own orders.
     """
-    states = (
-        order_notices(arrivals(spark, source_dir, NOTICES))
-        .groupBy("order_id")
-        .agg(*first_and_last_notice())
-        .select(
-            "order_id",
-            F.col("first.event_timestamp").alias("first_at"),
-            F.col("first.customer_issue").alias("first_issue"),
-            F.col("last.event_timestamp").alias("last_at"),
-            "last.customer_issue",
-            F.col("last.customer_issue").isNotNull().alias("has_customer_issue"),
-            week("first.event_timestamp").alias("week"),
-        )
-    )
     table = Table(spark, output_dir, ISSUES_LAYOUT)
+    singles = order_notices(arrivals(spark, source_dir, NOTICES)).select(
+        id_range("order_id").alias("id_range"),
+        "order_id",
+        F.col("event_timestamp").alias("first_at"),
+        F.col("customer_issue").alias("first_issue"),
+        F.col("event_timestamp").alias("last_at"),
+        "customer_issue",
+    )
 
-    def store(changed: DataFrame, write_id: str) -> None:
-        # State is saved only as a batch is computed, so that must happen even for a repeated one.
-        with Scratch(spark) as scratch:
-            merge(table, scratch.keep(changed), ["order_id"], write_id)
+    def store(batch: DataFrame, marks: Marks) -> None:
+        merge(table, batch, ["id_range", "order_id"], marks, _outermost_notices)
 
-    with unless_set(spark, STATE_SETTINGS):
-        return follow(states, table, store, every_seconds, "update").drop("week")
+    return follow(singles, table, store, every_seconds).read().drop("id_range")
 
 
 def stream_rejected_in_chat(
@@ -94,12 +74,12 @@ def stream_rejected_in_chat(
     seen = seen_by(table)
     is_contact = F.col("contact_id").isNotNull()
 
-    def store(batch: DataFrame, write_id: str) -> None:
-        new = first_arrivals(seen, batch, write_id)
+    def store(batch: DataFrame, marks: Marks) -> None:
+        new = first_arrivals(seen, batch, marks)
         # Contacts are filed by their end, so nothing filed before the new rows begin can match.
         since = new.select(F.min(F.least("first_week", "week"))).first()[0]
-        recent = appended(seen, [filed for filed in seen.dates() if since and filed >= since])
-        earlier = recent.where(F.col(WRITE_ID) != write_id)
+        weeks = [filed for filed in seen.dates() if since and filed >= since]
+        recent, earlier = seen.read(weeks), before_last_append(seen, weeks)
         matches = stack(
             points_in_intervals(
                 points.where(~is_contact).select(cancellations.columns),
@@ -110,6 +90,19 @@ def stream_rejected_in_chat(
         )
         into_contact = (F.col("at") - F.col("first")).alias("seconds_into_contact")
         columns = ["contact_id", "rejected_at", "order_id", "country_name", into_contact, "week"]
-        append(table, matches.select(columns), write_id)
+        append(table, matches.select(columns), marks)
+
+    both = stack([contacts, cancellations])
+    return follow(both, table, store, every_seconds, [seen]).read().drop("week")
+
 
-    return follow(stack([contacts, cancellations]), table, store, every_seconds).drop("week")
+def _outermost_notices(states: DataFrame) -> DataFrame:
+    return (
+        states.groupBy("id_range", "order_id")
+        .agg(
+            F.min(F.struct("first_at", "first_issue")).alias("first"),
+            F.max(F.struct("last_at", "customer_issue")).alias("last"),
+        )
+        .select("id_range", "order_id", "first.*", "last.*")
+        .withColumn("has_customer_issue", F.col("customer_issue").isNotNull())
+    )

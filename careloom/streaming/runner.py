@@ -1,12 +1,12 @@
 """Running a stream into a stored table, with every batch applied exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 
 from careloom.operators.joins import no_rows
-from careloom.sinks import Layout, Table
+from careloom.sinks import Layout, Marks, Table
 from careloom.sources import Source
 
 # A backlog is worked off in batches of this many bytes of files.
@@ -29,25 +29,25 @@ def seen_by(table: Table) -> Table:
 def follow(
     stream: DataFrame,
     table: Table,
-    store: Callable[[DataFrame, str], None],
+    store: Callable[[DataFrame, Marks], None],
     every_seconds: int | None,
-    mode: str = "append",
-) -> DataFrame:
-    """Call `store` with each batch and its write id, and return the table when the stream ends.
+    side_tables: Sequence[Table] = (),
+) -> Table:
+    """Call `store` with each batch and its marks, and return the table when the stream ends.
 
-    A batch that is run again after a stop has the same rows and the same id. Ids include that of
-    the checkpoint, so a stream started without its old checkpoint can't be taken for a repeat.
+    Only the latest batch can run again after a stop, with the same rows and marks. They name the
+    checkpoint, so a stream started without its old checkpoint can't be taken for a repeat. What one
+    batch of this run supersedes, in `table` or `side_tables`, is removed when the next begins.
     """
     checkpoint_id: Future[str] = Future()
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        store(batch, f"{checkpoint_id.result()}-{number}")
+        for written in (table, *side_tables):
+            written.discard_own_unused()
+        store(batch, {"batch": f"{checkpoint_id.result()}-{number}"})
 
-    writer = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(on_batch)
-        .option("checkpointLocation", f"{table.folder}/_checkpoints/{table.layout.name}")
-    )
+    checkpoint = f"{table.folder}/_checkpoints/{table.layout.name}"
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     if every_seconds:
         query = writer.trigger(processingTime=f"{every_seconds} seconds").start()
     else:
@@ -58,5 +58,5 @@ def follow(
     finally:
         query.stop()
     if table.status() is None:
-        store(no_rows(table.spark, stream.schema), "no-files-yet")
-    return table.read()
+        store(no_rows(table.spark, stream.schema), {"batch": "none yet"})
+    return table

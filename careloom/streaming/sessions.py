@@ -6,19 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.functions.dates import day, week
-from careloom.functions.ids import as_plain_integer, entity_country, names_an_order
+from careloom.functions.ids import as_plain_integer, entity_country, id_range, names_an_order
 from careloom.functions.labels import dark_store_label, or_no_label
 from careloom.operators.copies import once_each
 from careloom.operators.joins import lookup
 from careloom.operators.timelines import spans_per_slot, with_run_number
-from careloom.sinks import Layout, Table, merge
+from careloom.sinks import Layout, Marks, Table, merge
 from careloom.sinks.append import append, first_arrivals, unseen
-from careloom.sources import ORDERS, PARTNERS, REASONS, SESSIONS
+from careloom.sinks.table import partitions_in
+from careloom.sources import ORDERS, PARTNERS, REASONS, SESSIONS, check_sources, read_sources
 from careloom.sources.views import customer_reasons, dark_stores, of_customers
 from careloom.storage import Scratch
 from careloom.streaming.runner import arrivals, follow, seen_by
 
 SESSIONS_LAYOUT = Layout("live_sessions", "created_date")
+ORDER_INDEX_LAYOUT = Layout("orders_by_id", "id_range", ("order_id",))
 BURSTS_LAYOUT = Layout("live_help_bursts", "week", ("order_id",))
 BURST_GAP = timedelta(minutes=30)
 
@@ -31,8 +33,11 @@ def stream_session_enrichment(
 ) -> DataFrame:
     """Append each arriving customer session, once, with its reason, order and dark-store label.
 
-    The other tables are read as they stand when a session arrives.
+    The other tables are read as they stand when a session arrives. Orders, of any age, come from a
+    narrow copy that is filed by id and takes in new order files before each batch. A batch reads
+    only the id ranges that it names.
     """
+    check_sources(spark, source_dir, (ORDERS, PARTNERS, REASONS))
     sessions = of_customers(arrivals(spark, source_dir, SESSIONS)).select(
         "session_id",
         day("created_at").alias("created_date"),
@@ -42,14 +47,18 @@ def stream_session_enrichment(
         _escalated(),
     )
     table = Table(spark, output_dir, SESSIONS_LAYOUT)
+    index = Table(spark, f"{table.folder}/_indexes", ORDER_INDEX_LAYOUT)
 
-    def store(batch: DataFrame, write_id: str) -> None:
-        standing = [source.read(spark, source_dir) for source in (REASONS, ORDERS, PARTNERS)]
+    def store(batch: DataFrame, marks: Marks) -> None:
+        reasons, partners = read_sources(spark, source_dir, (REASONS, PARTNERS))
+        _take_in_orders(index, source_dir)
         with Scratch(spark) as scratch:
-            new = scratch.keep(unseen(table, batch, ["session_id"], write_id))
-            append(table, _enriched(new, *standing), write_id)
+            new = scratch.keep(unseen(table, batch, ["session_id"]))
+            named = new.dropna(subset="order_id").withColumn("id_range", id_range("order_id"))
+            orders = index.read(partitions_in(named, "id_range"))
+            append(table, _enriched(new, reasons, orders, partners), marks)
 
-    return follow(sessions, table, store, every_seconds)
+    return follow(sessions, table, store, every_seconds).read()
 
 
 def stream_help_bursts(
@@ -72,8 +81,8 @@ def stream_help_bursts(
     table = Table(spark, output_dir, BURSTS_LAYOUT)
     seen = seen_by(table)
 
-    def store(batch: DataFrame, write_id: str) -> None:
-        singles = first_arrivals(seen, batch, write_id).select(
+    def store(batch: DataFrame, marks: Marks) -> None:
+        singles = first_arrivals(seen, batch, marks).select(
             "*",
             F.col("created_at").alias("started_at"),
             F.col("created_at").alias("last_at"),
@@ -81,9 +90,10 @@ def stream_help_bursts(
         )
         # Bursts are filed by their end, so those filed before this can't reach a new session.
         since = singles.select(week(F.min("created_at") - BURST_GAP)).first()[0]
-        merge(table, singles, ["order_id"], write_id, join_bursts, since or date.max)
+        merge(table, singles, ["order_id"], marks, join_bursts, since or date.max)
 
-    return follow(sessions, table, store, every_seconds).where(F.col("sessions") > 1).drop("week")
+    bursts = follow(sessions, table, store, every_seconds, [seen]).read()
+    return bursts.where(F.col("sessions") > 1).drop("week")
 
 
 def join_bursts(bursts: DataFrame) -> DataFrame:
@@ -104,12 +114,21 @@ def _escalated() -> Column:
     return F.col("first_contact_id").isNotNull().alias("escalated")
 
 
+def _take_in_orders(index: Table, source_dir: str) -> None:
+    orders = arrivals(index.spark, source_dir, ORDERS).select(
+        id_range("order_id").alias("id_range"),
+        "order_id",
+        "restaurant_id",
+        F.col("business_type.business_type_name").alias("vertical"),
+    )
+    follow(orders, index, lambda batch, marks: append(index, batch, marks), every_seconds=None)
+
+
 def _enriched(
     sessions: DataFrame, reasons: DataFrame, orders: DataFrame, partners: DataFrame
 ) -> DataFrame:
     labels = customer_reasons(reasons).groupBy("reason_code").agg(F.min("ccr1").alias("ccr1"))
-    vertical = F.col("business_type.business_type_name").alias("vertical")
-    named = once_each(orders, "order_id", "restaurant_id", vertical).join(
+    named = once_each(orders, "order_id", "restaurant_id", "vertical").join(
         sessions.select("order_id").distinct(), "order_id", "semi"
     )
     traits = lookup(named, dark_stores(partners), "restaurant_id", spread_by="order_id").select(
