@@ -5,11 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careloom.functions.dates import valid_duration
+from careloom.functions.dates import day, valid_duration
 from careloom.functions.ids import entity_country
 from careloom.operators.copies import once_each
 from careloom.operators.counting import group_total
-from careloom.reports.contact_performance import WINDOW
 from careloom.sources import CONTACTS, DateWindow
 from careloom.sources.views import care_contacts
 
@@ -20,8 +19,8 @@ _REACH = 10
 def agent_staffing_plan(
     spark: SparkSession,
     source_dir: str,
-    first_day: date = WINDOW.first_day,
-    last_day: date = WINDOW.last_day,
+    first_day: date | None = None,
+    last_day: date | None = None,
     service_level: float = 0.8,
     answer_secs: int = 30,
 ) -> DataFrame:
@@ -30,12 +29,15 @@ def agent_staffing_plan(
     Arrivals are that hour's mean over the window, and handling time is the country's mean. `load`
     is the number of agents that they keep busy. The queue is the Erlang C model, in which nobody
     gives up waiting. `weekday` 0 is Monday. A country without handling times gets no plan.
+    By default the window runs from the day of the first contact to that of the last.
     """
     if not 0 < service_level < 1:
         raise ValueError("The service level is a fraction above 0 and below 1.")
-    window = DateWindow(first_day, last_day)
+    contacts = care_contacts(CONTACTS.read(spark, source_dir))
+    window = _window(contacts, first_day, last_day)
+    first_day, last_day = window.first_day, window.last_day
     contacts = once_each(
-        care_contacts(CONTACTS.read(spark, source_dir)).where(window.holds("creation_timestamp")),
+        contacts.where(window.holds("creation_timestamp")),
         "contact_id",
         entity_country().alias("country_name"),
         F.weekday("creation_timestamp").alias("weekday"),
@@ -83,3 +85,12 @@ def smallest_team(load: str, patience: Column, target: float) -> Column:
     sizes = F.sequence(fewest + 1, F.ceil(offered + margin))
     start = team(fewest, 1 - fewest / offered, F.lit(0.0))
     return F.aggregate(sizes, start, one_more, lambda found: found.dropFields("blocked"))
+
+
+def _window(contacts: DataFrame, first_day: date | None, last_day: date | None) -> DateWindow:
+    """The given days, with an open end reaching as far as the contacts do."""
+    if first_day and last_day:
+        return DateWindow(first_day, last_day)
+    ends = contacts.agg(*(end(day("creation_timestamp")) for end in (F.min, F.max))).first()
+    known = [*filter(None, (first_day, last_day, *ends))] or [date.max]
+    return DateWindow(first_day or min(known), last_day or max(known))

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from careloom.functions import ColumnOrName
 
-# Spark has no function for Unicode composition, but ships ICU for its collations.
+# Spark has no function for Unicode composition. Since 4.0 it ships ICU4J for its collations; a
+# build without that library needs it on the class path.
 _NORMALISER = "com.ibm.icu.text.Normalizer"
 
 
 def folded(text: ColumnOrName) -> Column:
     """A text in Unicode form NFC and in lower case; empty for null."""
-    composed = F.java_method(
-        F.lit(_NORMALISER), F.lit("compose"), F.coalesce(text, F.lit("")), F.lit(False)
-    )
-    return F.lower(composed)
+    text = F.coalesce(text, F.lit(""))
+    composed = F.java_method(F.lit(_NORMALISER), F.lit("compose"), text, F.lit(False))
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.lower(F.when(is_ascii, text).otherwise(composed))
 
 
 def letter_runs(text: ColumnOrName, shortest: int = 1) -> Column:

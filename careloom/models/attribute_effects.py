@@ -3,59 +3,52 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.functions.scores import is_positive
 from careloom.functions.text import ticked_attributes
+from careloom.models.training import in_content_order, sparse_vector
+from careloom.operators.baskets import distinct_baskets
+from careloom.operators.joins import lookup
+from careloom.operators.ranking import numbered
 from careloom.sources import RESPONSES
 from careloom.sources.views import scored_responses
 from careloom.storage import materialise
 
-# The model has one coefficient per attribute, and every task holds all of them.
-MAX_ATTRIBUTES = 1_000_000
-
 
 def csat_attribute_drivers(spark: SparkSession, source_dir: str, penalty: float = 1.0) -> DataFrame:
     """Each attribute's odds ratio for a positive response, holding the other attributes equal.
 
     The logistic model minimises the summed log loss plus `penalty` times half the squared
     coefficients. It is fitted on one weighted row per distinct set of attributes and outcome.
+    Attributes are numbered in a table, so the learner holds only a coefficient for each.
     """
-    examples = materialise(
-        scored_responses(RESPONSES.read(spark, source_dir))
-        .withColumn("attribute", F.explode_outer(ticked_attributes()))
-        .groupBy("response_id")
-        .agg(
-            F.sort_array(F.collect_set("attribute")).alias("basket"),
-            F.bool_or(is_positive()).cast("double").alias("label"),
-        )
-        .groupBy("basket", "label")
-        .agg(F.count("*").alias("weight"))
+    responses = scored_responses(RESPONSES.read(spark, source_dir))
+    outcomes = responses.groupBy("response_id").agg(F.bool_or(is_positive()).alias("positive"))
+    # A response without attributes keeps a null one, so that it still counts.
+    ticks = responses.select("response_id", F.explode_outer(ticked_attributes()).alias("attribute"))
+    members = lookup(ticks.distinct(), outcomes, "response_id", "inner")
+    baskets = materialise(distinct_baskets(members, "response_id", "attribute", ["positive"]))
+    attributes = numbered(
+        baskets.dropna().groupBy("attribute").agg(F.sum("weight").alias("responses")), "attribute"
     )
-    attributes = (
-        examples.select(F.explode("basket").alias("attribute"), "weight")
-        .groupBy("attribute")
-        .agg(F.sum("weight").alias("responses"))
-        .limit(MAX_ATTRIBUTES + 1)
-        .toArrow()
-        .sort_by("attribute")
+    examples = (
+        lookup(baskets, attributes, "attribute")
+        .groupBy("response_id", F.col("positive").cast("double").alias("label"), "weight")
+        .agg(F.sort_array(F.collect_list("number")).alias("axes"))
     )
-    if attributes.num_rows > MAX_ATTRIBUTES:
-        raise ValueError(f"Over {MAX_ATTRIBUTES} attributes: qneutral seems to hold free text.")
-    coefficients = _coefficients(examples, attributes["attribute"].to_pylist(), penalty)
-    odds_ratios = pa.array(np.exp(coefficients))
-    return spark.createDataFrame(attributes.append_column("odds_ratio", odds_ratios))
+    coefficients = _coefficients(in_content_order(examples, "response_id"), attributes.count(), penalty)
+    effects = pa.table({"number": np.arange(len(coefficients)), "odds_ratio": np.exp(coefficients)})
+    return attributes.join(spark.createDataFrame(effects), "number").drop("number")
 
 
-def _coefficients(examples: DataFrame, attributes: list[str], penalty: float) -> np.ndarray:
+def _coefficients(examples: DataFrame, size: int, penalty: float) -> np.ndarray:
     observations, lowest, highest = examples.agg(
         F.sum("weight"), F.min("label"), F.max("label")
     ).first()
-    if not attributes or lowest == highest:
-        return np.zeros(len(attributes))
-    indicators = CountVectorizerModel.from_vocabulary(attributes, "basket", "features")
+    if not size or lowest == highest:
+        return np.zeros(size)
     learner = LogisticRegression(
         family="binomial",
         weightCol="weight",
@@ -64,4 +57,5 @@ def _coefficients(examples: DataFrame, attributes: list[str], penalty: float) ->
         tol=1e-14,
         maxIter=1000,
     )
-    return learner.fit(indicators.transform(examples)).coefficients.toArray()
+    indicators = sparse_vector(size, F.col("axes"), F.array_repeat(F.lit(1.0), F.size("axes")))
+    return learner.fit(examples.withColumn("features", indicators)).coefficients.toArray()

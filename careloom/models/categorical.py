@@ -2,7 +2,7 @@
 
 Rows with equal traits are interchangeable to such a model, so it is fitted on one weighted row per
 combination: the large table is read once, and the optimiser's passes don't grow with it. Traits
-are hashed, which needs no list of values and lets unseen ones be scored.
+are hashed onto `width` axes, which needs no list of values and lets unseen ones be scored.
 """
 
 from collections.abc import Mapping, Sequence
@@ -26,17 +26,36 @@ def as_categories(traits: Mapping[str, Column]) -> list[Column]:
 
 
 def fit_classifier(
-    rows: DataFrame, traits: Sequence[str], outcome: str, penalty: float = 2.0
+    rows: DataFrame,
+    traits: Sequence[str],
+    outcome: str,
+    penalty: float = 2.0,
+    width: int = HASHED_FEATURES,
 ) -> PipelineModel:
     """A logistic model of a boolean `outcome`. The ridge `penalty` tames rare values."""
     cells = rows.groupBy(*traits, F.col(outcome).cast("double").alias("label")).agg(
         F.count("*").cast("double").alias("weight")
     )
-    return _fit(LogisticRegression(family="binomial"), with_prior(cells), traits, penalty)
+    return _fit(LogisticRegression(family="binomial"), with_prior(cells), traits, penalty, width)
+
+
+def fit_chooser(
+    rows: DataFrame, traits: Sequence[str], choice: str, penalty: float = 1.0, width: int = 2**11
+) -> PipelineModel:
+    """A logistic model of a `choice` numbered from 0. It has `width` coefficients for each."""
+    cells = rows.groupBy(*traits, F.col(choice).cast("double").alias("label")).agg(
+        F.count("*").cast("double").alias("weight")
+    )
+    return _fit(LogisticRegression(family="multinomial"), cells, traits, penalty, width)
 
 
 def fit_regressor(
-    rows: DataFrame, traits: Sequence[str], target: Column, guess: float, penalty: float = 2.0
+    rows: DataFrame,
+    traits: Sequence[str],
+    target: Column,
+    guess: float,
+    penalty: float = 2.0,
+    width: int = HASHED_FEATURES,
 ) -> PipelineModel:
     """A least-squares model of `target`. Without rows, its `prediction` is `guess`."""
     # Unlike a sum of doubles, one of decimals is the same in any order.
@@ -44,7 +63,7 @@ def fit_regressor(
     cells = rows.groupBy(*traits).agg(
         mean.alias("label"), F.count("*").cast("double").alias("weight")
     )
-    return _fit(LinearRegression(solver="l-bfgs"), with_prior(cells, guess), traits, penalty)
+    return _fit(LinearRegression(solver="l-bfgs"), with_prior(cells, guess), traits, penalty, width)
 
 
 def _fit(
@@ -52,9 +71,10 @@ def _fit(
     cells: DataFrame,
     traits: Sequence[str],
     penalty: float,
+    width: int,
 ) -> PipelineModel:
     cells = in_content_order(cells, *traits, "label")
-    hasher = FeatureHasher(inputCols=traits, outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=traits, outputCol="features", numFeatures=width)
     learner.setWeightCol("weight").setStandardization(False).setMaxIter(60)
     learner.setRegParam(penalty / total_weight(cells))
     return Pipeline(stages=[hasher, learner]).fit(cells)

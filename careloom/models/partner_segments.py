@@ -3,22 +3,20 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.functions.ids import as_integer
 from careloom.functions.labels import is_rejected
-from careloom.models.training import in_content_order, k_means
+from careloom.models.training import in_content_order, k_means, sparse_vector
 from careloom.operators.copies import once_each
-from careloom.operators.counting import group_total, sum_where
+from careloom.operators.counting import group_total
 from careloom.operators.joins import lookup
+from careloom.operators.ranking import numbered
 from careloom.session import side_by_side
 from careloom.sources import ORDERS, REJECTIONS
 from careloom.storage import materialise
 
-MAX_AXES = 128
-
 
 def partner_failure_segments(
     spark: SparkSession,
@@ -29,7 +27,8 @@ def partner_failure_segments(
 ) -> DataFrame:
     """Cluster partners by the mix of reasons for their rejections, so each mix can get its remedy.
 
-    `distance` is how far a partner's mix lies from the mean of its segment.
+    Each reason is an axis of its own, however many there are. `distance` is how far a partner's mix
+    lies from the mean of its segment.
     """
     rejected = ORDERS.read(spark, source_dir).where(is_rejected())
     reasons = REJECTIONS.read(spark, source_dir).select(
@@ -45,32 +44,27 @@ def partner_failure_segments(
         .where(F.col("failures") >= min_failures)
         .withColumn("share", F.col("count") / F.col("failures"))
     )
-    axes = _axes(shares)
-    if not axes:
+    axes = numbered(shares.select("reason").distinct(), "reason")
+    size = axes.count()
+    if not size:
         return _with_distances(shares, shares.select("restaurant_id", F.lit(0).alias("segment")))
-    profiles = shares.groupBy("restaurant_id").agg(
-        F.array(*(sum_where("share", axis) for axis in axes)).alias("profile")
+    profiles = (
+        lookup(shares, axes, "reason", "inner")
+        .groupBy("restaurant_id")
+        .agg(F.sort_array(F.collect_list(F.struct("number", "share"))).alias("profile"))
     )
-    model = _best_clustering(profiles, segments, attempts)
-    assigned = model.transform(profiles.withColumn("features", array_to_vector("profile")))
+    features = sparse_vector(size, F.col("profile.number"), F.col("profile.share"))
+    model = _best_clustering(profiles, features, segments, attempts)
+    assigned = model.transform(profiles.withColumn("features", features))
     return _with_distances(shares, assigned.select("restaurant_id", "segment"))
 
 
-def _axes(shares: DataFrame) -> list[Column]:
-    """The conditions that sort reasons into coordinates: one each, or by hash if there are many."""
-    reason = F.col("reason")
-    found = shares.select(reason).distinct().limit(MAX_AXES + 1).collect()
-    if len(found) > MAX_AXES:
-        return [F.pmod(F.xxhash64(reason), F.lit(MAX_AXES)) == axis for axis in range(MAX_AXES)]
-    return [reason == row.reason for row in sorted(found)]
-
-
-def _best_clustering(profiles: DataFrame, segments: int, attempts: int) -> KMeansModel:
+def _best_clustering(
+    profiles: DataFrame, features: Column, segments: int, attempts: int
+) -> KMeansModel:
     """The tightest of several k-means runs, among those that fill the most segments."""
     distinct = profiles.groupBy("profile").agg(F.count("*").alias("weight"))
-    points = materialise(
-        in_content_order(distinct, "profile").withColumn("features", array_to_vector("profile"))
-    )
+    points = materialise(in_content_order(distinct, "profile").withColumn("features", features))
     learners = [
         k_means(segments, "segment", seed=seed, initSteps=3, tol=1e-9, maxIter=200)
         for seed in range(attempts)

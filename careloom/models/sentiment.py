@@ -14,11 +14,13 @@ from careloom.models.training import chance_of_true, in_content_order, total_wei
 from careloom.sources import RESPONSES
 from careloom.sources.views import of_customers
 
-HASHED_TERMS = 2**16
-
 
 def comment_sentiment(
-    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF, penalty: float = 10.0
+    spark: SparkSession,
+    source_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    penalty: float = 10.0,
+    hashed_terms: int = 2**16,
 ) -> DataFrame:
     """Learn from scored comments before `cutoff`, and score all later ones, also those without.
 
@@ -36,9 +38,8 @@ def comment_sentiment(
         .withColumn("weight", F.lit(1.0))
     )
     place = F.xxhash64("response_id", "qcomment", "label").alias("place")
-    examples = in_content_order(
-        _with_features(with_prior(scored)).select(place, "features", "label", "weight"), "place"
-    )
+    featured = _with_features(with_prior(scored), hashed_terms)
+    examples = in_content_order(featured.select(place, "features", "label", "weight"), "place")
     model = LogisticRegression(
         family="binomial",
         weightCol="weight",
@@ -52,15 +53,15 @@ def comment_sentiment(
         .groupBy("response_id", "qcomment")
         .agg(F.bool_or(F.when(is_answered(), is_positive())).alias("positive"))
     )
-    return model.transform(_with_features(later)).select(
+    return model.transform(_with_features(later, hashed_terms)).select(
         *later.columns, chance_of_true().alias("score")
     )
 
 
-def _with_features(comments: DataFrame) -> DataFrame:
+def _with_features(comments: DataFrame, hashed_terms: int) -> DataFrame:
     split = comments.withColumn("words", words("qcomment"))
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(split)
     hasher = HashingTF(
-        inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True
+        inputCol="terms", outputCol="features", numFeatures=hashed_terms, binary=True
     )
     return hasher.transform(paired.withColumn("terms", F.concat("words", "pairs")))

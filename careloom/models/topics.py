@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.functions.dates import week
@@ -15,8 +15,8 @@ from careloom.sources import LEGS, RESPONSES
 from careloom.sources.views import care_legs, of_customers
 from careloom.storage import materialise
 
-HASHED_TERMS = 2**13
 TERMS_PER_LABEL = 5
+NO_THEME = -1
 
 # A word describes a theme if at least this part of its remarks use it, which leaves out fillers.
 LABEL_SHARE = 0.2
@@ -25,66 +25,82 @@ LABEL_SHARE = 0.2
 # words to MLlib but turn a theme into its opposite, so they stay.
 CLAUSE_BREAK = r"[.,;:!?¡¿()…\n]+|\s(?:y|pero)\s"
 NEGATIONS = ("no", "ni", "nada", "sin")
+COURTESIES = ("hola", "buenas", "gracias", "saludos", "favor", "chau", "adiós")
 
 
-def comment_topics(spark: SparkSession, source_dir: str, topics: int = 48) -> DataFrame:
+def comment_topics(
+    spark: SparkSession, source_dir: str, topics: int = 48, hashed_terms: int = 2**13
+) -> DataFrame:
     """Find recurring themes in response and contact comments, and give each its share per week.
 
     A comment often joins several remarks, so themes are clusters of clauses (k-means on TF-IDF
     vectors), and a comment counts once under each of its themes. `terms` and `example` say what a
     theme is about. `share` is its part of the week's mentions and `lift` sets that against its
     part over all weeks, so that a new problem stands out before the reason tree has a code for it.
+    Every comment counts: one without any content word falls under topic -1, 'no theme'.
     """
     clauses = materialise(
         _clauses(_comments(RESPONSES.read(spark, source_dir), LEGS.read(spark, source_dir)))
     )
-    distinct = clauses.groupBy("terms").agg(
-        F.count("*").alias("weight"), F.min("clause").alias("example")
+    distinct = (
+        clauses.where(F.col("terms").isNotNull())
+        .groupBy("terms")
+        .agg(F.count("*").alias("weight"), F.min("clause").alias("example"))
     )
-    remarks = _with_topic(in_content_order(distinct, "terms"), topics)
+    remarks = _with_topic(in_content_order(distinct, "terms"), topics, hashed_terms)
     weekly = materialise(
-        lookup(clauses, remarks.select("terms", "topic"), "terms", "inner")
-        .groupBy("week", "topic")
+        lookup(clauses, remarks.select("terms", "topic"), "terms", spread_by="comment")
+        .groupBy("week", F.coalesce("topic", F.lit(NO_THEME)).alias("topic"))
         .agg(F.count_distinct("comment").alias("comments"))
     )
     usual_share = group_total("comments", "topic") / weekly.select(F.sum("comments")).scalar()
     return (
         weekly.withColumn("share", share_of_group("comments", "week"))
         .withColumn("lift", F.col("share") / usual_share)
-        .join(_labels(remarks), "topic")
+        .join(_labels(remarks), "topic", "left")
+        .fillna({"terms": "no theme"})
         .select("week", "topic", "terms", "example", "comments", "share", "lift")
     )
 
 
 def _comments(responses: DataFrame, legs: DataFrame) -> DataFrame:
-    """Customers' comments with their week. Repeats of one comment share the digest `comment`."""
-    texts = of_customers(responses).select("response_id", "created_date", "qcomment")
-    texts = texts.union(care_legs(legs).select("contact_id", "created_date_mvd", "sat_comment"))
-    written = texts.where(F.col("qcomment").isNotNull()).distinct()
-    return written.select(
-        week("created_date").alias("week"),
-        F.unhex(F.md5(F.concat_ws("\n", "response_id", "qcomment"))).alias("comment"),
-        folded("qcomment").alias("text"),
-    )
+    """Customers' comments with their week. Repeats of one comment share the digest `comment`.
+
+    Without an id, only rows that are equal in every column are repeats.
+    """
+
+    def written(rows: DataFrame, identity: str, dated_by: str, text: str) -> DataFrame:
+        author = F.coalesce(identity, F.to_json(F.struct("*")))
+        return rows.where(F.col(text).isNotNull()).select(
+            week(dated_by).alias("week"),
+            F.unhex(F.md5(F.concat_ws("\n", F.lit(identity), author, text))).alias("comment"),
+            F.col(text).alias("text"),
+        )
+
+    answers = written(of_customers(responses), "response_id", "created_date", "qcomment")
+    remarks = written(care_legs(legs), "contact_id", "created_date_mvd", "sat_comment")
+    return answers.union(remarks).distinct().withColumn("text", folded("text"))
 
 
 def _clauses(comments: DataFrame) -> DataFrame:
-    """Clauses with at least two content words, which leaves out greetings and thanks."""
-    stop_words = [w for w in StopWordsRemover.loadDefaultStopWords("spanish") if w not in NEGATIONS]
-    content = F.filter(letter_runs("clause", shortest=2), lambda word: ~word.isin(stop_words))
-    return (
-        comments.withColumn("clause", F.explode(F.split("text", CLAUSE_BREAK)))
-        .withColumn("terms", F.sort_array(F.array_distinct(content)))
-        .where(F.size("terms") > 1)
-        .select("week", "comment", F.trim("clause").alias("clause"), "terms")
-    )
+    """The clauses that have a content word. A comment with none keeps one row, with null `terms`."""
+    common = [w for w in StopWordsRemover.loadDefaultStopWords("spanish") if w not in NEGATIONS]
+
+    def described(clause: Column) -> Column:
+        content = F.filter(letter_runs(clause, 2), lambda word: ~word.isin(*common, *COURTESIES))
+        terms = F.sort_array(F.array_distinct(content))
+        return F.struct(F.trim(clause).alias("clause"), terms.alias("terms"))
+
+    clauses = F.transform(F.split("text", CLAUSE_BREAK), described)
+    telling = F.filter(clauses, lambda clause: F.size(clause["terms"]) > 0)
+    return comments.select("week", "comment", F.inline_outer(telling))
 
 
-def _with_topic(remarks: DataFrame, topics: int) -> DataFrame:
+def _with_topic(remarks: DataFrame, topics: int, hashed_terms: int) -> DataFrame:
     if remarks.isEmpty():
         return remarks.withColumn("topic", F.lit(0))
     stages = [
-        HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASHED_TERMS),
+        HashingTF(inputCol="terms", outputCol="counts", numFeatures=hashed_terms),
         IDF(inputCol="counts", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
         k_means(topics, "topic", seed=0),

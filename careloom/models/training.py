@@ -2,8 +2,10 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from careloom.operators.joins import stack
 from careloom.storage import materialise
@@ -30,6 +32,13 @@ def with_prior(examples: DataFrame, guess: float = 0.5) -> DataFrame:
     return stack([examples, prior])
 
 
+def sparse_vector(size: int, axes: Column, values: Column) -> Column:
+    """A vector with `values` on the ascending `axes`. Only the JSON reader makes one natively."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": axes, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def k_means(clusters: int, output: str, **options) -> KMeans:
     """Weighted k-means. MLlib's other solver fails when there are fewer points than clusters."""
     return KMeans(k=clusters, weightCol="weight", predictionCol=output, solver="row", **options)

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.contacts.population import read_care_contacts
@@ -11,19 +11,22 @@ from careloom.operators.counting import group_total, sum_where
 from careloom.storage import materialise
 
 DEFAULT_FIRST_DAY = date(2025, 1, 27)
-TREND_WEEKS = 26
 
 # A country's own weekday pattern weighs as much as the overall one once it has this many contacts.
 PRIOR_CONTACTS = 2_000
 
 
 def contact_volume_forecast(
-    spark: SparkSession, source_dir: str, first_day: date = DEFAULT_FIRST_DAY, days: int = 28
+    spark: SparkSession,
+    source_dir: str,
+    first_day: date = DEFAULT_FIRST_DAY,
+    days: int = 28,
+    half_life_weeks: float = 26.0,
 ) -> DataFrame:
     """Forecast each country's daily contacts from `first_day` on, beside the `actual` count.
 
-    The forecast is a straight line through the weekly totals before `first_day`, shared out over
-    the weekdays. Later contacts never affect it.
+    The forecast is a straight line through all weekly totals before `first_day`, shared out over
+    the weekdays. A week's weight halves every `half_life_weeks`. Later contacts never affect it.
     """
     country = entity_country().alias("country_name")
     daily = materialise(
@@ -40,7 +43,7 @@ def contact_volume_forecast(
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1)))
     weekly = F.col("level") + F.col("slope") * (F.col("week") - F.col("middle"))
     return (
-        _weekly_trends(history)
+        _weekly_trends(history, half_life_weeks)
         .withColumn("forecast_date", F.explode(horizon))
         .withColumns(calendar)
         .join(_weekday_shares(history), ["country_name", "weekday"])
@@ -54,30 +57,37 @@ def contact_volume_forecast(
     )
 
 
-def _weekly_trends(history: DataFrame) -> DataFrame:
-    """Per country, the least-squares line through its recent weeks: `level` at week `middle`.
+def _weekly_trends(history: DataFrame, half_life_weeks: float) -> DataFrame:
+    """Per country, the weighted least-squares line through all its weeks: `level` at `middle`.
 
     The week of its first contact is partial and is used only if there is no other. The `slope` is
     shrunk by its own uncertainty, so a small country's noise isn't carried forward as a trend.
     """
-    recent = range(-TREND_WEEKS, 0)
-    per_country = history.groupBy("country_name").agg(
-        F.least(F.min("week") + 1, F.lit(-1)).alias("first_full_week"),
-        F.array(*(sum_where("actual", F.col("week") == week) for week in recent)).alias("totals"),
-    )
+    total, week, weight = F.col("total"), F.col("week"), F.col("weight")
+    totals = history.groupBy("country_name", "week").agg(F.sum("actual").alias("total"))
     weeks = (
-        per_country.select("*", F.posexplode("totals").alias("index", "total"))
-        .withColumn("week", F.col("index") - TREND_WEEKS)
-        .where(F.col("week") >= F.col("first_full_week"))
+        totals.groupBy("country_name")
+        .agg(F.explode(F.sequence(F.least(F.min(week) + 1, F.lit(-1)), F.lit(-1))).alias("week"))
+        .join(totals, ["country_name", "week"], "left")
+        .withColumn("total", F.coalesce(total.cast("double"), F.lit(0.0)))
+        .withColumn("weight", F.pow(2.0, (week + 1) / half_life_weeks))
     )
-    total, week = F.col("total"), F.col("week")
-    explained = F.regr_r2(total, week)
-    evidence = (F.count("*") - 2) * explained
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    def covariance(a: Column, b: Column) -> Column:
+        return mean(a * b) - mean(a) * mean(b)
+
+    slope = F.try_divide(covariance(total, week), covariance(week, week))
+    explained = F.try_divide(slope * covariance(total, week), covariance(total, total))
+    effective_weeks = F.sum(weight) ** 2 / F.sum(weight**2)
+    evidence = F.greatest(effective_weeks - 2, F.lit(0.0)) * explained
     trust = F.try_divide(evidence, evidence + 1 - explained)
     return weeks.groupBy("country_name").agg(
-        F.avg(total).alias("level"),
-        F.avg(week).alias("middle"),
-        F.coalesce(F.regr_slope(total, week) * trust, F.lit(0.0)).alias("slope"),
+        mean(total).alias("level"),
+        mean(week).alias("middle"),
+        F.coalesce(slope * trust, F.lit(0.0)).alias("slope"),
     )
 
 
