@@ -14,13 +14,14 @@ from careloom.failures.outcomes import (
 )
 from careloom.functions.dates import month
 from careloom.functions.labels import dark_store_label, is_rejected
-from careloom.operators.counting import count_integer_ids
+from careloom.functions.rejections import by_partner
+from careloom.operators.copies import once_each
 from careloom.operators.joins import join_groups, lookup
 from careloom.operators.ranking import top_per_group
 from careloom.operators.timelines import as_of
 from careloom.reports.order_journey import with_help_requests
-from careloom.sources import CONTACTS, ORDERS, PARTNERS, SESSIONS
-from careloom.sources.views import dark_stores
+from careloom.sources import CONTACTS, ORDERS, PARTNERS, REJECTIONS, SESSIONS
+from careloom.sources.views import dark_stores, latest_rejections
 
 
 def worst_partners(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
@@ -55,14 +56,22 @@ def worst_partners(spark: SparkSession, source_dir: str, top: int = 10) -> DataF
 def partner_failure_streaks(spark: SparkSession, source_dir: str, min_length: int = 3) -> DataFrame:
     """Runs of orders that a partner rejected one after another, as when a closed shop stays listed.
 
-    The orders of a run share the latest order that stood, at or before their own time (UTC).
+    A rejected order counts if its latest record says that the store cancelled it; those cancelled
+    by anyone else neither lengthen a run nor end it. The orders of a run share the latest order
+    that stood, at or before their own time (UTC).
     """
     orders = (
         ORDERS.read(spark, source_dir)
         .where(F.col("restaurant_id").isNotNull())
         .withColumnRenamed("registered_at_utc", "at")
     )
-    failed = count_integer_ids(orders.where(is_rejected()), "order_id", "restaurant_id", "at")
+    actors = latest_rejections(REJECTIONS.read(spark, source_dir), "accionador_level1")
+    failed = (
+        once_each(orders.where(is_rejected()), "order_id", "restaurant_id", "at")
+        .join(actors.where(by_partner()), "order_id", "semi")
+        .groupBy("restaurant_id", "at")
+        .count()
+    )
     stood = orders.where(~is_rejected()).select("restaurant_id", "at").distinct()
     marked = as_of(
         failed,

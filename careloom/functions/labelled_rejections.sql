@@ -1,27 +1,46 @@
 -- Rejection records with their rider stage, band of minutes and kind of customer cancellation.
-WITH parts AS (
+WITH
+-- The dashboards' labels for the states of a rider.
+stages(state, label) AS (
+    VALUES
+        ('pending', 'a. pending'),
+        ('scheduled', 'b. scheduled'),
+        ('queued', 'c. queued'),
+        ('dispatched', 'd. dispatched'),
+        ('courier_notified', 'e. courier_notified'),
+        ('accepted', 'f. accepted'),
+        ('near_pickup', 'g. near_pickup'),
+        ('picked_up', 'h. picked_up'),
+        ('left_pickup', 'i. left_pickup'),
+        ('near_dropoff', 'j. near_dropoff'),
+        ('completed', 'k. completed'),
+        ('cancelled', 'l. cancelled')
+),
+-- The dashboards' bands of minutes, by exclusive upper bound.
+bands(bound, label) AS (
+    VALUES
+        (5, '1. 00 to 05 min'),
+        (10, '2. 05 to 10 min'),
+        (20, '3. 10 to 20 min'),
+        (30, '4. 20 to 30 min'),
+        (40, '5. 30 to 40 min'),
+        (50, '6. 40 to 50 min'),
+        (60, '7. 50 to 60 min'),
+        ('infinity'::DOUBLE, '8. over 60 min')
+),
+parts AS (
     SELECT
         *,
-        list_position(
-            ['pending', 'scheduled', 'queued', 'dispatched', 'courier_notified', 'accepted',
-             'near_pickup', 'picked_up', 'left_pickup', 'near_dropoff', 'completed', 'cancelled'],
-            rider_status) AS stage_number,
-        1 + len([bound FOR bound IN [5, 10, 20, 30, 40, 50, 60] IF bound <= minutes_to_cancel])
-            AS band_number,
         cancel_moment_customer_facing = '6-After dropoff' AS delivered,
         rejected_pdt_state IN ('3.Late', '4.Late more than 10') AS late,
         accionador_level2 = 'USER SELF MANAGED' AS alone
     FROM (${numbered_rejections})
 )
 SELECT
-    * EXCLUDE (stage_number, band_number, delivered, late, alone),
-    if(rejected_at IS NULL, NULL, chr(96 + stage_number) || '. ' || rider_status) AS rider_stage,
-    CASE
-        WHEN delivered THEN '9. delivered'
-        WHEN minutes_to_cancel IS NOT NULL THEN
-            ['1. 00 to 05 min', '2. 05 to 10 min', '3. 10 to 20 min', '4. 20 to 30 min',
-             '5. 30 to 40 min', '6. 40 to 50 min', '7. 50 to 60 min', '8. over 60 min'][band_number]
-    END AS band,
+    * EXCLUDE (delivered, late, alone),
+    (SELECT label FROM stages WHERE state = rider_status AND rejected_at NOTNULL) AS rider_stage,
+    if(delivered, '9. delivered',
+       (SELECT arg_min(label, bound) FROM bands WHERE minutes_to_cancel < bound)) AS band,
     if(customer_request_cancel,
        coalesce(
            CASE WHEN alone THEN 'self_cancel' WHEN NOT alone THEN 'cs_cancel' END || CASE

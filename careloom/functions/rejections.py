@@ -17,6 +17,10 @@ def by_customer() -> Column:
     return F.col("accionador_level1") == V.BY_USER
 
 
+def by_partner() -> Column:
+    return F.col("accionador_level1") == V.BY_STORE
+
+
 def self_managed() -> Column:
     return F.col("accionador_level2") == V.SELF_MANAGED
 

@@ -48,28 +48,38 @@ def filing_lag_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_volume_gaps(spark: SparkSession, source_dir: str, weeks: int = 4) -> DataFrame:
     """Each source's rows per day against the `usual`, flagging days whose load seems incomplete.
 
-    The usual is the mean of the same weekday in the `weeks` before. A gap has under half of that,
-    and less than chance explains. Days without rows count too, up to the last day of any source.
+    Every day is listed, from a source's first to the last day of any source. The usual is the mean
+    of the latest `weeks` earlier days of that weekday that had rows, or of as many as there are. So
+    a dead source stays flagged, and a first week has no usual. A gap has under half of the usual,
+    and less than chance explains.
     """
     daily = stack(
         source.read(spark, source_dir)
-        .groupBy(F.lit(source.name).alias("source"), day(source.dated_by).alias("counted"))
+        .groupBy(F.lit(source.name).alias("source"), day(source.dated_by).alias("filed_date"))
         .count()
         for source in ALL_SOURCES
         if source.dated_by
     ).transform(materialise)
-    # Each count serves its own day, and the same weekday in the weeks after.
-    served = [F.date_add("counted", 7 * ahead) for ahead in range(weeks + 1)]
-    is_own, usual = F.col("counted") == F.col("filed_date"), F.col("usual")
+    weekdays = Window.partitionBy("source", F.weekday("filed_date")).orderBy("filed_date")
+    daily = daily.withColumn("lately", F.avg("count").over(weekdays.rowsBetween(1 - weeks, 0)))
+    calendar = (
+        daily.groupBy("source")
+        .agg(F.min("filed_date").alias("first"))
+        .withColumn("last", daily.select(F.max("filed_date")).scalar())
+        .select("source", F.explode(F.sequence("first", "last")).alias("filed_date"))
+    )
+    before = weekdays.rowsBetween(Window.unboundedPreceding, -1)
+    usual = F.col("usual")
+    too_few = F.col("rows_filed") < F.least(usual / 2, usual - 4 * F.sqrt(usual))
     return (
-        daily.withColumn("filed_date", F.explode(F.array(served)))
-        .where(F.col("filed_date") <= daily.select(F.max("counted")).scalar())
-        .groupBy("source", "filed_date")
-        .agg(
-            sum_where("count", is_own).alias("rows_filed"),
-            (sum_where("count", ~is_own) / weeks).alias("usual"),
+        calendar.join(daily, ["source", "filed_date"], "left")
+        .select(
+            "source",
+            "filed_date",
+            F.coalesce("count", F.lit(0)).alias("rows_filed"),
+            F.last("lately", ignorenulls=True).over(before).alias("usual"),
         )
-        .withColumn("is_gap", F.col("rows_filed") < F.least(usual / 2, usual - 4 * F.sqrt(usual)))
+        .withColumn("is_gap", too_few.eqNullSafe(True))
     )
 
 

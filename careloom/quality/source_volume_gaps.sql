@@ -17,16 +17,18 @@ WITH daily AS (
     GROUP BY ALL
 ),
 days AS (
-    SELECT DISTINCT source, filed_date + ahead AS filed_date
-    FROM daily, unnest([0, 7, 14, 21, 28]) AS offsets(ahead)
-    QUALIFY daily.filed_date + ahead <= max(daily.filed_date) OVER ()
+    SELECT source, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS filed_date
+    FROM (SELECT source, min(filed_date) AS first_day FROM daily GROUP BY source),
+        (SELECT max(filed_date) AS last_day FROM daily)
 )
 SELECT
     days.source, days.filed_date,
-    sum(if(daily.filed_date = days.filed_date, daily.row_count, 0))::BIGINT AS rows_filed,
-    (sum(daily.row_count) - rows_filed) / 4 AS usual,
-    rows_filed < least(usual / 2, usual - 4 * sqrt(usual)) AS is_gap
+    coalesce(any_value(own.row_count), 0) AS rows_filed,
+    list_avg(arg_max(earlier.row_count, earlier.filed_date, 4)) AS usual,
+    coalesce(rows_filed < least(usual / 2, usual - 4 * sqrt(usual)), false) AS is_gap
 FROM days
-JOIN daily
-    ON daily.source = days.source AND days.filed_date - daily.filed_date IN (0, 7, 14, 21, 28)
+LEFT JOIN daily AS own USING (source, filed_date)
+LEFT JOIN daily AS earlier
+    ON earlier.source = days.source AND earlier.filed_date < days.filed_date
+        AND isodow(earlier.filed_date) = isodow(days.filed_date)
 GROUP BY 1, 2

@@ -28,6 +28,7 @@ COURIER_BUSINESS_TYPES = (9, 11)
 
 # Who cancelled an order (first level) and through whom (second level).
 BY_USER = "USER"
+BY_STORE = "STORE"
 SELF_MANAGED = "USER SELF MANAGED"
 CUSTOMER_SERVICE = "CUSTOMER SERVICE"
 
