@@ -1,5 +1,7 @@
 """The routes that customers take through the help centre."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,15 @@ from careloom.operators.counting import group_total, share_of_group, sum_where
 from careloom.operators.joins import join_groups, lookup
 from careloom.operators.quantiles import duration_summary
 from careloom.operators.ranking import top_overall
-from careloom.operators.timelines import with_next
+from careloom.operators.timelines import with_next, with_sums_before
 from careloom.sources import STEPS
 from careloom.storage import materialise
 from careloom.vocabulary import ARTICLE_PREFIX, CHAT_FORM
 
-# A path with more pages than this comes from a robot or a stuck app.
-LONG_PATH = 10_000
+PATH_SEPARATOR = " > "
+
+# Tied paths are read up to the square of this many characters, then the cube, and so on.
+PATH_READ_FACTOR = 32
 
 
 def help_centre_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,32 +76,33 @@ def navigation_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def top_paths_to_contact(
-    spark: SparkSession, source_dir: str, top: int = 50, long_path: int = LONG_PATH
-) -> DataFrame:
+def top_paths_to_contact(spark: SparkSession, source_dir: str, top: int = 50) -> DataFrame:
     """The most common sequences of pages from entering the help centre to opening a contact.
 
-    Reloads of a page count as one. A path is a single value that one task must put together, so
-    those over `long_path` pages are spelt out only if there are enough of them to reach the top.
-    The result is the same for any `long_path`.
+    Reloads of a page count as one, and of equally common paths the lesser text comes first. Paths
+    are counted by a digest, to which each step adds on its own. Only those that are listed are ever
+    spelt out whole, so robots' endless sessions don't end up in one task.
     """
     views = until_first_contact(customer_page_views(STEPS.read(spark, source_dir)), "inner")
-    steps = materialise(
+    piece = F.concat("page_id", F.when(F.col("next").isNull(), "").otherwise(PATH_SEPARATOR))
+    pieces = materialise(
         with_next(views.drop("opens_contact"), "session_id", "created_at", "page_id")
         .where(~F.col("page_id").eqNullSafe(F.col("next.page_id")))
-        .drop("next")
+        .select("session_id", "created_at", "page_id", piece.alias("piece"))
+    )
+    # Cut after every space, a path has the same words wherever its pages begin and end.
+    words = F.regexp_extract_all("piece", F.lit("[^ ]* |[^ ]+"), 0)
+    sizes = {"words_before": F.size(words), "start": F.length("piece")}
+    steps = materialise(with_sums_before(pieces, "session_id", "created_at", "page_id", **sizes))
+    paths = materialise(
+        steps.groupBy("session_id")
+        .agg(F.sum(F.length("piece")).alias("length"), _path_digest(words).alias("digest"))
+        .groupBy("digest", "length")
+        .agg(F.count("*").alias("sessions"), F.min("session_id").alias("session_id"))
+        .drop("digest")
     )
-    lengths = steps.groupBy("session_id").count()
-    is_long = F.col("count") > long_path
-    sessions, long_sessions = lengths.agg(F.count("*"), F.count_if(is_long)).first()
-    paths = _most_common_paths(steps, top)
-    if long_sessions:
-        short_steps = lookup(steps, lengths.where(is_long), "session_id", "anti")
-        short_paths = materialise(_most_common_paths(short_steps, top))
-        if short_paths.where(F.col("sessions") > long_sessions).count() == top:
-            paths = short_paths
-    share = F.col("sessions") / sessions
-    return paths.select("position", "path", "sessions", share.alias("share"))
+    share = F.col("sessions") / paths.select(F.sum("sessions")).scalar()
+    return _spelt_out(paths, steps, top).select("position", "path", "sessions", share.alias("share"))
 
 
 def page_escalation_probability(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,12 +130,39 @@ def page_escalation_probability(spark: SparkSession, source_dir: str) -> DataFra
     return (
         pages.drop(*gains)
         .join(expected_totals(pages, moves, gains), "state")
+        .withColumn("contact_probability", F.least(F.abs("contact_probability"), F.lit(1.0)))
         .withColumnRenamed("state", "page_id")
     )
 
 
-def _most_common_paths(steps: DataFrame, top: int) -> DataFrame:
-    pages = F.sort_array(F.collect_list(place_in_session()))["page_id"]
-    paths = steps.groupBy("session_id").agg(F.array_join(pages, " > ").alias("path"))
-    counted = paths.groupBy("path").agg(F.count("*").alias("sessions"))
-    return top_overall(counted, [F.desc("sessions"), "path"], top)
+def _path_digest(words: Column) -> Column:
+    """An aggregate of 128 bits over a session's words, each hashed with its place in the path."""
+
+    def half(seed: int) -> Column:
+        hashes = F.transform(
+            words, lambda word, place: F.xxhash64(F.lit(seed), F.col("words_before") + place, word)
+        )
+        zero = F.lit(0).cast("long")
+        return F.bit_xor(F.aggregate(hashes, zero, lambda a, b: a.bitwiseXOR(b)))
+
+    return F.array(half(0), half(1))
+
+
+def _spelt_out(paths: DataFrame, steps: DataFrame, top: int) -> DataFrame:
+    """The `top` paths with their text. Ties are read, ever further, only until they are decided."""
+    cutoff = paths.orderBy(F.desc("sessions")).limit(top).select(F.min("sessions")).scalar()
+    contenders = paths.where(F.col("sessions") >= cutoff)
+    text = F.concat_ws("", F.sort_array(F.collect_list(F.struct("start", "piece")))["piece"])
+    standing = F.struct((-F.col("sessions")).alias("rarity"), "path")
+    for power in count(2):
+        reach = min(PATH_READ_FACTOR**power, 2**31 - 1)
+        beginnings = materialise(
+            lookup(steps.where(F.col("start") < reach), contenders, "session_id", "inner")
+            .groupBy(*paths.columns)
+            .agg(F.left(text, F.lit(reach)).alias("path"))
+        )
+        best = top_overall(beginnings, [standing, "length"], top)
+        if best.where(F.col("length") > reach).isEmpty():
+            return best
+        last_place = best.select(F.max(standing)).scalar()
+        contenders = beginnings.where(standing <= last_place).drop("path")

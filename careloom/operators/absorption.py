@@ -1,79 +1,121 @@
-"""Expected totals along random walks that are certain to end (absorbing Markov chains)."""
+"""Expected totals along random walks that are certain to end (absorbing Markov chains).
+
+The totals solve `total - P total = gain` for the sparse matrix `P` of moves. GMRES (Saad and
+Schultz, 1986) finds them with one join of the moves per pass. Adding up walks move by move would
+take thousands of passes wherever they circle; here a loop costs a pass or two, however tight.
+"""
 
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careloom.operators.counting import sums
-from careloom.operators.joins import lookup, stack
+from careloom.operators.joins import lookup
 from careloom.storage import Scratch, materialise
 
-DIRECT_STATES = 2_000
-TOLERANCE = 1e-12
+# The solve ends when no equation is off by more than this part of the largest total.
+TOLERANCE = 1e-13
 
+# Rounding limits what one cycle can gain, so the next starts afresh from the true residual. Each
+# may be twice as long as the last, which rules out a stall.
+CYCLE_GAIN = 1e-7
+FIRST_CYCLE_PASSES = 32
 
-def expected_totals(
-    states: DataFrame, moves: DataFrame, gains: Sequence[str], direct_states: int = DIRECT_STATES
-) -> DataFrame:
+
+def expected_totals(states: DataFrame, moves: DataFrame, gains: Sequence[str]) -> DataFrame:
     """Per `state`, the expected sum of each gain over a walk that starts there.
 
     `states` holds each state once, with what one visit gains. `moves` holds each (`state`, `to`)
-    once, with its `probability`; what is missing to 1 is the chance that the walk ends.
-
-    A chain of at most `direct_states` states is a small linear system and is solved as one.
-    Larger ones are solved on the cluster.
+    once, with its `probability`; what is missing to 1 is the chance that the walk ends. A state
+    from which nothing can be gained gets an exact zero. Only a few sums per pass are collected.
     """
-    states = states.select("state", *gains)
-    head = states.limit(direct_states + 1).toArrow()
-    if head.num_rows <= direct_states:
-        solved = _solve_directly(head, moves.toArrow(), gains)
-        return states.sparkSession.createDataFrame(solved)
-    return _solve_move_by_move(states, moves, gains)
-
-
-def _solve_directly(states: pa.Table, moves: pa.Table, gains: Sequence[str]) -> pa.Table:
-    origin, target = (pc.index_in(moves[end], states["state"]) for end in ("state", "to"))
-    system = np.identity(states.num_rows)
-    system[origin.to_numpy(), target.to_numpy()] -= moves["probability"].to_numpy()
-    totals = {}
-    for gain in gains:
-        per_visit = states[gain].to_numpy()
-        # States from which nothing can be gained get an exact zero, not rounding noise.
-        totals[gain] = np.where(_leads_to(system, per_visit), np.linalg.solve(system, per_visit), 0)
-    return pa.table({"state": states["state"], **totals})
-
-
-def _leads_to(system: np.ndarray, per_visit: np.ndarray) -> np.ndarray:
-    found = newest = per_visit != 0
-    while newest.any():
-        newest = system[:, newest].any(axis=1) & ~found
-        found = found | newest
+    systems = range(len(gains))
+    with Scratch(states.sparkSession) as scratch:
+        moves = scratch.keep(moves)
+        rows = states.select(
+            "state",
+            *(F.col(gains[s]).alias(f"{name}{s}") for name in ("gain", "rest") for s in systems),
+            *(F.lit(0.0).alias(f"total{s}") for s in systems),
+        )
+        rows, passes = scratch.keep(rows), FIRST_CYCLE_PASSES
+        while unsolved := _unsolved(rows, systems):
+            improved = _cycle(rows, moves, unsolved, passes, scratch)
+            mapped = _with_images(improved, moves, {s: F.col(f"total{s}") for s in systems})
+            rests = {f"rest{s}": F.col(f"gain{s}") - F.col(f"image{s}") for s in systems}
+            rows, passes = scratch.keep(mapped.withColumns(rests).select(rows.columns)), 2 * passes
+        totals = [F.col(f"total{s}").alias(gains[s]) for s in systems]
+        return materialise(rows.select("state", *totals))
+
+
+def _unsolved(rows: DataFrame, systems: range) -> dict[int, float]:
+    """The length of the residual of each system that isn't solved yet."""
+    lengths = [
+        F.when(
+            F.max(F.abs(f"rest{s}")) > TOLERANCE * F.max(F.abs(f"total{s}")),
+            F.sqrt(F.sum(F.col(f"rest{s}") ** 2)),
+        )
+        for s in systems
+    ]
+    return {s: length for s, length in enumerate(rows.agg(*lengths).first()) if length}
+
+
+def _cycle(
+    rows: DataFrame, moves: DataFrame, lengths: dict[int, float], passes: int, scratch: Scratch
+) -> DataFrame:
+    """Grow an orthonormal basis from each residual, and add its best combination to the totals."""
+    rows = rows.withColumns(
+        {f"basis{s}": F.array(F.col(f"rest{s}") / length) for s, length in lengths.items()}
+    )
+    projections = {s: np.zeros((passes + 1, passes)) for s in lengths}
+    for size in range(1, passes + 1):
+        newest = {s: F.element_at(f"basis{s}", -1) for s in projections}
+        rows = scratch.keep(_with_images(rows, moves, newest))
+        for s, (*along, squared) in _inner_products(rows, list(projections)).items():
+            across = np.sqrt(max(squared - np.dot(along, along), 0))
+            projection, target = projections[s][: size + 1, :size], np.eye(size + 1)[0]
+            projection[:, -1] = [*along, across]
+            weights = np.linalg.lstsq(projection, target)[0]
+            if size == passes or np.linalg.norm(target - projection @ weights) <= CYCLE_GAIN:
+                step = _combination(f"basis{s}", lengths[s] * weights)
+                rows = rows.withColumn(f"total{s}", F.col(f"total{s}") + step)
+                del projections[s]
+            else:
+                new = (F.col(f"image{s}") - _combination(f"basis{s}", along)) / float(across)
+                rows = rows.withColumn(f"basis{s}", F.array_append(f"basis{s}", new))
+        if not projections:
+            break
+    return rows
+
+
+def _with_images(rows: DataFrame, moves: DataFrame, vectors: dict[int, Column]) -> DataFrame:
+    """Add, for each system's vector `v`, its image `v - P v`."""
+    targets = rows.select(F.col("state").alias("to"), *(v.alias(f"v{s}") for s, v in vectors.items()))
+    means = [F.sum(F.col("probability") * F.col(f"v{s}")).alias(f"onward{s}") for s in vectors]
+    onward = lookup(moves, targets, "to", "inner").groupBy("state").agg(*means)
+    images = {f"image{s}": v - F.coalesce(f"onward{s}", F.lit(0.0)) for s, v in vectors.items()}
+    return rows.join(onward, "state", "left").withColumns(images).drop(*onward.columns[1:])
+
+
+def _inner_products(rows: DataFrame, systems: list[int]) -> dict[int, list[float]]:
+    """Per system, those of its image with each vector of its basis, and last with itself."""
+
+    def products(s: int) -> Column:
+        image = F.col(f"image{s}")
+        return F.transform(F.array_append(f"basis{s}", image), lambda value: value * image)
+
+    sums = (
+        rows.select(F.posexplode(F.array(*map(products, systems))).alias("system", "products"))
+        .select("system", F.posexplode("products").alias("place", "product"))
+        .groupBy("system", "place")
+        .sum("product")
+    )
+    found = {s: [] for s in systems}
+    for number, _, value in sorted(sums.collect()):
+        found[systems[number]].append(value)
     return found
 
 
-def _solve_move_by_move(states: DataFrame, moves: DataFrame, gains: Sequence[str]) -> DataFrame:
-    """Add up what is gained after 1, 2, 3, ... moves until hardly any walk is still going."""
-    values = [*gains, "_going"]
-    weighted = [F.sum(F.col("probability") * F.col(name)).alias(name) for name in values]
-    with Scratch(states.sparkSession) as scratch:
-        totals = scratch.keep(_per_stay(states, moves, gains))
-        onward = moves.where(F.col("state") != F.col("to"))
-        onward = scratch.keep(_per_stay(onward, moves, ["probability"]))
-        ahead = totals.withColumn("_going", F.lit(1.0))
-        while not ahead.where(F.col("_going") > TOLERANCE).isEmpty():
-            one_more = lookup(onward, ahead.withColumnRenamed("state", "to"), "to", "inner")
-            ahead = scratch.keep(one_more.groupBy("state").agg(*weighted))
-            totals = scratch.keep(stack([totals, ahead]).groupBy("state").agg(*sums(*gains)))
-        return materialise(totals)
-
-
-def _per_stay(rows: DataFrame, moves: DataFrame, per_visit: Sequence[str]) -> DataFrame:
-    """Scale figures from one visit to a whole stay in a state, so that reloads cost no passes."""
-    loops = moves.where(F.col("state") == F.col("to"))
-    leaves = loops.select("state", (1 - F.col("probability")).alias("_leaves"))
-    scaled = {name: F.col(name) / F.coalesce("_leaves", F.lit(1.0)) for name in per_visit}
-    return lookup(rows, leaves, "state").withColumns(scaled).drop("_leaves")
+def _combination(basis: str, weights: Sequence[float]) -> Column:
+    terms = F.zip_with(basis, F.lit(list(map(float, weights))), lambda value, weight: value * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from careloom.functions.dates import month
 from careloom.functions.scores import is_positive
 from careloom.functions.text import ticked_attributes
+from careloom.operators.baskets import distinct_baskets, item_pairs
 from careloom.operators.counting import distinct_counts
 from careloom.operators.joins import lookup
 from careloom.sources import RESPONSES
 from careloom.sources.views import scored_responses
+from careloom.storage import materialise
 
 
 def csat_attribute_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -37,27 +39,23 @@ def csat_attribute_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     Responses with the same set of attributes are counted first. Pairs are drawn only from those
     distinct sets, so their number follows the questionnaire and not the number of responses.
     """
-    baskets = (
-        scored_responses(RESPONSES.read(spark, source_dir))
-        .withColumn("attribute", F.explode(ticked_attributes()))
-        .withColumn("tone", F.when(is_positive(), "positive").otherwise("negative"))
-        .groupBy("response_id", "tone")
-        .agg(F.sort_array(F.collect_set("attribute")).alias("basket"))
-        .groupBy("tone", "basket")
-        .count()
+    ticks = scored_responses(RESPONSES.read(spark, source_dir)).select(
+        "response_id",
+        F.when(is_positive(), "positive").otherwise("negative").alias("tone"),
+        F.explode(ticked_attributes()).alias("attribute"),
     )
-    members = baskets.select("*", F.posexplode("basket").alias("index", "attribute_a"))
-    later_members = F.slice("basket", F.col("index") + 2, F.size("basket"))
+    baskets = materialise(distinct_baskets(ticks.distinct(), "response_id", "attribute", ["tone"]))
     pairs = (
-        members.withColumn("attribute_b", F.explode(later_members))
-        .groupBy("tone", "attribute_a", "attribute_b")
-        .agg(F.sum("count").alias("together"))
+        item_pairs(baskets, ["response_id", "tone"], "attribute")
+        .groupBy("tone", F.col("a").alias("attribute_a"), F.col("b").alias("attribute_b"))
+        .agg(F.sum("weight").alias("together"))
     )
-    singles = members.groupBy("tone", "attribute_a").agg(F.sum("count"))
+    singles = baskets.groupBy("tone", "attribute").agg(F.sum("weight"))
     for side in "ab":
         counted = singles.toDF("tone", f"attribute_{side}", f"baskets_{side}")
         pairs = lookup(pairs, counted, ["tone", f"attribute_{side}"], "inner")
-    totals = baskets.groupBy("tone").agg(F.sum("count").alias("all_baskets"))
+    owners = baskets.select("response_id", "tone", "weight").distinct()
+    totals = owners.groupBy("tone").agg(F.sum("weight").alias("all_baskets"))
     lift = (F.col("together") / F.col("baskets_a")) * (F.col("all_baskets") / F.col("baskets_b"))
     return lookup(pairs, totals, "tone", "inner").select(
         "tone",
