@@ -5,26 +5,28 @@ A job's options are the keyword arguments of its function, so the two can't drif
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import NoneType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careloom.jobs import AREAS, JOBS
+from careloom.jobs import AREAS
 from careloom.session import build_session
 from careloom.sinks import Layout, Table
 
 Job = Callable[..., DataFrame]
+Areas = Mapping[str, Sequence[Job]]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    request = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, areas: Areas = AREAS) -> None:
+    jobs = {job.__name__: job for area in areas.values() for job in area}
+    request = _parser(jobs).parse_args(arguments)
     if request.job == "list":
-        print(_catalogue())
+        print(_catalogue(areas))
         return
-    job = JOBS[request.job]
+    job = jobs[request.job]
     options = {option.name: getattr(request, option.name) for option in _options(job)}
     spark = build_session(request.cores)
     result = run_job(spark, job, request.source_dir, request.output_dir, **options)
@@ -44,11 +46,11 @@ def run_job(
     return Table(spark, output_dir, Layout(job.__name__)).replace(result).read()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="careloom", description="Customer-care analytics jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     commands.add_parser("list", help="name all jobs and say what each does")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(
             name, description=inspect.getdoc(job), formatter_class=argparse.RawTextHelpFormatter
         )
@@ -79,10 +81,10 @@ def _reading(option: inspect.Parameter) -> dict:
     return {"type": date.fromisoformat if kind is date else kind}
 
 
-def _catalogue() -> str:
-    width = max(map(len, JOBS))
+def _catalogue(areas: Areas) -> str:
+    width = max(len(job.__name__) for jobs in areas.values() for job in jobs)
     lines = []
-    for area, jobs in AREAS.items():
+    for area, jobs in areas.items():
         lines.append(area)
         lines += [f"  {job.__name__:{width}}  {job.__doc__.splitlines()[0]}" for job in jobs]
     return "\n".join(lines)

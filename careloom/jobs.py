@@ -8,13 +8,22 @@ from careloom.models import (
     handling_time,
     order_rejection,
     partner_segments,
+    reason_suggestion,
     sentiment,
     session_escalation,
     topics,
     volume_forecast,
 )
-from careloom.plans import late_sessions, latest_legs, refresh
-from careloom.quality import completeness, keys, quarantine, reconciliation, validation
+from careloom.plans import extracts, late_sessions, latest_legs, refresh
+from careloom.quality import (
+    completeness,
+    drift,
+    keys,
+    quarantine,
+    reconciliation,
+    tracing,
+    validation,
+)
 from careloom.reports import (
     care_kpis,
     contact_performance,
@@ -47,6 +56,7 @@ AREAS = {
         refresh.refresh_all_reports,
         late_sessions.session_level_late_rows,
         latest_legs.ops_contacts_upsert,
+        extracts.dashboard_extracts,
     ),
     "Data quality": (
         validation.source_validation,
@@ -61,6 +71,8 @@ AREAS = {
         reconciliation.delivery_type_crosswalk,
         reconciliation.country_name_history,
         reconciliation.fail_rate_version_diff,
+        tracing.report_reconciliation,
+        drift.source_label_drift,
     ),
     "Failed orders": (
         rates.fail_rate_by_period,
@@ -138,6 +150,7 @@ AREAS = {
         volume_forecast.contact_volume_forecast,
         partner_segments.partner_failure_segments,
         topics.comment_topics,
+        reason_suggestion.contact_reason_suggestion,
     ),
 }
 
