@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from careloom.definitions import sql_definition
+from careloom.sinks import Table
 from careloom.sources import ALL_SOURCES, Source
 
 
@@ -140,6 +142,15 @@ def data_files(folder: str | Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
+def live_files(table: Table, partitions: Iterable | None = None) -> dict[Path, int]:
+    """As `data_files`, for the files that make up a table, or some of its partitions, just now."""
+    return {path: path.stat().st_mtime_ns for path in files_of(table.read(partitions))}
+
+
+def files_of(rows: DataFrame) -> list[Path]:
+    return [Path(unquote(urlparse(address).path)) for address in rows.inputFiles()]
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [repr(round(value, 6) + 0.0) if isinstance(value, float) else "" for value in row]

@@ -7,7 +7,7 @@ import pytest
 from careloom import cli
 from careloom.jobs import JOBS
 from careloom.reports import csat_attributes
-from careloom.sinks import Table
+from careloom.sinks import Layout, Table
 
 
 @pytest.fixture(autouse=True)
@@ -29,7 +29,7 @@ def test_a_report_takes_its_window(spark, awkward_dir, tmp_path):
 
 def test_an_analysis_is_stored_under_its_name(spark, awkward_dir, tmp_path):
     cli.main(["worst_partners", awkward_dir, "--output-dir", str(tmp_path), "--top", "2"])
-    stored = spark.read.parquet(str(tmp_path / "worst_partners"))
+    stored = Table(spark, tmp_path, Layout("worst_partners")).read()
     assert {row.position for row in stored.collect()} == {1, 2}
 
 

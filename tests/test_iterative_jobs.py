@@ -77,10 +77,10 @@ def test_page_escalation(spark, source_dir):
     assert_rows(page_escalation_probability(spark, source_dir), expected)
 
 
-@pytest.mark.parametrize("long_path", [1, 7])
-def test_leaving_out_long_paths_never_changes_the_top(spark, medium_dir, long_path):
-    sql = f"FROM ({sql_definition('top_paths_to_contact')}) WHERE position <= 3"
-    assert_rows(top_paths_to_contact(spark, medium_dir, 3, long_path), query(medium_dir, sql))
+def test_the_top_paths_do_not_depend_on_how_far_ties_are_read(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("careloom.help_centre.navigation.PATH_READ_FACTOR", 3)
+    expected = query(small_dir, sql_definition("top_paths_to_contact"))
+    assert_rows(top_paths_to_contact(spark, small_dir), expected)
 
 
 def test_response_weighting(spark, source_dir):

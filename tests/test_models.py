@@ -12,6 +12,7 @@ from careloom.definitions import sql_definition
 from careloom.models.handling_time import handling_time_estimate
 from careloom.models.order_rejection import order_rejection_risk
 from careloom.models.partner_segments import partner_failure_segments
+from careloom.models.reason_suggestion import contact_reason_suggestion
 from careloom.models.sentiment import comment_sentiment
 from careloom.models.session_escalation import session_escalation_risk
 from careloom.models.store import current_version, new_version
@@ -20,6 +21,7 @@ from careloom.models.volume_forecast import contact_volume_forecast
 from careloom.sources import CONTACTS, LEGS, ORDERS, REJECTIONS, RESPONSES, SESSIONS
 from tests.awkward import awkward_tables
 from tests.brute_force import area_under_roc
+from tests.rows import contact, failed, on, rejection, response
 from tests.support import assert_rows, query, records, tuples, write_tables
 
 CARE_CONTACTS = f"({sql_definition('care_contacts')})"
@@ -166,6 +168,59 @@ def test_few_profiles_each_get_a_segment(spark, tmp_path, profiles):
     assert {row["distance"] for row in rows} == {0.0}
 
 
+def test_hundreds_of_reasons_stay_apart(spark, tmp_path):
+    reasons = [f"reason {number}" for number in range(600)]
+    tables = {
+        ORDERS: [failed(number, restaurant_id=number // 150) for number in range(1200)],
+        REJECTIONS: [rejection(str(n), reject_reason=why) for n, why in enumerate(reasons * 2)],
+    }
+    rows = records(partner_failure_segments(spark, write_tables(tmp_path, tables)))
+    assert len({(row["restaurant_id"] % 4, row["segment"]) for row in rows}) == 4
+    assert {row["segment"] for row in rows} == {0, 1, 2, 3}
+    assert max(row["distance"] for row in rows) < 1e-6
+
+
+def test_a_week_of_long_ago_still_moves_the_forecast(spark, tmp_path):
+    steady = [contact(str(day), created_date=on(day)) for day in range(7 * 40)]
+    rush = [contact(f"rush {number}", created_date=on(8)) for number in range(50)]
+    totals = [
+        sum(row[3] for row in tuples(contact_volume_forecast(spark, folder, on(7 * 40))))
+        for folder in (write_tables(tmp_path, {CONTACTS: rows}) for rows in (steady, steady + rush))
+    ]
+    assert totals[0] == pytest.approx(28) and totals[1] != pytest.approx(28)
+
+
+def test_suggested_reasons_are_often_right_and_the_model_is_stored(spark, medium_dir, tmp_path):
+    levels = ", ".join(f"contact_reason_l{level}" for level in (1, 2, 3))
+    given = query(medium_dir, f"SELECT contact_id, {levels} FROM {CARE_CONTACTS}")
+    truth = {name: tuple(reasons) for name, *reasons in given}
+    rows = tuples(contact_reason_suggestion(spark, medium_dir, tmp_path))
+    labelled = [row for row in rows if row[1]]
+    accuracy = fmean(truth[row[0]] == row[2:5] for row in labelled)
+    assert accuracy > 0.42
+    assert fmean(row[5] for row in labelled) == pytest.approx(accuracy, abs=0.08)
+
+    again = contact_reason_suggestion(spark, medium_dir, tmp_path, date(2024, 1, 1), train=False)
+    assert set(rows) < set(tuples(again))
+
+
+def test_suggestions_from_one_known_reason_and_from_none(spark, tmp_path):
+    reasons = {f"contact_reason_l{level}": "x" for level in (1, 2, 3)}
+    folder = write_tables(tmp_path, {CONTACTS: [contact("a", **reasons), contact("b")]})
+    assert_rows(contact_reason_suggestion(spark, folder), [("b", False, "x", "x", "x", 1.0)])
+    unlearned = contact_reason_suggestion(spark, folder, cutoff=on(0))
+    assert_rows(unlearned, [("a", True, *[None] * 4), ("b", False, *[None] * 4)])
+
+
+def test_one_word_makes_a_theme_and_no_comment_vanishes(spark, tmp_path):
+    # Comments made up for the test.
+    texts = ["Estafa"] * 100 + ["comida fría", "Hola, gracias", "👍"]
+    responses = [response(None, 1, qcomment=text, session_id=str(n)) for n, text in enumerate(texts)]
+    rows = comment_topics(spark, write_tables(tmp_path, {RESPONSES: responses * 2}))
+    expected = [("estafa", 100), ("comida, fría", 1), ("no theme", 2)]
+    assert_rows(rows.select("terms", "comments"), expected)
+
+
 def test_few_remarks_each_get_a_topic(spark, tmp_path):
     # Comments made up for the test.
     texts = ["comida fría", "repartidor amable", "cupón vencido"]

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from careloom.operators import absorption
 from careloom.operators.absorption import expected_totals
+from careloom.operators.bloom import KeyFilter
 from careloom.operators.components import connected_components
 from careloom.operators.copies import (
     COPIES_IN_PLACE,
@@ -22,10 +24,10 @@ from careloom.operators.intervals import FEW_INTERVALS, covering_totals, points_
 from careloom.operators.joins import join_groups, lookup
 from careloom.operators.quantiles import duration_summary
 from careloom.operators.raking import rake
-from careloom.operators.ranking import earliest_per_key, latest_per_key
+from careloom.operators.ranking import earliest_per_key, latest_per_key, numbered
 from careloom.operators.timelines import as_of, with_followed, with_next
 from tests.brute_force import groups_linked_by
-from tests.support import assert_rows, small_frame, tuples
+from tests.support import assert_rows, settings, small_frame, tuples
 
 
 @pytest.fixture
@@ -187,8 +189,40 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, dice):
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, groups_linked_by(links)))
 
 
-@pytest.mark.parametrize("direct_states", [500, 0], ids=["in memory", "on the cluster"])
-def test_expected_totals_of_a_walk_with_a_loop(spark, direct_states):
+def test_many_states_with_a_tight_loop_take_few_passes(spark, dice, monkeypatch):
+    size = 2100
+    chances = np.zeros((size, size))
+    chances[0, 1], chances[1, 0] = 1.0, 0.99
+    for state in range(2, size):
+        chances[state, [0, *dice.sample(range(2, size), 3)]] = 0.1
+    moves = [(int(a), int(b), chances[a, b]) for a, b in zip(*chances.nonzero())]
+    with_images, passes = absorption._with_images, []
+    monkeypatch.setattr(absorption, "_with_images", lambda *a: passes.append(a) or with_images(*a))
+    found = expected_totals(
+        small_frame(spark, "state long, visits double", [(state, 1.0) for state in range(size)]),
+        small_frame(spark, "state long, to long, probability double", moves),
+        ["visits"],
+    )
+    direct = np.linalg.solve(np.identity(size) - chances, np.ones(size))
+    assert_rows(found, list(enumerate(direct.tolist())))
+    assert len(passes) < 30
+
+
+def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
+    numbers = spark.range(100_000)
+    passed = numbers.where(KeyFilter(numbers.where("id % 50 = 0"), "id").might_hold("id"))
+    assert passed.where("id % 50 = 0").count() == 2000
+    assert passed.count() < 4000
+    assert numbers.where(KeyFilter(numbers.limit(0), "id").might_hold("id")).isEmpty()
+
+
+def test_rows_are_numbered_across_ranges(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = numbered(spark.range(500), F.desc("id"))
+    assert_rows(found, [(499 - number, number) for number in range(500)])
+
+
+def test_expected_totals_of_a_walk_with_a_loop(spark):
     gains = [("a", 0.0, 1.0), ("b", 0.5, 1.0), ("dead end", 0.0, 1.0)]
     moves = [("a", "b", 0.02), ("a", "dead end", 0.5), ("b", "a", 0.01)]
     moves.append(("dead end", "dead end", 0.999))
@@ -196,7 +230,6 @@ def test_expected_totals_of_a_walk_with_a_loop(spark, direct_states):
         small_frame(spark, "state string, wins double, visits double", gains),
         small_frame(spark, "state string, to string, probability double", moves),
         ["wins", "visits"],
-        direct_states,
     )
     wins, visits = 0.01 / 0.9998, 501.02 / 0.9998
     expected = [("a", wins, visits), ("b", 0.5 + wins / 100, 1 + visits / 100)]

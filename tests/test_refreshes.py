@@ -5,14 +5,26 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from careloom.definitions import sql_definition
 from careloom.plans import latest_legs
+from careloom.plans.extracts import dashboard_extracts
 from careloom.plans.late_sessions import merge_session_rows, session_level_late_rows
 from careloom.plans.refresh import REPORTS, refresh_all_reports
 from careloom.reports import session_level
 from careloom.sinks import Table
-from careloom.sources import CONTACTS, LEGS, ORDERS, RESPONSES, SESSIONS
+from careloom.sources import CONTACTS, LEGS, ORDERS, REASONS, RESPONSES, SESSIONS, DateWindow
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_definition, data_files, stopped_at, write_tables
+from tests.rows import leg, on, response
+from tests.support import (
+    assert_matches_definition,
+    assert_rows,
+    data_files,
+    frame,
+    live_files,
+    query_table,
+    stopped_at,
+    write_tables,
+)
 
 
 def assert_all_reports_are_right(spark, source_dir: str, output: Path) -> None:
@@ -24,10 +36,7 @@ def assert_all_reports_are_right(spark, source_dir: str, output: Path) -> None:
 def test_a_stopped_refresh_is_taken_up_and_a_finished_one_is_not(spark, awkward_dir, tmp_path):
     refresh_all_reports(spark, awkward_dir, tmp_path, date(2024, 6, 1), date(2025, 3, 1))
 
-    def finishing_v3(table, status) -> bool:
-        return table.layout.name == "fail_rate_v3" and status.finished
-
-    with stopped_at(Table, "record", finishing_v3):
+    with stopped_at(Table, "publish", lambda table, _: table.layout.name == "fail_rate_v3"):
         refresh_all_reports(spark, awkward_dir, tmp_path)
     before = {report.layout.name: data_files(tmp_path / report.layout.name) for report in REPORTS}
 
@@ -36,7 +45,8 @@ def test_a_stopped_refresh_is_taken_up_and_a_finished_one_is_not(spark, awkward_
     assert rebuilt == ["fail_rate_v3", "overall_follow"]
     assert_matches_definition(summary, "refresh_all_reports", awkward_dir)
     assert_all_reports_are_right(spark, awkward_dir, tmp_path)
-    assert {table.name for table in spark.catalog.listTables("care")} == set(before)
+    assert {table.name for table in spark.catalog.listTables("care")} >= set(before)
+    assert_matches_definition(spark.table("care.fail_rate_v3"), "fail_rate_v3", awkward_dir)
 
 
 def test_refreshing_recent_days_gives_the_full_tables(spark, tmp_path):
@@ -58,7 +68,7 @@ def test_refreshing_recent_days_gives_the_full_tables(spark, tmp_path):
     early = {
         path: written
         for path, written in data_files(output).items()
-        if path.parent.name[-10:] < str(since) and "fail_rate_v2" not in path.parts
+        if path.parent.name[-10:] < str(since)
     }
 
     refresh_all_reports(spark, complete, output, since=since)
@@ -74,25 +84,25 @@ def test_late_sessions_rewrite_only_their_days_and_may_come_twice(spark, awkward
         for part in (~is_late, is_late)
     )
     table = Table(spark, tmp_path, session_level.LAYOUT).replace(first)
-    before = {day: data_files(table.folder_of(day)) for day in table.dates()}
+    before = {day: live_files(table, [day]) for day in table.dates()}
 
     for _ in range(2):
         rewritten = merge_session_rows(table, late)
         assert_matches_definition(table.read(), "session_level", awkward_dir)
-    changed = [day for day in table.dates() if data_files(table.folder_of(day)) != before.get(day)]
+    changed = [day for day in table.dates() if live_files(table, [day]) != before.get(day)]
     assert changed == rewritten
     assert 0 < len(rewritten) < len(before)
 
 
 def test_a_stopped_merge_of_late_sessions_goes_on_without_a_rebuild(spark, awkward_dir, tmp_path):
     table = Table(spark, tmp_path, session_level.LAYOUT)
-    with stopped_at(Table, "record", lambda _, status: status.finished and len(status.writes) == 2):
+    with stopped_at(Table, "publish", lambda table, _: table.status() is not None):
         session_level_late_rows(spark, awkward_dir, tmp_path)
-    oldest = data_files(table.folder_of(table.dates()[0]))
+    oldest = live_files(table, table.dates()[:1])
     summary = session_level_late_rows(spark, awkward_dir, tmp_path)
     assert_matches_definition(summary, "session_level_late_rows", awkward_dir)
     assert_matches_definition(table.read(), "session_level", awkward_dir)
-    assert oldest and oldest.items() <= data_files(table.path).items()
+    assert oldest and oldest.items() <= live_files(table).items()
 
 
 def test_legs_may_be_delivered_in_any_order_and_twice(spark, awkward_dir, tmp_path):
@@ -116,9 +126,43 @@ def test_legs_filed_under_sentinel_dates_are_loaded(spark, tmp_path):
 
 def test_loading_legs_goes_on_from_the_last_finished_quarter(spark, awkward_dir, tmp_path):
     table = Table(spark, tmp_path, latest_legs.LAYOUT)
-    with stopped_at(Table, "record", lambda _, status: status.finished and len(status.writes) == 3):
+    with stopped_at(Table, "publish", lambda _, status: len(status.marks) == 3):
         latest_legs.ops_contacts_upsert(spark, awkward_dir, tmp_path)
-    assert not table.is_finished()
+    assert len(table.marks()) == 2
     loaded = latest_legs.ops_contacts_upsert(spark, awkward_dir, tmp_path)
     assert_matches_definition(loaded, "ops_contacts_upsert", awkward_dir)
-    assert len(table.status().writes) == 4
+    assert len(table.marks()) == 4
+
+
+def test_a_corrected_quarter_of_the_same_size_is_merged_and_no_other(spark, tmp_path):
+    def load(*legs: dict):
+        folder = write_tables(tmp_path / "in", {LEGS: list(legs)})
+        return latest_legs.ops_contacts_upsert(spark, folder, tmp_path).select("lob")
+
+    assert_rows(load(leg("a", 0, "food"), leg("b", 0, "food")), [("food",), ("food",)])
+    assert_rows(load(leg("a", 1, "shops"), leg("b", 0, "food")), [("shops",), ("food",)])
+    files = data_files(tmp_path / latest_legs.LAYOUT.name)
+    load(leg("b", 0, "food"), leg("a", 1, "shops"))
+    assert data_files(tmp_path / latest_legs.LAYOUT.name) == files
+
+
+def test_no_day_of_another_window_survives_a_refresh_of_recent_days(spark, tmp_path):
+    [report] = (report for report in REPORTS if report.layout.name == "csat_attributes")
+    table = Table(spark, tmp_path, report.layout)
+    responses = [response(str(day), 5, created_date=on(day)) for day in range(6)]
+    sources = {RESPONSES: frame(spark, RESPONSES, *responses), REASONS: frame(spark, REASONS)}
+    for first, last, since in [(0, 4, 3), (1, 4, 3), (1, 2, 4), (1, 5, 5), (1, 3, 3)]:
+        report.refresh(table, sources, DateWindow(on(first), on(last)), on(since))
+        assert table.dates() == [on(day) for day in range(first, last + 1)]
+
+
+def test_extracts_have_the_control_totals_of_the_reports(spark, awkward_dir):
+    expected = []
+    for name in (report.layout.name for report in REPORTS):
+        report = query_table(awkward_dir, sql_definition(name))
+        for column, values in report.to_pydict().items():
+            given = [value for value in values if value is not None]
+            characters = sum(map(len, given)) if report[column].type == "string" else None
+            different = len(set(map(repr, given)))
+            expected.append((name, column, len(values), values.count(None), different, characters))
+    assert_rows(dashboard_extracts(spark, awkward_dir), expected)

@@ -9,15 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.failures.rates import fail_rate_by_period
+from careloom.help_centre import navigation
+from careloom.operators.baskets import distinct_baskets, item_pairs
 from careloom.operators.copies import COPIES, COPIES_PER_BATCH
 from careloom.operators.intervals import points_in_intervals
 from careloom.operators.joins import lookup
-from careloom.operators.timelines import as_of, with_next
+from careloom.operators.timelines import as_of, with_next, with_sums_before
 from careloom.plans.refresh import REPORTS
 from careloom.reports import fail_rate
+from careloom.reports.overall_follow import overall_follow
 from careloom.sinks import Layout, Table
 from careloom.sketches.review_sample import contact_review_sample
-from tests.support import data_files, settings
+from careloom.sources import STEPS
+from careloom.storage import Scratch
+from tests.rows import step
+from tests.support import assert_rows, data_files, settings, write_tables
 
 ROWS = 300_000
 
@@ -86,6 +92,28 @@ def test_the_fail_rate_joins_reuse_the_shuffle_that_drops_copies(spark, small_di
     assert from_orders_to_last_join.count("Exchange") == 1
 
 
+def test_the_follow_up_scans_orders_twice(spark, awkward_dir, plan_of, monkeypatch):
+    computed = []
+
+    def watch(owner: type, name: str) -> None:
+        original = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *a: computed.append(a[1]) or original(*a))
+
+    watch(Scratch, "keep")
+    watch(Layout, "write")
+    overall_follow(spark, awkward_dir)
+    assert sum(plan_of(rows).count("/fact_orders.parquet") for rows in computed) == 2
+
+
+@pytest.mark.parametrize("report", REPORTS[:4], ids=lambda report: report.layout.name)
+def test_recent_days_need_a_small_part_of_each_growing_input(spark, medium_dir, report):
+    inputs = [source.read(spark, medium_dir) for source in report.inputs]
+    narrowed = report.narrow(*inputs, date(2025, 2, 20))
+    for source, whole, part in zip(report.inputs, inputs, narrowed):
+        if source.dated_by and source.name != "fact_orders":
+            assert part.count() < whole.count() / 10
+
+
 def test_only_the_needed_fields_are_read(spark, small_dir, plan_of):
     [schema] = re.findall("ReadSchema: (.*)", plan_of(fail_rate_by_period(spark, small_dir)))
     needed = ["order_id", "registered_at", "country", "country_code", "order_status"]
@@ -112,6 +140,7 @@ def test_timelines_spread_a_hot_key_over_tasks(events, in_one_instant):
         events = events.withColumn("at", F.lit("2024-07-01").cast("timestamp_ntz"))
     probes = events.withColumnRenamed("id", "probe")
     assert_spread_out(with_next(events, "key", "at", "id"))
+    assert_spread_out(with_sums_before(events, "key", "at", "id", earlier=F.lit(1)))
     assert_spread_out(as_of(probes, events, "key", "at", {"id": F.max}))
 
 
@@ -121,6 +150,30 @@ def test_intervals_of_a_hot_key_are_not_compared_with_all_its_points(events):
     assert_spread_out(points_in_intervals(points, intervals, "key"))
 
 
+def test_the_pairs_of_a_huge_basket_are_made_by_many_tasks(spark):
+    members = spark.range(1500).select(F.lit("robot").alias("owner"), F.md5(F.hex("id")).alias("item"))
+    pairs = item_pairs(distinct_baskets(members, "owner", "item", []), ["owner"], "item")
+    assert pairs.where("a < b").distinct().count() == pairs.count() == 1500 * 1499 // 2
+    assert_spread_out(pairs)
+
+
+def test_many_huge_sessions_are_never_spelt_out(spark, tmp_path, monkeypatch):
+    steps = [step(name, 0, "home", "c") for name in "ab"] + [step("c", 0, "article", "c")]
+    for robot in range(12):
+        steps += [step(f"robot {robot}", n, f"page {robot}-{n % 2}") for n in range(2000)]
+        steps.append(step(f"robot {robot}", 2000, "chat_form", "c"))
+    top_overall, longest = navigation.top_overall, []
+
+    def measured(paths, *rest):
+        longest.append(paths.select(F.max(F.length("path"))).first()[0])
+        return top_overall(paths, *rest)
+
+    monkeypatch.setattr(navigation, "top_overall", measured)
+    paths = navigation.top_paths_to_contact(spark, write_tables(tmp_path, {STEPS: steps}), top=2)
+    assert_rows(paths, [(1, "home", 2, 2 / 15), (2, "article", 1, 1 / 15)])
+    assert longest == [1024]
+
+
 def rows_per_file(spark, folder, rows: DataFrame) -> list[int]:
     table = Table(spark, folder, Layout("hot", "day"))
     table.replace(rows.withColumn("day", F.lit(date(2024, 7, 1))))

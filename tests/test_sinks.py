@@ -1,16 +1,19 @@
-"""Stored tables: their layout, and what a stop at any point leaves behind."""
+"""Stored tables: their layout, and what a failure or a stop at any point leaves behind."""
 
-from datetime import date
+import csv
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from careloom.sinks import Layout, Table, UnfinishedTableError, merge, swap
+from careloom.sinks import Layout, Table, UnfinishedTableError, append, extract, merge
 from careloom.sinks.append import first_arrivals
 from careloom.sinks.catalog import register
-from tests.support import assert_rows, data_files, settings, small_frame, stopped_at
+from careloom.sinks.extract import MONTH, CsvLayout, LossyExtractError, export_monthly
+from tests.support import assert_rows, data_files, live_files, small_frame, stopped_at
 
 MON, TUE, WED = date(2024, 7, 1), date(2024, 7, 2), date(2024, 7, 3)
 LAYOUT = Layout("amounts", "day", ("key",))
@@ -30,16 +33,16 @@ def add_up(amounts):
     return amounts.groupBy("key").agg(F.max("day").alias("day"), F.sum("amount").alias("amount"))
 
 
-def finishing(_, status) -> bool:
-    return status.finished
+def batch(number: int) -> dict[str, str]:
+    return {"batch": str(number)}
 
 
-def test_replace_drops_earlier_days_whatever_the_session_prefers(spark, table, rows):
-    table.replace(rows(("a", MON, 1), ("b", TUE, 2)))
-    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        table.replace(rows(("c", TUE, 3)))
+def test_replace_drops_earlier_days_but_not_from_under_a_reader(table, rows):
+    opened = table.replace(rows(("a", MON, 1), ("b", TUE, 2))).read()
+    table.replace(rows(("c", TUE, 3)))
     assert_rows(table.read(), [("c", TUE, 3)])
     assert table.dates() == [TUE]
+    assert_rows(opened, [("a", MON, 1), ("b", TUE, 2)])
 
 
 def test_each_day_is_one_file_sorted_by_the_cluster_columns(table, rows):
@@ -55,15 +58,41 @@ def test_an_empty_table_keeps_its_columns(table, rows):
     assert table.read([MON]).dtypes == rows().dtypes
 
 
-def test_a_half_written_table_cannot_be_read(table, rows):
-    table.replace(rows(("a", MON, 1)))
-    with stopped_at(Table, "record", finishing):
+def test_a_half_written_first_version_cannot_be_read(table, rows):
+    with stopped_at(Table, "publish"):
         table.replace(rows(("b", MON, 2)))
     with pytest.raises(UnfinishedTableError):
         table.read()
 
 
-def test_files_of_someone_else_are_never_replaced(table, rows):
+def test_a_failure_while_writing_leaves_the_old_rows_to_every_reader(spark, tmp_path, table, rows):
+    class FailingLayout(Layout):
+        def write(self, rows, path):
+            amount = F.when(F.col("key") == "c", F.raise_error("key")).otherwise(F.col("amount"))
+            rows.repartition(1).withColumn("amount", amount).write.parquet(path, partitionBy="day")
+
+    register(table.replace(rows(("a", MON, 1))), "steady")
+    with pytest.raises(PySparkException):
+        Table(spark, tmp_path, FailingLayout("amounts", "day")).replace(
+            rows(("b", MON, 2), ("c", TUE, 3))
+        )
+    with stopped_at(Table, "publish"):
+        table.replace(rows(("d", MON, 4)))
+    register(table, "steady")
+    for reader in (table.read(), spark.table("steady.amounts")):
+        assert_rows(reader, [("a", MON, 1)])
+
+
+def test_only_versions_of_the_same_run_are_ever_removed(spark, tmp_path, table, rows):
+    Table(spark, tmp_path, LAYOUT).replace(rows(("a", MON, 1)))
+    table.replace(rows(("b", MON, 2)))
+    of_the_earlier_run = table.unused_folders()
+    table.replace(rows(("c", MON, 3))).discard_own_unused()
+    assert table.unused_folders() == of_the_earlier_run and len(of_the_earlier_run) == 1
+    assert_rows(table.read(), [("c", MON, 3)])
+
+
+def test_a_table_is_never_put_among_the_files_of_someone_else(table, rows):
     precious = Path(table.path, "notes.txt")
     precious.parent.mkdir()
     precious.write_text("keep")
@@ -73,49 +102,70 @@ def test_files_of_someone_else_are_never_replaced(table, rows):
 
 
 def test_merge_moves_keys_between_days_and_leaves_other_days_alone(table, rows):
-    merge(table, rows(("a", MON, 1), (None, TUE, 2), ("b", TUE, 3), ("c", WED, 4)), ["key"], "1")
-    untouched = data_files(table.folder_of(WED))
-    assert merge(table, rows(("a", TUE, 5), (None, TUE, 6)), ["key"], "2") == [MON, TUE]
+    merge(table, rows(("a", MON, 1), (None, TUE, 2), ("b", TUE, 3), ("c", WED, 4)), ["key"])
+    untouched = live_files(table, [WED])
+    assert merge(table, rows(("a", TUE, 5), (None, TUE, 6)), ["key"]) == [MON, TUE]
     assert_rows(table.read(), [("a", TUE, 5), (None, TUE, 6), ("b", TUE, 3), ("c", WED, 4)])
-    assert data_files(table.folder_of(WED)) == untouched
-    assert not data_files(f"{table.folder}/_staging")
+    assert live_files(table, [WED]) == untouched
+    assert table.dates() == [TUE, WED]
 
 
-@pytest.mark.parametrize(
-    "stop",
-    [(Table, "record"), (swap, "complete_swap"), (Table, "record", finishing)],
-    ids=["while staging", "before the swap", "after the swap"],
-)
+@pytest.mark.parametrize("stop", [(Layout, "write"), (Table, "publish")])
 def test_a_stopped_merge_counts_once_when_it_is_repeated(table, rows, stop):
-    merge(table, rows(("a", MON, 1), ("b", MON, 1)), ["key"], "1", add_up)
+    merge(table, rows(("a", MON, 1), ("b", MON, 1)), ["key"], batch(1), add_up)
     changes = rows(("a", TUE, 10), ("a", TUE, 100))
     with stopped_at(*stop):
-        merge(table, changes, ["key"], "2", add_up)
+        merge(table, changes, ["key"], batch(2), add_up)
+    assert_rows(table.read(), [("a", MON, 1), ("b", MON, 1)])
     for _ in range(2):
-        merge(table, changes, ["key"], "2", add_up)
+        merge(table, changes, ["key"], batch(2), add_up)
         assert_rows(table.read(), [("a", TUE, 111), ("b", MON, 1)])
 
 
 def test_a_stopped_first_merge_can_be_repeated(table, rows):
-    with stopped_at(Table, "record", finishing):
-        merge(table, rows(("a", MON, 1)), ["key"], "1", add_up)
-    merge(table, rows(("a", MON, 1)), ["key"], "1", add_up)
+    with stopped_at(Table, "publish"):
+        merge(table, rows(("a", MON, 1)), ["key"], batch(1), add_up)
+    merge(table, rows(("a", MON, 1)), ["key"], batch(1), add_up)
     assert_rows(table.read(), [("a", MON, 1)])
 
 
+def test_a_mark_outlasts_any_number_of_other_writes(table, rows, monkeypatch):
+    stored = rows(("a", MON, 1))
+    table.replace(stored, {"base": "x"})
+    status = [table.status()]
+    monkeypatch.setattr(table, "stage", lambda _: ("v", {}))
+    monkeypatch.setattr(table, "publish", status.append)
+    monkeypatch.setattr(table, "status", lambda: status[-1])
+    for number in range(5000):
+        table.replace_partitions(stored, [], batch(number))
+    assert table.marks() == {"base": "x", "batch": "4999"}
+
+
 def test_first_arrivals_are_the_same_when_a_write_is_repeated(table, rows):
     old, new = ("a", MON, None), ("b", MON, 2)
-    assert_rows(first_arrivals(table, rows(old, old), "1"), [old])
+    assert_rows(first_arrivals(table, rows(old, old), batch(1)), [old])
     for _ in range(2):
-        assert_rows(first_arrivals(table, rows(old, new), "2"), [new])
-    assert_rows(first_arrivals(table, rows(old, new), "3"), [])
+        assert_rows(first_arrivals(table, rows(old, new), batch(2)), [new])
+    assert_rows(first_arrivals(table, rows(old, new), batch(3)), [])
     assert_rows(table.read(), [old, new])
 
 
+def test_appended_versions_are_compacted(table, rows, monkeypatch):
+    monkeypatch.setattr(append, "VERSIONS_PER_TIER", 2)
+    delivered = []
+    for number in range(5):
+        delivered.append(("a", MON, number))
+        assert_rows(first_arrivals(table, rows(*delivered), batch(number)), delivered[-1:])
+    table.discard_own_unused()
+    assert len(data_files(table.path)) == 2
+    assert_rows(table.read(), delivered)
+
+
 def test_the_catalog_follows_the_days_of_a_table(spark, table, rows):
-    register(table.replace(rows(("a", MON, 1))), "followed")
-    register(table.replace(rows(("b", TUE, 2))), "followed")
-    assert_rows(spark.sql("SELECT key, day, amount FROM followed.amounts"), [("b", TUE, 2)])
+    register(table.replace(rows(("a", MON, 1), ("c", WED, 3))), "followed")
+    table.replace_partitions(rows(("b", TUE, 2)), [MON])
+    register(table, "followed")
+    assert_rows(spark.table("followed.amounts"), [("b", TUE, 2), ("c", WED, 3)])
 
 
 def test_the_catalog_name_of_another_table_is_not_taken(spark, tmp_path, rows):
@@ -123,3 +173,26 @@ def test_the_catalog_name_of_another_table_is_not_taken(spark, tmp_path, rows):
     register(one, "contested")
     with pytest.raises(FileExistsError):
         register(other, "contested")
+
+
+def test_an_extract_loses_nothing_and_is_plain_csv(spark, tmp_path):
+    # Deliberately troublesome texts, made up for the test.
+    texts = ["", " ", "NULL", "\\N", '"', '""', ' a, "b" \\" ', "a\r\nb\n", "\r", "#x", "é😀\\", "x" * 99_999]
+    texts += ["﻿a", "a\0b", "\n", "\t"]
+    moment = datetime(2024, 9, 8, 0, 30, 0, 123456)
+    values = [(text, MON, moment, 0.1 + 0.2, [text, "", None]) for text in texts]
+    values += [(None, date(2024, 8, 31), None, None, None), (None, MON, None, 1e-300, [])] * 2
+    columns = "text string, day date, at timestamp_ntz, ratio double, list array<string>"
+    assert_rows(export_monthly(small_frame(spark, columns, values), tmp_path, "t", "day"), values)
+    [july] = tmp_path.glob(f"t/*/{MONTH}=2024-07-01/*.csv")
+    with july.open(encoding="utf-8", newline="") as lines:
+        assert {row["text"] for row in csv.DictReader(lines)} == set(texts)
+
+
+def test_an_extract_replaces_all_months_unless_it_is_lossy(spark, tmp_path, rows, monkeypatch):
+    export_monthly(rows(("a", date(2024, 6, 30), 1)), tmp_path, "t", "day")
+    export_monthly(rows(("b", MON, 2)), tmp_path, "t", "day")
+    monkeypatch.setitem(extract.DIALECT, "ignoreLeadingWhiteSpace", "true")
+    with pytest.raises(LossyExtractError):
+        export_monthly(rows((" c", MON, 3)), tmp_path, "t", "day")
+    assert_rows(Table(spark, tmp_path, CsvLayout("t", MONTH)).read(), [("b", MON, 2, MON)])

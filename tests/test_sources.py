@@ -1,5 +1,6 @@
 """Reading and checking the sources, and the folders and settings that jobs work with."""
 
+import inspect
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,10 +9,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from careloom.jobs import JOBS
 from careloom.plans.refresh import refresh_all_reports
 from careloom.quality.validation import source_validation
+from careloom.reports import csat_attributes
 from careloom.session import side_by_side, unless_set
+from careloom.sinks import Table
 from careloom.sources import (
+    ALL_SOURCES,
     NOTICES,
     ORDERS,
     PARTNERS,
@@ -22,6 +27,7 @@ from careloom.sources import (
 )
 from careloom.storage import Location, Scratch, shared_folder
 from careloom.streaming.counters import stream_csat_daily
+from tests.rows import MONDAY, response
 from tests.support import assert_matches_definition, assert_rows, settings, tuples, write_tables
 
 
@@ -42,6 +48,29 @@ def test_every_bad_column_is_named_and_nothing_is_written(spark, tmp_path, job):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    "name", [name for name, job in JOBS.items() if "output_dir" in inspect.signature(job).parameters]
+)
+def test_a_job_that_misses_a_column_writes_nothing(spark, tmp_path, name):
+    folder = write_tables(tmp_path / "in", {})
+    for path in (source.path(folder) for source in ALL_SOURCES):
+        pq.write_table(pq.read_table(path).remove_column(0), path)
+    with pytest.raises(SchemaError, match=r"column \w+\.\w+ is missing"):
+        JOBS[name](spark, folder, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_missing_column_leaves_the_old_report_as_it_was(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", {RESPONSES: [response("a", 5)]})
+    before = tuples(csat_attributes.csat_attributes(spark, folder, tmp_path, MONDAY, MONDAY))
+    path = RESPONSES.path(folder)
+    pq.write_table(pq.read_table(path).drop_columns("stakeholder"), path)
+    with pytest.raises(SchemaError) as raised:
+        csat_attributes.csat_attributes(spark, folder, tmp_path, MONDAY, MONDAY)
+    assert raised.value.missing == ["csat_responses.stakeholder"]
+    assert before and tuples(Table(spark, tmp_path, csat_attributes.LAYOUT).read()) == before
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     Path(PARTNERS.path(tmp_path)).mkdir()
     with pytest.raises(SchemaError, match="fact_orders is missing; table dim_partner is missing"):

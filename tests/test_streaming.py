@@ -5,6 +5,7 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from careloom import sources
@@ -12,7 +13,8 @@ from careloom.jobs import JOBS
 from careloom.sinks import Table
 from careloom.streaming import runner
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_definition, assert_rows, stopped_at, write_rows
+from tests.rows import notice, order, session
+from tests.support import assert_matches_definition, assert_rows, files_of, stopped_at, write_rows
 
 STREAMED = {
     "stream_session_enrichment": [sources.SESSIONS],
@@ -68,7 +70,7 @@ def test_late_rows_copies_and_stops(spark, tmp_path, name):
     assert_matches_definition(run(), name, feed.folder)
 
     feed.deliver(1)
-    with stopped_at(Table, "status", lambda table: "_seen" not in table.path):
+    with stopped_at(Table, "publish", lambda table, _: table.folder == str(output)):
         run()
     run()
     forget_commit(output, batch=1)
@@ -111,3 +113,36 @@ def test_a_lost_checkpoint_doubles_nothing(spark, tmp_path):
     (output / "_checkpoints").rename(output / "_lost")
     feed.deliver(1)
     assert_matches_definition(JOBS[name](spark, feed.folder, str(output)), name, feed.folder)
+
+
+@pytest.mark.parametrize("name", ["stream_session_enrichment", "stream_order_issue_state"])
+def test_a_batch_reads_no_more_stored_rows_after_ten_times_the_history(
+    spark, tmp_path, monkeypatch, name
+):
+    scan, scanned = Table.scan, []
+
+    def counted_scan(*arguments):
+        rows = scan(*arguments)
+        scanned.extend(pq.read_metadata(path).num_rows for path in files_of(rows))
+        return rows
+
+    def deliver(part: str, days: range, numbers: range) -> int:
+        ids = [(day, day * 10**6 + number) for day in days for number in numbers]
+        tables = {
+            sources.ORDERS: [order(n, day) for day, n in ids],
+            sources.SESSIONS: [session(str(n), day * 86_400, order_id=str(n)) for day, n in ids],
+            sources.NOTICES: [notice(str(n), day * 86_400, "absent") for day, n in ids],
+            sources.REASONS: [],
+            sources.PARTNERS: [],
+        }
+        for source, rows in tables.items():
+            write_rows(Path(source.path(tmp_path), f"{part}.parquet"), source, rows)
+        scanned.clear()
+        stored = JOBS[name](spark, str(tmp_path), tmp_path / "out").count()
+        return sum(scanned) - stored
+
+    monkeypatch.setattr(Table, "scan", counted_scan)
+    deliver("short history", range(1, 3), range(100))
+    after_short = deliver("first batch", range(2, 3), range(100, 105))
+    deliver("long history", range(3, 21), range(100))
+    assert 0 < deliver("second batch", range(20, 21), range(100, 105)) == after_short
