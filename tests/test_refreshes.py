@@ -108,9 +108,9 @@ def test_a_stopped_merge_of_late_sessions_goes_on_without_a_rebuild(spark, awkwa
 def test_legs_may_be_delivered_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     legs = LEGS.read(spark, awkward_dir)
     table = Table(spark, tmp_path, latest_legs.LAYOUT)
-    for number, quarter in enumerate([1, 3, 4, 3, 2]):
+    for quarter in (1, 3, 4, 3, 2):
         delivery = legs.where(F.quarter("created_date_mvd") == quarter)
-        latest_legs.merge_legs(table, delivery, f"delivery-{number}")
+        latest_legs.merge_legs(table, delivery)
     assert_matches_definition(table.read().select(legs.columns), "ops_contacts_upsert", awkward_dir)
 
 
