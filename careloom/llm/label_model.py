@@ -6,7 +6,9 @@ that merely echo each other aren't counted twice. Expectation-maximisation learn
 chances from how often each combination of votes occurs. Known labels are used but not needed.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
@@ -21,7 +23,7 @@ PSEUDO_COUNT = 0.1
 class LabelModel:
     """`tables[label, voter, its parent's vote, its own vote]` are shares of all documents.
 
-    The root of the tree is its own parent.
+    A voter that depends on no other is its own parent.
     """
 
     parents: np.ndarray
@@ -31,9 +33,7 @@ class LabelModel:
         """The chance of label 1 for each row of 0/1 votes."""
         voters = np.arange(len(self.parents))
         priors = self.tables[:, 0].sum(axis=(1, 2))
-        given = self.tables.sum(axis=3, keepdims=True)
-        given[:, self.parents == voters] = priors[:, None, None, None]
-        fit = np.log(self.tables / given)[:, voters, votes[:, self.parents], votes].sum(axis=2)
+        fit = np.log(self._chances())[:, voters, votes[:, self.parents], votes].sum(axis=2)
         return sigmoid(fit[1] - fit[0] + np.log(priors[1] / priors[0]))
 
     @property
@@ -48,20 +48,40 @@ class LabelModel:
         spread = self.tables.sum(axis=2).prod(axis=2) * self.tables.sum(axis=3).prod(axis=2)
         return np.linalg.det(self.tables) / np.sqrt(spread)
 
+    def _chances(self) -> np.ndarray:
+        """Of each vote, given the label and the parent's vote.
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
-    """Each row of 0/1 `votes` occurs `counts` times, with its label or NaN. A vote speaks for 1."""
+        Where a voter would fire more readily under label 0, both labels get one chance. Otherwise
+        label 0 could claim a whole kind of document as a set of voters that err together.
+        """
+        tables, roots = self.tables.copy(), self.parents == np.arange(len(self.parents))
+        tables[:, roots] = tables[:, roots].sum(axis=2, keepdims=True)
+        fires = tables[..., 1:] / tables.sum(axis=3, keepdims=True)
+        tables = np.where(fires[0] > fires[1], tables.sum(axis=0), tables)
+        return tables / tables.sum(axis=3, keepdims=True)
+
+
+def fit_label_model(
+    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, unlinked: Sequence[int] = ()
+) -> LabelModel:
+    """Each row of 0/1 `votes` occurs `counts` times, with its label or NaN. A vote speaks for 1.
+
+    Name as `unlinked` any voter that sums up the others. In the tree it would explain all their
+    agreement, and leave the label with nothing to stand for.
+    """
     unknown = np.isnan(labels)
     belief = np.where(unknown, 1 - 0.5 ** votes.sum(axis=1), labels)
     for _ in range(MAX_STEPS):
-        model = _most_likely(votes, np.stack([1 - belief, belief]) * counts)
+        model = _most_likely(votes, np.stack([1 - belief, belief]) * counts, unlinked)
         before, belief = belief, np.where(unknown, model.posterior(votes), labels)
         if counts @ np.abs(belief - before) <= TOLERANCE * counts.sum():
             break
     return model
 
 
-def _most_likely(votes: np.ndarray, counts_by_label: np.ndarray) -> LabelModel:
+def _most_likely(
+    votes: np.ndarray, counts_by_label: np.ndarray, unlinked: Sequence[int]
+) -> LabelModel:
     size = votes.shape[1]
     outcomes = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * size).astype(float)
     pairs = np.stack([(outcomes.T * counts) @ outcomes for counts in counts_by_label])
@@ -72,15 +92,16 @@ def _most_likely(votes: np.ndarray, counts_by_label: np.ndarray) -> LabelModel:
     pairs = pairs / pairs[:, 0, 0].sum()
     apart = pairs.sum(axis=3, keepdims=True) * pairs.sum(axis=4, keepdims=True)
     ratios = pairs * pairs.sum(axis=(3, 4), keepdims=True) / apart
-    parents = _heaviest_tree((pairs * np.log(ratios)).sum(axis=(0, 3, 4)))
+    parents = _heaviest_tree((pairs * np.log(ratios)).sum(axis=(0, 3, 4)), unlinked)
     return LabelModel(parents, pairs[:, parents, np.arange(size)])
 
 
-def _heaviest_tree(weights: np.ndarray) -> np.ndarray:
-    parents = np.zeros(len(weights), int)
-    joined = np.arange(len(weights)) == 0
-    while not joined.all():
-        crossing = np.where(joined[:, None] & ~joined, weights, -np.inf)
-        parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], joined[child] = parent, True
+def _heaviest_tree(weights: np.ndarray, unlinked: Sequence[int]) -> np.ndarray:
+    parents = np.arange(len(weights))
+    waiting = [voter for voter in range(len(weights)) if voter not in unlinked]
+    joined = waiting[:1]
+    while waiting := [voter for voter in waiting if voter not in joined]:
+        parent, child = max(product(joined, waiting), key=lambda link: weights[link])
+        parents[child] = parent
+        joined.append(child)
     return parents

@@ -151,7 +151,7 @@ def _tiers(words: Sequence[tuple[str, int]]) -> dict[str, list[str]]:
 def _fit_voters(docs: DataFrame, voters: Voters) -> LabelModel:
     votes = map_texts(lambda texts: _packed(voters.votes(texts)), "binary").alias("row")
     rows, counts, labels = _tally(docs.select(votes, "label"), np.int8, len(voters.names))
-    return fit_label_model(rows, counts, labels)
+    return fit_label_model(rows, counts, labels, unlinked=[voters.names.index("barrage")])
 
 
 def _fit_classifier(examples: DataFrame, vocabulary: Voters) -> Linear:
