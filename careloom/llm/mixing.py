@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from careloom.llm.frames import WORD, unpack_rows, whole_text, with_row, working_folder
 from careloom.operators.joins import join_groups
 from careloom.operators.ranking import numbered
-from careloom.storage import materialise
+from careloom.storage import Scratch, materialise
 
 RANGE_BITS = 12
 
@@ -86,7 +86,8 @@ def allot(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
             .agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
             .withColumn("range", F.shiftright("key", 64 - RANGE_BITS))
         )
-        plan = materialise(_plan(draws, targets))
+        # As a table the plan has a known size, so while it is small no document is shuffled.
+        plan = Scratch(docs.sparkSession).keep(_plan(draws, targets))
     last_epoch = (
         F.when(F.col("key") < F.col("cut_key"), F.col("size"))
         .when(F.col("key") == F.col("cut_key"), F.least("size", "cut_size"))
