@@ -24,7 +24,8 @@ class PrefixFilter:
     """For a Jaccard similarity of at least `percent`.
 
     Tokens found in at least `class_bounds[0]` sets go in twos, from `class_bounds[1]` on in
-    threes, and so on. The bounds decide only how many candidates there are.
+    threes, and so on. The bounds decide only how many candidates there are. The lower
+    `percent` is, the more combinations a class makes, so give fewer bounds with a low one.
     """
 
     percent: int = 80
