@@ -31,6 +31,7 @@ from careloom.llm.frames import (
     working_folder,
 )
 from careloom.llm.prefix_filter import PrefixFilter
+from careloom.operators.bloom import KeyFilter
 from careloom.operators.components import connected_components
 from careloom.operators.joins import lookup
 from careloom.storage import Scratch, materialise
@@ -75,15 +76,18 @@ def _groups(docs: DataFrame, width: int, similarity: PrefixFilter) -> DataFrame:
         "digest binary, size long, head array<long>, spare long",
     )
     with working_folder(docs.sparkSession) as scratch:
-        members = scratch.keep(texts.select("doc_id", "key", F.inline(F.array(outline))))
-        nodes = scratch.keep(
-            members.where("size > 0")
-            .groupBy("digest")
-            .agg(F.min(F.struct("key", "doc_id", "size", "spare", "head")).alias("first"))
-            .select("digest", "first.*", F.monotonically_increasing_id().alias("node"))
-        )
-        suspects = scratch.keep(_suspects(nodes))
-        suspects = scratch.keep(texts.join(suspects, "key").dropDuplicates(["node"]))
+        with Scratch(docs.sparkSession) as with_heads:
+            members = with_heads.keep(texts.select("doc_id", "key", F.inline(F.array(outline))))
+            nodes = with_heads.keep(
+                members.where("size > 0")
+                .groupBy("digest")
+                .agg(F.min(F.struct("key", "doc_id", "size", "spare", "head")).alias("first"))
+                .select("digest", "first.*", F.monotonically_increasing_id().alias("node"))
+            )
+            members, nodes = scratch.keep(members.drop("head")), scratch.keep(_screened(nodes))
+        suspects = nodes.where("is_suspect").select("key", "node", "size")
+        likely = texts.where(KeyFilter(suspects, "key").might_hold("key")).drop("doc_id")
+        suspects = scratch.keep(likely.join(suspects, "key").dropDuplicates(["node"]))
         sets = scratch.keep(_shared_shingles(suspects, width, similarity))
         groups = _link(sets, similarity, scratch)
         return materialise(_name_groups(members, nodes, groups))
@@ -119,7 +123,7 @@ def _outlines(texts: pa.Array, width: int, similarity: PrefixFilter) -> pa.Array
     )
 
 
-def _suspects(nodes: DataFrame) -> DataFrame:
+def _screened(nodes: DataFrame) -> DataFrame:
     unshared = (
         nodes.select("node", F.explode("head").alias("shingle"))
         .groupBy("shingle")
@@ -130,8 +134,8 @@ def _suspects(nodes: DataFrame) -> DataFrame:
     )
     return (
         nodes.join(unshared, "node", "left")
-        .where(F.coalesce("unshared", F.lit(0)) <= F.col("spare"))
-        .select("key", "node", "size")
+        .withColumn("is_suspect", F.coalesce("unshared", F.lit(0)) <= F.col("spare"))
+        .drop("head", "unshared", "spare")
     )
 
 
