@@ -5,7 +5,7 @@
 3. The shingles of the rest are counted and ordered, and `PrefixFilter` gives their signatures.
 4. Nodes that share a signature are verified on their whole sets. Each is first compared with one
    pivot per signature, which joins up a large family of near copies with linear work. After that
-   only nodes that still lie in different groups are compared.
+   only groups that are still apart are compared, a block of members at a time.
 
 No step loses a link. Shingles stand as 64-bit hashes throughout.
 """
@@ -37,9 +37,12 @@ from careloom.operators.joins import lookup
 from careloom.storage import Scratch, materialise
 
 # Pivots are tried until this few comparisons per index entry are open, or twice fail to halve them.
-COMPARISONS_PER_ENTRY = 4
+COMPARISONS_PER_ENTRY = 64
 FRUITLESS_PASSES = 2
 
+# The members of a group are compared with others in blocks of about this many shingles.
+BLOCK_SHINGLES = 16_384
+
 LONGS = pa.list_(pa.int64())
 
 
@@ -176,17 +179,20 @@ def _link(sets: DataFrame, similarity: PrefixFilter, scratch: Scratch) -> DataFr
     # The smaller set of a linked pair `leads`: it reaches far enough for a partner of its own size.
     leads = similarity.is_similar(F.col("reach"), F.col("size"), F.col("size"))
     entries = scratch.keep(_index(sets, similarity).withColumn("leads", leads))
+    affordable = COMPARISONS_PER_ENTRY * entries.count()
     open_before, fruitless = float("inf"), 0
     for seed in count():
         entries = scratch.keep(_undecided(entries, seed))
-        size, still_open = entries.agg(F.count("*"), F.sum("rivals")).first()
-        if not size:
+        [still_open] = entries.agg(F.sum("rivals")).first()
+        if not still_open:
             return groups
         fruitless += 2 * still_open > open_before
-        few_left = seed > 0 and still_open <= COMPARISONS_PER_ENTRY * size
-        finish = few_left or fruitless == FRUITLESS_PASSES
-        pairs = _across_groups(entries, similarity) if finish else _with_pivots(entries)
-        links = scratch.keep(_verified(pairs, sets, similarity))
+        finish = seed > 0 and still_open <= affordable or fruitless == FRUITLESS_PASSES
+        if finish:
+            pairs, blocks = _across_groups(entries, sets, similarity, scratch)
+        else:
+            pairs, blocks = _with_pivots(entries, sets)
+        links = scratch.keep(_verified(pairs, blocks, similarity))
         entries = entries.where(F.col("node") != F.col("other.node")).drop("other", "rivals")
         if not links.isEmpty():
             merges = connected_components(links)
@@ -207,7 +213,7 @@ def _undecided(entries: DataFrame, seed: int) -> DataFrame:
         F.count("*").cast("double").alias("members"),
         F.count_if("leads").alias("leaders"),
         F.min(draw).alias("draw"),
-        F.min_by(_as_other(), draw).alias("other"),
+        F.min_by(F.struct("node", "group", "size", "reach"), draw).alias("other"),
     )
     inside = F.sum(F.col("members") * F.col("leaders")) / F.sum("members")
     undecided = (
@@ -218,27 +224,43 @@ def _undecided(entries: DataFrame, seed: int) -> DataFrame:
     return lookup(entries, undecided, "signature", "inner")
 
 
-def _as_other() -> Column:
-    return F.struct("node", "group", "size", "reach")
-
+def _with_pivots(entries: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs and blocks for `_verified`: each entry with its pivot, and every node on its own."""
+    pairs = entries.where(F.col("group") != F.col("other.group")).withColumns(
+        {"block": F.col("node"), "other": F.col("other").withField("block", F.col("other.node"))}
+    )
+    alone = F.array(F.struct("size", "shingles")).alias("sets")
+    return pairs, sets.select(F.col("node").alias("block"), alone)
 
-def _with_pivots(entries: DataFrame) -> DataFrame:
-    return entries.where(F.col("group") != F.col("other.group"))
 
+def _across_groups(
+    entries: DataFrame, sets: DataFrame, similarity: PrefixFilter, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Pairs and blocks for `_verified`: all blocks of different groups that share a signature.
 
-def _across_groups(entries: DataFrame, similarity: PrefixFilter) -> DataFrame:
-    """Pair entries with whole groups first, so that no pair within a group is ever formed."""
-    leaders = entries.where("leads").select(
-        "signature", F.col("group").alias("rival"), _as_other().alias("other")
+    A block meets a whole group first, so no pair within a group is ever formed.
+    """
+    members = entries.select("node", "group", "size").distinct()
+    parts = members.groupBy("group").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("parts"))
+    block = F.struct("parts", "group", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+    homes = scratch.keep(lookup(members, parts, "group", "inner").select("node", block.alias("block")))
+    best_case = [F.min("size").alias("size"), F.max("reach").alias("reach")]
+    index = scratch.keep(
+        entries.join(homes, "node")
+        .groupBy("signature", "group", "block")
+        .agg(*best_case, F.bool_or("leads").alias("leads"))
     )
-    best_case = F.struct(F.min("other.size").alias("size"), F.max("other.reach").alias("reach"))
-    rivals = leaders.groupBy("signature", "rival").agg(best_case.alias("other"))
-    return (
-        lookup(entries.drop("other"), rivals, "signature", "inner")
+    leaders = index.where("leads").withColumn("rival", F.col("group"))
+    rivals = leaders.groupBy("signature", "rival").agg(F.struct(*best_case).alias("other"))
+    other = F.struct("block", "group", "size", "reach").alias("other")
+    pairs = (
+        lookup(index, rivals, "signature", "inner")
         .where((F.col("group") != F.col("rival")) & _within_reach(similarity))
         .drop("other")
-        .join(leaders, ["signature", "rival"])
+        .join(leaders.select("signature", "rival", other), ["signature", "rival"])
     )
+    contents = F.collect_list(F.struct("size", "shingles")).alias("sets")
+    return pairs, sets.join(homes, "node").groupBy("block").agg(contents)
 
 
 def _within_reach(similarity: PrefixFilter) -> Column:
@@ -246,20 +268,42 @@ def _within_reach(similarity: PrefixFilter) -> Column:
     return similarity.is_similar(reach, F.col("size"), F.col("other.size"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: PrefixFilter) -> DataFrame:
-    """The groups (`a`, `b`) of those pairs whose whole sets are similar."""
-    ends = [F.struct("node", "group"), F.struct("other.node", "other.group")]
+def _verified(pairs: DataFrame, blocks: DataFrame, similarity: PrefixFilter) -> DataFrame:
+    """The groups (`a`, `b`) of those pairs of blocks that hold two similar sets."""
+
+    def are_linked(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        found = [_any_similar(a.values, b.values, similarity) for a, b in zip(firsts, seconds)]
+        return pa.array(found, pa.bool_())
+
+    # Blocks of small groups sort first, and only the first of a pair is shuffled along with it.
+    ends = [F.struct("block", "group"), F.struct("other.block", "other.group")]
     pairs = (
         pairs.where(_within_reach(similarity))
         .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .distinct()
     )
     for end in "ab":
-        side = sets.select("node", F.struct("size", "shingles").alias(f"set_{end}"))
-        pairs = pairs.withColumn("node", F.col(end)["node"]).join(side, "node")
-    overlap = F.size(F.array_intersect("set_a.shingles", "set_b.shingles")).cast("long")
-    similar = similarity.is_similar(overlap, F.col("set_a.size"), F.col("set_b.size"))
-    return pairs.where(similar).select(F.col("a.group").alias("a"), F.col("b.group").alias("b"))
+        side = blocks.withColumnRenamed("sets", f"sets_{end}")
+        pairs = lookup(pairs.withColumn("block", F.col(end)["block"]), side, "block", "inner")
+    linked = pairs.where(arrow_function(are_linked, "boolean")("sets_a", "sets_b"))
+    return linked.select(F.col("a.group").alias("a"), F.col("b.group").alias("b"))
+
+
+def _any_similar(first: pa.StructArray, second: pa.StructArray, similarity: PrefixFilter) -> bool:
+    """All overlaps between two blocks are one product of which set holds which common shingle."""
+    lists = [block.field("shingles") for block in (first, second)]
+    shingles = [each.flatten() for each in lists]
+    common = shingles[1].filter(pc.is_in(shingles[1], shingles[0])).unique()
+
+    def holdings(sets: pa.Array, flat: pa.Array) -> np.ndarray:
+        matrix = np.zeros((len(sets), len(common) + 1))
+        holders = np.repeat(np.arange(len(sets)), sets.value_lengths())
+        matrix[holders, pc.index_in(flat, common).fill_null(-1)] = 1
+        return matrix[:, :-1]
+
+    mine, theirs = map(holdings, lists, shingles)
+    sizes, other_sizes = (block.field("size").to_numpy() for block in (first, second))
+    return bool(similarity.is_similar(mine @ theirs.T, sizes[:, None], other_sizes).any())
 
 
 def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
