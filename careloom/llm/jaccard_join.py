@@ -31,6 +31,7 @@ from careloom.llm.frames import (
     working_folder,
 )
 from careloom.llm.prefix_filter import PrefixFilter
+from careloom.llm.stars import as_stars
 from careloom.operators.bloom import KeyFilter
 from careloom.operators.components import connected_components
 from careloom.operators.joins import lookup
@@ -195,7 +196,7 @@ def _link(sets: DataFrame, similarity: PrefixFilter, scratch: Scratch) -> DataFr
         links = scratch.keep(_verified(pairs, blocks, similarity))
         entries = entries.where(F.col("node") != F.col("other.node")).drop("other", "rivals")
         if not links.isEmpty():
-            merges = connected_components(links)
+            merges = connected_components(links, shortcuts=as_stars)
             groups, entries = scratch.keep(_merged(groups, merges)), _merged(entries, merges)
         if finish:
             return groups
