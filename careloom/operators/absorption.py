@@ -76,7 +76,8 @@ def _cycle(
             projection, target = projections[s][: size + 1, :size], np.eye(size + 1)[0]
             projection[:, -1] = [*along, across]
             weights = np.linalg.lstsq(projection, target)[0]
-            if size == passes or np.linalg.norm(target - projection @ weights) <= CYCLE_GAIN:
+            left = min(np.linalg.norm(target - projection @ weights), across / np.sqrt(squared))
+            if size == passes or left <= CYCLE_GAIN:
                 step = _combination(f"basis{s}", lengths[s] * weights)
                 rows = rows.withColumn(f"total{s}", F.col(f"total{s}") + step)
                 del projections[s]
