@@ -67,10 +67,18 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, similarity: PrefixFilter = PrefixFilter(percent=80)
 ) -> DataFrame:
     """The first document of each of the `near_duplicate_groups`, once, with all its columns."""
-    firsts = _groups(docs, shingle_words, similarity).where("is_first").select("key").distinct()
+    affected = materialise(
+        _groups(docs, shingle_words, similarity)
+        .groupBy("key", "is_first")
+        .count()
+        .where("NOT is_first OR count > 1")
+    )
+    # Most documents stand alone, and the filter lets those pass without being shuffled.
+    rows, in_doubt = with_row(docs, document_key()), KeyFilter(affected, "key").might_hold("key")
     repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
-    rows = with_row(docs, document_key()).withColumn("copy", F.row_number().over(repeats))
-    return unpack_rows(rows.where("copy = 1").join(firsts, "key", "left_semi"))
+    once = rows.where(in_doubt).withColumn("copy", F.row_number().over(repeats)).where("copy = 1")
+    firsts = once.drop("copy").join(affected.where("NOT is_first"), "key", "left_anti")
+    return unpack_rows(rows.where(~in_doubt).unionByName(firsts))
 
 
 def _groups(docs: DataFrame, width: int, similarity: PrefixFilter) -> DataFrame:
