@@ -3,47 +3,30 @@
 1. Documents with equal shingle sets become one node, so copies cost nothing further.
 2. Nodes whose heads share too little with all other heads cannot link, and are set aside.
 3. The shingles of the rest are counted and ordered, and `PrefixFilter` gives their signatures.
-4. Nodes that share a signature are verified on their whole sets. Each is first compared with one
-   pivot per signature, which joins up a large family of near copies with linear work. After that
-   only groups that are still apart are compared, a block of members at a time.
+4. `link_sets` verifies the nodes that share a signature, and joins them up into groups.
 
 No step loses a link. Shingles stand as 64-bit hashes throughout.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import count, islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloom.llm.blocks import Words, as_structs, distinct, scramble
-from careloom.llm.frames import (
-    arrow_function,
-    document_key,
-    map_texts,
-    unpack_rows,
-    with_row,
-    working_folder,
-)
+from careloom.llm.frames import document_key, map_texts, unpack_rows, with_row, working_folder
 from careloom.llm.prefix_filter import PrefixFilter
-from careloom.llm.stars import as_stars
+from careloom.llm.set_linking import link_sets
 from careloom.operators.bloom import KeyFilter
-from careloom.operators.components import connected_components
 from careloom.operators.joins import lookup
 from careloom.storage import Scratch, materialise
 
-# Pivots are tried until this few comparisons per index entry are open, or twice fail to halve them.
-COMPARISONS_PER_ENTRY = 64
-FRUITLESS_PASSES = 2
-
-# The members of a group are compared with others in blocks of about this many shingles.
-BLOCK_SHINGLES = 16_384
-
 LONGS = pa.list_(pa.int64())
 
 
@@ -101,7 +84,7 @@ def _groups(docs: DataFrame, width: int, similarity: PrefixFilter) -> DataFrame:
         likely = texts.where(KeyFilter(suspects, "key").might_hold("key")).drop("doc_id")
         suspects = scratch.keep(likely.join(suspects, "key").dropDuplicates(["node"]))
         sets = scratch.keep(_shared_shingles(suspects, width, similarity))
-        groups = _link(sets, similarity, scratch)
+        groups = link_sets(sets, similarity, scratch)
         return materialise(_name_groups(members, nodes, groups))
 
 
@@ -167,159 +150,6 @@ def _shared_shingles(suspects: DataFrame, width: int, similarity: PrefixFilter)
     )
 
 
-def _index(sets: DataFrame, similarity: PrefixFilter) -> DataFrame:
-    """One entry per node and `signature`, with the overlap that it can `reach` from there."""
-
-    def signatures(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for batch in batches:
-            rows = (similarity.signatures(*(cell.as_py() for cell in row)) for row in zip(*batch))
-            while some := list(islice(rows, 256)):
-                yield pa.array(some, pa.map_(pa.int64(), pa.int64()))
-
-    entries = arrow_function(signatures, "map<long, long>")("size", "shingles", "holders")
-    return sets.select(
-        "node", F.col("node").alias("group"), "size", F.explode(entries).alias("signature", "reach")
-    )
-
-
-def _link(sets: DataFrame, similarity: PrefixFilter, scratch: Scratch) -> DataFrame:
-    """The `group` of each `node`, once no two groups have a link between them."""
-    groups = sets.select("node", F.col("node").alias("group"))
-    # The smaller set of a linked pair `leads`: it reaches far enough for a partner of its own size.
-    leads = similarity.is_similar(F.col("reach"), F.col("size"), F.col("size"))
-    entries = scratch.keep(_index(sets, similarity).withColumn("leads", leads))
-    affordable = COMPARISONS_PER_ENTRY * entries.count()
-    open_before, fruitless = float("inf"), 0
-    for seed in count():
-        entries = scratch.keep(_undecided(entries, seed))
-        [still_open] = entries.agg(F.sum("rivals")).first()
-        if not still_open:
-            return groups
-        fruitless += 2 * still_open > open_before
-        finish = seed > 0 and still_open <= affordable or fruitless == FRUITLESS_PASSES
-        if finish:
-            pairs, blocks = _across_groups(entries, sets, similarity, scratch)
-        else:
-            pairs, blocks = _with_pivots(entries, sets)
-        links = scratch.keep(_verified(pairs, blocks, similarity))
-        entries = entries.where(F.col("node") != F.col("other.node")).drop("other", "rivals")
-        if not links.isEmpty():
-            merges = connected_components(links, shortcuts=as_stars)
-            groups, entries = scratch.keep(_merged(groups, merges)), _merged(entries, merges)
-        if finish:
-            return groups
-        open_before = still_open
-
-
-def _undecided(entries: DataFrame, seed: int) -> DataFrame:
-    """The entries of signatures that span several groups.
-
-    Each gets its signature's pivot as `other`, and as `rivals` the mean number of leading entries
-    in other groups, which is what comparing them all would cost.
-    """
-    draw = F.when(F.col("leads"), F.xxhash64(F.lit(seed), "node"))
-    by_group = entries.groupBy("signature", "group").agg(
-        F.count("*").cast("double").alias("members"),
-        F.count_if("leads").alias("leaders"),
-        F.min(draw).alias("draw"),
-        F.min_by(F.struct("node", "group", "size", "reach"), draw).alias("other"),
-    )
-    inside = F.sum(F.col("members") * F.col("leaders")) / F.sum("members")
-    undecided = (
-        by_group.groupBy("signature")
-        .agg(F.min_by("other", "draw").alias("other"), (F.sum("leaders") - inside).alias("rivals"))
-        .where("rivals > 0")
-    )
-    return lookup(entries, undecided, "signature", "inner")
-
-
-def _with_pivots(entries: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs and blocks for `_verified`: each entry with its pivot, and every node on its own."""
-    pairs = entries.where(F.col("group") != F.col("other.group")).withColumns(
-        {"block": F.col("node"), "other": F.col("other").withField("block", F.col("other.node"))}
-    )
-    alone = F.array(F.struct("size", "shingles")).alias("sets")
-    return pairs, sets.select(F.col("node").alias("block"), alone)
-
-
-def _across_groups(
-    entries: DataFrame, sets: DataFrame, similarity: PrefixFilter, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """Pairs and blocks for `_verified`: all blocks of different groups that share a signature.
-
-    A block meets a whole group first, so no pair within a group is ever formed.
-    """
-    members = entries.select("node", "group", "size").distinct()
-    parts = members.groupBy("group").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("parts"))
-    block = F.struct("parts", "group", F.pmod(F.xxhash64("node"), "parts").alias("part"))
-    homes = scratch.keep(lookup(members, parts, "group", "inner").select("node", block.alias("block")))
-    best_case = [F.min("size").alias("size"), F.max("reach").alias("reach")]
-    index = scratch.keep(
-        entries.join(homes, "node")
-        .groupBy("signature", "group", "block")
-        .agg(*best_case, F.bool_or("leads").alias("leads"))
-    )
-    leaders = index.where("leads").withColumn("rival", F.col("group"))
-    rivals = leaders.groupBy("signature", "rival").agg(F.struct(*best_case).alias("other"))
-    other = F.struct("block", "group", "size", "reach").alias("other")
-    pairs = (
-        lookup(index, rivals, "signature", "inner")
-        .where((F.col("group") != F.col("rival")) & _within_reach(similarity))
-        .drop("other")
-        .join(leaders.select("signature", "rival", other), ["signature", "rival"])
-    )
-    contents = F.collect_list(F.struct("size", "shingles")).alias("sets")
-    return pairs, sets.join(homes, "node").groupBy("block").agg(contents)
-
-
-def _within_reach(similarity: PrefixFilter) -> Column:
-    reach = F.least("reach", "other.reach")
-    return similarity.is_similar(reach, F.col("size"), F.col("other.size"))
-
-
-def _verified(pairs: DataFrame, blocks: DataFrame, similarity: PrefixFilter) -> DataFrame:
-    """The groups (`a`, `b`) of those pairs of blocks that hold two similar sets."""
-
-    def are_linked(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        found = [_any_similar(a.values, b.values, similarity) for a, b in zip(firsts, seconds)]
-        return pa.array(found, pa.bool_())
-
-    # Blocks of small groups sort first, and only the first of a pair is shuffled along with it.
-    ends = [F.struct("block", "group"), F.struct("other.block", "other.group")]
-    pairs = (
-        pairs.where(_within_reach(similarity))
-        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        .distinct()
-    )
-    for end in "ab":
-        side = blocks.withColumnRenamed("sets", f"sets_{end}")
-        pairs = lookup(pairs.withColumn("block", F.col(end)["block"]), side, "block", "inner")
-    linked = pairs.where(arrow_function(are_linked, "boolean")("sets_a", "sets_b"))
-    return linked.select(F.col("a.group").alias("a"), F.col("b.group").alias("b"))
-
-
-def _any_similar(first: pa.StructArray, second: pa.StructArray, similarity: PrefixFilter) -> bool:
-    """All overlaps between two blocks are one product of which set holds which common shingle."""
-    lists = [block.field("shingles") for block in (first, second)]
-    shingles = [each.flatten() for each in lists]
-    common = shingles[1].filter(pc.is_in(shingles[1], shingles[0])).unique()
-
-    def holdings(sets: pa.Array, flat: pa.Array) -> np.ndarray:
-        matrix = np.zeros((len(sets), len(common) + 1))
-        holders = np.repeat(np.arange(len(sets)), sets.value_lengths())
-        matrix[holders, pc.index_in(flat, common).fill_null(-1)] = 1
-        return matrix[:, :-1]
-
-    mine, theirs = map(holdings, lists, shingles)
-    sizes, other_sizes = (block.field("size").to_numpy() for block in (first, second))
-    return bool(similarity.is_similar(mine @ theirs.T, sizes[:, None], other_sizes).any())
-
-
-def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
-    moved = rows.join(merges.withColumnRenamed("node", "group"), "group", "left")
-    return moved.withColumn("group", F.coalesce("component", "group")).drop("component")
-
-
 def _name_groups(members: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
     itself = F.struct("key", "doc_id")
     grouped = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))

@@ -28,8 +28,8 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def document_quality(spark: SparkSession, source_dir: str, threshold: float = 0.5) -> DataFrame:
     """Each document's chance of being good, from co-trained text and page classifiers."""
     docs = read_table(spark, source_dir, "documents")
-    model = co_train(docs, read_table(spark, source_dir, "labels"))
-    return model.score(docs, threshold).select("doc_id", "text_score", "page_score", "score", "kept")
+    scored = co_train(docs, read_table(spark, source_dir, "labels")).score(docs, threshold)
+    return scored.select("doc_id", "text_score", "page_score", "score", "kept")
 
 
 def document_tokens(
@@ -79,7 +79,8 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The article of each web page, with weights learned from the pages that mark theirs up."""
     pages = read_table(spark, source_dir, "pages")
     extracted = extract_main_text(pages, learn_token_weights(label_by_markup(pages)))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    length = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", length)
 
 
 def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -65,8 +65,9 @@ class LanguageModel:
     def _identify(self, texts: pa.Array) -> pa.Array:
         buckets, offsets = _ngrams(texts, len(self.likelihoods).bit_length() - 1)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_pylist()
+        undetermined = (UNDETERMINED, 0.0, [])
         results = [
-            self._infer(buckets[start:end]) if lettered and self.languages else (UNDETERMINED, 0, [])
+            self._infer(buckets[start:end]) if lettered and self.languages else undetermined
             for lettered, (start, end) in zip(has_letter, pairwise(offsets.tolist()))
         ]
         return pa.array(results, ARROW_RESULT)

@@ -182,7 +182,8 @@ def _sharing_an_anchor(lines: DataFrame) -> DataFrame:
 
 
 def _shared(postings: DataFrame) -> DataFrame:
-    return lookup(postings, postings.groupBy("hash").count().where("count > 1"), "hash", "left_semi")
+    common = postings.groupBy("hash").count().where("count > 1")
+    return lookup(postings, common, "hash", "left_semi")
 
 
 def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ its confident verdicts to the other as further labels. Both are calibrated on la
 was trained on. Those also weigh the two, so a view that knows nothing ends up with no say.
 """
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from careloom.llm.frames import (
 from careloom.llm.linear import Linear, fit_logistic, probability
 
 # Each of these is counted apart, and all other bytes together.
-CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation)
+CHARACTER_KINDS = (ascii_lowercase, ascii_uppercase, digits, *punctuation)
 KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(CHARACTER_KINDS, 1) if chr(value) in members), 0)
     for value in range(256)
@@ -52,7 +52,7 @@ class PageView:
     def features(self) -> Column:
         text = whole_text()
         lengths = F.transform(F.split(text, "\n"), lambda line: F.length(line))
-        layout = let(lengths, lambda each: F.array(F.size(each), F.array_min(each), F.array_max(each)))
+        layout = let(lengths, lambda of: F.array(F.size(of), F.array_min(of), F.array_max(of)))
         sizes = F.concat(layout, F.array(F.octet_length(text), *self.amounts).cast("array<double>"))
         drawn = [F.pmod(F.xxhash64(F.lit(name), name), self.buckets) for name in self.categories]
         buckets = F.sequence(F.lit(0), F.lit(self.buckets - 1))
@@ -114,7 +114,8 @@ def co_train(
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), *views)
     with working_folder(docs.sparkSession) as scratch:
         rows = scratch.keep(rows.join(known, "doc_id", "left").drop("doc_id"))
-        labelled = _fetch(bounded_sample(rows.where("label IS NOT NULL"), F.col("key"), max_labelled))
+        has_label = F.col("label").isNotNull()
+        labelled = _fetch(bounded_sample(rows.where(has_label), F.col("key"), max_labelled))
         if not len(labelled):
             silent = Linear(np.zeros(0), 0.0)
             return QualityModel(page, dict.fromkeys(PARTNER, silent), silent, {})
@@ -122,7 +123,7 @@ def co_train(
         lessons = dict.fromkeys(PARTNER, training)
         models = {view: _fit_view(view, training, calibration) for view in PARTNER}
         for turn in range(rounds):
-            verdicts = _confident(rows.where("label IS NULL"), models, confidence)
+            verdicts = _confident(rows.where(~has_label), models, confidence)
             draw = F.struct(F.lit(turn), "key", "pupil")
             handed = _fetch(bounded_sample(verdicts, draw, exchanged_per_round))
             for view, had in lessons.items():
@@ -200,7 +201,7 @@ def _fit_view(view: str, lessons: pa.Table, calibration: pa.Table) -> Linear:
 
 
 def _calibrate(logits: np.ndarray, calibration: pa.Table) -> Linear:
-    """Platt's scaling. Its targets stop short of 0 and 1, the further the fewer labels there are."""
+    """Platt's scaling. Its targets stop short of 0 and 1, the more so with few labels."""
     labels = calibration["label"].to_numpy()
     low, high = 1 / ((1 - labels).sum() + 2), 1 - 1 / (labels.sum() + 2)
     return fit_logistic(logits, low + labels * (high - low))

@@ -31,7 +31,8 @@ def as_stars(links: DataFrame, seed: int) -> DataFrame:
 
     supply_library(links.sparkSession)
     hashed = links.select("a", "b", *(node_hash(end, seed).alias(f"hash_{end}") for end in "ab"))
-    return hashed.coalesce(1 + links.count() // LINKS_PER_TASK).mapInArrow(contract, "a long, b long")
+    tasks = 1 + links.count() // LINKS_PER_TASK
+    return hashed.coalesce(tasks).mapInArrow(contract, "a long, b long")
 
 
 def _stars(links: pa.RecordBatch) -> pa.RecordBatch:

@@ -34,7 +34,7 @@ REMEMBERED_RUN_LENGTH = 64
 REMEMBERED_PAIRS = 200_000
 
 # Texts that a model encodes differently if it normalises, lacks byte fallback or is no BPE model.
-PROBES = ("  Two  spaces,\ta tab\nand a line. ", "ﬁ ① Ｗ é \U0001fae8", "<s> interrelatedness")
+PROBES = ("  Two  spaces,\ta tab\nand a line. ", "ﬁ ① Ｗ e\u0301 \U0001fae8", "<s> interrelatedness")
 
 
 class PrefixCounter:
@@ -62,7 +62,8 @@ class PrefixCounter:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         ordinary = (i for i in range(model.vocab_size()) if not any(test(i) for test in special))
-        counter = cls({model.id_to_piece(i).replace(SPACE, " "): model.get_score(i) for i in ordinary})
+        scores = {model.id_to_piece(i).replace(SPACE, " "): model.get_score(i) for i in ordinary}
+        counter = cls(scores)
         for text, counts in zip(PROBES, counter.count(pa.array(PROBES)).to_pylist()):
             if counts != [len(model.encode(text[:end])) for end in range(len(text) + 1)]:
                 raise ValueError(f"{path} must be BPE with byte fallback and no normalisation.")
@@ -99,8 +100,11 @@ class PrefixCounter:
                     last_tokens[last_place + 1] = piece
         counts = [0]
         for character, token in zip(run, last_tokens[1:]):
-            # A character outside the vocabulary takes one token for each of its bytes.
-            counts.append(counts[-len(token)] + 1 if token else counts[-1] + len(character.encode()))
+            if token:
+                counts.append(counts[-len(token)] + 1)
+            else:
+                # A character outside the vocabulary takes one token for each of its bytes.
+                counts.append(counts[-1] + len(character.encode()))
         steps = array("i", map(sub, counts[1:], counts)).tobytes()
         if len(self._known_runs) >= REMEMBERED_RUNS:
             self._known_runs.clear()

@@ -71,7 +71,7 @@ def train_toxicity(
     by hash. Null labels and ids are ignored, and an id with several labels is toxic if any says so.
     """
     if len(voters.names) + LEARNED_LEXICONS > MAX_VOTERS:
-        raise ValueError(f"Merge some voters: at most {MAX_VOTERS - LEARNED_LEXICONS} can be given.")
+        raise ValueError(f"Merge some voters: the limit is {MAX_VOTERS - LEARNED_LEXICONS}.")
     known = labels.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label")).dropna()
     doc_id = F.col("doc_id")
     with working_folder(docs.sparkSession) as scratch:

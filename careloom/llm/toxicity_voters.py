@@ -80,8 +80,8 @@ class Voters:
         matches = np.zeros((len(texts), len(self.patterns)), bool)
         for column, pattern in enumerate(self.patterns.values()):
             matches[:, column] = pc.match_substring_regex(texts, pattern, ignore_case=True)
-        listed = terms >= 0
-        return Evidence(owners(words.offsets)[listed], terms[listed], np.diff(words.offsets), matches)
+        listed, n_words = terms >= 0, np.diff(words.offsets)
+        return Evidence(owners(words.offsets)[listed], terms[listed], n_words, matches)
 
     def votes(self, texts: pa.Array) -> np.ndarray:
         """For each text, whether each voter of `names` fires."""

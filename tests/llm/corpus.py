@@ -32,7 +32,8 @@ def words(dice: random.Random, count: int, lang: str = "en") -> list[str]:
 def prose(dice: random.Random, count: int = 80, lang: str = "en") -> str:
     """Sentences of twenty words, one to a line."""
     chosen = words(dice, count, lang)
-    return "\n".join(" ".join(chosen[at : at + 20]).capitalize() + "." for at in range(0, count, 20))
+    sentences = (" ".join(chosen[at : at + 20]) for at in range(0, count, 20))
+    return "\n".join(f"{sentence.capitalize()}." for sentence in sentences)
 
 
 def junk(dice: random.Random, count: int = 80) -> str:
@@ -58,7 +59,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (None, None),
         (-5, other),
         (-5, other),
-        (-5, "12 ?! ÉCOLE école 😀\0"),
+        (-5, "12 ?! ÉCOLE\u00a0école 😀\0"),
         (-6, shared),
         (-7, prose(dice, 90_000)),
     ]

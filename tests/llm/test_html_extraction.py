@@ -73,7 +73,7 @@ def test_articles_come_back_from_layouts_that_were_not_learned_from(spark, dice,
         ('<p class="promo">Buy<p>a<form><input>Mail</form><p hidden>no<p>b', "a\nb"),
         ("<header><h1>Title</h1></header><ul><li>a<li>b</ul><footer>Tags</footer>", "Title\na\nb"),
         ("<p>a</span></div><script>'</article>'</SCRIPT><table><tr><td>b<td>c</table>", "a\nb\nc"),
-        (f"<p>&#{'9' * 5000};</p>", "�"),
+        (f"<p>&#{'9' * 5000};</p>", "\ufffd"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
     ids=range(8),
@@ -89,7 +89,10 @@ def test_a_page_of_furniture_alone_has_no_text(weights):
 
 def test_labelled_pages_decide_what_a_tag_costs(spark):
     page = "<p>one two three four five</p><hr><p>six seven</p>"
-    lessons = {page.index("<hr>"): "one two three four five", len(page): "one two three four five\nsix seven"}
+    lessons = {
+        page.index("<hr>"): "one two three four five",
+        len(page): "one two three four five\nsix seven",
+    }
     for end, text in lessons.items():
         labelled = [(page, 0, end)] * 50 + [(page, None, None)]
         columns = "html string, content_start long, content_end long"

@@ -6,7 +6,7 @@ from itertools import combinations, product
 
 import pytest
 
-from careloom.llm import jaccard_join
+from careloom.llm import set_linking
 from careloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from careloom.llm.prefix_filter import PrefixFilter
 from careloom.llm.stars import as_stars
@@ -49,7 +49,8 @@ def test_similar_sets_always_share_a_head_and_a_signature(dice, percent, bounds)
     similarity = PrefixFilter(percent, bounds)
     for size in (1, 2, 5, 9, 20, 41, 130):
         pool = [dice.getrandbits(64) - 2**63 for _ in range(size + size // 4)]
-        sets = [set(dice.sample(pool, dice.randint(size * 3 // 4 + 1, len(pool)))) for _ in range(12)]
+        sizes = [dice.randint(size * 3 // 4 + 1, len(pool)) for _ in range(12)]
+        sets = [set(dice.sample(pool, each)) for each in sizes]
         counts = Counter(token for tokens in sets for token in tokens)
 
         def signatures(tokens: set) -> dict:
@@ -86,13 +87,13 @@ def test_groups_are_those_of_all_pairs(spark, dice):
 def test_a_large_family_takes_linear_work(spark, dice, monkeypatch):
     original = words(dice, 150)
     rows = [(number, " ".join(edited(dice, original, 1))) for number in range(1500)]
-    verified, candidates = jaccard_join._verified, []
+    verified, candidates = set_linking._verified, []
 
     def counted(pairs, *rest):
         candidates.append(pairs.select("block", "other.block").distinct().count())
         return verified(pairs, *rest)
 
-    monkeypatch.setattr(jaccard_join, "_verified", counted)
+    monkeypatch.setattr(set_linking, "_verified", counted)
     groups = near_duplicate_groups(texts_frame(spark, rows))
     assert_rows(groups.groupBy("component_id").count(), [(0, 1500)])
     assert sum(candidates) < 15 * len(rows)
@@ -101,9 +102,11 @@ def test_a_large_family_takes_linear_work(spark, dice, monkeypatch):
 def test_components_are_whole_when_their_links_lie_in_many_tasks(spark, dice, monkeypatch):
     monkeypatch.setattr("careloom.llm.stars.LINKS_PER_TASK", 100)
     links = [(node, node + 1) for node in dice.sample(range(400), 400) if node % 150]
-    found = connected_components(small_frame(spark, "a long, b long", links).repartition(4), as_stars)
+    scattered = small_frame(spark, "a long, b long", links).repartition(4)
+    found = connected_components(scattered, as_stars)
     members = tuples(found.groupBy("component").agg({"node": "collect_list"}))
-    assert sorted(sorted(nodes) for _, nodes in members) == sorted(map(sorted, groups_linked_by(links)))
+    expected = sorted(map(sorted, groups_linked_by(links)))
+    assert sorted(sorted(nodes) for _, nodes in members) == expected
 
 
 def test_exactly_eighty_percent_links_and_one_row_of_each_group_stays(spark):

@@ -91,7 +91,8 @@ def test_held_out_languages(spark, medium_dir):
 def test_held_out_toxicity(spark, large_dir):
     scored = jobs.document_toxicity(spark, large_dir).where("held_out")
     rows = records(scored.join(read_table(spark, large_dir, "labels"), "doc_id"))
-    assert area_under_roc([row["toxic"] == 1 for row in rows], [row["score"] for row in rows]) > 0.94
+    outcomes, scores = [row["toxic"] == 1 for row in rows], [row["score"] for row in rows]
+    assert area_under_roc(outcomes, scores) > 0.94
     assert fmean(row["predicted"] for row in rows if row["toxic"]) > 0.85
     assert fmean(row["predicted"] for row in rows if not row["toxic"]) < 0.005
 
@@ -99,8 +100,8 @@ def test_held_out_toxicity(spark, large_dir):
 def test_held_out_labels_change_no_toxicity_score(spark, medium_dir, tmp_path):
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = read_table(spark, medium_dir, "labels")
-    flipped = labels.withColumn("toxic", F.when(is_held_out, 1 - labels.toxic).otherwise(labels.toxic))
-    flipped.write.parquet(f"{tmp_path}/labels.parquet")
+    flipped = F.when(is_held_out, 1 - labels.toxic).otherwise(labels.toxic)
+    labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     docs = read_table(spark, medium_dir, "documents")
     docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     before = tuples(jobs.document_toxicity(spark, medium_dir))

@@ -1,4 +1,4 @@
-"""Languages and their proportions, on made-up languages that the model hasn't seen these texts of."""
+"""Languages and their proportions, on unseen texts in made-up languages."""
 
 import random
 
@@ -15,7 +15,8 @@ EXAMPLES = "text string, lang string"
 def model(spark):
     dice = random.Random(3)
     rows = [(prose(dice, 200, lang), lang) for lang in SYLLABLES for _ in range(10)]
-    return learn_languages(small_frame(spark, EXAMPLES, [*rows, ("unlabelled", None), (None, "en")]))
+    rows += [("unlabelled", None), (None, "en")]
+    return learn_languages(small_frame(spark, EXAMPLES, rows))
 
 
 def test_short_unseen_texts_get_their_language(spark, model, dice):

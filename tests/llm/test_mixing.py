@@ -20,16 +20,19 @@ def reshared_targets(sizes: Counter) -> dict:
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in full}
         per_weight = (sizes.total() - sum(full.values())) / sum(rest.values())
-        over = {s: 3.0 * sizes[s] for s, weight in rest.items() if weight * per_weight > 3 * sizes[s]}
+        over = {s: 3.0 * sizes[s] for s in rest if rest[s] * per_weight > 3 * sizes[s]}
         if not over:
             return full | {source: weight * per_weight for source, weight in rest.items()}
         full |= over
 
 
 def test_each_source_is_cut_at_its_exact_budget(spark, dice):
-    counts = {"hot": 3000, "Z": 300, "a": 3, "é": 900, "￿": 40, "😀": 200, None: 500, "": 1}
+    counts = {"hot": 3000, "Z": 300, "a": 3, "é": 900, "\uffff": 40, "😀": 200, None: 500, "": 1}
     sources = [source for source, count in counts.items() for _ in range(count)]
-    rows = [(n, source, dice.randint(0, 50) if source != "" else None) for n, source in enumerate(sources)]
+    rows = [
+        (number, source, dice.randint(0, 50) if source != "" else None)
+        for number, source in enumerate(sources)
+    ]
     docs = small_frame(spark, SIZES, rows)
     key = F.xxhash64(F.lit(0), "doc_id", F.coalesce("size", F.lit(0))).alias("key")
     mixed = sorted(records(mix_in_rotation(docs).select("*", key)), key=lambda row: row["key"])

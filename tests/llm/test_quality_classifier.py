@@ -32,8 +32,11 @@ def test_both_views_teach_each_other_and_reruns_agree(spark, dice):
     good = [(n, prose(dice), "en", "library", 500) for n in range(0, 1200, 2)]
     bad = [(n, junk(dice), None, "spam", None) for n in range(1, 1200, 2)]
     docs = small_frame(spark, DOCUMENTS, good + bad)
-    labels = small_frame(spark, LABELS, [*((n, 1 - n % 2) for n in range(200)), (None, 0), (300, None)])
-    first, second = (co_train(d, labels, rounds=2, confidence=0.9) for d in (docs, docs.repartition(3)))
+    known = [(n, 1 - n % 2) for n in range(200)]
+    labels = small_frame(spark, LABELS, [*known, (None, 0), (300, None)])
+    first, second = (
+        co_train(rows, labels, rounds=2, confidence=0.9) for rows in (docs, docs.repartition(3))
+    )
     assert min(first.received.values()) > 800
     scored = first.score(docs)
     assert all(row["kept"] == (row["doc_id"] % 2 == 0) for row in records(scored))
@@ -42,6 +45,7 @@ def test_both_views_teach_each_other_and_reruns_agree(spark, dice):
 
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 1), (1, 0), (1, 1)]])
 def test_without_bad_examples_only_wordless_texts_go(spark, dice, labels):
-    docs = small_frame(spark, DOCUMENTS, documents(enumerate([prose(dice), prose(dice), None, " "])))
+    texts = [prose(dice), prose(dice), None, " "]
+    docs = small_frame(spark, DOCUMENTS, documents(enumerate(texts)))
     scored = co_train(docs, small_frame(spark, LABELS, labels), rounds=1).score(docs)
     assert_rows(scored.select("doc_id", "kept"), [(0, True), (1, True), (2, False), (3, False)])

@@ -19,7 +19,7 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
 
 
 def test_counts_are_those_of_plain_python(spark, dice):
-    pieces = ["a", "b", "A", "#", "😀", " ", " ", "\n", "\r", "\x0b", " "]
+    pieces = ["a", "b", "A", "#", "😀", " ", " ", "\n", "\r", "\x0b", "\u00a0"]
     texts = ["".join(dice.choices(pieces, k=dice.randint(1, 200))) for _ in range(200)]
     texts += ["a a a", "a a a a", "a b c a b c", "ab c d a bc d", *(junk(dice) for _ in range(9))]
     rows = [*enumerate(texts), *odd_rows()]

@@ -21,7 +21,8 @@ from careloom.llm.token_counts import (
 from tests.llm.corpus import odd_rows, texts_frame
 from tests.support import assert_rows
 
-FRAGMENTS = [*" \n\r\t▁.=-aeost1é梦😀\0", "   ", "the", "ing", "<s>", "</s>", "<0x0A>", ");", "\U0001fae8"]
+FRAGMENTS = [*" \n\r\t▁.=-aeost1é梦😀\0\U0001fae8"]
+FRAGMENTS += ["   ", "the", "ing", "<s>", "</s>", "<0x0A>", ");"]
 
 
 @pytest.fixture(scope="module")

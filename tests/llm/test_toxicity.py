@@ -49,7 +49,9 @@ def test_voters_see_whole_words_in_any_case_and_patterns():
 
 
 def test_without_labels_words_are_learned_from_their_company(spark, dice):
-    abusive = [text_with(dice, dice.sample(LISTED, 4) + dice.sample(UNLISTED, 2)) for _ in range(150)]
+    abusive = [
+        text_with(dice, dice.sample(LISTED, 4) + dice.sample(UNLISTED, 2)) for _ in range(150)
+    ]
     docs = texts_frame(spark, enumerate(abusive + [text_with(dice, []) for _ in range(850)]))
     model = train_toxicity(docs, small_frame(spark, LABELS, []))
     unseen = [text_with(dice, abuse) for abuse in (LISTED[:3], UNLISTED, [])] + ["", None]
