@@ -50,7 +50,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """As many words as came in, with the sources weighed 1, 2, 3, 1, ... in the order of their names.
+    """As many words as came in, with the sources weighed 1, 2, 3, 1, ... in order of their names.
 
     A document gets one row for each `epoch` that takes it, at most three, and that column replaces
     any namesake. The last document of a source may be cut short; `n_chars` follows its text.
