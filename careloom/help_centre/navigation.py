@@ -102,7 +102,8 @@ def top_paths_to_contact(spark: SparkSession, source_dir: str, top: int = 50) ->
         .drop("digest")
     )
     share = F.col("sessions") / paths.select(F.sum("sessions")).scalar()
-    return _spelt_out(paths, steps, top).select("position", "path", "sessions", share.alias("share"))
+    listed = _spelt_out(paths, steps, top)
+    return listed.select("position", "path", "sessions", share.alias("share"))
 
 
 def page_escalation_probability(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def csat_attribute_drivers(spark: SparkSession, source_dir: str, penalty: float
         .groupBy("response_id", F.col("positive").cast("double").alias("label"), "weight")
         .agg(F.sort_array(F.collect_list("number")).alias("axes"))
     )
-    coefficients = _coefficients(in_content_order(examples, "response_id"), attributes.count(), penalty)
+    examples = in_content_order(examples, "response_id")
+    coefficients = _coefficients(examples, attributes.count(), penalty)
     effects = pa.table({"number": np.arange(len(coefficients)), "odds_ratio": np.exp(coefficients)})
     return attributes.join(spark.createDataFrame(effects), "number").drop("number")
 

@@ -35,7 +35,8 @@ def contact_reason_suggestion(
     `confidence` is the chance that all three levels are right. With nothing to learn from there are
     no suggestions. Without `train`, the model already stored in `output_dir` makes them.
     """
-    examples = materialise(describe_contacts(*read_sources(spark, source_dir, (CONTACTS, SESSIONS))))
+    contacts, sessions = read_sources(spark, source_dir, (CONTACTS, SESSIONS))
+    examples = materialise(describe_contacts(contacts, sessions))
     model_dir = f"{output_folder(spark, output_dir)}/{MODEL_NAME}"
     is_lesson = F.col("labelled") & (F.col("created_date") < cutoff)
     if train:
@@ -55,7 +56,9 @@ def describe_contacts(contacts: DataFrame, sessions: DataFrame) -> DataFrame:
         *reasons,
         *as_categories(_traits()),
     )
-    visits = sessions.select(F.col("first_contact_id").alias("contact_id"), "created_at", "last_leaf_ccr")
+    visits = sessions.select(
+        F.col("first_contact_id").alias("contact_id"), "created_at", "last_leaf_ccr"
+    )
     last_visits = latest_per_key(visits, "contact_id", "created_at", ["last_leaf_ccr"])
     return described.join(last_visits, "contact_id", "left").withColumn(
         "chosen", or_no_label("last_leaf_ccr")

@@ -83,7 +83,7 @@ def _comments(responses: DataFrame, legs: DataFrame) -> DataFrame:
 
 
 def _clauses(comments: DataFrame) -> DataFrame:
-    """The clauses that have a content word. A comment with none keeps one row, with null `terms`."""
+    """The clauses with a content word. A comment that has none keeps a row of null `terms`."""
     common = [w for w in StopWordsRemover.loadDefaultStopWords("spanish") if w not in NEGATIONS]
 
     def described(clause: Column) -> Column:

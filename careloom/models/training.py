@@ -36,7 +36,8 @@ def sparse_vector(size: int, axes: Column, values: Column) -> Column:
     """A vector with `values` on the ascending `axes`. Only the JSON reader makes one natively."""
     fields = {"type": F.lit(0), "size": F.lit(size), "indices": axes, "values": values}
     vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
-    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector)), schema)["vector"]
 
 
 def k_means(clusters: int, output: str, **options) -> KMeans:

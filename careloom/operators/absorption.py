@@ -91,7 +91,8 @@ def _cycle(
 
 def _with_images(rows: DataFrame, moves: DataFrame, vectors: dict[int, Column]) -> DataFrame:
     """Add, for each system's vector `v`, its image `v - P v`."""
-    targets = rows.select(F.col("state").alias("to"), *(v.alias(f"v{s}") for s, v in vectors.items()))
+    values = [vector.alias(f"v{s}") for s, vector in vectors.items()]
+    targets = rows.select(F.col("state").alias("to"), *values)
     means = [F.sum(F.col("probability") * F.col(f"v{s}")).alias(f"onward{s}") for s in vectors]
     onward = lookup(moves, targets, "to", "inner").groupBy("state").agg(*means)
     images = {f"image{s}": v - F.coalesce(f"onward{s}", F.lit(0.0)) for s, v in vectors.items()}
@@ -118,5 +119,6 @@ def _inner_products(rows: DataFrame, systems: list[int]) -> dict[int, list[float
 
 
 def _combination(basis: str, weights: Sequence[float]) -> Column:
-    terms = F.zip_with(basis, F.lit(list(map(float, weights))), lambda value, weight: value * weight)
+    factors = F.lit([float(weight) for weight in weights])
+    terms = F.zip_with(basis, factors, lambda value, factor: value * factor)
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

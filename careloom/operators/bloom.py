@@ -25,7 +25,9 @@ class KeyFilter:
         place, bits = _place_and_bits(key, MAX_WORDS)
         filled = rows.groupBy(place).agg(F.bit_or(bits)).toArrow()
         places, values = (column.to_numpy() for column in filled.columns)
-        words = np.zeros(min(MAX_WORDS, 1 << (len(places) // 4).bit_length()), np.int64)
+        # Folded down to where at most about a fifth of its bits are set.
+        needed = int(np.bitwise_count(values.view(np.uint64)).sum()) // 12
+        words = np.zeros(min(MAX_WORDS, 1 << needed.bit_length()), np.int64)
         np.bitwise_or.at(words, places % len(words), values)
         self._size = len(words)
         self._words = rows.sparkSession.createDataFrame(pa.table({"words": [words]}))

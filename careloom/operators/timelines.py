@@ -71,7 +71,7 @@ def with_next(rows: DataFrame, key: str, time: str, tie_break: str) -> DataFrame
 def with_sums_before(
     rows: DataFrame, key: str, time: str, tie_break: str, **amounts: Column
 ) -> DataFrame:
-    """Add, under each amount's name, its sum over the key's earlier rows. Rows as in `with_next`."""
+    """Add, under each amount's name, its sum over the key's earlier rows, which are distinct."""
     slotted = in_slots(rows.withColumns(amounts), key, time, tie_break)
     across_slots = Window.partitionBy(key).orderBy("slot")
     carried = [F.sum(F.sum(name)).over(across_slots) - F.sum(name) for name in amounts]

@@ -129,7 +129,9 @@ def refresh_all_reports(
     """
     sources = report_sources(spark, source_dir)
     folder = output_folder(spark, output_dir)
-    tables = refresh_tables(spark, sources, folder, first_day, last_day, since, database, source_dir)
+    tables = refresh_tables(
+        spark, sources, folder, first_day, last_day, since, database, origin=source_dir
+    )
     return stack(map(rows_per_day, tables))
 
 
@@ -149,7 +151,7 @@ def refresh_tables(
     database: str | None = None,
     origin: str = "",
 ) -> list[Table]:
-    """`refresh_all_reports` from any frames. A stopped run is taken up only for the same `origin`."""
+    """`refresh_all_reports` from any frames. A stopped run resumes only for the same `origin`."""
     windows = {
         report: DateWindow(first_day or report.window.first_day, last_day or report.window.last_day)
         for report in REPORTS

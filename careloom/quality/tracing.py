@@ -60,7 +60,7 @@ def report_reconciliation(
 def _fates(
     rows: DataFrame, dated_by: str, window: DateWindow, escapes: Mapping[str, Column]
 ) -> DataFrame:
-    """Rows per month and fate. A row meets a fate unless that fate's condition in `escapes` holds."""
+    """Rows per month and fate. A row meets a fate unless its condition in `escapes` holds."""
     escapes = {"outside_window": window.holds(dated_by), **escapes, "kept": F.lit(False)}
     met = [F.when(~escapes[name].eqNullSafe(True), name) for name in FATES if name in escapes]
     counts = [F.count_if(F.coalesce(*met) == name).alias(name) for name in FATES]
@@ -71,6 +71,7 @@ def _fates(
 
 def _reported(report: DataFrame) -> DataFrame:
     """Per month, the orders of a fail-rate table, or the rows of any other."""
-    of_orders = "total_orders" in report.columns
-    day, figure = ("order_date", F.sum("total_orders")) if of_orders else ("created_date", F.count("*"))
+    day, figure = "created_date", F.count("*")
+    if "total_orders" in report.columns:
+        day, figure = "order_date", F.sum("total_orders")
     return report.groupBy(month(day).alias("month")).agg(figure.alias("reported"))

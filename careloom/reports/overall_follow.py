@@ -115,7 +115,8 @@ def overall_follow(
             ),
         )
         answers = response_block(session_rows, traits, responses, reasons, window)
-        return stored(LAYOUT, _stacked(session_rows, contact_rows, orders, partners, answers, window))
+        rows = _stacked(session_rows, contact_rows, orders, partners, answers, window)
+        return stored(LAYOUT, rows)
 
 
 def survey_daily_scores(

@@ -56,10 +56,11 @@ def first_arrivals(table: Table, rows: DataFrame, marks: Marks) -> DataFrame:
 def before_last_append(table: Table, dates: Iterable[date]) -> DataFrame:
     """The rows of some of the table's dates, without those that the latest write brought."""
     status = table.status()
-    held = {value: status.parts[value] for value in map(str, dates)}
-    return table.scan(
-        status, {value: [v for v in versions if v != status.newest] for value, versions in held.items()}
-    )
+    earlier = {
+        value: [version for version in status.parts[value] if version != status.newest]
+        for value in map(str, dates)
+    }
+    return table.scan(status, earlier)
 
 
 def _compact(table: Table, status: Status) -> None:

@@ -31,7 +31,8 @@ def register(table: Table, database: str) -> None:
     ]
     spark.sql(
         f"""{"ALTER" if has_view else "CREATE"} VIEW {view} AS
-        SELECT {", ".join(schema.names)} FROM {versions} WHERE {" OR ".join(published) or "false"}"""
+        SELECT {", ".join(schema.names)} FROM {versions}
+        WHERE {" OR ".join(published) or "false"}"""
     )
 
 

@@ -83,7 +83,9 @@ class Source:
         return reader.schema(self.columns).parquet(path).selectExpr(*self.schema.names)
 
 
-def read_sources(spark: SparkSession, source_dir: str, sources: Sequence[Source]) -> list[DataFrame]:
+def read_sources(
+    spark: SparkSession, source_dir: str, sources: Sequence[Source]
+) -> list[DataFrame]:
     """`Source.read` for several tables, with one error for the problems of all."""
     check_sources(spark, source_dir, sources)
     return [source._load(spark.read, source.path(source_dir)) for source in sources]

@@ -122,7 +122,9 @@ def test_a_cancellation_goes_to_the_newest_contact_open_in_its_second(run):
     spans = {"a": (0, 10.1), "b": (10.9, 20), "open": (0, None), "late": (11, 20)}
     tables = {
         S.CONTACTS: [contact(name, *span, order_id="7") for name, span in spans.items()],
-        S.REJECTIONS: [rejection(n, 10.5, accionador_level2="CUSTOMER SERVICE") for n in ("7", "07")],
+        S.REJECTIONS: [
+            rejection(text, 10.5, accionador_level2="CUSTOMER SERVICE") for text in ("7", "07")
+        ],
     }
     assert_rows(
         run("agent_cancellations", tables),
@@ -157,7 +159,8 @@ def test_waits_for_the_first_contact_include_their_bounds(run):
         S.ORDERS: [order(number) for number in (1, 2, 3, 4)],
         S.CONTACTS: [contact(f"{n}@{start}", start, order_id=n) for n, start in starts],
     }
-    assert_rows(run("time_to_first_contact", tables), [(JULY, "FOOD", 4, 2, 0.25, 0.25, 0.5, 2250.5)])
+    waits = run("time_to_first_contact", tables)
+    assert_rows(waits, [(JULY, "FOOD", 4, 2, 0.25, 0.25, 0.5, 2250.5)])
 
 
 def test_the_staffing_plan_uses_all_contacts_by_default(run):

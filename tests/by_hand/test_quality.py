@@ -65,7 +65,11 @@ def test_unmapped_codes_get_their_likeliest_cause(run):
     codes = ["late", " LATE", "pay", "what", None]
     tables = {
         S.SESSIONS: [session(str(code), last_leaf_ccr=code) for code in codes] * 2,
-        S.REASONS: [reason("late"), reason(" LATE", category="Rider"), reason("pay", category=None)],
+        S.REASONS: [
+            reason("late"),
+            reason(" LATE", category="Rider"),
+            reason("pay", category=None),
+        ],
     }
     causes = {" LATE": "spelling", "pay": "other_category", "what": "unknown"}
     expected = [("hc_sessions", code, 2, MONDAY, MONDAY, cause) for code, cause in causes.items()]

@@ -54,7 +54,8 @@ def test_only_self_service_answers_count_for_a_layout(run):
 
 
 def test_attributes_rank_by_negative_responses(run):
-    ticks = [("a", 3, " Slow,,slow , cold"), ("b", 4, "slow,kind"), ("c", 5, "kind"), ("d", 1, None)]
+    ticks = [("a", 3, " Slow,,slow , cold"), ("b", 4, "slow,kind")]
+    ticks += [("c", 5, "kind"), ("d", 1, None)]
     responses = [response(name, score, qneutral=ticked) for name, score, ticked in ticks]
     assert_rows(
         run("csat_attribute_ranking", {S.RESPONSES: responses}).drop("month", "survey_type"),
@@ -63,13 +64,14 @@ def test_attributes_rank_by_negative_responses(run):
 
 
 def test_a_basket_gathers_the_rows_of_one_response_and_tone(run):
-    ticks = [("1", 1, "a"), ("1", 3, "B"), ("1", 5, "c"), ("2", 2, "b,a"), ("3", 2, "c"), ("4", 2, "")]
+    ticks = [("1", 1, "a"), ("1", 3, "B"), ("1", 5, "c")]
+    ticks += [("2", 2, "b,a"), ("3", 2, "c"), ("4", 2, "")]
     responses = [response(name, score, qneutral=ticked) for name, score, ticked in ticks]
     pairs = run("csat_attribute_pairs", {S.RESPONSES: responses})
     assert_rows(pairs, [("negative", "a", "b", 2, 2, 2, 1.5)])
 
 
 def test_a_term_needs_five_responses_however_it_is_written(run):
-    comments = ["fría", "FRÍA!", "fría fría", "ya fría", "muy-fría", "fria", "ok"]
+    comments = ["fría", "FRÍA!", "fri\u0301a fría", "ya fría", "muy-fría", "fria", "ok"]
     responses = [response(str(n), 1 if n < 2 else 5, qcomment=c) for n, c in enumerate(comments)]
     assert_rows(run("csat_comment_terms", {S.RESPONSES: responses}), [("fría", 5, 2, 0.4, 1.2)])

@@ -56,7 +56,9 @@ def fact(session_id: str, template: str | None = None, trigger: int | None = 1)
     return {"session_id": session_id, "created_date": MONDAY, **shown}
 
 
-def step(session_id: str, seconds: float, page: str | None, *contacts: str | None, **changes) -> dict:
+def step(
+    session_id: str, seconds: float, page: str | None, *contacts: str | None, **changes
+) -> dict:
     opened = [{"contact_id": name} for name in contacts]
     return session(session_id, seconds, page_id=page, contacts_created=opened, **changes)
 

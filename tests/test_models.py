@@ -215,7 +215,7 @@ def test_suggestions_from_one_known_reason_and_from_none(spark, tmp_path):
 def test_one_word_makes_a_theme_and_no_comment_vanishes(spark, tmp_path):
     # Comments made up for the test.
     texts = ["Estafa"] * 100 + ["comida fría", "Hola, gracias", "👍"]
-    responses = [response(None, 1, qcomment=text, session_id=str(n)) for n, text in enumerate(texts)]
+    responses = [response(None, 1, qcomment=t, session_id=str(n)) for n, t in enumerate(texts)]
     rows = comment_topics(spark, write_tables(tmp_path, {RESPONSES: responses * 2}))
     expected = [("estafa", 100), ("comida, fría", 1), ("no theme", 2)]
     assert_rows(rows.select("terms", "comments"), expected)

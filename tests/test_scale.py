@@ -151,7 +151,7 @@ def test_intervals_of_a_hot_key_are_not_compared_with_all_its_points(events):
 
 
 def test_the_pairs_of_a_huge_basket_are_made_by_many_tasks(spark):
-    members = spark.range(1500).select(F.lit("robot").alias("owner"), F.md5(F.hex("id")).alias("item"))
+    members = spark.range(1500).selectExpr("'robot' AS owner", "md5(hex(id)) AS item")
     pairs = item_pairs(distinct_baskets(members, "owner", "item", []), ["owner"], "item")
     assert pairs.where("a < b").distinct().count() == pairs.count() == 1500 * 1499 // 2
     assert_spread_out(pairs)

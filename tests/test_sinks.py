@@ -177,8 +177,8 @@ def test_the_catalog_name_of_another_table_is_not_taken(spark, tmp_path, rows):
 
 def test_an_extract_loses_nothing_and_is_plain_csv(spark, tmp_path):
     # Deliberately troublesome texts, made up for the test.
-    texts = ["", " ", "NULL", "\\N", '"', '""', ' a, "b" \\" ', "a\r\nb\n", "\r", "#x", "é😀\\", "x" * 99_999]
-    texts += ["﻿a", "a\0b", "\n", "\t"]
+    texts = ["", " ", "NULL", "\\N", '"', '""', ' a, "b" \\" ', "a\r\nb\n", "\r", "#x"]
+    texts += ["é😀\\", "x" * 99_999, "\ufeffa", "a\0b", "\n", "\t"]
     moment = datetime(2024, 9, 8, 0, 30, 0, 123456)
     values = [(text, MON, moment, 0.1 + 0.2, [text, "", None]) for text in texts]
     values += [(None, date(2024, 8, 31), None, None, None), (None, MON, None, 1e-300, [])] * 2

@@ -49,7 +49,8 @@ def test_every_bad_column_is_named_and_nothing_is_written(spark, tmp_path, job):
 
 
 @pytest.mark.parametrize(
-    "name", [name for name, job in JOBS.items() if "output_dir" in inspect.signature(job).parameters]
+    "name",
+    [name for name, job in JOBS.items() if "output_dir" in inspect.signature(job).parameters],
 )
 def test_a_job_that_misses_a_column_writes_nothing(spark, tmp_path, name):
     folder = write_tables(tmp_path / "in", {})
