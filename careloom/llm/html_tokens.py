@@ -39,7 +39,9 @@ FURNITURE_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 # A class such as 'has-sidebar' or 'tag-cookies' doesn't say what the element itself is.
-QUALIFIERS = frozenset("category has no tag with without".split())
+QUALIFIERS = frozenset("category closed has no open tag with without".split())
+# Furniture that may hold the article: some sites wrap it in a form, or a box named for its sidebar.
+FRAME = "frame"
 
 
 class Token(NamedTuple):
@@ -108,22 +110,23 @@ class Page:
                 self._close(block, start)
             block = name
         parent = self._stack[-1]
-        labels = _labels(attributes) if attributes and name not in ("html", "body") else set()
+        labels = _labels(name, attributes) if attributes and name not in ("html", "body") else set()
         is_furniture = (
             name in FURNITURE_TAGS
             or "hidden" in labels
             or not FURNITURE_WORDS.isdisjoint(labels)
             or (name == "header" or "header" in labels) and not parent.in_article
         )
-        # Some sites wrap the whole page in a form, or in a frame that is named for its sidebar.
-        breaks_out = name == "main" or name == "article" and parent.furniture == "form"
+        breaks_out = name == "main" or name == "article" and parent.furniture == FRAME
         inherited = "" if breaks_out else parent.furniture
         if not inherited:
             kind = "furniture" if is_furniture else _kind(name)
             self.tokens.append(Token(kind, start, name in BLOCK_TAGS))
         if name in VOID_TAGS or attributes.endswith("/") and name not in BLOCK_TAGS:
             return
-        furniture = name if is_furniture and inherited in ("", "form") else inherited
+        furniture = inherited
+        if is_furniture and inherited in ("", FRAME):
+            furniture = FRAME if name == "form" or name == "div" and "sidebar" in labels else name
         is_container = not furniture and name in BLOCK_TAGS and CONTENT_WORDS & {name, *labels}
         in_article = parent.in_article or name == "article"
         element = _Element(name, end, self._length, block, furniture, in_article, name == "h1")
@@ -172,12 +175,13 @@ def _shortened(reference: re.Match) -> str:
     return "&#" + (reference[1].lstrip("0") or "0")[:8]
 
 
-def _labels(attributes: str) -> set[str]:
+def _labels(tag: str, attributes: str) -> set[str]:
     """The words of an element's class, id and role, and 'hidden' if it isn't displayed."""
     labels = set()
     for name, *quoted in ATTRIBUTE.findall(attributes.lower()):
         value = "".join(quoted)
-        if name in ("class", "id", "role", "itemprop"):
+        # A heading's id only repeats its words.
+        if name in ("class", "role", "itemprop") or name == "id" and not tag[1:].isdigit():
             for label in value.split():
                 words = label.replace("_", "-").split("-")
                 if QUALIFIERS.isdisjoint(words):

@@ -28,6 +28,7 @@ LAYOUTS = {
         <div class="page has-sidebar"><div class='post-body'>%s</div>
         <div class="comments"><article>{CHATTER}</article></div></div>""",
     "one form": f"{HEAD}<form><div>{LINKS}</div><article>%s</article><div>Log in</div></form>",
+    "framed": f'<div class="sidebar-left"><article>%s</article><div>{CHATTER}</div></div>',
     "no hints": f"""{HEAD}<div><div>The Site</div>{LINKS}</div><div><div>%s</div></div>
         <div>{LINKS}<div>All rights reserved</div></div>""",
 }
@@ -74,9 +75,10 @@ def test_articles_come_back_from_layouts_that_were_not_learned_from(spark, dice,
         ("<header><h1>Title</h1></header><ul><li>a<li>b</ul><footer>Tags</footer>", "Title\na\nb"),
         ("<p>a</span></div><script>'</article>'</SCRIPT><table><tr><td>b<td>c</table>", "a\nb\nc"),
         (f"<p>&#{'9' * 5000};</p>", "\ufffd"),
+        ('<h2 id="related-work">Related work</h2><p id="share">Share', "Related work"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup_inside_the_article(weights, inside, text):
     page = f"<nav>{LINKS}</nav><article>{inside}</article><footer>End</footer>"
