@@ -27,5 +27,7 @@ def test_on_empty_tables(spark, empty_dir, name):
         assert_matches_definition(result, name, empty_dir)
     elif name == "approx_channel_overlap":
         assert {row[2:] for row in tuples(result)} == {(0, 0)}
+    elif name == "dashboard_extracts":
+        assert {row[2:] for row in tuples(result)} == {(0, 0, 0, 0), (0, 0, 0, None)}
     else:
         assert tuples(result) == []
