@@ -1,11 +1,13 @@
 """What the operators share on the DataFrame side: keys, added columns, samples and Arrow UDFs."""
 
 import io
+import pickle
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import TypeVar
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -23,6 +25,8 @@ GREATEST_LONG = 2**63 - 1
 # A step's result lies in the shared folder, so its shuffle files can go as soon as it ends.
 STEP_SETTINGS = {**HASH_JOINS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+Model = TypeVar("Model")
+
 _supplied_contexts = WeakSet()
 
 
@@ -76,6 +80,21 @@ def bounded_sample(rows: DataFrame, key: Column, bound: int) -> DataFrame:
     return likely.orderBy(draw).limit(bound)
 
 
+def fit_in_a_task(sample: DataFrame, fit: Callable[[pa.Table], Model]) -> Model | None:
+    """Fit a model on an executor, so that only the model comes back; None if there are no rows.
+
+    The sample must be of bounded size.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if filled := [batch for batch in batches if len(batch)]:
+            yield pa.record_batch({"model": [pickle.dumps(fit(pa.Table.from_batches(filled)))]})
+
+    supply_library(sample.sparkSession)
+    fitted = sample.coalesce(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else None
+
+
 @contextmanager
 def working_folder(spark: SparkSession) -> Iterator[Scratch]:
     """A folder for the tables between an operator's steps, which outlive any executor."""

@@ -8,6 +8,7 @@ was trained on. Those also weigh the two, so a view that knows nothing ends up w
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from careloom.llm.blocks import Words, as_lists, distinct, owners, places, scramble
 from careloom.llm.frames import (
     bounded_sample,
+    fit_in_a_task,
     let,
     map_texts,
     whole_text,
@@ -39,6 +41,7 @@ REPETITION_MEASURES = 3
 TEXT_WIDTH = 1 + len(CHARACTER_KINDS) + WORD_LENGTHS + WORD_BUCKETS + REPETITION_MEASURES
 
 PARTNER = {"text_view": "page_view", "page_view": "text_view"}
+BOTH = "both views"
 
 
 @dataclass(frozen=True)
@@ -115,26 +118,19 @@ def co_train(
     with working_folder(docs.sparkSession) as scratch:
         rows = scratch.keep(rows.join(known, "doc_id", "left").drop("doc_id"))
         has_label = F.col("label").isNotNull()
-        labelled = _fetch(bounded_sample(rows.where(has_label), F.col("key"), max_labelled))
-        if not len(labelled):
+        examples = scratch.keep(bounded_sample(rows.where(has_label), F.col("key"), max_labelled))
+        examples = examples.withColumn("pupil", F.lit(BOTH))
+        model = fit_in_a_task(examples, partial(_fit, page))
+        if model is None:
             silent = Linear(np.zeros(0), 0.0)
             return QualityModel(page, dict.fromkeys(PARTNER, silent), silent, {})
-        training, calibration = _split(labelled)
-        lessons = dict.fromkeys(PARTNER, training)
-        models = {view: _fit_view(view, training, calibration) for view in PARTNER}
         for turn in range(rounds):
-            verdicts = _confident(rows.where(~has_label), models, confidence)
+            verdicts = _confident(rows.where(~has_label), model.views, confidence)
             draw = F.struct(F.lit(turn), "key", "pupil")
-            handed = _fetch(bounded_sample(verdicts, draw, exchanged_per_round))
-            for view, had in lessons.items():
-                is_new = (pc.field("pupil") == view) & ~pc.field("key").isin(had["key"])
-                lessons[view] = pa.concat_tables(
-                    [had, handed.filter(is_new).select(had.column_names)], promote_options="default"
-                )
-                models[view] = _fit_view(view, lessons[view], calibration)
-    logits = np.column_stack([models[view].logits(_matrix(calibration, view)) for view in PARTNER])
-    received = {view: len(had) - len(training) for view, had in lessons.items()}
-    return QualityModel(page, models, _calibrate(logits, calibration), received)
+            handed = scratch.keep(bounded_sample(verdicts, draw, exchanged_per_round))
+            examples = examples.unionByName(handed)
+            model = fit_in_a_task(examples, partial(_fit, page))
+        return model
 
 
 def _views(page: PageView) -> dict[str, Column]:
@@ -173,8 +169,18 @@ def _text_features(texts: pa.Array) -> pa.Array:
     return as_lists(TEXT_WIDTH * np.arange(len(texts) + 1), np.sqrt(shares, dtype="f4").ravel())
 
 
-def _fetch(rows: DataFrame) -> pa.Table:
-    return rows.toArrow().sort_by("key")
+def _fit(page: PageView, examples: pa.Table) -> QualityModel:
+    """Each view learns from the true labels and, once each, from the documents handed to it."""
+    examples = examples.sort_by([("key", "ascending"), ("label", "ascending")])
+    training, calibration = _split(examples.filter(pc.equal(examples["pupil"], BOTH)))
+    views, received = {}, {}
+    for view in PARTNER:
+        handed = examples.filter(pc.equal(examples["pupil"], view))
+        handed = handed.take(np.unique(handed["key"], return_index=True)[1])
+        views[view] = _fit_view(view, pa.concat_tables([training, handed]), calibration)
+        received[view] = len(handed)
+    logits = np.column_stack([views[view].logits(_matrix(calibration, view)) for view in PARTNER])
+    return QualityModel(page, views, _calibrate(logits, calibration), received)
 
 
 def _matrix(examples: pa.Table, view: str) -> np.ndarray:
@@ -220,4 +226,5 @@ def _confident(unlabelled: DataFrame, models: dict[str, Linear], confidence: flo
         unlabelled.select("key", *PARTNER, F.inline(F.array(*verdicts)))
         .where(F.greatest("chance", 1 - F.col("chance")) >= confidence)
         .withColumn("label", F.round("chance"))
+        .drop("chance")
     )
