@@ -5,7 +5,8 @@ pages. One linear scan then finds the contiguous region with the highest total.
 Roth, "Extracting article text from the web with maximum subsequence segmentation" (2009).
 
 A token's weight also depends on its zone: inside or outside what the page's own markup declares as
-content, or on a page that declares nothing. Pages of the first sort can serve as labelled pages.
+content, or on a page that declares nothing. Pages of the first sort can serve as labelled pages. On
+the others, whatever lies beyond the element with the headline and its text counts as outside.
 """
 
 import math
@@ -22,7 +23,11 @@ from careloom.llm.blocks import as_structs
 from careloom.llm.frames import arrow_function, with_fields
 from careloom.llm.html_tokens import Page, Token
 
-INSIDE, OUTSIDE, UNDECLARED = "inside", "outside", "undeclared"
+INSIDE, OUTSIDE, HEADED, UNDECLARED = "inside", "outside", "headed", "undeclared"
+
+# The chances of being content before any page is counted.
+EVEN_CHANCE = 0.5
+LINK_TEXT_CHANCE = 0.1
 
 TALLY = "array<struct<zone string, kind string, is_content boolean, n long>>"
 ARROW_TALLY = pa.list_(
@@ -45,8 +50,7 @@ class TokenWeights:
         """A word scores its chance of being content, and a tag the logarithm of that chance."""
         context = zone, token.kind
         if context not in self._chances:
-            wider = (None, token.kind) if zone == UNDECLARED else (zone, None)
-            self._chances[context] = self._smoothed(context, self._smoothed(wider, 0.5))
+            self._chances[context] = self._smoothed(context, self._prior(*context))
         chance = self._chances[context]
         return chance * token.words if token.text else math.log(chance)
 
@@ -64,6 +68,16 @@ class TokenWeights:
         )
         return "\n".join(filter(None, lines))
 
+    def _prior(self, zone: str, kind: str) -> float:
+        """What other zones or kinds suggest for a kind of token that is rare in this zone."""
+        if zone in (INSIDE, OUTSIDE):
+            return self._smoothed((zone, None), EVEN_CHANCE)
+        if kind == "link text":
+            return self._smoothed((None, kind), LINK_TEXT_CHANCE)
+        anywhere = self._smoothed((None, kind), EVEN_CHANCE)
+        # Under a headline, a tag that other sites keep out of their articles must not end this one.
+        return (1 + anywhere) / 2 if zone == HEADED else anywhere
+
     def _smoothed(self, context: tuple, prior: float) -> float:
         return (self._in_content[context] + prior) / (self._seen[context] + 1)
 
@@ -86,8 +100,8 @@ def learn_token_weights(labelled: DataFrame) -> TokenWeights:
     """Count the tokens of pages whose content runs from `content_start` to `content_end`.
 
     The offsets are code points of `html`, the end exclusive. Pages with a null offset are ignored.
-    Only a few hundred sums are collected, as the kinds of token are fixed. Without any page, words
-    and tags all have an even chance of being content.
+    Only a few hundred sums are collected, as the kinds of token are fixed. Without any page, the
+    words of links are unlikely to be content, and all other tokens have an even chance.
     """
 
     def tallies(sources: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
@@ -135,9 +149,11 @@ def _source() -> Column:
 
 
 def _zone(page: Page, token: Token) -> str:
-    if page.declared is None:
-        return UNDECLARED
-    return INSIDE if token.position in page.declared else OUTSIDE
+    if page.declared is not None:
+        return INSIDE if token.position in page.declared else OUTSIDE
+    if page.headed is not None:
+        return HEADED if token.position in page.headed else OUTSIDE
+    return UNDECLARED
 
 
 def _tally(source: str, content: range) -> list[tuple[str, str, bool, int]]:

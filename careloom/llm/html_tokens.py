@@ -42,6 +42,8 @@ CONTENT_WORDS = frozenset("article articlebody content entry main post story".sp
 QUALIFIERS = frozenset("category closed has no open tag with without".split())
 # Furniture that may hold the article: some sites wrap it in a form, or a box named for its sidebar.
 FRAME = "frame"
+# An element with a headline and this many words holds more than a title, a byline and a teaser.
+STORY_WORDS = 80
 
 
 class Token(NamedTuple):
@@ -67,7 +69,11 @@ class _Element:
 
 
 class Page:
-    """The `tokens` of a page, and the span of its source that its markup `declared` as content."""
+    """The `tokens` of a page, and the span of its source that its markup `declared` as content.
+
+    `headed` is the span of the innermost element that has a headline and a body of text, unless
+    that is all the text. A page without telling tags or class names gives away no more than this.
+    """
 
     def __init__(self, source: str):
         self.tokens: list[Token] = []
@@ -75,6 +81,7 @@ class Page:
         self._stack = [_Element("", 0, len(source))]
         self._open_names = Counter()
         self._containers: list[_Element] = []
+        self._with_headline: list[_Element] = []
         position = 0
         while markup := MARKUP.search(source, position):
             self._text(source[position : markup.start()], position)
@@ -93,6 +100,7 @@ class Page:
         while len(self._stack) > 1:
             self._close(self._stack[-1].name, len(source))
         self.declared = self._main_container()
+        self.headed = self._story()
 
     def _text(self, raw: str, position: int) -> None:
         if raw and not self._stack[-1].furniture:
@@ -148,7 +156,9 @@ class Page:
             self._open_names[element.name] -= 1
             if not element.furniture:
                 self._stack[-1].words += element.words
-                self._stack[-1].has_headline |= element.has_headline
+                if element.has_headline:
+                    self._stack[-1].has_headline = True
+                    self._with_headline.append(element)
             if element.name == name:
                 return element
 
@@ -161,6 +171,13 @@ class Page:
         best = max(likely, key=lambda c: (_is_headed(c), c.name == "article", c.words))
         return range(best.start, best.end)
 
+    def _story(self) -> range | None:
+        page = self._stack[0]
+        enough = min(page.words / 2, max(STORY_WORDS, page.words / 5))
+        stories = (e for e in self._with_headline if e.name != "h1" and e.words >= enough)
+        story = next(stories, page)
+        return range(story.start, story.end) if story.words < page.words else None
+
 
 def _is_headed(element: _Element) -> bool:
     return element.name == "article" and element.has_headline

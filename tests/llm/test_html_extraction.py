@@ -19,6 +19,8 @@ from tests.support import assert_rows, small_frame
 HEAD = '<!DOCTYPE html><title>Site</title><style>p{}</style><script>a = "<p>x</p>" < 1</script>'
 LINKS = "<ul>" + '<li><a href="/x" title="a > b">More stories</a></li>' * 6 + "</ul>"
 CHATTER = "<p>" + "A reader writes at great length about this story. " * 30 + "</p>"
+TEASERS = "<ul>" + '<li><a href="/y">Ten things you never knew of our tea</a></li>' * 5 + "</ul>"
+SMALL_PRINT = "<p>By staying on this site you agree to our terms, which may change at any time.</p>"
 
 LAYOUTS = {
     "semantic": f"""{HEAD}<header><h1>The Site</h1></header><nav>{LINKS}</nav><div>Buy it now</div>
@@ -31,6 +33,10 @@ LAYOUTS = {
     "framed": f'<div class="sidebar-left"><article>%s</article><div>{CHATTER}</div></div>',
     "no hints": f"""{HEAD}<div><div>The Site</div>{LINKS}</div><div><div>%s</div></div>
         <div>{LINKS}<div>All rights reserved</div></div>""",
+    "no hints, wordy": f"""{HEAD}<div class="x1"><div>{SMALL_PRINT}</div><div class="x2">%s</div>
+        <div><div>{CHATTER}</div></div></div><div>{SMALL_PRINT}</div>""",
+    "table": f"<table><tr><td>{TEASERS}<td>%s<td>{SMALL_PRINT}</table>",
+    "flat": f"<body>{TEASERS}%s{TEASERS}</body>",
 }
 
 
@@ -85,6 +91,13 @@ def test_markup_inside_the_article(weights, inside, text):
     assert weights.main_text(page) == text
 
 
+def test_a_title_box_is_not_taken_for_the_whole_article(dice, weights):
+    blocks = ["A title", "By someone, on some day", *prose(dice, 300).split("\n")]
+    parts = "".join(f"<div><p>{block}</p></div>" for block in blocks[2:])
+    story = f"<div><h1>{blocks[0]}</h1><p>{blocks[1]}</p></div>{parts}"
+    assert weights.main_text(f"<div>{story}</div><div>{SMALL_PRINT}</div>") == "\n".join(blocks)
+
+
 def test_a_page_of_furniture_alone_has_no_text(weights):
     assert weights.main_text(f"{HEAD}<nav>{LINKS}</nav> <footer>End<!-- cut off") == ""
 
