@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from careloom.session import side_by_side
-from careloom.storage import Location
+from careloom.storage import HIDDEN, Location
 
 MISSING = "missing"
 
@@ -68,15 +68,28 @@ class Source:
         return self._load(spark.readStream.options(**options), path)
 
     def problems(self, spark: SparkSession, source_dir: str) -> list[Problem]:
-        """How the stored table departs from its declaration. Extra columns are no problem."""
+        """How the stored table departs from its declaration. Extra columns are no problem.
+
+        Spark takes a table's schema from its first file, but a column that was dropped upstream is
+        missing only from the later ones. So the newest file is looked at as well.
+        """
         if not self._has_files(spark, source_dir):
             return [Problem("table", self.name, MISSING)]
-        found = spark.read.parquet(self.path(source_dir)).schema
-        return list(_differences(self.name, self.schema, found))
+        path = self.path(source_dir)
+        problems = list(_differences(self.name, self.schema, spark.read.parquet(path).schema))
+        return problems + [lost for lost in self._lost_columns(spark, path) if lost not in problems]
+
+    def _lost_columns(self, spark: SparkSession, path: str) -> list[Problem]:
+        location = Location(spark, path)
+        if not location.is_folder() or not (newest := location.newest_file()):
+            return []
+        found = spark.read.option("basePath", path).parquet(newest).schema
+        # Types are left to the scan, which fails on a file that it can't read as declared.
+        return [p for p in _differences(self.name, self.schema, found) if p.state == MISSING]
 
     def _has_files(self, spark: SparkSession, source_dir: str) -> bool:
         entries = Location(spark, self.path(source_dir)).children()
-        return not all(name.startswith(("_", ".")) for name in entries)
+        return not all(name.startswith(HIDDEN) for name in entries)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         # Spark moves partition columns to the end, but ties are broken in the declared order.

@@ -7,6 +7,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+# How the names begin that Spark's readers pass over, and what it calls the partition of nulls.
+HIDDEN = ("_", ".")
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Location:
     """A path on any Hadoop file system: HDFS, an object store or a local disk."""
@@ -34,6 +38,10 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
 
+    def newest_file(self) -> str | None:
+        """The data file written last, in the last partition that has any; None if there is none."""
+        return self._newest_below(self._path)
+
     def read_json(self) -> dict | None:
         """The record stored by `write_json`, or None if there is none."""
         # Where a swap is a removal and a rename, a stop between them leaves only the draft.
@@ -65,6 +73,22 @@ class Location:
         options[0] = swap.OVERWRITE
         self._files.rename(self._draft(), self._path, options)
 
+    def _newest_below(self, folder) -> str | None:
+        files, partitions = [], []
+        for entry in self._fs.listStatus(folder):
+            path = entry.getPath()
+            name = path.getName()
+            if name.startswith(HIDDEN):
+                continue
+            if entry.isFile():
+                files.append((entry.getModificationTime(), path.toString()))
+            elif "=" in name and not name.endswith(NULL_PARTITION):
+                partitions.append(name)
+        if files:
+            return max(files)[1]
+        latest_first = (self._hadoop.Path(folder, name) for name in sorted(partitions)[::-1])
+        return next(filter(None, map(self._newest_below, latest_first)), None)
+
     def _draft(self):
         return self._path.suffix(".draft")
 

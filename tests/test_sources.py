@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from careloom.jobs import JOBS
 from careloom.plans.refresh import refresh_all_reports
@@ -86,6 +87,24 @@ def test_a_source_may_be_partitioned_by_its_day(spark, awkward_dir, tmp_path):
     assert_matches_definition(stream_csat_daily(spark, folder), "stream_csat_daily", awkward_dir)
 
 
+@pytest.mark.parametrize("partition_by", [[], ["created_date"]], ids=["flat", "by day"])
+def test_a_column_that_only_the_latest_delivery_lacks_is_named(spark, tmp_path, partition_by):
+    whole = RESPONSES.read(spark, write_tables(tmp_path / "in", {RESPONSES: [response("a", 5)]}))
+    folder = str(tmp_path)
+
+    def deliver(rows, day):
+        dated = rows.withColumn("created_date", F.lit(day).cast("date"))
+        dated.write.parquet(RESPONSES.path(folder), "append", partition_by)
+
+    deliver(whole, None)
+    deliver(whole, date(2024, 7, 1))
+    check_sources(spark, folder, [RESPONSES])
+    deliver(whole.drop("stakeholder"), date(2024, 7, 2))
+    with pytest.raises(SchemaError) as raised:
+        RESPONSES.read(spark, folder)
+    assert raised.value.missing == ["csat_responses.stakeholder"]
+
+
 def test_a_window_must_not_end_before_it_starts():
     with pytest.raises(ValueError):
         DateWindow(date(2024, 7, 2), date(2024, 7, 1))
