@@ -131,8 +131,9 @@ def survey_daily_scores(
     session table it works out only the part that it needs: the orders of answered sessions.
     """
     window = DateWindow(first_day, last_day)
-    orders, partners, responses, reasons = read_sources(spark, source_dir, INPUTS)
-    sessions = session_level.reported_sessions(SESSIONS.read(spark, source_dir), window)
+    frames = read_sources(spark, source_dir, (*INPUTS, SESSIONS))
+    orders, partners, responses, reasons, sessions = frames
+    sessions = session_level.reported_sessions(sessions, window)
     given = _given_in(responses, window)
     answered = materialise(
         once_each(sessions, "session_id", "created_date", "order_id").join(
