@@ -88,7 +88,7 @@ def _groups(docs: DataFrame, width: int, similarity: PrefixFilter) -> DataFrame:
         return materialise(_name_groups(members, nodes, groups))
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     words = Words(pc.ascii_lower(texts))
     hashes = words.hashes()
     shingles = _run_hashes(hashes, width)
@@ -108,7 +108,7 @@ def _run_hashes(words: np.ndarray, width: int) -> np.ndarray:
 
 def _outlines(texts: pa.Array, width: int, similarity: PrefixFilter) -> pa.Array:
     """Each set's digest, size, head in hash order, and how much of the head may be unshared."""
-    sets = list(_shingle_sets(texts, width))
+    sets = list(shingle_sets(texts, width))
     heads = [similarity.head(len(shingles)) for shingles in sets]
     return as_structs(
         digest=[xxhash.xxh3_128_digest(shingles) for shingles in sets],
@@ -136,7 +136,7 @@ def _screened(nodes: DataFrame) -> DataFrame:
 
 def _shared_shingles(suspects: DataFrame, width: int, similarity: PrefixFilter) -> DataFrame:
     """Per node, the `shingles` that other nodes hold too, rarest first, and their `holders`."""
-    shingles = map_texts(lambda texts: pa.array(_shingle_sets(texts, width), LONGS), "array<long>")
+    shingles = map_texts(lambda texts: pa.array(shingle_sets(texts, width), LONGS), "array<long>")
     postings = suspects.select("node", F.explode(shingles).alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     return (

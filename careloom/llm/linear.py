@@ -1,5 +1,6 @@
 """Logistic regression on a bounded sample, with labels that may be probabilities."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,12 +11,28 @@ NEWTON_STEPS = 50
 ROWS_AT_ONCE = 4096
 
 
+@dataclass(frozen=True)
+class Sparse:
+    """A matrix that has `values` at (`rows`, `columns`), and zeros elsewhere."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+
+    def transposed(self) -> "Sparse":
+        return Sparse(self.columns, self.rows, self.values, self.shape[::-1])
+
+
 @dataclass(frozen=True)
 class Linear:
     weights: np.ndarray
     bias: float
 
-    def logits(self, features: np.ndarray) -> np.ndarray:
+    def logits(self, features: np.ndarray | Sparse) -> np.ndarray:
         return features @ self.weights + self.bias
 
     def logit_of(self, features: Column) -> Column:
@@ -70,3 +87,43 @@ def fit_logistic(
         terms -= step
         loss, slope, curvature = trial
     return Linear(terms[:-1], float(terms[-1]))
+
+
+def fit_sparse_logistic(features: Sparse, labels: np.ndarray, counts: np.ndarray) -> Linear:
+    """As `fit_logistic`, in memory that follows the entries and not the square of the width."""
+    ridge, transposed = np.append(np.ones(features.shape[1]), 0.01), features.transposed()
+
+    def by_row(terms: np.ndarray) -> np.ndarray:
+        return features @ terms[:-1] + terms[-1]
+
+    def by_term(amounts: np.ndarray) -> np.ndarray:
+        return np.append(transposed @ amounts, amounts.sum())
+
+    def loss(terms: np.ndarray) -> float:
+        logits = by_row(terms)
+        return ridge @ terms**2 / 2 + counts @ (np.logaddexp(0, logits) - labels * logits)
+
+    terms = np.zeros(len(ridge))
+    for _ in range(NEWTON_STEPS):
+        chance = sigmoid(by_row(terms))
+        slope = ridge * terms + by_term(counts * (chance - labels))
+        spread = counts * chance * (1 - chance)
+        step = _solve(lambda way: ridge * way + by_term(spread * by_row(way)), slope)
+        if step @ slope < 1e-6:
+            break
+        before = loss(terms)
+        while loss(terms - step) > before:
+            step /= 2
+        terms -= step
+    return Linear(terms[:-1], float(terms[-1]))
+
+
+def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """The `x` for which a positive definite `times(x)` is `target`, by conjugate gradients."""
+    x, rest, way = np.zeros(len(target)), target, target
+    while (error := rest @ rest) > 1e-16 * (target @ target):
+        moved = times(way)
+        length = error / (way @ moved)
+        x, rest = x + length * way, rest - length * moved
+        way = rest + (rest @ rest) / error * way
+    return x

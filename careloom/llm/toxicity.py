@@ -5,33 +5,42 @@
    are and which of them go together.
 3. That model's posterior labels train a linear classifier. It weighs each word on its own, and also
    knows words that no voter lists but that keep company with those that do.
+
+Throughout, a group of exact or near copies is one piece of evidence, however large it is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careloom.llm.blocks import as_lists, distinct, owners
-from careloom.llm.frames import bounded_sample, map_texts, working_folder
+from careloom.llm.blocks import blocks, distinct, offsets_of, owners
+from careloom.llm.copy_groups import copy_groups, text_id
+from careloom.llm.frames import bounded_sample, map_texts, whole_text, working_folder
 from careloom.llm.label_model import LabelModel, fit_label_model
-from careloom.llm.linear import Linear, fit_logistic, sigmoid
+from careloom.llm.linear import Linear, Sparse, fit_sparse_logistic, sigmoid
 from careloom.llm.toxicity_voters import Voters, plain_words
 from careloom.operators.joins import lookup
+from careloom.storage import Scratch
 
 # The tally of votes is collected, and has at most one row for each of their combinations and label.
 MAX_VOTERS = 22
 LEARNED_LEXICONS = 6
 
 # A telling word is mostly found in toxic texts, with at least this log-likelihood ratio against
-# chance, and is among the best few words of one of them.
+# chance.
 MIN_PRECISION = 0.6
 MIN_EVIDENCE = 6.0
-WORDS_PER_TEXT = 8
+
+# Every text is counted as holding this word, which gives the totals in the same pass.
+ANY_WORD = ""
+
+FEATURE = np.dtype([("column", "<i4"), ("value", "<f2")])
 
 
 @dataclass(frozen=True)
@@ -58,85 +67,105 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    voters: Voters = Voters(),
-    max_examples: int = 25_000,
-    max_learned_words: int = 400,
+    docs: DataFrame, labels: DataFrame, voters: Voters = Voters(), max_examples: int = 25_000
 ) -> ToxicityModel:
     """Learn from all of `docs` and from `labels` (`doc_id`, `toxic` 0 or 1), which may be empty.
 
-    The votes of all documents are tallied. Words are learned, `max_learned_words` at a time, and
-    the classifier is fitted, on at most `max_examples` labelled documents and as many others, drawn
-    by hash. Null labels and ids are ignored, and an id with several labels is toxic if any says so.
+    The votes and words of all documents are counted, and every telling word is learned.
+    The classifier is fitted on at most `max_examples` labelled texts and as many others, drawn by
+    hash, one for each group of copies and label. Labels that are null or lack an id are ignored,
+    and an id with several labels is toxic if any says so.
     """
     if len(voters.names) + LEARNED_LEXICONS > MAX_VOTERS:
         raise ValueError(f"Merge some voters: the limit is {MAX_VOTERS - LEARNED_LEXICONS}.")
     known = labels.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label")).dropna()
-    doc_id = F.col("doc_id")
     with working_folder(docs.sparkSession) as scratch:
-        ids = scratch.keep(docs.select("doc_id").dropna().distinct().join(known, "doc_id", "left"))
-        drawn = scratch.keep(
-            bounded_sample(ids.where("label IS NOT NULL"), doc_id, max_examples).union(
-                bounded_sample(ids.where("label IS NULL"), doc_id, max_examples)
-            )
-        )
-        texts = docs.select("doc_id", "text")
-        sample = scratch.keep(
-            texts.join(F.broadcast(drawn), "doc_id")
-            .groupBy("doc_id", "label")
-            .agg(F.min("text").alias("text"))
-        )
-        learned = _telling_words(sample.where("label IS NOT NULL"), max_learned_words)
+        texts = docs.select("doc_id", "text", text_id()).join(scratch.keep(known), "doc_id", "left")
+        texts = lookup(texts, scratch.keep(copy_groups(docs)), "text_id")
+        sample = _draw_examples(texts, max_examples, scratch)
+        learned = _telling_words(texts.where("label IS NOT NULL"), scratch)
         voters = voters.with_lexicons(_tiers(learned))
-        label_model = _fit_voters(texts.join(F.broadcast(drawn), "doc_id", "left"), voters)
+        label_model = _fit_voters(texts, voters)
         posterior = map_texts(lambda t: pa.array(label_model.posterior(voters.votes(t))), "double")
-        sample = scratch.keep(sample.withColumn("label", F.coalesce("label", posterior)))
-        companions = [word for word, _ in _telling_words(sample, max_learned_words)]
-        vocabulary = voters.with_lexicons({"companions": companions})
-        return ToxicityModel(voters, label_model, vocabulary, _fit_classifier(sample, vocabulary))
+        label = F.coalesce("label", posterior)
+        companions = _telling_words(texts.withColumn("label", label), scratch)
+        vocabulary = voters.with_lexicons({"companions": [word for word, _ in companions]})
+        classifier = _fit_classifier(sample.withColumn("label", label), vocabulary)
+        return ToxicityModel(voters, label_model, vocabulary, classifier)
 
 
-def _telling_words(examples: DataFrame, most: int) -> list[tuple[str, int]]:
-    """Words that mark the toxic examples, best first, each with how many of those hold it."""
-    examples = examples.withColumn("is_toxic", F.col("label") >= 0.5)
-    total, total_toxic = examples.agg(F.count("*"), F.count_if("is_toxic")).first()
+def _draw_examples(texts: DataFrame, bound: int, scratch: Scratch) -> DataFrame:
+    ids = scratch.keep(
+        texts.groupBy(F.coalesce("group", "text_id").alias("group"), "label").agg(
+            F.min("text_id").alias("text_id")
+        )
+    )
+    labelled, others = (
+        bounded_sample(ids.where(kind), F.struct("text_id", "label"), bound)
+        for kind in ("label IS NOT NULL", "label IS NULL")
+    )
+    drawn = F.broadcast(scratch.keep(labelled.union(others)))
+    return scratch.keep(texts.select("text_id", "text").join(drawn, "text_id").distinct())
+
+
+def _telling_words(examples: DataFrame, scratch: Scratch) -> list[tuple[str, int]]:
+    """All words that mark the toxic examples, best first, with how many toxic groups hold each."""
+    held = examples.select(
+        F.make_valid_utf8(whole_text()).alias("text"),
+        "group",
+        (F.col("label") >= 0.5).alias("is_toxic"),
+    ).mapInArrow(_count_words, "word string, is_toxic boolean, group long, count long")
+    counts = scratch.keep(
+        _once_per_group(held, "word", "is_toxic")
+        .groupBy("word")
+        .agg(
+            F.sum("count").alias("holders"),
+            F.sum(F.col("count") * F.col("is_toxic").cast("int")).alias("toxic"),
+        )
+    )
+    _, total, total_toxic = counts.where(F.col("word") == ANY_WORD).first() or (ANY_WORD, 0, 0)
     if total_toxic in (0, total):
         return []
-    word = F.explode(map_texts(_different_words, "array<string>")).alias("word")
     holders, toxic = F.col("holders"), F.col("toxic")
     evidence = _surprise(toxic, holders * (total_toxic / total)) + _surprise(
         holders - toxic, holders * (1 - total_toxic / total)
     )
-    candidates = (
-        examples.select("is_toxic", word)
-        .groupBy("word")
-        .agg(F.count("*").alias("holders"), F.count_if("is_toxic").alias("toxic"))
-        .where(toxic >= max(MIN_PRECISION, total_toxic / total) * holders)
+    telling = (
+        counts.where(toxic >= max(MIN_PRECISION, total_toxic / total) * holders)
         .select("word", "toxic", evidence.alias("evidence"))
         .where(F.col("evidence") >= MIN_EVIDENCE)
     )
-    # Every rare word of a much-copied toxic text looks telling, so each text names only its best.
-    best_first = (F.desc("evidence"), "word")
-    named = (
-        lookup(examples.where("is_toxic").select("doc_id", word), candidates, "word", "inner")
-        .withColumn("rank", F.row_number().over(Window.partitionBy("doc_id").orderBy(*best_first)))
-        .where(F.col("rank") <= WORDS_PER_TEXT)
-    )
-    best = named.select("word", "toxic", "evidence").distinct().orderBy(*best_first).limit(most)
-    return [(row.word, row.toxic) for row in best.collect()]
+    return [(row.word, row.toxic) for row in telling.orderBy(F.desc("evidence"), "word").collect()]
+
+
+def _once_per_group(rows: DataFrame, *keys: str) -> DataFrame:
+    """Add up `count` by the keys for texts without a `group`, and give each group a count of 1."""
+    count = F.when(F.col("group").isNull(), F.sum("count")).otherwise(1)
+    return rows.groupBy(*keys, "group").agg(count.alias("count"))
 
 
 def _surprise(count: Column, expected: Column) -> Column:
     return F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
 
 
-def _different_words(texts: pa.Array) -> pa.Array:
-    words = plain_words(texts)
-    coded = words.strings().dictionary_encode()
-    pairs = distinct(owners(words.offsets) << 32 | coded.indices.to_numpy())
-    offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
-    return as_lists(offsets, coded.dictionary.cast(pa.string()).take(pairs & 0xFFFFFFFF))
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block of texts, how many hold each word, by `is_toxic` and `group`."""
+    for batch in batches:
+        start = 0
+        for texts in blocks(batch["text"]):
+            words = plain_words(texts)
+            coded = pa.concat_arrays(
+                [words.strings(), pa.array([ANY_WORD] * len(texts), pa.large_string())]
+            ).dictionary_encode()
+            holders = np.concatenate([owners(words.offsets), np.arange(len(texts))])
+            pairs = distinct(holders << 32 | coded.indices.to_numpy())
+            held = pa.table(batch.select(["is_toxic", "group"]).take(start + (pairs >> 32)))
+            held = held.add_column(0, "word", pa.array(pairs & 0xFFFFFFFF))
+            by_word = held.group_by(held.column_names, use_threads=False)
+            counts = by_word.aggregate([([], "count_all")]).rename_columns({"count_all": "count"})
+            spelled = coded.dictionary.cast(pa.string()).take(counts["word"])
+            yield from counts.set_column(0, "word", spelled).to_batches()
+            start += len(texts)
 
 
 def _tiers(words: Sequence[tuple[str, int]]) -> dict[str, list[str]]:
@@ -150,34 +179,54 @@ def _tiers(words: Sequence[tuple[str, int]]) -> dict[str, list[str]]:
 
 def _fit_voters(docs: DataFrame, voters: Voters) -> LabelModel:
     votes = map_texts(lambda texts: _packed(voters.votes(texts)), "binary").alias("row")
-    rows, counts, labels = _tally(docs.select(votes, "label"), np.int8, len(voters.names))
-    return fit_label_model(rows, counts, labels, unlinked=[voters.names.index("barrage")])
+    voted = docs.select(votes, "label", "group", F.lit(1).alias("count"))
+    rows, counts, labels = _tally(_once_per_group(voted, "row", "label"))
+    matrix = np.frombuffer(b"".join(rows), np.int8).reshape(-1, len(voters.names))
+    return fit_label_model(matrix, counts, labels, unlinked=[voters.names.index("barrage")])
 
 
 def _fit_classifier(examples: DataFrame, vocabulary: Voters) -> Linear:
-    features = map_texts(lambda texts: _packed(_features(vocabulary, texts)), "binary").alias("row")
-    width = _features(vocabulary, pa.array([""])).shape[1]
-    rows, counts, labels = _tally(examples.select(features, "label"), np.float16, width)
-    return fit_logistic(rows, labels, counts)
+    features = map_texts(lambda t: _packed_entries(_features(vocabulary, t)), "binary").alias("row")
+    rows, counts, labels = _tally(examples.select(features, "label", F.lit(1).alias("count")))
+    entries = np.frombuffer(b"".join(rows), FEATURE)
+    offsets = offsets_of(np.array([len(row) // FEATURE.itemsize for row in rows], int))
+    shape = len(rows), _features(vocabulary, pa.array([""])).shape[1]
+    columns, values = entries["column"].astype(int), entries["value"].astype(float)
+    return fit_sparse_logistic(Sparse(owners(offsets), columns, values, shape), labels, counts)
 
 
-def _features(vocabulary: Voters, texts: pa.Array) -> np.ndarray:
+def _features(vocabulary: Voters, texts: pa.Array) -> Sparse:
     """Which listed words and patterns each text holds, how many such words, and how densely."""
-    found = vocabulary.evidence(texts)
-    present = np.zeros((len(texts), len(vocabulary.terms)), bool)
-    present[found.text, found.term] = True
+    found, n_terms = vocabulary.evidence(texts), len(vocabulary.terms)
+    holders, terms = np.divmod(distinct(found.text << 32 | found.term), 1 << 32)
     per_thousand = 1000 * found.n_hits / np.maximum(found.n_words, 1)
-    amounts = np.log1p([present.sum(axis=1), per_thousand]).T
-    return np.hstack([present, found.matches, amounts], dtype=np.float16)
+    amounts = np.log1p([np.bincount(holders, minlength=len(texts)), per_thousand]).T
+    others = np.hstack([found.matches, amounts], dtype=np.float16)
+    rows, columns = np.nonzero(others)
+    return Sparse(
+        np.concatenate([holders, rows]),
+        np.concatenate([terms, n_terms + columns]),
+        np.concatenate([np.ones(len(terms)), others[rows, columns]]),
+        (len(texts), n_terms + others.shape[1]),
+    )
 
 
 def _packed(matrix: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in matrix], pa.binary())
 
 
-def _tally(examples: DataFrame, dtype: type, width: int) -> tuple[np.ndarray, ...]:
-    """The different packed rows as a matrix, how often each occurs, and its label or NaN."""
-    tally = examples.groupBy("row", F.round("label", 6).alias("label")).count().toArrow()
+def _packed_entries(matrix: Sparse) -> pa.Array:
+    order = np.argsort(matrix.rows, kind="stable")
+    entries = np.empty(len(order), FEATURE)
+    entries["column"], entries["value"] = matrix.columns[order], matrix.values[order]
+    offsets = offsets_of(np.bincount(matrix.rows, minlength=matrix.shape[0]))
+    return pa.array([entries[a:b].tobytes() for a, b in pairwise(offsets)], pa.binary())
+
+
+def _tally(examples: DataFrame) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The different packed rows, the total `count` of each, and its label or NaN."""
+    alike = examples.groupBy("row", F.round("label", 6).alias("label"))
+    tally = alike.agg(F.sum("count").alias("count")).toArrow()
     tally = tally.sort_by([("row", "ascending"), ("label", "ascending")])
-    rows = np.frombuffer(b"".join(tally["row"].to_pylist()), dtype).reshape(-1, width)
-    return rows, tally["count"].to_numpy(), pc.fill_null(tally["label"], np.nan).to_numpy()
+    labels = pc.fill_null(tally["label"], np.nan).to_numpy()
+    return tally["row"].to_pylist(), tally["count"].to_numpy(), labels

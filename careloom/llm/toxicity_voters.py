@@ -94,4 +94,5 @@ class Voters:
 
     @cached_property
     def _members(self) -> list[np.ndarray]:
-        return [np.isin(self.terms, list(lexicon)) for lexicon in self.lexicons.values()]
+        lexicons = map(set, self.lexicons.values())
+        return [np.array([term in lexicon for term in self.terms], bool) for lexicon in lexicons]

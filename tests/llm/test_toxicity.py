@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from careloom.llm.label_model import fit_label_model
+from careloom.llm.linear import Sparse, fit_logistic, fit_sparse_logistic
 from careloom.llm.toxicity import train_toxicity
 from careloom.llm.toxicity_voters import Voters
 from tests.llm.corpus import odd_rows, texts_frame, words
@@ -68,3 +69,42 @@ def test_labels_teach_words_that_no_voter_knows(spark, dice):
     unseen = [row for row in scored if (row["doc_id"] or 0) >= 400]
     assert fmean((row["score"] >= 0.7) == (row["doc_id"] % 8 == 0) for row in unseen) > 0.995
     assert all(0 <= row["score"] < 0.3 for row in scored if (row["doc_id"] or 0) < 0)
+
+
+def test_the_sparse_fit_agrees_with_the_dense_one():
+    dice = np.random.default_rng(2)
+    dense = dice.random((300, 40)) * (dice.random((300, 40)) < 0.1)
+    labels, counts = dice.random(300), dice.integers(1, 50, 300)
+    sparse = Sparse(*np.nonzero(dense), dense[dense != 0], dense.shape)
+    expected = fit_logistic(dense, labels, counts).logits(dense)
+    found = fit_sparse_logistic(sparse, labels, counts).logits(sparse)
+    assert found == pytest.approx(expected, abs=1e-6)
+
+
+def test_all_telling_words_are_learned_when_a_third_of_the_rows_copy_one_text(spark, dice):
+    abuse, ordinary = [f"grobnik{n}" for n in range(600)], [f"plain{n}" for n in range(700)]
+    toxic = [text_with(dice, abuse[n % 50 :: 50] + ordinary[n::200]) for n in range(200)]
+    toxic += [text_with(dice, abuse[n::50]) for n in range(50)]
+    long_text = ordinary + LISTED
+    toxic += [" ".join(long_text)] * 500
+    toxic += [" ".join([*long_text[:n], "edited", *long_text[n + 1 :]]) for n in range(200)]
+    rows = list(enumerate(toxic + [text_with(dice, []) for _ in range(1150)]))
+    labels = small_frame(spark, LABELS, [(n, int(n < len(toxic))) for n, _ in rows])
+    model = train_toxicity(texts_frame(spark, rows), labels)
+    assert set(abuse) <= set(model.voters.terms)
+    assert set(abuse) <= set(model.vocabulary.lexicons["companions"])
+    assert set(ordinary).isdisjoint(model.vocabulary.terms)
+    unseen = [text_with(dice, abuse[n : n + 12]) for n in range(0, 600, 12)] + [" ".join(ordinary)]
+    scored = records(model.score(texts_frame(spark, enumerate(unseen))).orderBy("doc_id"))
+    assert [row["score"] >= 0.7 for row in scored] == [True] * 50 + [False]
+
+
+def test_words_are_learned_from_documents_outside_the_fitted_sample(spark, dice):
+    taught, companions = ([f"{stem}{n}" for n in range(20)] for stem in UNLISTED[:2])
+    toxic = [text_with(dice, [word, *dice.sample(LISTED, 4)]) for word in taught * 6]
+    toxic += [text_with(dice, [word, *dice.sample(LISTED, 4)]) for word in companions * 6]
+    docs = texts_frame(spark, enumerate(toxic + [text_with(dice, []) for _ in range(1260)]))
+    labels = [(n, 1) for n in range(120)] + [(n, 0) for n in range(900, 1500)]
+    model = train_toxicity(docs, small_frame(spark, LABELS, labels), max_examples=50)
+    assert set(taught) <= set(model.voters.terms)
+    assert set(companions) <= set(model.vocabulary.lexicons["companions"])
