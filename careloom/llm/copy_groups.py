@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from careloom.llm.blocks import as_lists, scramble
 from careloom.llm.frames import map_texts, whole_text, working_folder
 from careloom.llm.jaccard_join import near_duplicate_groups, shingle_sets
+from careloom.operators.bloom import KeyFilter
 from careloom.operators.joins import lookup
 
 SHINGLE_WORDS = 5
@@ -40,7 +41,8 @@ def copy_groups(docs: DataFrame) -> DataFrame:
         ids = scratch.keep(
             lookup(postings, shared, "band", "left_semi").select("text_id").distinct()
         )
-        suspects = scratch.keep(lookup(texts, ids, "text_id", "left_semi").distinct())
+        likely = texts.where(KeyFilter(ids, "text_id").might_hold("text_id")).distinct()
+        suspects = scratch.keep(likely.join(ids, "text_id", "left_semi"))
         groups = near_duplicate_groups(suspects.toDF("doc_id", "text"), SHINGLE_WORDS)
     return groups.select("doc_id", "component_id").toDF("text_id", "group").distinct()
 

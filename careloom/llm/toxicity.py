@@ -25,6 +25,7 @@ from careloom.llm.frames import bounded_sample, map_texts, whole_text, working_f
 from careloom.llm.label_model import LabelModel, fit_label_model
 from careloom.llm.linear import Linear, Sparse, fit_sparse_logistic, sigmoid
 from careloom.llm.toxicity_voters import Voters, plain_words
+from careloom.operators.bloom import KeyFilter
 from careloom.operators.joins import lookup
 from careloom.storage import Scratch
 
@@ -78,10 +79,8 @@ def train_toxicity(
     """
     if len(voters.names) + LEARNED_LEXICONS > MAX_VOTERS:
         raise ValueError(f"Merge some voters: the limit is {MAX_VOTERS - LEARNED_LEXICONS}.")
-    known = labels.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label")).dropna()
     with working_folder(docs.sparkSession) as scratch:
-        texts = docs.select("doc_id", "text", text_id()).join(scratch.keep(known), "doc_id", "left")
-        texts = lookup(texts, scratch.keep(copy_groups(docs)), "text_id")
+        texts = _with_labels_and_groups(docs, labels, scratch)
         sample = _draw_examples(texts, max_examples, scratch)
         learned = _telling_words(texts.where("label IS NOT NULL"), scratch)
         voters = voters.with_lexicons(_tiers(learned))
@@ -94,6 +93,22 @@ def train_toxicity(
         return ToxicityModel(voters, label_model, vocabulary, classifier)
 
 
+def _with_labels_and_groups(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every row's `text` and `text_id`, with its `label` and `group` of copies, or nulls."""
+    known = labels.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label")).dropna()
+    texts = docs.select("doc_id", "text", text_id(), F.xxhash64("doc_id", text_id()).alias("key"))
+    ids = lookup(texts.drop("text").distinct(), scratch.keep(copy_groups(docs)), "text_id")
+    marks = scratch.keep(
+        ids.join(scratch.keep(known), "doc_id", "left")
+        .select("key", "label", "group")
+        .dropna(how="all", subset=["label", "group"])
+    )
+    # Most documents have neither, and the filter lets those pass without being shuffled.
+    in_doubt = KeyFilter(marks, "key").might_hold("key")
+    marked = scratch.keep(texts.where(in_doubt).join(marks, "key", "left"))
+    return marked.unionByName(texts.where(~in_doubt), allowMissingColumns=True)
+
+
 def _draw_examples(texts: DataFrame, bound: int, scratch: Scratch) -> DataFrame:
     ids = scratch.keep(
         texts.groupBy(F.coalesce("group", "text_id").alias("group"), "label").agg(
