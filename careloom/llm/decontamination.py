@@ -7,9 +7,9 @@ a bucket of patterns, and comparing the words confirms an occurrence. See "A fas
 multi-pattern searching" (1994).
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,15 @@ from careloom.llm.blocks import (
     places,
     scramble,
 )
-from careloom.llm.frames import let, map_texts, unpack_rows, whole_text, with_fields, with_row
+from careloom.llm.frames import (
+    let,
+    map_texts,
+    unpack_rows,
+    whole_text,
+    with_fields,
+    with_row,
+    working_folder,
+)
 from careloom.storage import materialise
 
 BLOCK_WORDS = 3
@@ -35,7 +43,8 @@ BLOCK_WORDS = 3
 LANE_WORDS = 128
 UNKNOWN_WORD = 0
 
-Window = tuple[str, ...]
+# A word as `_words` finds it: a run without ASCII characters other than letters and digits.
+PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 class WuManber:
@@ -91,16 +100,19 @@ class WuManber:
 class BenchmarkIndex:
     """Windows and their items. Each length has its own search, so short items cut no shifts."""
 
-    def __init__(self, windows: Sequence[tuple[Window, str | None]]):
-        numbers: dict[str, int] = {}
-        items = defaultdict(lambda: defaultdict(list))
-        for window, item in windows:
-            pattern = tuple(numbers.setdefault(word, len(numbers) + 1) for word in window)
-            items[len(window)][pattern].append(item)
-        self._vocabulary = pa.array(["", *numbers], pa.large_string())
+    def __init__(self, windows: pa.Table):
+        """`windows` has each window once: its `words`, and the `item_ids` that hold it."""
+        words = pc.list_flatten(windows["words"]).cast(pa.large_string())
+        coded = words.combine_chunks().dictionary_encode()
+        numbers = coded.indices.to_numpy().astype(np.uint32) + 1
+        lengths = pc.list_value_length(windows["words"]).to_numpy()
+        self._vocabulary = pa.concat_arrays([pa.array([""], pa.large_string()), coded.dictionary])
         self._searches = [
-            (WuManber(np.array(list(patterns), np.uint32)), list(patterns.values()))
-            for patterns in items.values()
+            (
+                WuManber(numbers[np.repeat(lengths == length, lengths)].reshape(-1, length)),
+                windows["item_ids"].filter(lengths == length).to_pylist(),
+            )
+            for length in np.unique(lengths)
         ]
 
     def search(self, texts: pa.Array) -> pa.Array:
@@ -115,7 +127,7 @@ class BenchmarkIndex:
             in_one_text = starts + search.length <= words.offsets[holders + 1]
             is_hit[starts[in_one_text, None] + np.arange(search.length)] = True
             for text, pattern in set(zip(holders[in_one_text], patterns[in_one_text])):
-                found[text].update(item for item in items[pattern] if item is not None)
+                found[text].update(items[pattern])
         hits = np.flatnonzero(is_hit)
         hit_offsets = np.searchsorted(hits, words.offsets)
         item_ids = [sorted(found.get(text, ())) for text in range(len(texts))]
@@ -137,13 +149,18 @@ def find_benchmark_passages(
     is hit. A null text has no words. Item ids are given as strings, each once; an item without an
     id hits words but isn't listed.
 
-    At most `windows_per_pass` windows are indexed and broadcast at a time. A larger benchmark takes
-    several passes over the documents, with the same result.
+    The windows are hashed into parts of up to about `windows_per_pass`, and one part at a time is
+    indexed and broadcast. Each part takes a pass over the documents; the result is the same.
     """
-    windows = _windows(benchmark, window_words)
-    docs = with_fields(docs, _search(docs, list(islice(windows, windows_per_pass))))
-    while more := list(islice(windows, windows_per_pass)):
-        docs = with_fields(materialise(docs), let(_search(docs, more), _with_earlier_hits))
+    with working_folder(docs.sparkSession) as scratch:
+        windows = scratch.keep(_windows(benchmark, window_words))
+        parts = max(math.ceil(windows.count() / windows_per_pass), 1)
+        # Hashing the item too spreads a window that very many items share.
+        part = F.pmod(F.xxhash64("window", "item_id"), F.lit(parts))
+        docs = with_fields(docs, _search(windows.where(part == 0)))
+        for number in range(1, parts):
+            found = _search(windows.where(part == number))
+            docs = with_fields(materialise(docs), let(found, _with_earlier_hits))
     return docs
 
 
@@ -164,16 +181,23 @@ def _hash(words: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
     return value
 
 
-def _windows(benchmark: DataFrame, width: int) -> Iterator[tuple[Window, str | None]]:
-    items = benchmark.select(F.col("item_id").cast("string"), F.make_valid_utf8(whole_text()))
-    for item, text in items.toLocalIterator():
-        words = _words(pa.array([text])).strings().to_pylist()
-        for start in range(max(len(words) - width + 1, bool(words))):
-            yield tuple(words[start : start + width]), item
+def _windows(benchmark: DataFrame, width: int) -> DataFrame:
+    """Each different pair of an `item_id` and a `window`, whose words are joined by spaces."""
+
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
+
+    text = F.translate(F.make_valid_utf8(whole_text()), ascii_uppercase, ascii_lowercase)
+    window = F.explode(let(F.regexp_extract_all(text, F.lit(PLAIN_WORD), 0), runs)).alias("window")
+    pairs = benchmark.select(F.col("item_id").cast("string"), window)
+    return pairs.where(F.col("window") != "").distinct()
 
 
-def _search(docs: DataFrame, windows: Sequence[tuple[Window, str | None]]) -> Column:
-    index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(windows))
+def _search(windows: DataFrame) -> Column:
+    held = windows.groupBy("window").agg(F.collect_list("item_id").alias("item_ids"))
+    part = held.select(F.split("window", " ").alias("words"), "item_ids").toArrow()
+    index = windows.sparkSession.sparkContext.broadcast(BenchmarkIndex(part))
     return map_texts(
         lambda texts: index.value.search(texts),
         "n_words long, hit_words array<long>, item_ids array<string>",
