@@ -2,55 +2,21 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.operators.joins import lookup
 from careloom.storage import Scratch, materialise
 
-DIRECT_CELLS = 100_000
 
-
-def rake(
-    cells: DataFrame, traits: Sequence[str], sweeps: int, direct_cells: int = DIRECT_CELLS
-) -> DataFrame:
+def rake(cells: DataFrame, traits: Sequence[str], sweeps: int) -> DataFrame:
     """Give the cells that have respondents the `weight` of one respondent.
 
     `cells` has a row per combination of traits, with its `population` and `respondents`; null is
     a value. Cells with a value that no respondent has are left out of the population. A sweep
     takes the traits in turn and scales the weights so that each value adds up to its population.
-
-    Up to `direct_cells` cells are fitted in memory, and more than that on the cluster.
     """
-    head = cells.limit(direct_cells + 1).toArrow()
-    if head.num_rows <= direct_cells:
-        return cells.sparkSession.createDataFrame(_rake_directly(head, traits, sweeps))
-    return _rake_by_joins(materialise(cells), traits, sweeps)
-
-
-def _rake_directly(cells: pa.Table, traits: Sequence[str], sweeps: int) -> pa.Table:
-    respondents = cells["respondents"].to_numpy()
-    values = [
-        cells[trait].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
-        for trait in traits
-    ]
-
-    def total_per_value(value: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(value, amounts)[value]
-
-    covered = np.all([total_per_value(value, respondents) > 0 for value in values], axis=0)
-    population = cells["population"].to_numpy() * covered
-    answered = respondents > 0
-    weight = np.ones(cells.num_rows)
-    for value in values * sweeps:
-        wanted = total_per_value(value, population)[answered]
-        weight[answered] *= wanted / total_per_value(value, weight * respondents)[answered]
-    return cells.append_column("weight", pa.array(weight)).filter(answered)
-
 
-def _rake_by_joins(cells: DataFrame, traits: Sequence[str], sweeps: int) -> DataFrame:
     def with_totals(rows: DataFrame, trait: str) -> DataFrame:
         """Add the population and the weighted respondents of each cell's value of the trait."""
         keyed = rows.withColumn("_value", F.struct(trait))
@@ -60,7 +26,7 @@ def _rake_by_joins(cells: DataFrame, traits: Sequence[str], sweeps: int) -> Data
         )
         return lookup(keyed, totals, "_value", "inner")
 
-    weighted = cells.withColumn("weight", F.lit(1.0))
+    weighted = materialise(cells).withColumn("weight", F.lit(1.0))
     columns = weighted.columns
     for trait in traits:
         weighted = with_totals(weighted, trait).where(F.col("_reached") > 0).select(columns)

@@ -242,6 +242,22 @@ def test_raking_on_the_cluster_agrees_with_raking_in_memory(spark):
     cells = small_frame(
         spark, "p string, q string, population long, respondents long", [*rows, unanswered]
     )
-    in_memory = tuples(rake(cells, ["p", "q"], sweeps=2))
-    assert_rows(rake(cells, ["p", "q"], sweeps=2, direct_cells=0), in_memory)
+    weights = dict.fromkeys(rows, 1.0)
+    for trait in (0, 1) * 2:
+        wanted, reached = Counter(), Counter()
+        for row in rows:
+            wanted[row[trait]] += row[2]
+            reached[row[trait]] += row[3] * weights[row]
+        weights = {row: weights[row] * wanted[row[trait]] / reached[row[trait]] for row in rows}
+    in_memory = [(*row, weights[row]) for row in rows if row[3]]
+    assert_rows(rake(cells, ["p", "q"], sweeps=2), in_memory)
     assert sum(row[3] * row[4] for row in in_memory) == pytest.approx(104)
+
+
+def test_raking_collects_no_cells_however_few(spark, monkeypatch):
+    cells = small_frame(spark, "p string, population long, respondents long", [("a", 6, 2)])
+    with monkeypatch.context() as patch:
+        for action in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(type(cells), action, lambda *_: pytest.fail("The cells were collected."))
+        raked = rake(cells, ["p"], sweeps=1)
+    assert_rows(raked, [("a", 6, 2, 3.0)])
