@@ -73,9 +73,22 @@ class Page:
 
     `headed` is the span of the innermost element that has a headline and a body of text, unless
     that is all the text. A page without telling tags or class names gives away no more than this.
+
+    On a page that declares nothing, frames around a headline are not furniture if they hold most of
+    the words.
     """
 
     def __init__(self, source: str):
+        self._read(source, set())
+        if self.declared is None and self._around_headline:
+            unframed = self._stack[0].words
+            self._read(source, self._around_headline)
+            if self._stack[0].words <= 2 * unframed:
+                self._read(source, set())
+
+    def _read(self, source: str, open_frames: set[int]) -> None:
+        self._open_frames = open_frames
+        self._around_headline: set[int] = set()
         self.tokens: list[Token] = []
         self._length = len(source)
         self._stack = [_Element("", 0, len(source))]
@@ -119,12 +132,16 @@ class Page:
             block = name
         parent = self._stack[-1]
         labels = _labels(name, attributes) if attributes and name not in ("html", "body") else set()
-        is_furniture = (
+        is_furniture = "hidden" in labels or end not in self._open_frames and (
             name in FURNITURE_TAGS
-            or "hidden" in labels
             or not FURNITURE_WORDS.isdisjoint(labels)
             or (name == "header" or "header" in labels) and not parent.in_article
         )
+        if name == "h1" and parent.furniture == FRAME and not is_furniture:
+            for element in reversed(self._stack):
+                if not element.furniture or element.start in self._around_headline:
+                    break
+                self._around_headline.add(element.start)
         breaks_out = name == "main" or name == "article" and parent.furniture == FRAME
         inherited = "" if breaks_out else parent.furniture
         if not inherited:

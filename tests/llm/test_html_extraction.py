@@ -98,6 +98,14 @@ def test_a_title_box_is_not_taken_for_the_whole_article(dice, weights):
     assert weights.main_text(f"<div>{story}</div><div>{SMALL_PRINT}</div>") == "\n".join(blocks)
 
 
+@pytest.mark.parametrize("frame", ["<form>%s</form>", '<div class="content-sidebar-wrap">%s</div>'])
+def test_an_article_in_plain_divs_is_found_inside_a_frame(dice, weights, frame):
+    markup, text = article(dice)
+    page = frame % f'<div>{markup}</div><div class="sidebar">{CHATTER}</div>'
+    assert weights.main_text(page) == text
+    assert weights.main_text(frame % "<h1>Log in</h1>" + f"<div>{markup}</div>") == text
+
+
 def test_a_page_of_furniture_alone_has_no_text(weights):
     assert weights.main_text(f"{HEAD}<nav>{LINKS}</nav> <footer>End<!-- cut off") == ""
 
