@@ -12,7 +12,7 @@ from careloom.functions.rejections import by_agent
 from careloom.operators.copies import COPIES, count_copies, multiply_copies
 from careloom.operators.joins import lookup
 from careloom.operators.ranking import latest_per_key
-from careloom.reports.order_traits import order_traits, with_order_traits
+from careloom.reports.order_traits import order_traits, traits_by_row
 from careloom.sinks import Layout, Table
 from careloom.sources import (
     CONTACTS,
@@ -86,15 +86,16 @@ def contact_rows(
         _indicator(F.col("ranking_recontact") > 0).alias("recontact"),
     )
     cancelled = _cancelled_by_agents(rejections, window)
+    ordered = traits_by_row(reported, traits, "contact_id")
+    ordered = lookup(ordered, cancelled, "order_id", spread_by="contact_id").drop("order_id")
 
     rows = count_copies(reported, key="contact_id").join(last_legs, "contact_id", "left")
     rows = rows.join(count_copies(judged, "verdict_copies"), "contact_id", "left")
-    rows = multiply_copies(rows, "verdict_copies")
-    rows = lookup(rows, cancelled, "order_id", spread_by="contact_id")
+    rows = rows.join(ordered, "contact_id", "left")
     during_contact = whole_seconds("rejected_at").between(
         whole_seconds("creation_timestamp"), whole_seconds("resolution_timestamp")
     )
-    return with_order_traits(rows, traits, row_id="contact_id").select(
+    return multiply_copies(rows, "verdict_copies", "order_copies").select(
         "contact_id",
         "created_date",
         entity_country().alias("country_name"),

@@ -20,10 +20,12 @@ from careloom.functions import rejections as R
 from careloom.functions.dates import day
 from careloom.functions.ids import as_integer
 from careloom.functions.labels import fulfilment_type, is_rejected, vertical
+from careloom.operators.bloom import KeyFilter
 from careloom.operators.copies import COPIES, count_copies, multiply_copies
 from careloom.operators.counting import sum_where
-from careloom.operators.joins import lookup
+from careloom.operators.joins import lookup, stack
 from careloom.operators.ranking import earliest_per_key, latest_per_key
+from careloom.operators.repeats import might_repeat
 from careloom.reports import order_totals
 from careloom.sinks import Layout, Table
 from careloom.sources import NOTICES, ORDERS, REJECTIONS, DateWindow, read_sources
@@ -98,7 +100,7 @@ def failed_order_details(
     """The rejected orders behind each row of the current fail-rate table, for following them up."""
     orders, *others = read_sources(spark, source_dir, INPUTS)
     window = DateWindow(first_day, last_day)
-    described = _describe_by_latest(orders.where(is_rejected()), *others, window)
+    described = _describe_orders(*_latest_sides(orders.where(is_rejected()), *others, window))
     return described.select("order_id", *DIMENSIONS)
 
 
@@ -106,8 +108,9 @@ def build_fail_rate_v3(
     orders: DataFrame, rejections: DataFrame, notices: DataFrame, window: DateWindow
 ) -> DataFrame:
     """Distinct orders per combination of the dimensions."""
-    described = _describe_by_latest(orders, rejections, notices, window)
-    return described.groupBy(*DIMENSIONS).agg(F.count("*").alias("total_orders"))
+    named = _named_orders(rejections.where(window.holds("registered_date")), notices, window)
+    described = _count_orders(*_latest_sides(orders, rejections, notices, window), named)
+    return described.groupBy(*DIMENSIONS).agg(F.sum("orders").alias("total_orders"))
 
 
 def build_fail_rate_v2(
@@ -119,17 +122,18 @@ def build_fail_rate_v2(
     each row of totals of its day and country.
     """
     filed = window.padded().holds("registered_date")
-    described = _describe_orders(
-        orders.where(filed & window.holds("registered_at")),
-        rejections.where(filed),
+    described = _count_orders(
+        _placed(orders.where(filed & window.holds("registered_at"))),
+        _causes(rejections.where(filed)),
         earliest_per_key(_notices_in(notices, window), "spelling", "event_timestamp"),
+        _named_orders(rejections.where(filed), notices, window),
     )
 
     def failures(condition: Column) -> Column:
         return sum_where(COPIES, is_rejected() & condition)
 
     slices = described.groupBy(*DIMENSIONS).agg(
-        F.count("*").alias("total_orders"),
+        F.sum("orders").alias("total_orders"),
         failures(F.lit(True)).alias("fail_order"),
         failures(R.by_customer()).alias("cus_fail_rate"),
         failures(R.self_managed()).alias("cus_self_fail_rate"),
@@ -153,25 +157,28 @@ def _notices_in(notices: DataFrame, window: DateWindow) -> DataFrame:
     return order_notices(notices).where(window.holds("event_timestamp"))
 
 
-def _describe_by_latest(
+def _named_orders(records: DataFrame, notices: DataFrame, window: DateWindow) -> DataFrame:
+    recorded = records.select(as_integer("order_id").alias("order_id"))
+    return recorded.union(_notices_in(notices, window).select("order_id"))
+
+
+def _latest_sides(
     orders: DataFrame, rejections: DataFrame, notices: DataFrame, window: DateWindow
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The window's orders, the causes in their latest records, and their latest notices."""
     filed = window.holds("registered_date")
+    records = latest_per_key(rejections.where(filed), "order_id", "rejected_at")
     issues = _notices_in(notices, window).drop("spelling")
-    return _describe_orders(
-        orders.where(filed & window.holds("registered_at")),
-        latest_per_key(rejections.where(filed), "order_id", "rejected_at"),
+    return (
+        _placed(orders.where(filed & window.holds("registered_at"))),
+        # One record per spelling is left, so one shuffle can serve to count copies and to join.
+        _causes(records).repartition("order_id"),
         latest_per_key(issues, "order_id", "event_timestamp"),
     )
 
 
-def _describe_orders(orders: DataFrame, records: DataFrame, notices: DataFrame) -> DataFrame:
-    """One row per order and distinct description, with the joined rows it stands for in `copies`.
-
-    All three sides are labelled and freed of repeats before they meet. No order can then occur
-    twice in a slice, so orders are counted without a distinct count over all the dimensions.
-    """
-    placed = orders.select(
+def _placed(orders: DataFrame) -> DataFrame:
+    return orders.select(
         "order_id",
         day("registered_at").alias("order_date"),
         F.col("country.country_code").alias("country_name"),
@@ -180,13 +187,41 @@ def _describe_orders(orders: DataFrame, records: DataFrame, notices: DataFrame)
         F.col("is_online_payment").alias("online_payment"),
         fulfilment_type().alias("delivery_type"),
     )
-    causes = records.select(
+
+
+def _causes(records: DataFrame) -> DataFrame:
+    return records.select(
         as_integer("order_id").alias("order_id"),
         *_FROM_RECORD,
         R.rider_stage().alias("rider_status_at_reject"),
         R.rejection_band().alias("band"),
         R.cancellation_type().alias("customer_cancellation_type"),
     )
+
+
+def _count_orders(
+    placed: DataFrame, causes: DataFrame, notices: DataFrame, named: DataFrame
+) -> DataFrame:
+    """As `_describe_orders`, but a row stands for a number of different `orders`.
+
+    Most orders occur once and are `named` by no record or notice. Those have nothing to meet, and
+    are counted as they are scanned.
+    """
+    is_named = KeyFilter(named, "order_id").might_hold("order_id")
+    in_doubt = is_named | might_repeat(placed, "order_id")
+    uneventful = count_copies(placed.where(~in_doubt).drop("order_id")).withColumns(
+        {"orders": F.col(COPIES), "has_customer_issue": F.lit(False)}
+    )
+    others = _describe_orders(placed.where(in_doubt), causes, notices)
+    return stack([others.withColumn("orders", F.lit(1)), uneventful])
+
+
+def _describe_orders(placed: DataFrame, causes: DataFrame, notices: DataFrame) -> DataFrame:
+    """One row per order and distinct description, with the joined rows it stands for in `copies`.
+
+    All three sides are labelled and freed of repeats before they meet. No order can then occur
+    twice in a slice, so orders are counted without a distinct count over all the dimensions.
+    """
     issues = notices.select("order_id", "customer_issue")
     joined = (
         count_copies(placed, key="order_id")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.functions.dates import day, month, week
-from careloom.operators.counting import count_integer_ids, group_total
+from careloom.operators.counting import group_total
+from careloom.operators.repeats import count_ids
 from careloom.sources import ORDERS, DateWindow
 
 WINDOW = DateWindow(date(2024, 7, 1), date(2024, 10, 27))
@@ -30,7 +31,7 @@ def build_order_totals(orders: DataFrame, window: DateWindow) -> DataFrame:
     rows. Weeks and months at the edges are partial. An order has one day and one country, so it
     is counted once and the daily counts are then added up.
     """
-    daily = count_integer_ids(
+    daily = count_ids(
         orders.where(window.padded().holds("registered_date")),
         "order_id",
         day("registered_at").alias("order_date"),

@@ -1,13 +1,13 @@
 """The order details that sessions, contacts and responses are labelled with."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.dates import day
 from careloom.functions.ids import as_plain_integer
 from careloom.functions.labels import dark_store_label
 from careloom.operators.bloom import KeyFilter
-from careloom.operators.copies import COPIES, count_copies, multiply_copies
+from careloom.operators.copies import COPIES, count_copies, multiply_copies, once_each
 from careloom.operators.joins import lookup, stack
 from careloom.sources import DateWindow
 
@@ -21,6 +21,17 @@ def with_dark_store_label(orders: DataFrame, partners: DataFrame, row_id: str) -
     return multiply_copies(listed, "listings").withColumn("isdmart", dark_store_label())
 
 
+def telling_partner(partners: DataFrame) -> Column:
+    """`restaurant_id`, but null for most partners that `with_dark_store_label` treats as unlisted.
+
+    Those are listed once and are no dark store, so their orders can be added up before the join.
+    """
+    matters = F.bool_or("is_darkstore") | (F.count("*") > 1)
+    telling = partners.groupBy("partner_id").agg(matters.alias("matters")).where("matters")
+    in_doubt = KeyFilter(telling, "partner_id").might_hold("restaurant_id")
+    return F.when(in_doubt, F.col("restaurant_id")).alias("restaurant_id")
+
+
 def order_traits(
     orders: DataFrame, partners: DataFrame, window: DateWindow, *named_in: DataFrame
 ) -> DataFrame:
@@ -56,3 +67,12 @@ def with_order_traits(rows: DataFrame, traits: DataFrame, row_id: str) -> DataFr
     keyed = rows.withColumn("_order", as_plain_integer("order_id"))
     found = lookup(keyed, traits.withColumn("_order", F.col("oorder")), "_order", spread_by=row_id)
     return multiply_copies(found, "order_copies").drop("_order")
+
+
+def traits_by_row(rows: DataFrame, traits: DataFrame, row_id: str) -> DataFrame:
+    """Once for each `row_id` that has an `order_id`: both, and that order's `order_traits`.
+
+    Wide rows can join this where they already lie by `row_id`, and needn't travel to their orders.
+    """
+    naming = once_each(rows.where(F.col("order_id").isNotNull()), row_id, "order_id")
+    return with_order_traits(naming, traits, row_id).withColumnRenamed(COPIES, "order_copies")

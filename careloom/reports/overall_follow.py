@@ -6,18 +6,25 @@ sum of one block's metric by the sum of another's.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.functions.dates import day
 from careloom.functions.ids import entity_country
 from careloom.functions.labels import REASON_LEVELS, live_contact, or_no_label, order_related
 from careloom.functions.scores import is_answered, is_positive, measures_by_type
+from careloom.operators.bloom import KeyFilter
 from careloom.operators.copies import COPIES, copies_of, count_copies, once_each
 from careloom.operators.counting import distinct_counts
 from careloom.operators.joins import lookup, stack
+from careloom.operators.repeats import count_ids
 from careloom.reports import contact_performance, session_level
-from careloom.reports.order_traits import order_traits, with_dark_store_label, with_order_traits
+from careloom.reports.order_traits import (
+    order_traits,
+    telling_partner,
+    with_dark_store_label,
+    with_order_traits,
+)
 from careloom.session import side_by_side
 from careloom.sinks import Layout, Table
 from careloom.sources import (
@@ -168,7 +175,7 @@ def order_block(orders: DataFrame, partners: DataFrame, window: DateWindow) -> D
         F.col("country.country_code").alias("country_name"),
         F.col("business_type.business_type_name").alias("vertical"),
         "delivery_type",
-        "restaurant_id",
+        telling_partner(partners),
     )
     return (
         with_dark_store_label(count_copies(placed), partners, row_id="created_date")
@@ -182,10 +189,7 @@ def order_block(orders: DataFrame, partners: DataFrame, window: DateWindow) -> D
 def session_block(session_rows: DataFrame, window: DateWindow) -> DataFrame:
     """Distinct sessions, and how often a score was asked for."""
     return _event_block(
-        session_rows,
-        window,
-        F.count_distinct("session_id").alias("sessions"),
-        csat_triggered_ssf="csat_trigger",
+        session_rows, window, "session_id", "sessions", csat_triggered_ssf="csat_trigger"
     )
 
 
@@ -194,7 +198,8 @@ def contact_block(contact_rows: DataFrame, window: DateWindow) -> DataFrame:
     return _event_block(
         contact_rows,
         window,
-        F.count_distinct("contact_id").alias("contacts"),
+        "contact_id",
+        "contacts",
         fcr_contacts="frc_base",
         fcr="is_fcr",
         recontact="recontact",
@@ -223,8 +228,9 @@ def response_block(
         "csat",
         "survey_type",
     ).distinct()
+    is_likely = KeyFilter(_given_in(responses, window), "session_id").might_hold("session_id")
     visits = (
-        session_rows.where(window.padded().holds("created_date"))
+        session_rows.where(window.padded().holds("created_date") & is_likely)
         .select(
             "session_id",
             "vertical",
@@ -264,17 +270,19 @@ def _stacked(
     answers: DataFrame,
     window: DateWindow,
 ) -> DataFrame:
-    blocks = [
-        order_block(orders, partners, window),
-        session_block(session_rows, window),
-        answers,
-        contact_block(contact_rows, window),
-    ]
-    return stack(blocks).select(*DIMENSIONS, *METRICS)
+    placed, visits, contacts = side_by_side(
+        orders.sparkSession,
+        lambda: order_block(orders, partners, window),
+        lambda: session_block(session_rows, window),
+        lambda: contact_block(contact_rows, window),
+    )
+    return stack([placed, visits, answers, contacts]).select(*DIMENSIONS, *METRICS)
 
 
-def _event_block(rows: DataFrame, window: DateWindow, count: Column, **summed: str) -> DataFrame:
-    totals = [F.sum(F.col(column) * copies_of(rows)).alias(name) for name, column in summed.items()]
+def _event_block(
+    rows: DataFrame, window: DateWindow, identity: str, count: str, **summed: str
+) -> DataFrame:
+    totals = {name: F.col(column) * copies_of(rows) for name, column in summed.items()}
     labels = {"order_related": order_related("order_id"), "live_contact": live_contact("ccr1")}
-    in_window = rows.where(window.holds("created_date"))
-    return in_window.withColumns(labels).groupBy(*DIMENSIONS).agg(count, *totals)
+    in_window = rows.where(window.holds("created_date")).withColumns(labels)
+    return count_ids(in_window, identity, *DIMENSIONS, **totals).withColumnRenamed("count", count)
