@@ -37,6 +37,14 @@ class KeyFilter:
         place, bits = _place_and_bits(key, self._size)
         return F.bitwise_not(F.get(self._words.scalar(), place)).bitwiseAND(bits) == 0
 
+    def thin_out(self, rows: DataFrame, key: Column) -> DataFrame:
+        """The rows that `might_hold` passes, for a key that is costly to compute.
+
+        A filter computes its key anew for each bit that it tests; a generator does so once a row.
+        """
+        keyed = rows.withColumn("_key", F.explode(F.array(key)))
+        return keyed.where(self.might_hold("_key")).drop("_key")
+
 
 def _place_and_bits(key: ColumnOrName, words: int) -> tuple[Column, Column]:
     draw = F.xxhash64(key)

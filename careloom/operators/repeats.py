@@ -6,6 +6,7 @@ from pyspark.sql.types import LongType
 
 from careloom.functions import ColumnOrName
 from careloom.operators.bloom import KeyFilter
+from careloom.operators.copies import COPIES, count_copies
 
 
 def might_repeat(rows: DataFrame, identity: str) -> Column:
@@ -22,6 +23,13 @@ def might_repeat(rows: DataFrame, identity: str) -> Column:
     return KeyFilter(slots.where("NOT once"), "slot").might_hold(slot)
 
 
+def count_rare_copies(rows: DataFrame, key: str) -> DataFrame:
+    """As `count_copies` by a key, which sorts every row twice. Here only likely copies are."""
+    in_doubt = might_repeat(rows, key)
+    single = rows.where(~in_doubt).withColumn(COPIES, F.lit(1).cast("bigint"))
+    return single.unionByName(count_copies(rows.where(in_doubt), key=key))
+
+
 def count_ids(rows: DataFrame, identity: str, *groups: ColumnOrName, **summed: Column) -> DataFrame:
     """Per group, the exact `count` of distinct non-null ids, and the sum of each of `summed`.
 

@@ -59,8 +59,8 @@ def for_fail_rates(
     ids = KeyFilter(recent, "order_id")
     return [
         recent,
-        rejections.where(ids.might_hold(as_integer("order_id"))),
-        notices.where(ids.might_hold(as_integer("content.order_id"))),
+        ids.thin_out(rejections, as_integer("order_id")),
+        ids.thin_out(notices, as_integer("content.order_id")),
     ]
 
 

@@ -12,6 +12,7 @@ from careloom.functions.rejections import by_agent
 from careloom.operators.copies import COPIES, count_copies, multiply_copies
 from careloom.operators.joins import lookup
 from careloom.operators.ranking import latest_per_key
+from careloom.operators.repeats import count_rare_copies
 from careloom.reports.order_traits import order_traits, traits_by_row
 from careloom.sinks import Layout, Table
 from careloom.sources import (
@@ -76,7 +77,7 @@ def contact_rows(
 ) -> DataFrame:
     """`build_contact_performance`, given the `order_traits` of at least these contacts."""
     padded = window.padded()
-    reported = reported_contacts(contacts, window)
+    reported = count_rare_copies(reported_contacts(contacts, window), "contact_id")
     last_legs = latest_per_key(
         care_legs(legs).where(padded.holds("created_date_mvd")), "contact_id", "created_at_mvd"
     )
@@ -89,7 +90,7 @@ def contact_rows(
     ordered = traits_by_row(reported, traits, "contact_id")
     ordered = lookup(ordered, cancelled, "order_id", spread_by="contact_id").drop("order_id")
 
-    rows = count_copies(reported, key="contact_id").join(last_legs, "contact_id", "left")
+    rows = reported.join(last_legs, "contact_id", "left")
     rows = rows.join(count_copies(judged, "verdict_copies"), "contact_id", "left")
     rows = rows.join(ordered, "contact_id", "left")
     during_contact = whole_seconds("rejected_at").between(

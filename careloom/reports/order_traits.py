@@ -7,7 +7,7 @@ from careloom.functions.dates import day
 from careloom.functions.ids import as_plain_integer
 from careloom.functions.labels import dark_store_label
 from careloom.operators.bloom import KeyFilter
-from careloom.operators.copies import COPIES, count_copies, multiply_copies, once_each
+from careloom.operators.copies import COPIES, count_copies, multiply_copies
 from careloom.operators.joins import lookup, stack
 from careloom.sources import DateWindow
 
@@ -70,9 +70,9 @@ def with_order_traits(rows: DataFrame, traits: DataFrame, row_id: str) -> DataFr
 
 
 def traits_by_row(rows: DataFrame, traits: DataFrame, row_id: str) -> DataFrame:
-    """Once for each `row_id` that has an `order_id`: both, and that order's `order_traits`.
+    """For each row that has an `order_id`: that, its unique `row_id`, and the `order_traits`.
 
     Wide rows can join this where they already lie by `row_id`, and needn't travel to their orders.
     """
-    naming = once_each(rows.where(F.col("order_id").isNotNull()), row_id, "order_id")
+    naming = rows.where(F.col("order_id").isNotNull()).select(row_id, "order_id")
     return with_order_traits(naming, traits, row_id).withColumnRenamed(COPIES, "order_copies")

@@ -10,6 +10,7 @@ from careloom.functions.ids import entity_country
 from careloom.functions.labels import REASON_LEVELS, or_no_label
 from careloom.operators.copies import COPIES, count_copies, multiply_copies
 from careloom.operators.joins import lookup
+from careloom.operators.repeats import count_rare_copies
 from careloom.reports.order_traits import order_traits, traits_by_row
 from careloom.sinks import Layout, Table
 from careloom.sources import (
@@ -95,9 +96,9 @@ def session_rows(
         *_COPIED,
     )
     facts = session_facts.where(window.holds("created_date")).drop("created_date")
-    ordered = traits_by_row(visits, traits, "session_id").drop("order_id")
 
-    rows = count_copies(visits, key="session_id")
+    rows = count_rare_copies(visits, "session_id")
+    ordered = traits_by_row(rows, traits, "session_id").drop("order_id")
     rows = rows.join(count_copies(facts, "fact_copies"), "session_id", "left")
     rows = rows.join(ordered, "session_id", "left")
     rows = lookup(rows, count_copies(customer_reasons(reasons), "reason_copies"), "reason_code")
