@@ -1,50 +1,100 @@
 """Groups of exact and near copies, for statistics in which each group should count once.
 
-The Jaccard join decides what is a near copy. Its working tables are larger than its input, so it
-gets only the texts that share a MinHash band with another row. Equal texts always do, and a pair
-that is just 80% alike fails to with a chance of `(1 - 0.8 ** 3) ** 16`, about one in 100,000.
+Two texts that share a MinHash band are near copies if their shingle sets are at least 80% alike. A
+pair at just 80% shares no band with a chance of `(1 - 0.8 ** 3) ** 16`, about one in 100,000.
+
+Most bands have few holders, which are compared pair by pair. The holders of all other bands go
+through the Jaccard join. It needs no pairs within a group, but shuffles several times its input.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careloom.llm.blocks import as_lists, scramble
-from careloom.llm.frames import map_texts, whole_text, working_folder
+from careloom.llm.blocks import as_lists, blocks, scramble
+from careloom.llm.frames import arrow_function, files_for, map_texts, whole_text, working_folder
 from careloom.llm.jaccard_join import near_duplicate_groups, shingle_sets
+from careloom.llm.prefix_filter import PrefixFilter
+from careloom.llm.stars import as_stars
 from careloom.operators.bloom import KeyFilter
+from careloom.operators.components import connected_components
 from careloom.operators.joins import lookup
+from careloom.storage import Scratch, materialise
 
 SHINGLE_WORDS = 5
+SIMILARITY = PrefixFilter(percent=80)
 BANDS = 16
 HASHES_PER_BAND = 3
 
+# Decides only which of the two exact ways a band's holders take.
+FEW_HOLDERS = 4
+
 
 def text_id() -> Column:
     return F.xxhash64(whole_text()).alias("text_id")
 
 
 def copy_groups(docs: DataFrame) -> DataFrame:
-    """The `group` of each `text_id` that has a copy. Other texts are absent, or in a group alone.
+    """The `group` of each `text_id` that has a copy, and the `group_bytes` of its different texts.
 
     A group is named by the least `text_id` in it. A null text equals an empty one.
     """
-    texts = docs.select(text_id(), "text")
+    texts = docs.select(text_id(), whole_text().alias("text"))
     bands = map_texts(_bands, "array<long>").alias("bands")
+    outlines = texts.select("text_id", F.octet_length("text").alias("bytes"), bands)
+    files = files_for(docs)
     with working_folder(docs.sparkSession) as scratch:
-        banded = scratch.keep(texts.select("text_id", bands).groupBy("text_id", "bands").count())
-        postings = banded.select("text_id", "count", F.explode("bands").alias("band"))
-        shared = scratch.keep(
-            postings.groupBy("band").agg(F.sum("count").alias("holders")).where("holders > 1")
+        banded = scratch.keep(outlines.groupBy(outlines.columns).count().coalesce(files))
+        postings = banded.select("text_id", F.explode("bands").alias("band"))
+        shared = postings.groupBy("band").agg(F.count("*").alias("holders")).where("holders > 1")
+        postings = scratch.keep(lookup(postings, shared, "band", "inner").repartition(files))
+        links = _links(texts, postings, scratch).repartition(files)
+        linked = connected_components(links, shortcuts=as_stars)
+        members = (
+            banded.join(linked.withColumnRenamed("node", "text_id"), "text_id", "left")
+            .where("count > 1 OR component IS NOT NULL")
+            .select("text_id", "bytes", F.coalesce("component", "text_id").alias("component"))
         )
-        ids = scratch.keep(
-            lookup(postings, shared, "band", "left_semi").select("text_id").distinct()
+        groups = members.groupBy("component").agg(
+            F.min("text_id").alias("group"), F.sum("bytes").alias("group_bytes")
         )
-        likely = texts.where(KeyFilter(ids, "text_id").might_hold("text_id")).distinct()
-        suspects = scratch.keep(likely.join(ids, "text_id", "left_semi"))
-        groups = near_duplicate_groups(suspects.toDF("doc_id", "text"), SHINGLE_WORDS)
-    return groups.select("doc_id", "component_id").toDF("text_id", "group").distinct()
+        return materialise(lookup(members, groups, "component", "inner").drop("component", "bytes"))
+
+
+def _links(texts: DataFrame, postings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pairs of ids (`a`, `b`) that connect any two near copies that share a band."""
+    is_crowded = F.col("holders") > FEW_HOLDERS
+    ids = postings.groupBy("text_id").agg(F.max("holders").alias("holders"))
+    likely = texts.where(KeyFilter(postings, "text_id").might_hold("text_id")).distinct()
+    suspects = scratch.keep(likely.join(ids, "text_id"))
+    pairs = _alike_pairs(postings.where(~is_crowded), suspects)
+    crowds = suspects.where(is_crowded).select(F.col("text_id").alias("doc_id"), "text")
+    groups = near_duplicate_groups(crowds, SHINGLE_WORDS, SIMILARITY)
+    return pairs.union(groups.select("doc_id", "component_id"))
+
+
+def _alike_pairs(postings: DataFrame, texts: DataFrame) -> DataFrame:
+    firsts, seconds = (postings.select("band", F.col("text_id").alias(end)) for end in "ab")
+    pairs = firsts.join(seconds, "band").where("a < b").select("a", "b").distinct()
+    valid = texts.select("text_id", F.make_valid_utf8("text"))
+    for end in "ab":
+        pairs = pairs.join(valid.toDF(end, f"text_{end}"), end)
+    return pairs.where(arrow_function(_are_alike, "boolean")("text_a", "text_b")).select("a", "b")
+
+
+def _are_alike(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+    def sets(texts: pa.Array) -> Iterator[np.ndarray]:
+        for block in blocks(texts):
+            yield from shingle_sets(block, SHINGLE_WORDS)
+
+    def is_alike(a: np.ndarray, b: np.ndarray) -> bool:
+        overlap = len(np.intersect1d(a, b, assume_unique=True))
+        return overlap > 0 and SIMILARITY.is_similar(overlap, len(a), len(b))
+
+    return pa.array(map(is_alike, sets(firsts), sets(seconds)), pa.bool_())
 
 
 def _bands(texts: pa.Array) -> pa.Array:
