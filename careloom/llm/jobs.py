@@ -17,7 +17,8 @@ from careloom.llm.mixing import mix_in_rotation, word_count
 from careloom.llm.quality_classifier import co_train
 from careloom.llm.quality_rules import BASE_RULES, apply_quality_rules
 from careloom.llm.token_counts import count_prefix_tokens, longest_prefix, total_tokens
-from careloom.llm.toxicity import train_toxicity
+from careloom.llm.toxicity import SMALL_BATCHES, train_toxicity
+from careloom.session import unless_set
 from careloom.storage import materialise
 
 
@@ -72,7 +73,10 @@ def document_toxicity(spark: SparkSession, source_dir: str, threshold: float = 0
     docs, held_out = _texts(spark, source_dir), _in_fold(1, of=3)
     model = train_toxicity(docs, read_table(spark, source_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    # Spark reads the setting when the rows are computed, so that must happen inside the block.
+    with unless_set(spark, SMALL_BATCHES):
+        return materialise(scored)
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
