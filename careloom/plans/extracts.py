dashboard_extracts: read each table and each extract once

Symptom: Every report table was read twice and every CSV extract was parsed twice, once only to compare digests.
Evidence: On sf0.01 the job read 556,279 rows in 80 scans and 199 stages. On sf0.1 it was stopped at 1,500 MB of driver memory.
Fix: Take the digests while the files are written and while their control totals are computed. Only if they disagree are both sides read again, before anything is published.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 2282 -> 2256 s, shuffle 6.60 -> 6.75 GB, spill 0.00 -> 0.00 GB, read 9.24 -> 5.00 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 348 -> 340 MB; at 6 GB of input CPU 7647 -> 6774 s, shuffle 39.82 -> 42.45 GB, spill 0.00 -> 0.00 GB, read 54.78 -> 29.68 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 763 -> 763 MB; with hot keys, at 1 GB of input CPU 2741 -> 2157 s, shuffle 6.70 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 5.03 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 348 -> 340 MB.

@@ -27,8 +27,8 @@ def dashboard_extracts(
 
     def export(table: Table) -> DataFrame:
         name, dated_by = table.layout.name, table.layout.partition_by
-        exported = export_monthly(table.read(), f"{folder}/extracts", name, dated_by)
-        return control_totals(exported).select(F.lit(name).alias("report"), "*")
+        totals = export_monthly(table.read(), f"{folder}/extracts", name, dated_by, control_totals)
+        return totals.select(F.lit(name).alias("report"), "*")
 
     return stack(side_by_side(spark, *(partial(export, table) for table in tables)))
 

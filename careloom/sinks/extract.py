@@ -5,15 +5,18 @@ Files are UTF-8 with a header, quoted as in RFC 4180. A null is an empty field,
 """
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from careloom.functions.dates import month
 from careloom.operators.counting import content_digest
 from careloom.sinks.table import Layout, Status, Table, schema_of
+from careloom.storage import materialise
 
 MONTH = "extract_month"
 
@@ -43,23 +46,56 @@ class CsvLayout(Layout):
         return reader.options(**DIALECT, **strict).csv(paths)
 
 
-def export_monthly(rows: DataFrame, output_dir: str, name: str, dated_by: str) -> DataFrame:
+def export_monthly(
+    rows: DataFrame,
+    output_dir: str,
+    name: str,
+    dated_by: str,
+    summarise: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Replace the extract `<output_dir>/<name>`, and return its rows as read from the files.
 
-    They are published only if they read back the same; if not, the earlier extract stays.
+    They are published only if they read back the same; if not, the earlier extract stays. With
+    `summarise`, the result is what that makes of all those rows, in the pass that checks them.
     """
     table = Table(rows.sparkSession, output_dir, CsvLayout(name, MONTH))
-    flat = rows.withColumns({column: F.to_json(column) for column in _lists(rows.schema)})
+    writing, reading = Observation(), Observation()
+    flat = rows.observe(writing, _digest(rows))
+    flat = flat.withColumns({column: F.to_json(column) for column in _lists(rows.schema)})
     flat = flat.withColumn(MONTH, month(dated_by))
     version, parts = table.stage(flat)
     status = Status(schema_of(flat), parts, newest=version)
     parsed = {column: F.from_json(column, kind) for column, kind in _lists(rows.schema).items()}
     read_back = table.scan(status, parts).withColumns(parsed).drop(MONTH)
-    written, found = (side.agg(content_digest(side)).first() for side in (rows, read_back))
+    observed = read_back.observe(reading, _digest(read_back))
+    if summarise:
+        result = materialise(summarise(observed))
+    else:
+        observed.write.format("noop").mode("append").save()
+        result = read_back
+    # A task that is rerun is observed twice, so it takes a pass of its own to prove a difference.
+    if not _agree(writing, reading):
+        _check_same(name, rows, read_back)
+    table.publish(status)
+    return result
+
+
+def _agree(one: Observation, other: Observation) -> bool:
+    try:
+        return one.get == other.get
+    except Py4JJavaError:
+        # Spark drops the observation of a frame that turns out to be empty.
+        return False
+
+
+def _check_same(name: str, rows: DataFrame, read_back: DataFrame) -> None:
+    written, found = (side.agg(_digest(side)).first() for side in (rows, read_back))
     if written != found:
         raise LossyExtractError(f"The extract of {name} differs from its rows.")
-    table.publish(status)
-    return read_back
+
+
+def _digest(rows: DataFrame) -> Column:
+    return content_digest(rows).alias("digest")
 
 
 def _lists(schema: StructType) -> dict[str, ArrayType]:
