safe_report_replacement: tally the orders once for both fail rates

Symptom: Each replacement of the report tables scanned the orders twelve times, eight of them for the two fail-rate tables.
Evidence: On sf0.01 the first three attempts read 546,612 rows in 85 scans and 209 stages. Both tables, and the older one's totals, each searched the orders for repeated ids and then read them again.
Fix: A refresh tallies the orders once into a scratch folder, keeping ids only where they may repeat or have a record or notice. Both tables and the totals are built from that tally.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 3211 -> 2774 s, shuffle 10.11 -> 10.26 GB, spill 0.00 -> 0.00 GB, read 8.26 -> 5.05 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 348 -> 340 MB; at 6 GB of input CPU 9786 -> 7858 s, shuffle 61.63 -> 65.30 GB, spill 0.00 -> 0.00 GB, read 48.58 -> 29.63 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 763 -> 763 MB; with hot keys, at 1 GB of input CPU 3247 -> 2636 s, shuffle 10.25 -> 10.42 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 5.04 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 348 -> 340 MB.

@@ -30,12 +30,21 @@ def count_rare_copies(rows: DataFrame, key: str) -> DataFrame:
     return single.unionByName(count_copies(rows.where(in_doubt), key=key))
 
 
-def count_ids(rows: DataFrame, identity: str, *groups: ColumnOrName, **summed: Column) -> DataFrame:
+def count_ids(
+    rows: DataFrame,
+    identity: str,
+    *groups: ColumnOrName,
+    may_repeat: Column | None = None,
+    **summed: Column,
+) -> DataFrame:
     """Per group, the exact `count` of distinct non-null ids, and the sum of each of `summed`.
 
     Meant for ids that seldom repeat: only those that might are shuffled with their group's labels.
+    Finding them takes a pass over the ids, unless `may_repeat` already tells them from the others.
     """
-    in_doubt = F.when(might_repeat(rows, identity), F.col(identity)).alias("_id")
+    if may_repeat is None:
+        may_repeat = might_repeat(rows, identity)
+    in_doubt = F.when(may_repeat, F.col(identity)).alias("_id")
     sums = [F.sum(each).alias(name) for name, each in summed.items()]
     parts = rows.groupBy(*groups, in_doubt).agg(F.count(identity).alias("count"), *sums)
     different = F.when(F.col("_id").isNull(), F.col("count")).otherwise(1)

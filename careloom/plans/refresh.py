@@ -1,7 +1,7 @@
 """The refresh of all six report tables, in dependency order."""
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.operators.joins import stack
-from careloom.plans import recent_inputs
+from careloom.plans import recent_inputs, shared_steps
+from careloom.plans.shared_steps import Sources
 from careloom.reports import contact_performance as contacts
 from careloom.reports import csat_attributes as attributes
 from careloom.reports import fail_rate
@@ -19,10 +20,8 @@ from careloom.reports import session_level as sessions
 from careloom.session import side_by_side
 from careloom.sinks import Layout, Marks, Table
 from careloom.sinks.catalog import register
-from careloom.sources import DateWindow, Source, check_frames, read_sources
-from careloom.storage import Location, output_folder
-
-Sources = Mapping[Source, DataFrame]
+from careloom.sources import ORDERS, DateWindow, Source, check_frames, read_sources
+from careloom.storage import Location, Scratch, output_folder
 
 
 @dataclass(frozen=True)
@@ -30,6 +29,7 @@ class Report:
     """`build` takes the stored tables in `builds_on`, the sources in `inputs`, and a window.
 
     `narrow` takes the same frames and a day, and returns what the days from then on need of them.
+    Reports with the same `shared_step` have it done once when they are refreshed together.
     """
 
     layout: Layout
@@ -38,6 +38,7 @@ class Report:
     build: Callable[..., DataFrame]
     narrow: Callable[..., list[DataFrame]]
     builds_on: tuple[Layout, ...] = ()
+    shared_step: Callable[..., dict[str, DataFrame]] | None = None
 
     def refresh(
         self,
@@ -46,10 +47,16 @@ class Report:
         window: DateWindow,
         since: date | None = None,
         marks: Marks | None = None,
+        orders: DataFrame | None = None,
     ) -> None:
-        """Replace the table, or only its days from `since` on if its earlier days fit `window`."""
+        """Replace the table, or only its days from `since` on if its earlier days fit `window`.
+
+        `orders`, from the report's shared step, is read in place of that source.
+        """
         inputs = {source: sources[source] for source in self.inputs}
         check_frames(inputs)
+        if orders is not None:
+            inputs[ORDERS] = orders
         frames = [Table(table.spark, table.folder, layout).read() for layout in self.builds_on]
         frames += inputs.values()
         marks = {**window.marks(), **(marks or {})}
@@ -89,6 +96,7 @@ REPORTS = (
         fail_rate.INPUTS,
         fail_rate.build_fail_rate_v3,
         recent_inputs.for_fail_rates,
+        shared_step=shared_steps.for_fail_rates,
     ),
     Report(
         fail_rate.V2_LAYOUT,
@@ -96,6 +104,7 @@ REPORTS = (
         fail_rate.INPUTS,
         fail_rate.build_fail_rate_v2,
         recent_inputs.for_fail_rates_with_totals,
+        shared_step=shared_steps.for_fail_rates,
     ),
     Report(
         follow.LAYOUT,
@@ -160,19 +169,30 @@ def refresh_tables(
     journal = Location(spark, f"{folder}/_status/_refresh.json")
     run = _begin_or_resume(journal, [str(part) for part in (origin, first_day, last_day, since)])
     marks = {"refresh": run["id"]}
-
-    def refresh(report: Report) -> Table:
-        table = Table(spark, folder, report.layout)
-        if not table.holds(marks):
-            report.refresh(table, sources, windows[report], since, marks)
+    tables = {report: Table(spark, folder, report.layout) for report in REPORTS}
+    due = [report for report in REPORTS if not tables[report].holds(marks)]
+    steps = list({report.shared_step for report in due if report.shared_step})
+
+    def share(step: Callable) -> dict[str, DataFrame]:
+        users = [report for report in due if report.shared_step is step]
+        if len(users) == 1:
+            return {}
+        recent = since and all(_fits_before(tables[r].marks(), windows[r], since) for r in users)
+        return step(scratch, sources, {windows[r] for r in users}, since if recent else None)
+
+    def refresh(report: Report) -> None:
+        if report in due:
+            given = shared.get(report.shared_step, {})
+            report.refresh(tables[report], sources, windows[report], since, marks, **given)
         if database:
-            register(table, database)
-        return table
+            register(tables[report], database)
 
-    tables = side_by_side(spark, *(partial(refresh, r) for r in REPORTS if not r.builds_on))
-    tables += [refresh(report) for report in REPORTS if report.builds_on]
+    with Scratch(spark) as scratch:
+        shared = dict(zip(steps, side_by_side(spark, *(partial(share, step) for step in steps))))
+        side_by_side(spark, *(partial(refresh, r) for r in REPORTS if not r.builds_on))
+        side_by_side(spark, *(partial(refresh, r) for r in REPORTS if r.builds_on))
     journal.write_json({**run, "finished": True})
-    return tables
+    return list(tables.values())
 
 
 def rows_per_day(table: Table) -> DataFrame:

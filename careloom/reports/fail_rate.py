@@ -22,11 +22,12 @@ from careloom.functions.ids import as_integer
 from careloom.functions.labels import fulfilment_type, is_rejected, vertical
 from careloom.operators.bloom import KeyFilter
 from careloom.operators.copies import COPIES, count_copies, multiply_copies
-from careloom.operators.counting import sum_where
+from careloom.operators.counting import sum_where, sums
 from careloom.operators.joins import lookup, stack
 from careloom.operators.ranking import earliest_per_key, latest_per_key
 from careloom.operators.repeats import might_repeat
 from careloom.reports import order_totals
+from careloom.reports.order_totals import UNEVENTFUL, is_tally
 from careloom.sinks import Layout, Table
 from careloom.sources import NOTICES, ORDERS, REJECTIONS, DateWindow, read_sources
 from careloom.sources.views import order_notices
@@ -153,6 +154,29 @@ def build_fail_rate_v2(
     )
 
 
+def tally_orders(
+    orders: DataFrame, rejections: DataFrame, notices: DataFrame, window: DateWindow
+) -> DataFrame:
+    """A smaller frame that both versions take in place of `orders`, for any part of `window`.
+
+    An order keeps its id only if it may repeat or have a record or notice. The others are added
+    up per filing day, local day and labels. Store the tally, as each version reads it again.
+    """
+    filed = window.padded().holds("registered_date")
+    placed = _placed(orders.where(filed), "registered_date", "country.country_name_en")
+    named = _named_orders(rejections.where(filed), notices, window)
+    marked, in_doubt = placed.withColumn("in_doubt", _in_doubt(placed, named)), F.col("in_doubt")
+    tally = count_copies(marked.withColumn("order_id", F.when(in_doubt, F.col("order_id"))))
+    return tally.withColumns(
+        {
+            UNEVENTFUL: F.when(in_doubt, 0).otherwise(F.col(COPIES)),
+            # Windows and period totals go by these columns of the source.
+            "registered_at": F.col("order_date"),
+            "country": F.struct(F.col("country_name").alias("country_code"), "country_name_en"),
+        }
+    ).drop("in_doubt", "country_name_en")
+
+
 def _notices_in(notices: DataFrame, window: DateWindow) -> DataFrame:
     return order_notices(notices).where(window.holds("event_timestamp"))
 
@@ -177,7 +201,9 @@ def _latest_sides(
     )
 
 
-def _placed(orders: DataFrame) -> DataFrame:
+def _placed(orders: DataFrame, *kept: str) -> DataFrame:
+    if is_tally(orders):
+        return orders.drop("registered_date", "registered_at", "country")
     return orders.select(
         "order_id",
         day("registered_at").alias("order_date"),
@@ -186,6 +212,7 @@ def _placed(orders: DataFrame) -> DataFrame:
         vertical().alias("vertical_type"),
         F.col("is_online_payment").alias("online_payment"),
         fulfilment_type().alias("delivery_type"),
+        *kept,
     )
 
 
@@ -205,17 +232,32 @@ def _count_orders(
     """As `_describe_orders`, but a row stands for a number of different `orders`.
 
     Most orders occur once and are `named` by no record or notice. Those have nothing to meet, and
-    are counted as they are scanned.
+    are counted as they are scanned, unless a tally has counted them already.
     """
-    is_named = KeyFilter(named, "order_id").might_hold("order_id")
-    in_doubt = is_named | might_repeat(placed, "order_id")
-    uneventful = count_copies(placed.where(~in_doubt).drop("order_id")).withColumns(
-        {"orders": F.col(COPIES), "has_customer_issue": F.lit(False)}
-    )
+    if is_tally(placed):
+        in_doubt = F.col(UNEVENTFUL) == 0
+        counted = placed.where(~in_doubt)
+    else:
+        in_doubt = _in_doubt(placed, named)
+        counted = count_copies(placed.where(~in_doubt).drop("order_id"))
+    uneventful = counted.withColumns({"orders": F.col(COPIES), "has_customer_issue": F.lit(False)})
     others = _describe_orders(placed.where(in_doubt), causes, notices)
     return stack([others.withColumn("orders", F.lit(1)), uneventful])
 
 
+def _in_doubt(placed: DataFrame, named: DataFrame) -> Column:
+    return KeyFilter(named, "order_id").might_hold("order_id") | might_repeat(placed, "order_id")
+
+
+def _copies_per_order(placed: DataFrame) -> DataFrame:
+    if not is_tally(placed):
+        return count_copies(placed, key="order_id")
+    names = placed.drop("order_id", COPIES, UNEVENTFUL).columns
+    labels = [F.max(name).alias(name) for name in names]
+    # A tally has collapsed the exact copies, so sorting it before the shuffle would gain nothing.
+    return placed.repartition("order_id").groupBy("order_id").agg(*labels, *sums(COPIES))
+
+
 def _describe_orders(placed: DataFrame, causes: DataFrame, notices: DataFrame) -> DataFrame:
     """One row per order and distinct description, with the joined rows it stands for in `copies`.
 
@@ -224,7 +266,7 @@ def _describe_orders(placed: DataFrame, causes: DataFrame, notices: DataFrame) -
     """
     issues = notices.select("order_id", "customer_issue")
     joined = (
-        count_copies(placed, key="order_id")
+        _copies_per_order(placed)
         .join(count_copies(causes, "record_copies"), "order_id", "left")
         .join(count_copies(issues, "notice_copies"), "order_id", "left")
     )

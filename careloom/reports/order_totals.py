@@ -12,6 +12,8 @@ from careloom.sources import ORDERS, DateWindow
 
 WINDOW = DateWindow(date(2024, 7, 1), date(2024, 10, 27))
 PERIODS = ("day", "week", "month", "day_c", "week_c", "month_c")
+# In a tally of orders, how many different ones a row stands for in place of an id; otherwise 0.
+UNEVENTFUL = "_uneventful"
 
 
 def order_totals_by_period(
@@ -31,13 +33,8 @@ def build_order_totals(orders: DataFrame, window: DateWindow) -> DataFrame:
     rows. Weeks and months at the edges are partial. An order has one day and one country, so it
     is counted once and the daily counts are then added up.
     """
-    daily = count_ids(
-        orders.where(window.padded().holds("registered_date")),
-        "order_id",
-        day("registered_at").alias("order_date"),
-        F.col("country.country_code").alias("country_name"),
-        F.col("country.country_name_en").alias("full_name"),
-    ).withColumns({"month": month("order_date"), "week": week("order_date")})
+    daily = _daily_counts(orders.where(window.padded().holds("registered_date")))
+    daily = daily.withColumns({"month": month("order_date"), "week": week("order_date")})
     # Naming the month with the day lets both totals share a shuffle.
     scopes = {"month": ["month"], "day": ["month", "order_date"], "week": ["week"]}
     totals = {}
@@ -49,3 +46,21 @@ def build_order_totals(orders: DataFrame, window: DateWindow) -> DataFrame:
         .select("order_date", "country_name", *(f"o_{period}" for period in PERIODS))
         .distinct()
     )
+
+
+def is_tally(orders: DataFrame) -> bool:
+    """Whether the frame comes from `fail_rate.tally_orders` instead of the source table."""
+    return UNEVENTFUL in orders.columns
+
+
+def _daily_counts(orders: DataFrame) -> DataFrame:
+    groups = (
+        day("registered_at").alias("order_date"),
+        F.col("country.country_code").alias("country_name"),
+        F.col("country.country_name_en").alias("full_name"),
+    )
+    if not is_tally(orders):
+        return count_ids(orders, "order_id", *groups)
+    uneventful = F.col(UNEVENTFUL)
+    counts = count_ids(orders, "order_id", *groups, may_repeat=uneventful == 0, others=uneventful)
+    return counts.withColumn("count", F.col("count") + F.col("others"))

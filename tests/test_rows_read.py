@@ -9,10 +9,25 @@ import pytest
 from pyspark.sql import Observation, SparkSession
 
 from careloom.plans.extracts import control_totals
+from careloom.plans.refresh import refresh_all_reports
+from careloom.reports import fail_rate
 from careloom.sinks import Layout, Table, extract
 from careloom.sinks.extract import MONTH, CsvLayout, LossyExtractError, export_monthly
-from tests.rows import AUGUST, JULY
-from tests.support import assert_rows, small_frame
+from careloom.sources import CONTACTS, NOTICES, ORDERS, REJECTIONS, RESPONSES, SESSIONS, DateWindow
+from careloom.storage import Scratch
+from tests.rows import (
+    AUGUST,
+    JULY,
+    contact,
+    failed,
+    notice,
+    on,
+    order,
+    rejection,
+    response,
+    session,
+)
+from tests.support import assert_rows, frame, small_frame, tuples, write_tables
 
 NOTES = "text string, day date"
 
@@ -71,3 +86,40 @@ def test_a_task_that_is_observed_twice_does_not_fail_an_export(spark, tmp_path,
     monkeypatch.setattr(Observation, "get", property(lambda _: {"digest": next(digests)}))
     rows = small_frame(spark, NOTES, [("a", JULY)])
     assert_rows(export_monthly(rows, tmp_path, "t", "day"), [("a", JULY)])
+
+
+def test_a_refresh_goes_over_the_orders_few_times(spark, tmp_path):
+    orders = [order(number) for number in range(5000)]
+    tables = {
+        ORDERS: orders,
+        REJECTIONS: [rejection("7")],
+        SESSIONS: [session("s", order_id="1")],
+        CONTACTS: [contact("c", order_id="2")],
+        RESPONSES: [response("r", 5, order_id="3")],
+    }
+    source_dir = write_tables(tmp_path / "in", tables)
+    with counting_input(spark) as read:
+        refresh_all_reports(spark, source_dir, tmp_path / "out")
+    assert read.rows // len(orders) == 6
+
+
+@pytest.mark.parametrize("build", [fail_rate.build_fail_rate_v3, fail_rate.build_fail_rate_v2])
+def test_a_tally_gives_the_fail_rates_of_its_orders(spark, build):
+    plain = [order(1000 + n, n % 9, ["XA", "XB", None][n % 3]) for n in range(600)]
+    plain += [failed(2000 + n, 2, name=["Old", "New", None][n % 3]) for n in range(30)]
+    plain += [order(3000 + n, 3, registered_date=on(n)) for n in range(9)]
+    copies = [failed(1, 2)] * 3 + [failed(500, 3)] * 2
+    disagreeing = [order(2, 2), order(2, 2), failed(2, 3, "XB"), failed(2, 8)]
+    nulls = [failed(None, 2), order(None, 3), order(4, 2, registered_at=None), {"order_id": 5}]
+    orders = frame(spark, ORDERS, *plain, *copies, *disagreeing, *nulls, order(6, 2, country=None))
+    named = ["1", " 01", "2", "1003", "x", None]
+    records = [rejection(text, registered_date=on(2), reject_reason=text) for text in named]
+    others = [
+        frame(spark, REJECTIONS, *records, *records),
+        frame(spark, NOTICES, *(notice(text, 200_000, "absent") for text in [*named, "1012"])),
+    ]
+    part = DateWindow(on(2), on(5))
+    with Scratch(spark) as scratch:
+        tally = scratch.keep(fail_rate.tally_orders(orders, *others, DateWindow(on(0), on(8))))
+        assert tally.count() < len(plain) / 4
+        assert_rows(build(tally, *others, part), tuples(build(orders, *others, part)))
