@@ -1,6 +1,7 @@
 """The refresh of all six report tables, in dependency order."""
 
 import uuid
+from collections import ChainMap
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from careloom.operators.joins import stack
 from careloom.plans import recent_inputs, shared_steps
-from careloom.plans.shared_steps import Sources
+from careloom.plans.shared_steps import Shares, Sources
 from careloom.reports import contact_performance as contacts
 from careloom.reports import csat_attributes as attributes
 from careloom.reports import fail_rate
@@ -38,7 +39,7 @@ class Report:
     build: Callable[..., DataFrame]
     narrow: Callable[..., list[DataFrame]]
     builds_on: tuple[Layout, ...] = ()
-    shared_step: Callable[..., dict[str, DataFrame]] | None = None
+    shared_step: Callable[..., Shares] | None = None
 
     def refresh(
         self,
@@ -48,10 +49,11 @@ class Report:
         since: date | None = None,
         marks: Marks | None = None,
         orders: DataFrame | None = None,
+        **given: DataFrame,
     ) -> None:
         """Replace the table, or only its days from `since` on if its earlier days fit `window`.
 
-        `orders`, from the report's shared step, is read in place of that source.
+        A shared step may pass `orders` to read in place of that source, or keywords for `build`.
         """
         inputs = {source: sources[source] for source in self.inputs}
         check_frames(inputs)
@@ -61,9 +63,9 @@ class Report:
         frames += inputs.values()
         marks = {**window.marks(), **(marks or {})}
         if since is None or not _fits_before(table.marks(), window, since):
-            table.replace(self.build(*frames, window), marks)
+            table.replace(self.build(*frames, window, **given), marks)
             return
-        rows = self.build(*self.narrow(*frames, since), window)
+        rows = self.build(*self.narrow(*frames, since), window, **given)
         recent = rows.where(F.col(self.layout.partition_by) >= since)
         table.replace_partitions(recent, [day for day in table.dates() if day >= since], marks)
 
@@ -75,6 +77,7 @@ REPORTS = (
         sessions.INPUTS,
         sessions.build_session_level,
         recent_inputs.for_sessions,
+        shared_step=shared_steps.for_order_traits,
     ),
     Report(
         contacts.LAYOUT,
@@ -82,6 +85,7 @@ REPORTS = (
         contacts.INPUTS,
         contacts.build_contact_performance,
         recent_inputs.for_contacts,
+        shared_step=shared_steps.for_order_traits,
     ),
     Report(
         attributes.LAYOUT,
@@ -113,6 +117,7 @@ REPORTS = (
         follow.build_overall_follow,
         recent_inputs.for_follow_up,
         builds_on=(sessions.LAYOUT, contacts.LAYOUT),
+        shared_step=shared_steps.for_order_traits,
     ),
 )
 
@@ -171,24 +176,25 @@ def refresh_tables(
     marks = {"refresh": run["id"]}
     tables = {report: Table(spark, folder, report.layout) for report in REPORTS}
     due = [report for report in REPORTS if not tables[report].holds(marks)]
-    steps = list({report.shared_step for report in due if report.shared_step})
+    steps = {report.shared_step for report in due if report.shared_step}
 
-    def share(step: Callable) -> dict[str, DataFrame]:
+    def share(step: Callable[..., Shares]) -> Shares:
         users = [report for report in due if report.shared_step is step]
         if len(users) == 1:
             return {}
         recent = since and all(_fits_before(tables[r].marks(), windows[r], since) for r in users)
-        return step(scratch, sources, {windows[r] for r in users}, since if recent else None)
+        their_windows = {report.layout: windows[report] for report in users}
+        return step(scratch, sources, their_windows, since if recent else None)
 
     def refresh(report: Report) -> None:
         if report in due:
-            given = shared.get(report.shared_step, {})
+            given = shared.get(report.layout, {})
             report.refresh(tables[report], sources, windows[report], since, marks, **given)
         if database:
             register(tables[report], database)
 
     with Scratch(spark) as scratch:
-        shared = dict(zip(steps, side_by_side(spark, *(partial(share, step) for step in steps))))
+        shared = ChainMap(*side_by_side(spark, *(partial(share, step) for step in steps)))
         side_by_side(spark, *(partial(refresh, r) for r in REPORTS if not r.builds_on))
         side_by_side(spark, *(partial(refresh, r) for r in REPORTS if r.builds_on))
     journal.write_json({**run, "finished": True})

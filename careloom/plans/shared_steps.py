@@ -1,7 +1,7 @@
 """Work that several reports of one refresh have in common, done once into a scratch folder.
 
 A step takes those reports' windows, and `since` if all of them rebuild only the days from then on.
-It returns further arguments for their `Report.refresh`.
+It returns, for each report's layout, further arguments for `Report.refresh`.
 """
 
 from collections.abc import Mapping
@@ -9,20 +9,56 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from careloom.functions.dates import day
 from careloom.plans import recent_inputs
-from careloom.reports import fail_rate
-from careloom.sources import DateWindow, Source
+from careloom.reports import contact_performance, fail_rate, overall_follow, session_level
+from careloom.reports.order_traits import order_traits
+from careloom.sinks import Layout
+from careloom.sources import CONTACTS, ORDERS, PARTNERS, RESPONSES, SESSIONS, DateWindow, Source
 from careloom.storage import Scratch
 
 Sources = Mapping[Source, DataFrame]
+Shares = dict[Layout, dict[str, DataFrame]]
 
 
 def for_fail_rates(
-    scratch: Scratch, sources: Sources, windows: set[DateWindow], since: date | None
-) -> dict[str, DataFrame]:
+    scratch: Scratch, sources: Sources, windows: Mapping[Layout, DateWindow], since: date | None
+) -> Shares:
     """One tally of the orders for both fail-rate tables and the older one's totals."""
-    span = DateWindow(min(w.first_day for w in windows), max(w.last_day for w in windows))
+    span = DateWindow(
+        min(window.first_day for window in windows.values()),
+        max(window.last_day for window in windows.values()),
+    )
     inputs = [sources[source] for source in fail_rate.INPUTS]
     if since:
         inputs = recent_inputs.for_fail_rates_with_totals(*inputs, since)
-    return {"orders": scratch.keep(fail_rate.tally_orders(*inputs, span))}
+    tally = scratch.keep(fail_rate.tally_orders(*inputs, span))
+    return {layout: {"orders": tally} for layout in windows}
+
+
+def for_order_traits(
+    scratch: Scratch, sources: Sources, windows: Mapping[Layout, DateWindow], since: date | None
+) -> Shares:
+    """One search of the orders for the traits of those that sessions, contacts or responses name.
+
+    Each report gets only the orders that its own rows name, so its joins don't grow.
+    """
+    window, *other_windows = set(windows.values())
+    if other_windows:
+        return {}
+    sessions, contacts, responses = overall_follow.rows_naming_orders(
+        sources[SESSIONS], sources[CONTACTS], sources[RESPONSES], window
+    )
+    if since:
+        sessions = sessions.where(day("created_at") >= since)
+        contacts = contacts.where(day("created_date") >= since)
+        responses = responses.where(day("created_date") >= since)
+    naming = {
+        session_level.LAYOUT: sessions,
+        contact_performance.LAYOUT: contacts,
+        overall_follow.LAYOUT: responses,
+    }
+    named_in, flags = [naming[layout] for layout in windows], [layout.name for layout in windows]
+    found = order_traits(sources[ORDERS], sources[PARTNERS], window, *named_in, flags=flags)
+    traits = scratch.keep(found)
+    return {layout: {"traits": traits.where(layout.name).drop(*flags)} for layout in windows}

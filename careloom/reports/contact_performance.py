@@ -57,13 +57,16 @@ def build_contact_performance(
     orders: DataFrame,
     partners: DataFrame,
     window: DateWindow,
+    traits: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of the contact table, with repeats counted in `copies`.
 
     Service figures come from the contact's latest leg. Verdicts are not reduced to one: a contact
     has a row for each, and for each matching order and partner row.
+    The contacts' `order_traits` are looked up unless they are given as `traits`.
     """
-    traits = order_traits(orders, partners, window, reported_contacts(contacts, window))
+    if traits is None:
+        traits = order_traits(orders, partners, window, reported_contacts(contacts, window))
     return contact_rows(contacts, legs, verdicts, rejections, traits, window)
 
 

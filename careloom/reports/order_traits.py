@@ -1,5 +1,7 @@
 """The order details that sessions, contacts and responses are labelled with."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from careloom.operators.bloom import KeyFilter
 from careloom.operators.copies import COPIES, count_copies, multiply_copies
 from careloom.operators.joins import lookup, stack
 from careloom.sources import DateWindow
+from careloom.storage import materialise
 
 
 def with_dark_store_label(orders: DataFrame, partners: DataFrame, row_id: str) -> DataFrame:
@@ -33,14 +36,21 @@ def telling_partner(partners: DataFrame) -> Column:
 
 
 def order_traits(
-    orders: DataFrame, partners: DataFrame, window: DateWindow, *named_in: DataFrame
+    orders: DataFrame,
+    partners: DataFrame,
+    window: DateWindow,
+    *named_in: DataFrame,
+    flags: Sequence[str] = (),
 ) -> DataFrame:
     """Vertical, delivery type, status and dark-store label of the orders that some frames name.
 
     Only orders filed in the padded window count. Support sees a small part of those, so a Bloom
     filter drops most others as they are scanned, and a join the rest.
+
+    `flags` adds a column for each frame, which is true for the orders that this frame names.
     """
-    named = stack(rows.select(as_plain_integer("order_id").alias("order_id")) for rows in named_in)
+    ids = [rows.select(as_plain_integer("order_id").alias("order_id")) for rows in named_in]
+    named = materialise(_flag_ids(ids, flags)) if flags else stack(ids)
     is_likely = KeyFilter(named, "order_id").might_hold("order_id")
     traits = orders.where(window.padded().holds("registered_date") & is_likely).select(
         "order_id",
@@ -50,7 +60,11 @@ def order_traits(
         "delivery_type",
         "order_status",
     )
-    seen = count_copies(traits, key="order_id").join(named.distinct(), "order_id", "semi")
+    likely = count_copies(traits, key="order_id")
+    if flags:
+        seen = likely.join(named, "order_id")
+    else:
+        seen = likely.join(named.distinct(), "order_id", "semi")
     return with_dark_store_label(seen, partners, row_id="order_id").select(
         F.col("order_id").alias("oorder"),
         "placed_on",
@@ -59,6 +73,7 @@ def order_traits(
         "order_status",
         "isdmart",
         F.col(COPIES).alias("order_copies"),
+        *flags,
     )
 
 
@@ -76,3 +91,9 @@ def traits_by_row(rows: DataFrame, traits: DataFrame, row_id: str) -> DataFrame:
     """
     naming = rows.where(F.col("order_id").isNotNull()).select(row_id, "order_id")
     return with_order_traits(naming, traits, row_id).withColumnRenamed(COPIES, "order_copies")
+
+
+def _flag_ids(ids: Sequence[DataFrame], flags: Sequence[str]) -> DataFrame:
+    """Each `order_id` once, with a flag for each frame that has it."""
+    flagged = [rows.withColumn(flag, F.lit(True)) for rows, flag in zip(ids, flags, strict=True)]
+    return stack(flagged).groupBy("order_id").agg(*(F.bool_or(flag).alias(flag) for flag in flags))

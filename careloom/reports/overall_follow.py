@@ -103,11 +103,7 @@ def overall_follow(
     def stored(layout: Layout, rows: DataFrame) -> DataFrame:
         return Table(spark, folder, layout).replace(rows, window.marks()).read()
 
-    naming_orders = (
-        session_level.reported_sessions(sessions, window),
-        contact_performance.reported_contacts(contacts, window),
-        _given_in(responses, window),
-    )
+    naming_orders = rows_naming_orders(sessions, contacts, responses, window)
     with Scratch(spark) as scratch:
         traits = scratch.keep(order_traits(orders, partners, window, *naming_orders))
         session_rows, contact_rows = side_by_side(
@@ -160,13 +156,29 @@ def build_overall_follow(
     responses: DataFrame,
     reasons: DataFrame,
     window: DateWindow,
+    traits: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows of the follow-up table. A block's rows hold null in the other blocks' metrics."""
-    traits = order_traits(orders, partners, window, _given_in(responses, window))
+    """The rows of the follow-up table. A block's rows hold null in the other blocks' metrics.
+
+    The responses' `order_traits` are looked up unless they are given as `traits`.
+    """
+    if traits is None:
+        traits = order_traits(orders, partners, window, _given_in(responses, window))
     answers = response_block(session_rows, traits, responses, reasons, window)
     return _stacked(session_rows, contact_rows, orders, partners, answers, window)
 
 
+def rows_naming_orders(
+    sessions: DataFrame, contacts: DataFrame, responses: DataFrame, window: DateWindow
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows that the session, the contact and the follow-up table label with `order_traits`."""
+    return (
+        session_level.reported_sessions(sessions, window),
+        contact_performance.reported_contacts(contacts, window),
+        _given_in(responses, window),
+    )
+
+
 def order_block(orders: DataFrame, partners: DataFrame, window: DateWindow) -> DataFrame:
     """Order rows per UTC day. Copies of an order and repeated partner rows count."""
     filed = window.padded().holds("registered_date")

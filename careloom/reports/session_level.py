@@ -70,13 +70,16 @@ def build_session_level(
     orders: DataFrame,
     partners: DataFrame,
     window: DateWindow,
+    traits: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of the session table, with repeats counted in `copies`.
 
     A session has a row for every combination of matching reason, fact, order and partner rows.
     The dashboards' sums include those repeats; `join_fanout_audit` measures them.
+    The sessions' `order_traits` are looked up unless they are given as `traits`.
     """
-    traits = order_traits(orders, partners, window, reported_sessions(sessions, window))
+    if traits is None:
+        traits = order_traits(orders, partners, window, reported_sessions(sessions, window))
     return session_rows(sessions, reasons, session_facts, traits, window)
 
 

@@ -1,6 +1,7 @@
 """The refresh and the export go over large inputs few times, and still give the same rows."""
 
 from contextlib import contextmanager
+from datetime import date
 from itertools import count
 from types import SimpleNamespace
 from uuid import uuid4
@@ -8,15 +9,28 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import Observation, SparkSession
 
+from careloom.plans import shared_steps
 from careloom.plans.extracts import control_totals
-from careloom.plans.refresh import refresh_all_reports
+from careloom.plans.refresh import REPORTS, refresh_all_reports
 from careloom.reports import fail_rate
+from careloom.reports.order_traits import order_traits
+from careloom.reports.session_level import session_level
 from careloom.sinks import Layout, Table, extract
 from careloom.sinks.extract import MONTH, CsvLayout, LossyExtractError, export_monthly
-from careloom.sources import CONTACTS, NOTICES, ORDERS, REJECTIONS, RESPONSES, SESSIONS, DateWindow
+from careloom.sources import (
+    CONTACTS,
+    NOTICES,
+    ORDERS,
+    PARTNERS,
+    REJECTIONS,
+    RESPONSES,
+    SESSIONS,
+    DateWindow,
+)
 from careloom.storage import Scratch
 from tests.rows import (
     AUGUST,
+    HOUR,
     JULY,
     contact,
     failed,
@@ -27,7 +41,14 @@ from tests.rows import (
     response,
     session,
 )
-from tests.support import assert_rows, frame, small_frame, tuples, write_tables
+from tests.support import (
+    assert_matches_definition,
+    assert_rows,
+    frame,
+    small_frame,
+    tuples,
+    write_tables,
+)
 
 NOTES = "text string, day date"
 
@@ -100,7 +121,10 @@ def test_a_refresh_goes_over_the_orders_few_times(spark, tmp_path):
     source_dir = write_tables(tmp_path / "in", tables)
     with counting_input(spark) as read:
         refresh_all_reports(spark, source_dir, tmp_path / "out")
-    assert read.rows // len(orders) == 6
+    assert read.rows // len(orders) == 4
+    with counting_input(spark) as read:
+        refresh_all_reports(spark, source_dir, tmp_path / "out", since=JULY)
+    assert read.rows // len(orders) == 5
 
 
 @pytest.mark.parametrize("build", [fail_rate.build_fail_rate_v3, fail_rate.build_fail_rate_v2])
@@ -123,3 +147,40 @@ def test_a_tally_gives_the_fail_rates_of_its_orders(spark, build):
         tally = scratch.keep(fail_rate.tally_orders(orders, *others, DateWindow(on(0), on(8))))
         assert tally.count() < len(plain) / 4
         assert_rows(build(tally, *others, part), tuples(build(orders, *others, part)))
+
+
+@pytest.mark.parametrize("since", [None, on(1), on(2)])
+def test_each_report_gets_the_traits_that_it_would_look_up_itself(spark, since):
+    orders = [order(n, restaurant_id=[1, 2, 3, None][n % 4]) for n in range(12)]
+    orders += [order(1), failed(2), order(None), order(20, 30), order(21, business_type=None)]
+    partners = [(1, True), (1, True), (2, False), (2, True), (None, True)]
+    odd = ["1", "1", "007", "20", "99", "", None]
+    sessions = [session(f"s{text}", 24 * HOUR, order_id=text) for text in [*odd, "2", "21"]]
+    contacts = [contact(f"c{text}", 24 * HOUR, order_id=text) for text in [*odd, "2", "3"]]
+    responses = [response(text, 5, order_id=text, created_date=on(1)) for text in [*odd, "5"]]
+    sources = {
+        ORDERS: frame(spark, ORDERS, *orders),
+        PARTNERS: small_frame(spark, PARTNERS.columns, partners),
+        SESSIONS: frame(spark, SESSIONS, *sessions, session("early", order_id="8")),
+        CONTACTS: frame(spark, CONTACTS, *contacts, contact("early", order_id="9")),
+        RESPONSES: frame(spark, RESPONSES, *responses, response("early", 5, order_id="10")),
+    }
+    step, window = shared_steps.for_order_traits, DateWindow(on(0), on(5))
+    windows = {report.layout: window for report in REPORTS if report.shared_step is step}
+    with Scratch(spark) as scratch:
+        shares = step(scratch, sources, windows, since)
+        for layout, source in zip(windows, [SESSIONS, CONTACTS, RESPONSES], strict=True):
+            naming = sources[source].where(f"created_date >= '{since or JULY}'")
+            own = order_traits(sources[ORDERS], sources[PARTNERS], window, naming)
+            assert_rows(shares[layout]["traits"], tuples(own))
+
+
+def test_tables_that_must_be_built_whole_get_all_orders_in_a_recent_refresh(
+    spark, awkward_dir, tmp_path
+):
+    session_level(spark, awkward_dir, tmp_path)
+    fail_rate.fail_rate_v3(spark, awkward_dir, tmp_path)
+    refresh_all_reports(spark, awkward_dir, tmp_path, since=date(2024, 11, 20))
+    for report in REPORTS:
+        stored = Table(spark, tmp_path, report.layout).read()
+        assert_matches_definition(stored, report.layout.name, awkward_dir)
