refresh_recent_days: pick out the recent rows of each input once

Symptom: Rebuilding eight days read the whole window's orders five times, its sessions seven times and its contacts eight times.
Evidence: On sf0.01 the job read 534,399 rows in 111 file scans and 255 stages, because every filter and join cut the recent rows from the source again. On sf0.1 it reached 1,500 MB of driver memory and was stopped after 4,115,295 rows.
Fix: Cut each much-read input once to the rows that the recent days need, and checkpoint that cut for the run. Orders, sessions, contacts and responses are stored only if those days are at most a quarter of the window.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 2467 -> 2138 s, shuffle 6.33 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 9.49 -> 3.89 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 348 -> 306 MB; at 6 GB of input CPU 6858 -> 6146 s, shuffle 39.04 -> 40.99 GB, spill 0.00 -> 0.00 GB, read 56.06 -> 22.70 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 663 -> 663 MB; with hot keys, at 1 GB of input CPU 2366 -> 2004 s, shuffle 6.42 -> 6.50 GB, spill 0.00 -> 0.00 GB, read 9.45 -> 3.87 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 348 -> 306 MB.

@@ -2,16 +2,50 @@
 
 The main input is cut by its day. A recent row may join a row of any age, so the other inputs are
 cut by the keys that the recent rows name, not by date. What is shuffled then follows the recent
-days instead of the window. Orders need no cut here, as `order_traits` makes its own.
+days instead of the window. A single report's orders need no cut, as `order_traits` makes its own.
 """
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from careloom.functions.dates import day
-from careloom.functions.ids import as_integer
+from careloom.functions.ids import as_integer, as_plain_integer
 from careloom.operators.bloom import KeyFilter
+from careloom.operators.joins import stack
+from careloom.reports.overall_follow import FROM_SESSIONS
+from careloom.sources import CONTACTS, ORDERS, RESPONSES, SESSIONS, DateWindow, Source
+from careloom.storage import materialise
+
+# Stored rows are read with all their columns, so storing pays only for a small part of a window.
+MOST_STORED = 1 / 4
+
+
+def for_all_reports(
+    sources: Mapping[Source, DataFrame], span: DateWindow, since: date
+) -> Mapping[Source, DataFrame]:
+    """The sources, with the most read ones cut down to what any report within `span` needs.
+
+    Spark skips no Parquet files by a timestamp without a zone, so each pass over the recent orders
+    or sessions would read the whole window. The cuts are therefore made once, and stored.
+    """
+    period_start = _period_start(since)
+    if span.last_day - period_start > (span.last_day - span.first_day) * MOST_STORED:
+        return sources
+
+    def cut(source: Source, is_needed: Column) -> DataFrame:
+        return materialise(sources[source].where(span.padded().holds(source.dated_by) & is_needed))
+
+    recent = {
+        SESSIONS: cut(SESSIONS, day("created_at") >= since),
+        CONTACTS: cut(CONTACTS, day("created_date") >= since),
+        RESPONSES: cut(RESPONSES, day("created_date") >= since),
+    }
+    named = stack(rows.select(as_plain_integer("order_id").alias("id")) for rows in recent.values())
+    is_named = KeyFilter(named, "id").might_hold("order_id")
+    is_counted = (day("registered_at") >= period_start) | (day("registered_at_utc") >= since)
+    return {**sources, **recent, ORDERS: cut(ORDERS, is_counted | is_named)}
 
 
 def for_sessions(
@@ -68,9 +102,8 @@ def for_fail_rates_with_totals(
     orders: DataFrame, rejections: DataFrame, notices: DataFrame, since: date
 ) -> list[DataFrame]:
     """A day's ratios also need the earlier orders of its week and of its month."""
-    period_start = min(since.replace(day=1), since - timedelta(days=since.weekday()))
     _, *others = for_fail_rates(orders, rejections, notices, since)
-    return [orders.where(day("registered_at") >= period_start), *others]
+    return [orders.where(day("registered_at") >= _period_start(since)), *others]
 
 
 def for_follow_up(
@@ -84,11 +117,16 @@ def for_follow_up(
 ) -> list[DataFrame]:
     is_recent = day("created_date") >= since
     answered = KeyFilter(responses.where(is_recent), "session_id")
+    needed = session_rows.where(is_recent | answered.might_hold("session_id"))
     return [
-        session_rows.where(is_recent | answered.might_hold("session_id")),
+        materialise(needed.select(*FROM_SESSIONS)),
         contact_rows.where(is_recent),
         orders,
         partners,
         responses.where(is_recent),
         reasons,
     ]
+
+
+def _period_start(since: date) -> date:
+    return min(since.replace(day=1), since - timedelta(days=since.weekday()))

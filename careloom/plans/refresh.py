@@ -49,11 +49,13 @@ class Report:
         since: date | None = None,
         marks: Marks | None = None,
         orders: DataFrame | None = None,
+        narrowed: list[DataFrame] | None = None,
         **given: DataFrame,
     ) -> None:
         """Replace the table, or only its days from `since` on if its earlier days fit `window`.
 
-        A shared step may pass `orders` to read in place of that source, or keywords for `build`.
+        A shared step may pass `orders` to read in place of that source, all frames already
+        `narrowed` to the days from `since` on, or keywords for `build`.
         """
         inputs = {source: sources[source] for source in self.inputs}
         check_frames(inputs)
@@ -65,7 +67,7 @@ class Report:
         if since is None or not _fits_before(table.marks(), window, since):
             table.replace(self.build(*frames, window, **given), marks)
             return
-        rows = self.build(*self.narrow(*frames, since), window, **given)
+        rows = self.build(*(narrowed or self.narrow(*frames, since)), window, **given)
         recent = rows.where(F.col(self.layout.partition_by) >= since)
         table.replace_partitions(recent, [day for day in table.dates() if day >= since], marks)
 
@@ -177,14 +179,17 @@ def refresh_tables(
     tables = {report: Table(spark, folder, report.layout) for report in REPORTS}
     due = [report for report in REPORTS if not tables[report].holds(marks)]
     steps = {report.shared_step for report in due if report.shared_step}
+    in_part = {r for r in due if since and _fits_before(tables[r].marks(), windows[r], since)}
+    if due and in_part.issuperset(due):
+        span = DateWindow.spanning([windows[report] for report in due])
+        sources = recent_inputs.for_all_reports(sources, span, since)
 
     def share(step: Callable[..., Shares]) -> Shares:
         users = [report for report in due if report.shared_step is step]
         if len(users) == 1:
             return {}
-        recent = since and all(_fits_before(tables[r].marks(), windows[r], since) for r in users)
         their_windows = {report.layout: windows[report] for report in users}
-        return step(scratch, sources, their_windows, since if recent else None)
+        return step(scratch, sources, their_windows, since if in_part.issuperset(users) else None)
 
     def refresh(report: Report) -> None:
         if report in due:

@@ -15,25 +15,35 @@ from careloom.reports import contact_performance, fail_rate, overall_follow, ses
 from careloom.reports.order_traits import order_traits
 from careloom.sinks import Layout
 from careloom.sources import CONTACTS, ORDERS, PARTNERS, RESPONSES, SESSIONS, DateWindow, Source
-from careloom.storage import Scratch
+from careloom.storage import Scratch, materialise
 
 Sources = Mapping[Source, DataFrame]
-Shares = dict[Layout, dict[str, DataFrame]]
+Shares = dict[Layout, dict[str, DataFrame | list[DataFrame]]]
 
 
 def for_fail_rates(
     scratch: Scratch, sources: Sources, windows: Mapping[Layout, DateWindow], since: date | None
 ) -> Shares:
-    """One tally of the orders for both fail-rate tables and the older one's totals."""
-    span = DateWindow(
-        min(window.first_day for window in windows.values()),
-        max(window.last_day for window in windows.values()),
-    )
-    inputs = [sources[source] for source in fail_rate.INPUTS]
+    """One tally of the orders for both fail-rate tables and the older one's totals.
+
+    With `since`, the records and notices of the recent orders are also picked out only once.
+    """
+    span = DateWindow.spanning(windows.values())
+    orders, rejections, notices = (sources[source] for source in fail_rate.INPUTS)
     if since:
-        inputs = recent_inputs.for_fail_rates_with_totals(*inputs, since)
-    tally = scratch.keep(fail_rate.tally_orders(*inputs, span))
-    return {layout: {"orders": tally} for layout in windows}
+        orders, rejections, notices = recent_inputs.for_fail_rates_with_totals(
+            orders, rejections, notices, since
+        )
+        rejections = materialise(rejections.where(span.padded().holds("registered_date")))
+        notices = materialise(notices.where(span.holds("event_timestamp")))
+    tally = scratch.keep(fail_rate.tally_orders(orders, rejections, notices, span))
+    if not since:
+        return {layout: {"orders": tally} for layout in windows}
+    recent = tally.where(day("registered_at") >= since)
+    return {
+        fail_rate.V3_LAYOUT: {"narrowed": [recent, rejections, notices]},
+        fail_rate.V2_LAYOUT: {"narrowed": [tally, rejections, notices]},
+    }
 
 
 def for_order_traits(

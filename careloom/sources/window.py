@@ -1,6 +1,6 @@
 """The range of days that a report covers."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -25,6 +25,11 @@ class DateWindow:
         days = marks.get("window")
         return cls(*map(date.fromisoformat, days.split("/"))) if days else None
 
+    @classmethod
+    def spanning(cls, windows: Collection["DateWindow"]) -> "DateWindow":
+        """The shortest window that holds all of `windows`."""
+        return cls(min(each.first_day for each in windows), max(each.last_day for each in windows))
+
     def marks(self) -> dict[str, str]:
         """How a stored table notes that it was built for this window."""
         return {"window": f"{self.first_day}/{self.last_day}"}

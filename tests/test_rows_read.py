@@ -9,9 +9,9 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import Observation, SparkSession
 
-from careloom.plans import shared_steps
+from careloom.plans import recent_inputs, shared_steps
 from careloom.plans.extracts import control_totals
-from careloom.plans.refresh import REPORTS, refresh_all_reports
+from careloom.plans.refresh import REPORTS, refresh_all_reports, report_sources
 from careloom.reports import fail_rate
 from careloom.reports.order_traits import order_traits
 from careloom.reports.session_level import session_level
@@ -28,10 +28,12 @@ from careloom.sources import (
     DateWindow,
 )
 from careloom.storage import Scratch
+from tests.awkward import awkward_tables
 from tests.rows import (
     AUGUST,
     HOUR,
     JULY,
+    at,
     contact,
     failed,
     notice,
@@ -184,3 +186,61 @@ def test_tables_that_must_be_built_whole_get_all_orders_in_a_recent_refresh(
     for report in REPORTS:
         stored = Table(spark, tmp_path, report.layout).read()
         assert_matches_definition(stored, report.layout.name, awkward_dir)
+
+
+def test_a_refresh_of_the_last_days_reads_the_window_once(spark, tmp_path):
+    many, last = range(5000), 24 * HOUR * 155
+    tables = {
+        ORDERS: [*map(order, many), failed(9000, 155)],
+        REJECTIONS: [rejection(str(number)) for number in [*many, 9000]],
+        NOTICES: [notice(str(number), 0, "absent") for number in [*many, 9000]],
+        SESSIONS: [*(session(f"s{number}") for number in many), session("s", last, order_id="1")],
+        CONTACTS: [*(contact(f"c{number}") for number in many), contact("c", last, order_id="2")],
+        RESPONSES: [response("r", 5, order_id="3", session_id="s1", created_date=on(155))],
+    }
+    request = (spark, write_tables(tmp_path / "in", tables), tmp_path / "out", on(0), on(160))
+    refresh_all_reports(*request)
+    with counting_input(spark) as read:
+        refresh_all_reports(*request, since=on(155))
+    # The five large sources and the session table, and the records again for the contacts.
+    assert read.rows // len(many) == 7
+
+
+def test_the_last_days_of_odd_rows_come_out_as_in_a_whole_build(spark, tmp_path):
+    tables, seconds = awkward_tables(seed=2), 24 * HOUR * 155
+    tables[ORDERS] += [
+        *[order(9001, 3)] * 2,
+        failed(9001, 4, vertical="Shop"),
+        *[failed(9002, 155)] * 2,
+        failed(9003, 156, registered_date=on(20)),
+        order(9004, 20, registered_at_utc=at(days=156)),
+        order(9005, 153),
+        order(9006, 155, registered_at=None),
+        order(9007, 155, registered_at_utc=None, country=None),
+        order(9008, 160, registered_date=on(161)),
+        order(None, 155),
+    ]
+    for text in ["9001", "9001", "9002", " 09002", "9003", "9008", "", None]:
+        tables[SESSIONS] += [session(f"s{text}", seconds, order_id=text, created_date=on(-1))]
+        tables[SESSIONS] += [session(f"old{text}", order_id=text)]
+        tables[CONTACTS] += [contact(f"c{text}", seconds, order_id=text)]
+        tables[RESPONSES] += [
+            response(text, 5, order_id=text, session_id=f"old{text}", created_date=on(155))
+        ]
+        tables[REJECTIONS] += [rejection(text, registered_date=on(n)) for n in (0, 161, 162)]
+        tables[NOTICES] += [notice(text, 0, "absent"), notice(text, seconds, None)]
+    request = (spark, write_tables(tmp_path / "in", tables), tmp_path / "out", on(0), on(160))
+    stored = [Table(spark, tmp_path / "out", report.layout) for report in REPORTS]
+    refresh_all_reports(*request)
+    whole = [tuples(table.read()) for table in stored]
+    refresh_all_reports(*request, since=on(155))
+    for table, rows in zip(stored, whole):
+        assert len(table.status().by_version()) == 2
+        assert_rows(table.read(), rows)
+
+
+def test_only_a_small_part_of_a_window_is_stored(spark, empty_dir):
+    sources, span = report_sources(spark, empty_dir), DateWindow(on(0), on(160))
+    assert recent_inputs.for_all_reports(sources, span, on(70)) is sources
+    orders = recent_inputs.for_all_reports(sources, span, on(155))[ORDERS]
+    assert orders.isEmpty() and not orders.inputFiles()
