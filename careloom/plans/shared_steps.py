safe_report_replacement: look up and count the orders in one pass

Symptom: Each replacement of the report tables scanned all orders four times.
Evidence: On sf0.01 the first three attempts read 391,035 rows in 78 file scans. The search for order traits and the follow-up table's daily counts each scanned nearly the same columns over the same window.
Fix: One pass keeps the orders that sessions, contacts or responses may name, and adds up the others per day and labels. Both steps read a checkpoint of that.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 3211 -> 2774 s, shuffle 10.11 -> 10.26 GB, spill 0.00 -> 0.00 GB, read 8.26 -> 5.05 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 348 -> 340 MB; at 6 GB of input CPU 9786 -> 7858 s, shuffle 61.63 -> 65.30 GB, spill 0.00 -> 0.00 GB, read 48.58 -> 29.63 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 763 -> 763 MB; with hot keys, at 1 GB of input CPU 3247 -> 2636 s, shuffle 10.25 -> 10.42 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 5.04 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 348 -> 340 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from careloom.functions.dates import day
 from careloom.plans import recent_inputs
 from careloom.reports import contact_performance, fail_rate, overall_follow, session_level
-from careloom.reports.order_traits import order_traits
+from careloom.reports.order_traits import NamedOrders, condense_orders, order_traits
 from careloom.sinks import Layout
 from careloom.sources import CONTACTS, ORDERS, PARTNERS, RESPONSES, SESSIONS, DateWindow, Source
 from careloom.storage import Scratch, materialise
@@ -51,7 +51,8 @@ def for_order_traits(
 ) -> Shares:
     """One search of the orders for the traits of those that sessions, contacts or responses name.
 
-    Each report gets only the orders that its own rows name, so its joins don't grow.
+    Each report gets only the orders that its own rows name, so its joins don't grow. When whole
+    tables are built, the same pass counts the orders for the follow-up table.
     """
     window, *other_windows = set(windows.values())
     if other_windows:
@@ -69,6 +70,12 @@ def for_order_traits(
         overall_follow.LAYOUT: responses,
     }
     named_in, flags = [naming[layout] for layout in windows], [layout.name for layout in windows]
-    found = order_traits(sources[ORDERS], sources[PARTNERS], window, *named_in, flags=flags)
-    traits = scratch.keep(found)
-    return {layout: {"traits": traits.where(layout.name).drop(*flags)} for layout in windows}
+    named = NamedOrders(*named_in, flags=flags)
+    orders, partners = sources[ORDERS], sources[PARTNERS]
+    if overall_follow.LAYOUT in windows and not since:
+        orders = materialise(condense_orders(orders, partners, window, named))
+    traits = scratch.keep(order_traits(orders, partners, window, named=named))
+    return {
+        layout: {"orders": orders, "traits": traits.where(layout.name).drop(*flags)}
+        for layout in windows
+    }

@@ -10,10 +10,27 @@ from careloom.functions.ids import as_plain_integer
 from careloom.functions.labels import dark_store_label
 from careloom.operators.bloom import KeyFilter
 from careloom.operators.copies import COPIES, count_copies, multiply_copies
+from careloom.operators.counting import sums
 from careloom.operators.joins import lookup, stack
 from careloom.sources import DateWindow
 from careloom.storage import materialise
 
+# The column in which condensed orders have their `telling_partner`.
+TELLING_PARTNER = "_telling_partner"
+
+
+class NamedOrders:
+    """The `ids` of the orders that some frames name. `is_likely` holds for those and a few more.
+
+    `flags` adds a column for each frame, which is true for the orders that this frame names.
+    """
+
+    def __init__(self, *named_in: DataFrame, flags: Sequence[str] = ()):
+        ids = [rows.select(as_plain_integer("order_id").alias("order_id")) for rows in named_in]
+        self.flags = flags
+        self.ids = materialise(_flag_ids(ids, flags)) if flags else stack(ids)
+        self.is_likely = KeyFilter(self.ids, "order_id").might_hold("order_id")
+
 
 def with_dark_store_label(orders: DataFrame, partners: DataFrame, row_id: str) -> DataFrame:
     """Add `isdmart`. A partner that is listed twice doubles its orders' `copies`."""
@@ -35,36 +52,52 @@ def telling_partner(partners: DataFrame) -> Column:
     return F.when(in_doubt, F.col("restaurant_id")).alias("restaurant_id")
 
 
+def condense_orders(
+    orders: DataFrame, partners: DataFrame, window: DateWindow, named: NamedOrders
+) -> DataFrame:
+    """A smaller frame that `order_traits` and the follow-up table take in place of `orders`.
+
+    An order keeps its id, partner and status only if it may be `named`. The others are added up
+    in `copies`, per UTC day and labels. Store the frame, as it has two readers.
+    """
+    traits = _traits(
+        orders.where(window.padded().holds("registered_date")),
+        F.col("country.country_code").alias("country_name"),
+        telling_partner(partners).alias(TELLING_PARTNER),
+        named.is_likely.alias("is_likely"),
+    )
+    details = {
+        name: F.when(F.col("is_likely"), F.col(name))
+        for name in ("order_id", "restaurant_id", "order_status")
+    }
+    return count_copies(traits.withColumns(details).drop("is_likely"))
+
+
+def is_condensed(orders: DataFrame) -> bool:
+    """Whether the frame comes from `condense_orders` instead of the source table."""
+    return TELLING_PARTNER in orders.columns
+
+
 def order_traits(
     orders: DataFrame,
     partners: DataFrame,
     window: DateWindow,
     *named_in: DataFrame,
-    flags: Sequence[str] = (),
+    named: NamedOrders | None = None,
 ) -> DataFrame:
     """Vertical, delivery type, status and dark-store label of the orders that some frames name.
 
     Only orders filed in the padded window count. Support sees a small part of those, so a Bloom
     filter drops most others as they are scanned, and a join the rest.
 
-    `flags` adds a column for each frame, which is true for the orders that this frame names.
+    Ids that have been gathered already are given as `named`, in place of the frames.
     """
-    ids = [rows.select(as_plain_integer("order_id").alias("order_id")) for rows in named_in]
-    named = materialise(_flag_ids(ids, flags)) if flags else stack(ids)
-    is_likely = KeyFilter(named, "order_id").might_hold("order_id")
-    traits = orders.where(window.padded().holds("registered_date") & is_likely).select(
-        "order_id",
-        day("registered_at_utc").alias("placed_on"),
-        "restaurant_id",
-        F.col("business_type.business_type_name").alias("vertical"),
-        "delivery_type",
-        "order_status",
-    )
-    likely = count_copies(traits, key="order_id")
-    if flags:
-        seen = likely.join(named, "order_id")
+    named = named or NamedOrders(*named_in)
+    likely = _likely_orders(orders, window, named)
+    if named.flags:
+        seen = likely.join(named.ids, "order_id")
     else:
-        seen = likely.join(named.distinct(), "order_id", "semi")
+        seen = likely.join(named.ids.distinct(), "order_id", "semi")
     return with_dark_store_label(seen, partners, row_id="order_id").select(
         F.col("order_id").alias("oorder"),
         "placed_on",
@@ -73,7 +106,7 @@ def order_traits(
         "order_status",
         "isdmart",
         F.col(COPIES).alias("order_copies"),
-        *flags,
+        *named.flags,
     )
 
 
@@ -93,6 +126,30 @@ def traits_by_row(rows: DataFrame, traits: DataFrame, row_id: str) -> DataFrame:
     return with_order_traits(naming, traits, row_id).withColumnRenamed(COPIES, "order_copies")
 
 
+def _traits(orders: DataFrame, *others: Column) -> DataFrame:
+    return orders.select(
+        "order_id",
+        day("registered_at_utc").alias("placed_on"),
+        "restaurant_id",
+        F.col("business_type.business_type_name").alias("vertical"),
+        "delivery_type",
+        "order_status",
+        *others,
+    )
+
+
+def _likely_orders(orders: DataFrame, window: DateWindow, named: NamedOrders) -> DataFrame:
+    """Each order that may be named once, with its `copies`."""
+    if not is_condensed(orders):
+        likely = orders.where(window.padded().holds("registered_date") & named.is_likely)
+        return count_copies(_traits(likely), key="order_id")
+    names = orders.drop("order_id", "country_name", TELLING_PARTNER, COPIES).columns
+    traits = [F.max(name).alias(name) for name in names]
+    # Exact copies have collapsed already, so sorting before the shuffle would gain nothing.
+    likely = orders.where(F.col("order_id").isNotNull()).repartition("order_id")
+    return likely.groupBy("order_id").agg(*traits, *sums(COPIES))
+
+
 def _flag_ids(ids: Sequence[DataFrame], flags: Sequence[str]) -> DataFrame:
     """Each `order_id` once, with a flag for each frame that has it."""
     flagged = [rows.withColumn(flag, F.lit(True)) for rows, flag in zip(ids, flags, strict=True)]

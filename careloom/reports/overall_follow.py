@@ -15,11 +15,13 @@ from careloom.functions.labels import REASON_LEVELS, live_contact, or_no_label,
 from careloom.functions.scores import is_answered, is_positive, measures_by_type
 from careloom.operators.bloom import KeyFilter
 from careloom.operators.copies import COPIES, copies_of, count_copies, once_each
-from careloom.operators.counting import distinct_counts
+from careloom.operators.counting import distinct_counts, sums
 from careloom.operators.joins import lookup, stack
 from careloom.operators.repeats import count_ids
 from careloom.reports import contact_performance, session_level
 from careloom.reports.order_traits import (
+    TELLING_PARTNER,
+    is_condensed,
     order_traits,
     telling_partner,
     with_dark_store_label,
@@ -181,16 +183,9 @@ def rows_naming_orders(
 
 def order_block(orders: DataFrame, partners: DataFrame, window: DateWindow) -> DataFrame:
     """Order rows per UTC day. Copies of an order and repeated partner rows count."""
-    filed = window.padded().holds("registered_date")
-    placed = orders.where(filed & window.holds("registered_at_utc")).select(
-        day("registered_at_utc").alias("created_date"),
-        F.col("country.country_code").alias("country_name"),
-        F.col("business_type.business_type_name").alias("vertical"),
-        "delivery_type",
-        telling_partner(partners),
-    )
+    placed = _orders_per_day(orders, partners, window)
     return (
-        with_dark_store_label(count_copies(placed), partners, row_id="created_date")
+        with_dark_store_label(placed, partners, row_id="created_date")
         .withColumn("order_related", F.lit(ORDER_RELATED))
         .withColumns(dict.fromkeys(("live_contact", *REASON_LEVELS), F.lit(NO_LABEL)))
         .groupBy(*DIMENSIONS)
@@ -270,6 +265,28 @@ def response_block(
     return distinct_counts(rows, DIMENSIONS, "response_id", measures)
 
 
+def _orders_per_day(orders: DataFrame, partners: DataFrame, window: DateWindow) -> DataFrame:
+    """The order rows, as `copies`, of each UTC day, set of labels and `telling_partner`."""
+    if is_condensed(orders):
+        groups = [
+            F.col("placed_on").alias("created_date"),
+            "country_name",
+            "vertical",
+            "delivery_type",
+            F.col(TELLING_PARTNER).alias("restaurant_id"),
+        ]
+        return orders.where(window.holds("placed_on")).groupBy(groups).agg(*sums(COPIES))
+    filed = window.padded().holds("registered_date")
+    placed = orders.where(filed & window.holds("registered_at_utc")).select(
+        day("registered_at_utc").alias("created_date"),
+        F.col("country.country_code").alias("country_name"),
+        F.col("business_type.business_type_name").alias("vertical"),
+        "delivery_type",
+        telling_partner(partners),
+    )
+    return count_copies(placed)
+
+
 def _given_in(responses: DataFrame, window: DateWindow) -> DataFrame:
     return of_customers(responses).where(window.holds("created_date"))
 

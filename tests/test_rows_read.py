@@ -13,7 +13,8 @@ from careloom.plans import recent_inputs, shared_steps
 from careloom.plans.extracts import control_totals
 from careloom.plans.refresh import REPORTS, refresh_all_reports, report_sources
 from careloom.reports import fail_rate
-from careloom.reports.order_traits import order_traits
+from careloom.reports.order_traits import NamedOrders, condense_orders, order_traits
+from careloom.reports.overall_follow import order_block
 from careloom.reports.session_level import session_level
 from careloom.sinks import Layout, Table, extract
 from careloom.sinks.extract import MONTH, CsvLayout, LossyExtractError, export_monthly
@@ -27,7 +28,7 @@ from careloom.sources import (
     SESSIONS,
     DateWindow,
 )
-from careloom.storage import Scratch
+from careloom.storage import Scratch, materialise
 from tests.awkward import awkward_tables
 from tests.rows import (
     AUGUST,
@@ -123,7 +124,7 @@ def test_a_refresh_goes_over_the_orders_few_times(spark, tmp_path):
     source_dir = write_tables(tmp_path / "in", tables)
     with counting_input(spark) as read:
         refresh_all_reports(spark, source_dir, tmp_path / "out")
-    assert read.rows // len(orders) == 4
+    assert read.rows // len(orders) == 3
     with counting_input(spark) as read:
         refresh_all_reports(spark, source_dir, tmp_path / "out", since=JULY)
     assert read.rows // len(orders) == 5
@@ -244,3 +245,22 @@ def test_only_a_small_part_of_a_window_is_stored(spark, empty_dir):
     assert recent_inputs.for_all_reports(sources, span, on(70)) is sources
     orders = recent_inputs.for_all_reports(sources, span, on(155))[ORDERS]
     assert orders.isEmpty() and not orders.inputFiles()
+
+
+@pytest.mark.parametrize("texts", [["1", "2", "3", "4", "5", "6", "1003", "007", "", None], []])
+def test_condensed_orders_give_the_same_traits_and_daily_counts(spark, texts):
+    plain = [order(1000 + n, n % 7, restaurant_id=[1, 2, None, n][n % 4]) for n in range(600)]
+    copies = [order(1, 2)] * 3 + [order(500, 3, restaurant_id=2)] * 2
+    disagreeing = [order(2, 2), order(2, 2), failed(2, 3, "XB", restaurant_id=2), failed(2, 30)]
+    nulls = [order(None, 2), order(3, 2, registered_at_utc=None), {"order_id": 4}]
+    nulls += [order(5, 2, country=None, business_type=None, restaurant_id=None)]
+    orders = frame(spark, ORDERS, *plain, *copies, *disagreeing, *nulls, order(6, 6))
+    listed = [(1, True), (1, True), (2, False), (2, True), (3, False), (None, True)]
+    given = small_frame(spark, PARTNERS.columns, listed), DateWindow(on(2), on(5))
+    naming = small_frame(spark, "order_id string", [(text,) for text in texts])
+    named = NamedOrders(naming)
+    condensed = materialise(condense_orders(orders, *given, named))
+    assert condensed.count() < len(plain) / 4
+    assert_rows(order_block(condensed, *given), tuples(order_block(orders, *given)))
+    traits = tuples(order_traits(orders, *given, naming))
+    assert_rows(order_traits(condensed, *given, named=named), traits)
