dashboard_extracts: collapse repeated sessions and contacts once

Symptom: The session and the contact table each scanned their whole source twice just to pick out its few repeated rows.
Evidence: With the default windows on sf0.01, writing the two tables read 44,969 rows in 15 file scans. The rows feed both the table and its order lookup, and each branch searched for the copies again.
Fix: Checkpoint the collapsed copies, which are few, and let both branches read them.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 2282 -> 2256 s, shuffle 6.60 -> 6.75 GB, spill 0.00 -> 0.00 GB, read 9.24 -> 5.00 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 348 -> 340 MB; at 6 GB of input CPU 7647 -> 6774 s, shuffle 39.82 -> 42.45 GB, spill 0.00 -> 0.00 GB, read 54.78 -> 29.68 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 763 -> 763 MB; with hot keys, at 1 GB of input CPU 2741 -> 2157 s, shuffle 6.70 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 5.03 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 348 -> 340 MB.

@@ -7,6 +7,7 @@ from pyspark.sql.types import LongType
 from careloom.functions import ColumnOrName
 from careloom.operators.bloom import KeyFilter
 from careloom.operators.copies import COPIES, count_copies
+from careloom.storage import materialise
 
 
 def might_repeat(rows: DataFrame, identity: str) -> Column:
@@ -23,11 +24,15 @@ def might_repeat(rows: DataFrame, identity: str) -> Column:
     return KeyFilter(slots.where("NOT once"), "slot").might_hold(slot)
 
 
-def count_rare_copies(rows: DataFrame, key: str) -> DataFrame:
-    """As `count_copies` by a key, which sorts every row twice. Here only likely copies are."""
+def count_rare_copies(rows: DataFrame, key: str, reused: bool = False) -> DataFrame:
+    """As `count_copies` by a key, which sorts every row twice. Here only likely copies are.
+
+    Picking those out takes a pass over all rows, so they are stored if the result is `reused`.
+    """
     in_doubt = might_repeat(rows, key)
     single = rows.where(~in_doubt).withColumn(COPIES, F.lit(1).cast("bigint"))
-    return single.unionByName(count_copies(rows.where(in_doubt), key=key))
+    counted = count_copies(rows.where(in_doubt), key=key)
+    return single.unionByName(materialise(counted) if reused else counted)
 
 
 def count_ids(

@@ -80,7 +80,7 @@ def contact_rows(
 ) -> DataFrame:
     """`build_contact_performance`, given the `order_traits` of at least these contacts."""
     padded = window.padded()
-    reported = count_rare_copies(reported_contacts(contacts, window), "contact_id")
+    reported = count_rare_copies(reported_contacts(contacts, window), "contact_id", reused=True)
     last_legs = latest_per_key(
         care_legs(legs).where(padded.holds("created_date_mvd")), "contact_id", "created_at_mvd"
     )

@@ -100,7 +100,7 @@ def session_rows(
     )
     facts = session_facts.where(window.holds("created_date")).drop("created_date")
 
-    rows = count_rare_copies(visits, "session_id")
+    rows = count_rare_copies(visits, "session_id", reused=True)
     ordered = traits_by_row(rows, traits, "session_id").drop("order_id")
     rows = rows.join(count_copies(facts, "fact_copies"), "session_id", "left")
     rows = rows.join(ordered, "session_id", "left")

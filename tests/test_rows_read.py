@@ -9,6 +9,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import Observation, SparkSession
 
+from careloom.operators.repeats import count_rare_copies
 from careloom.plans import recent_inputs, shared_steps
 from careloom.plans.extracts import control_totals
 from careloom.plans.refresh import REPORTS, refresh_all_reports, report_sources
@@ -264,3 +265,16 @@ def test_condensed_orders_give_the_same_traits_and_daily_counts(spark, texts):
     assert_rows(order_block(condensed, *given), tuples(order_block(orders, *given)))
     traits = tuples(order_traits(orders, *given, naming))
     assert_rows(order_traits(condensed, *given, named=named), traits)
+
+
+def test_reused_rows_are_searched_for_their_copies_once(spark):
+    single = [(f"s{n}", n) for n in range(1000)]
+    odd = [("a", 1), ("a", 1), ("", None), ("", 2), (None, 3), (None, 4)]
+    with Scratch(spark) as scratch:
+        rows = scratch.keep(small_frame(spark, "id string, n long", single + odd))
+        counted = count_rare_copies(rows, "id", reused=True)
+        with counting_input(spark) as read:
+            found = tuples(counted)
+        assert read.rows == len(single + odd)
+        assert_rows(found, [*((*row, 1) for row in single), ("a", 1, 2), ("", 2, 2), (None, 4, 2)])
+        assert count_rare_copies(rows.where("n < 0"), "id", reused=True).isEmpty()
