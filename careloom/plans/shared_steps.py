dashboard_extracts: read only the needed part of the order tally

Symptom: Each fail-rate table scanned the whole stored tally of orders for its rows with an id, and again for the others.
Evidence: With the default windows on sf0.01, writing the two tables read 78,272 rows, of which 69,750 were five passes over the tally.
Fix: Store the two kinds of rows in folders of their own, without a sort, so that each branch opens only its files.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 2282 -> 2256 s, shuffle 6.60 -> 6.75 GB, spill 0.00 -> 0.00 GB, read 9.24 -> 5.00 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 348 -> 340 MB; at 6 GB of input CPU 7647 -> 6774 s, shuffle 39.82 -> 42.45 GB, spill 0.00 -> 0.00 GB, read 54.78 -> 29.68 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 763 -> 763 MB; with hot keys, at 1 GB of input CPU 2741 -> 2157 s, shuffle 6.70 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 5.03 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 348 -> 340 MB.

@@ -36,7 +36,8 @@ def for_fail_rates(
         )
         rejections = materialise(rejections.where(span.padded().holds("registered_date")))
         notices = materialise(notices.where(span.holds("event_timestamp")))
-    tally = scratch.keep(fail_rate.tally_orders(orders, rejections, notices, span))
+    tally = fail_rate.tally_orders(orders, rejections, notices, span)
+    tally = scratch.keep_apart(tally, fail_rate.IN_DOUBT)
     if not since:
         return {layout: {"orders": tally} for layout in windows}
     recent = tally.where(day("registered_at") >= since)

@@ -37,6 +37,8 @@ V2_WINDOW = order_totals.WINDOW
 V3_LAYOUT = Layout("fail_rate_v3", "order_date", ("country_name", "order_status"))
 V2_LAYOUT = Layout("fail_rate_v2", "order_date", ("country_name", "status"))
 INPUTS = (ORDERS, REJECTIONS, NOTICES)
+# In a tally of orders, whether a row has kept its id.
+IN_DOUBT = "in_doubt"
 
 _FROM_RECORD = (
     "reject_reason",
@@ -160,12 +162,13 @@ def tally_orders(
     """A smaller frame that both versions take in place of `orders`, for any part of `window`.
 
     An order keeps its id only if it may repeat or have a record or notice. The others are added
-    up per filing day, local day and labels. Store the tally, as each version reads it again.
+    up per filing day, local day and labels. Store the tally, as each version reads it again,
+    and split it by `IN_DOUBT`, as the two kinds of rows are read apart.
     """
     filed = window.padded().holds("registered_date")
     placed = _placed(orders.where(filed), "registered_date", "country.country_name_en")
     named = _named_orders(rejections.where(filed), notices, window)
-    marked, in_doubt = placed.withColumn("in_doubt", _in_doubt(placed, named)), F.col("in_doubt")
+    marked, in_doubt = placed.withColumn(IN_DOUBT, _in_doubt(placed, named)), F.col(IN_DOUBT)
     tally = count_copies(marked.withColumn("order_id", F.when(in_doubt, F.col("order_id"))))
     return tally.withColumns(
         {
@@ -174,7 +177,7 @@ def tally_orders(
             "registered_at": F.col("order_date"),
             "country": F.struct(F.col("country_name").alias("country_code"), "country_name_en"),
         }
-    ).drop("in_doubt", "country_name_en")
+    ).drop("country_name_en")
 
 
 def _notices_in(notices: DataFrame, window: DateWindow) -> DataFrame:
@@ -235,7 +238,7 @@ def _count_orders(
     are counted as they are scanned, unless a tally has counted them already.
     """
     if is_tally(placed):
-        in_doubt = F.col(UNEVENTFUL) == 0
+        in_doubt = F.col(IN_DOUBT)
         counted = placed.where(~in_doubt)
     else:
         in_doubt = _in_doubt(placed, named)
@@ -252,7 +255,7 @@ def _in_doubt(placed: DataFrame, named: DataFrame) -> Column:
 def _copies_per_order(placed: DataFrame) -> DataFrame:
     if not is_tally(placed):
         return count_copies(placed, key="order_id")
-    names = placed.drop("order_id", COPIES, UNEVENTFUL).columns
+    names = placed.drop("order_id", COPIES, UNEVENTFUL, IN_DOUBT).columns
     labels = [F.max(name).alias(name) for name in names]
     # A tally has collapsed the exact copies, so sorting it before the shuffle would gain nothing.
     return placed.repartition("order_id").groupBy("order_id").agg(*labels, *sums(COPIES))

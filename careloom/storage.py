@@ -7,6 +7,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careloom.session import unless_set
+
 # How the names begin that Spark's readers pass over, and what it calls the partition of nulls.
 HIDDEN = ("_", ".")
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -121,6 +123,14 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def keep_apart(self, rows: DataFrame, flag: str) -> DataFrame:
+        """As `keep`, with a folder per value of a boolean column. A filter on it skips the rest."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        # While it may open a file for each value, Spark needn't sort the rows first.
+        with unless_set(self._spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+            rows.write.parquet(path, partitionBy=flag)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
     def discard(self) -> None:
         self._location._fs.delete(self._location._path, True)
 

@@ -278,3 +278,21 @@ def test_reused_rows_are_searched_for_their_copies_once(spark):
         assert read.rows == len(single + odd)
         assert_rows(found, [*((*row, 1) for row in single), ("a", 1, 2), ("", 2, 2), (None, 4, 2)])
         assert count_rare_copies(rows.where("n < 0"), "id", reused=True).isEmpty()
+
+
+@pytest.mark.parametrize("size", [0, 500])
+def test_the_current_fail_rate_reads_each_row_of_a_tally_once(spark, size):
+    odd = [failed(1), failed(1), order(None), order(9000, country=None)] if size else []
+    sources = {
+        ORDERS: frame(spark, ORDERS, *(order(n, n % 9) for n in range(size)), *odd),
+        REJECTIONS: frame(spark, REJECTIONS, *(rejection(str(n)) for n in range(0, size, 3))),
+        NOTICES: frame(spark, NOTICES, notice("2", 0, "absent"), notice(None, 0, None)),
+    }
+    (orders, *others), layout, window = sources.values(), fail_rate.V3_LAYOUT, fail_rate.V3_WINDOW
+    with Scratch(spark) as scratch:
+        shares = shared_steps.for_fail_rates(scratch, sources, {layout: window}, None)
+        tally = shares[layout]["orders"]
+        with counting_input(spark) as read:
+            found = tuples(fail_rate.build_fail_rate_v3(tally, *others, window))
+        assert read.rows == tally.count()
+        assert_rows(found, tuples(fail_rate.build_fail_rate_v3(orders, *others, window)))
